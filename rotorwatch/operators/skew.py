@@ -1,0 +1,212 @@
+"""Ordered scans and lookups that stay parallel when one key holds much of the table.
+
+A window or join by turbine sends all of a turbine's rows to one task. Here a small sample finds
+the keys that are too large for one task and cuts them into slices; every other key stays whole.
+The cuts are fixed in the plan before it runs, so a recomputed task sees the same rows, and they
+only affect balance: any cuts give the same result.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+SLICE_ROWS_SETTING = "spark.rotorwatch.sliceRows"
+MIN_SLICE_ROWS = 50_000
+MAX_SLICE_ROWS = 4_000_000
+# Slices grow with the table beyond this count. It bounds the sample, the cuts that are
+# collected and the per-slice totals that are broadcast, whatever the size of the input.
+MAX_SLICES = 32_768
+SAMPLES_PER_SLICE = 16
+
+_SLICE = "_slice"
+_KEY = "_key"
+_JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+Span = Literal["before", "through", "after"]
+
+
+@dataclass(frozen=True)
+class Running:
+    """A sum or maximum over a key's rows before, up to and including, or after each row."""
+
+    kind: Literal["sum", "max"]
+    value: Column
+    span: Span = "through"
+
+    def aggregate(self, value: Column) -> Column:
+        return F.sum(value) if self.kind == "sum" else F.max(value)
+
+    def combine(self, *parts: Column) -> Column:
+        """Merge partial results. A sum over no values is 0, a maximum over none is null."""
+        if self.kind == "sum":
+            first, *others = [F.coalesce(part, F.lit(0)) for part in parts]
+            return sum(others, first)
+        return F.greatest(*parts) if len(parts) > 1 else parts[0]
+
+
+@dataclass(frozen=True)
+class SlicedOrder:
+    """The rows of each key in ascending `order`, with large keys cut into slices.
+
+    `order` must tell a key's rows apart: rows that tie on it share a slice and have no defined
+    sequence. Without keys, the whole table is one sequence.
+    """
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    cuts: tuple[str, ...]
+    cut_type: StructType
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedOrder:
+        """Draw the cuts from `df`, or from any cheaper table with much the same keys and order."""
+        points = df.select(_key_hash(keys).alias(_KEY), *order)
+        return cls(tuple(keys), tuple(order), _draw_cuts(points), points.schema)
+
+    def running(self, df: DataFrame, **columns: Running) -> DataFrame:
+        """Add running aggregates to `df`.
+
+        Each slice is scanned on its own. The totals of a key's other slices are aggregated
+        separately, broadcast and added on, so `df` is shuffled once.
+        """
+        sliced = df.withColumn(_SLICE, self._slice_number())
+        frames = {
+            span: _frame([*self.keys, _SLICE], self.order, span)
+            for span in {each.span for each in columns.values()}
+        }
+        scanned = sliced.withColumns(
+            {
+                f"_own_{name}": each.aggregate(each.value).over(frames[each.span])
+                for name, each in columns.items()
+            }
+        )
+        sources = ["_own_"]
+        if self.cuts:
+            scanned = self._with_other_slices(scanned, sliced, columns)
+            sources.append("_other_")
+        return scanned.select(
+            *df.columns,
+            *[
+                each.combine(*[F.col(source + name) for source in sources]).alias(name)
+                for name, each in columns.items()
+            ],
+        )
+
+    def _with_other_slices(
+        self, scanned: DataFrame, sliced: DataFrame, columns: dict[str, Running]
+    ) -> DataFrame:
+        place = [*self.keys, _SLICE]
+        totals = (
+            sliced.where(_key_hash(self.keys).isin(*_cuts_per_key(self.cuts)))
+            .groupBy(*place)
+            .agg(*[each.aggregate(each.value).alias(name) for name, each in columns.items()])
+        )
+        # `totals` has one row per slice. The constant stands in for absent keys, sparing the
+        # log a warning about an unpartitioned window.
+        group = self.keys or [F.col(_SLICE) < 0]
+        others = totals.select(
+            *[F.col(name).alias(f"_at{name}") for name in place],
+            *[
+                each.aggregate(F.col(name))
+                .over(_frame(group, [_SLICE], "after" if each.span == "after" else "before"))
+                .alias(f"_other_{name}")
+                for name, each in columns.items()
+            ],
+        )
+        same_place = [F.col(name).eqNullSafe(F.col(f"_at{name}")) for name in place]
+        return scanned.join(F.broadcast(others), same_place, "left")
+
+    def _slice_number(self) -> Column:
+        """How many cuts lie at or before the row, found by binary search."""
+        text = F.lit(f"[{','.join(self.cuts)}]")
+        cuts = F.from_json(text, ArrayType(self.cut_type), _JSON_TIMES)
+        point = F.struct(_key_hash(self.keys).alias(_KEY), *self.order)
+        steps = [2**power for power in range(len(self.cuts).bit_length(), -1, -1)]
+        return F.aggregate(
+            F.lit(steps),
+            F.lit(0),
+            lambda passed, step: F.when(
+                F.try_element_at(cuts, passed + step) <= point, passed + step
+            ).otherwise(passed),
+        )
+
+
+def number_rows(df: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each key's rows from 0 in `order`; without keys, number the whole table."""
+    return SlicedOrder.of(df, keys, order).running(df, **{name: Running("sum", F.lit(1), "before")})
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """Join `facts` to a table with one row per `key`, as an inner, left or semi join.
+
+    The facts of a hot key are salted by a hash of `spread_by`, and its lookup row is repeated
+    for each salt. Spark still broadcasts the lookup whenever it measures small enough.
+    """
+    hot = _cuts_per_key(SlicedOrder.of(facts, [key], []).cuts)
+    if not hot:
+        return facts.join(lookup, key, how)
+    salts = max(hot.values()) + 1
+    is_hot = _key_hash([key]).isin(*hot)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), salts).cast("int")).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return (
+        facts.withColumn("_salt", salt)
+        .join(lookup.withColumn("_salt", F.explode(every_salt)), [key, "_salt"], how)
+        .drop("_salt")
+    )
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """One value for any keys, null ones included. A collision merely adds a harmless cut."""
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+
+
+def _frame(group: Sequence[str | Column], order: Sequence[str], span: Span) -> WindowSpec:
+    # Spark evaluates a frame that is open towards the end in quadratic time, so "after" is
+    # "before" in the opposite order.
+    direction = F.desc if span == "after" else F.asc
+    return (
+        Window.partitionBy(*group)
+        .orderBy(*map(direction, order))
+        .rowsBetween(Window.unboundedPreceding, 0 if span == "through" else -1)
+    )
+
+
+def _slice_rows(points: DataFrame, rows: int) -> int:
+    spark = points.sparkSession
+    even_share = rows // (2 * spark.sparkContext.defaultParallelism)
+    default = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+    return max(int(spark.conf.get(SLICE_ROWS_SETTING, str(default))), math.ceil(rows / MAX_SLICES))
+
+
+def _draw_cuts(points: DataFrame) -> tuple[str, ...]:
+    """One sampled point per slice of each key that exceeds a slice, in order, as JSON."""
+    rows = points.count()
+    slice_rows = _slice_rows(points, rows)
+    if rows <= slice_rows:
+        return ()
+    step = min(SAMPLES_PER_SLICE, slice_rows)
+    cuts = (
+        points.sample(step / slice_rows, seed=0)
+        .groupBy(_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sampled"))
+        .select(F.posexplode("sampled").alias("rank", "point"))
+        .where((F.col("rank") + 1) % step == 0)
+        .select(f"point.{_KEY}", "rank", F.to_json("point", _JSON_TIMES).alias("cut"))
+    )
+    return tuple(row.cut for row in sorted(cuts.collect()))
+
+
+def _cuts_per_key(cuts: Sequence[str]) -> Counter[int]:
+    return Counter(json.loads(cut)[_KEY] for cut in cuts)

@@ -1,0 +1,42 @@
+"""Scratch space in the cluster's shared folder, where data outlives any single executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`, set up on first use.
+
+    Only a local session may fall back on a temporary folder; a cluster has to name one.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(
+                    f"set {CHECKPOINT_SETTING} to a folder that every executor can reach"
+                )
+            folder = tempfile.mkdtemp(prefix="rotorwatch-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unused location in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared folder, for a costly result that is read again."""
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "stage")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
