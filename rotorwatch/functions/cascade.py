@@ -75,7 +75,7 @@ def rule_id(thresholds: Thresholds = Thresholds()) -> Column:
     )
 
 
-def decision(rule: Column) -> Column:
+def decision(rule: str) -> Column:
     """The class that a rule assigns."""
     return mapped(rule, RULE_DECISIONS)
 
@@ -96,48 +96,51 @@ def risk_pct() -> Column:
     return F.expr(f"round({RISK} * 100, 2)")
 
 
-def displayed_pct(probability: str) -> Column:
-    """A probability as displays show it: four decimals, as an exact decimal percentage."""
-    return F.expr(f"cast({probability} AS decimal(5, 4)) * 100")
+def displayed_pct(*probabilities: str) -> Column:
+    """The exact sum, in percent, of probabilities as displays show them: to four decimals."""
+    shown = " + ".join(f"cast({probability} AS decimal(5, 4))" for probability in probabilities)
+    return F.expr(f"double(({shown}) * 100)")
 
 
-def risk_band(percent: Column) -> Column:
+def risk_band(percent: str) -> Column:
     """The zone of the risk gauge: `safe`, `watch` or `danger`."""
-    return (
-        F.when(percent < WATCH_FROM_PCT, "safe")
-        .when(percent < DANGER_FROM_PCT, "watch")
-        .when(percent.isNotNull(), "danger")
+    return F.expr(
+        f"""
+        CASE WHEN {percent} >= {DANGER_FROM_PCT} THEN 'danger'
+             WHEN {percent} >= {WATCH_FROM_PCT} THEN 'watch'
+             WHEN {percent} IS NOT NULL THEN 'safe' END
+        """
     )
 
 
-def label_name(label: Column) -> Column:
-    """The wording of a label or decision; null stays null."""
-    return mapped(label, LABEL_NAMES, F.when(label.isNotNull(), UNKNOWN_LABEL_NAME))
+def label_name(label: str) -> Column:
+    """The wording of a label or decision."""
+    return mapped(label, LABEL_NAMES, UNKNOWN_LABEL_NAME)
 
 
-def icon(label: Column) -> Column:
+def icon(label: str) -> Column:
     """The traffic light of a decision."""
     return mapped(label, ICONS)
 
 
-def colour(label: Column) -> Column:
+def colour(label: str) -> Column:
     """The display colour of a decision."""
     return mapped(label, COLOURS, UNKNOWN_COLOUR)
 
 
-def rule_text(rule: Column, thresholds: Thresholds = Thresholds()) -> Column:
+def rule_text(rule: str, thresholds: Thresholds = Thresholds()) -> Column:
     """Why the rule fired, with the probability and the threshold that it reached."""
 
-    def reached(subject: str, probability: str, threshold: float) -> Column:
+    def reached(subject: str, probability: str, threshold: float) -> str:
         wording = f"{subject} at %.1f%% reaches its threshold of {threshold * 100:g}%%"
-        return F.format_string(wording, F.expr(f"{probability} * 100"))
-
-    return mapped(
-        rule,
-        {
-            1: reached("Urgent fault probability", "prob_urgent", thresholds.urgent),
-            2: reached("Maintenance probability", "prob_suggested", thresholds.suggested),
-            3: reached("Cumulated fault risk", RISK, thresholds.cumulated),
-            4: "Every fault probability is below its threshold",
-        },
+        return f"format_string('{wording}', {probability} * 100)"
+
+    return F.expr(
+        f"""
+        CASE {rule}
+        WHEN 1 THEN {reached("Urgent fault probability", "prob_urgent", thresholds.urgent)}
+        WHEN 2 THEN {reached("Maintenance probability", "prob_suggested", thresholds.suggested)}
+        WHEN 3 THEN {reached("Cumulated fault risk", RISK, thresholds.cumulated)}
+        WHEN 4 THEN 'Every fault probability is below its threshold' END
+        """
     )

@@ -35,18 +35,12 @@ def fixed_text(value: str, digits: int) -> Column:
     return F.when(finite(value).isNotNull(), F.format_string(f"%.{digits}f", rounded(value, digits)))
 
 
-def share(part: Column, whole: Column) -> Column:
-    """`part / whole`, and 0 when the whole is 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-
-
-def mapped(key: Column, values: Mapping, default: object = None) -> Column:
-    """Translate `key` through a short fixed mapping of literals or columns."""
-    (first_key, first_value), *others = values.items()
-    result = F.when(key == first_key, first_value)
-    for other_key, other_value in others:
-        result = result.when(key == other_key, other_value)
-    return result.otherwise(default)
+def mapped(key: str, values: Mapping[int, int | str], default: str | None = None) -> Column:
+    """Translate `key` through a short fixed mapping; null stays null."""
+    cases = [f"WHEN {key} = {each} THEN {value!r}" for each, value in values.items()]
+    if default is not None:
+        cases.append(f"WHEN {key} IS NOT NULL THEN {default!r}")
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def names_where(flags: Mapping[str, Column]) -> Column:

@@ -17,6 +17,8 @@ ISO_TIME = (
     r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
     r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))?"
 )
+# A CSV field with its closing comma: wrapped in quotes, or plain if it does not start with one.
+CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 
 def _matches(text: str, grammar: str) -> str:
@@ -53,6 +55,23 @@ def parse_time(text: str) -> Column:
     return F.expr(f"IF({_matches(text, ISO_TIME)}, {utc}, NULL)")
 
 
+def csv_fields(line: str) -> Column:
+    """The fields of a comma-separated line, without their wrapping quotes.
+
+    A line with an unclosed quote has none. Doubled quotes inside a field are left as they are.
+    """
+    ended = f"concat({line}, ',')"
+    inside = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
+    return F.expr(
+        rf"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
+             WHEN {ended} RLIKE r'\A(?:{CSV_FIELD})++\z'
+             THEN regexp_extract_all({ended}, r'{inside}', 1)
+             ELSE array() END
+        """
+    )
+
+
 def format_time(time: str) -> Column:
     """ISO 8601 with a UTC offset and six fraction digits, or none on a whole second."""
     text = f"replace(string({time}), ' ', 'T')"

@@ -7,12 +7,13 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EVENT_DATE = "date(event_time)"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def utc_now() -> datetime:
-    """The current time. Jobs take it once, so that retried tasks write the same stamp."""
-    return datetime.now(timezone.utc)
+    """The time on a UTC clock. Jobs take it once, so that retried tasks write the same stamp."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
 def instant(moment: datetime) -> Column:
@@ -22,6 +23,11 @@ def instant(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
+def interval(length: timedelta) -> Column:
+    """A duration literal; its days all have 24 hours."""
+    return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
+
+
 def micros_between(start: str, end: str) -> Column:
     """`end - start` in whole microseconds."""
     return F.expr(f"(({end}) - ({start})) DIV INTERVAL 1 MICROSECOND")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from rotorwatch.workspace import materialize
+
 SLICE_ROWS_SETTING = "spark.rotorwatch.sliceRows"
 MIN_SLICE_ROWS = 50_000
 MAX_SLICE_ROWS = 4_000_000
@@ -27,6 +29,10 @@ MAX_SLICE_ROWS = 4_000_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
 
+BROADCAST_BYTES_SETTING = "spark.rotorwatch.broadcastBytes"
+BROADCAST_BYTES = 64 * 1024 * 1024
+_ROW_OVERHEAD_BYTES = 48
+
 _SLICE = "_slice"
 _KEY = "_key"
 _JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -69,9 +75,13 @@ class SlicedOrder:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedOrder:
         """Draw the cuts from `df`, or from any cheaper table with much the same keys and order."""
-        points = df.select(_key_hash(keys).alias(_KEY), *order)
+        points = df.selectExpr(f"{_key_hash(keys)} AS {_KEY}", *order)
         return cls(tuple(keys), tuple(order), _draw_cuts(points), points.schema)
 
+    def staged(self, df: DataFrame) -> DataFrame:
+        """Prepare a costly `df` for `running`, which reads it twice if there are cuts."""
+        return materialize(df) if self.cuts else df
+
     def running(self, df: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates to `df`.
 
@@ -106,7 +116,7 @@ class SlicedOrder:
     ) -> DataFrame:
         place = [*self.keys, _SLICE]
         totals = (
-            sliced.where(_key_hash(self.keys).isin(*_cuts_per_key(self.cuts)))
+            sliced.where(_is_among(self.keys, _cuts_per_key(self.cuts)))
             .groupBy(*place)
             .agg(*[each.aggregate(each.value).alias(name) for name, each in columns.items()])
         )
@@ -127,9 +137,11 @@ class SlicedOrder:
 
     def _slice_number(self) -> Column:
         """How many cuts lie at or before the row, found by binary search."""
+        if self.keys and not self.cuts:
+            return F.lit(0)
         text = F.lit(f"[{','.join(self.cuts)}]")
         cuts = F.from_json(text, ArrayType(self.cut_type), _JSON_TIMES)
-        point = F.struct(_key_hash(self.keys).alias(_KEY), *self.order)
+        point = F.struct(F.expr(_key_hash(self.keys)).alias(_KEY), *self.order)
         steps = [2**power for power in range(len(self.cuts).bit_length(), -1, -1)]
         return F.aggregate(
             F.lit(steps),
@@ -145,31 +157,38 @@ def number_rows(df: DataFrame, name: str, keys: Sequence[str], order: Sequence[s
     return SlicedOrder.of(df, keys, order).running(df, **{name: Running("sum", F.lit(1), "before")})
 
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str
-) -> DataFrame:
-    """Join `facts` to a table with one row per `key`, as an inner, left or semi join.
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a table of numbers and times is small enough to send to every executor."""
+    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    row_bytes = 8 * len(df.columns) + _ROW_OVERHEAD_BYTES
+    return df.count() * row_bytes <= limit
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Join `facts` to a table of numbers with one row per `key`, as an inner, left or semi join.
 
-    The facts of a hot key are salted by a hash of `spread_by`, and its lookup row is repeated
-    for each salt. Spark still broadcasts the lookup whenever it measures small enough.
+    A lookup that counts as small is broadcast. Otherwise the facts of a hot key are salted by
+    the partition they come from, which also spreads identical rows, and the key's lookup row
+    is repeated for each salt.
     """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
     hot = _cuts_per_key(SlicedOrder.of(facts, [key], []).cuts)
     if not hot:
         return facts.join(lookup, key, how)
-    salts = max(hot.values()) + 1
-    is_hot = _key_hash([key]).isin(*hot)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), salts).cast("int")).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        facts.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", F.explode(every_salt)), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    salts = F.when(_is_among([key], hot), max(hot.values()) + 1).otherwise(1)
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
+def _key_hash(keys: Sequence[str]) -> str:
     """One value for any keys, null ones included. A collision merely adds a harmless cut."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+    return f"xxhash64({', '.join(keys)})" if keys else "0L"
+
+
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.expr(f"{_key_hash(keys)} IN ({', '.join(map(str, hashes))})")
 
 
 def _frame(group: Sequence[str | Column], order: Sequence[str], span: Span) -> WindowSpec:
@@ -185,7 +204,7 @@ def _frame(group: Sequence[str | Column], order: Sequence[str], span: Span) -> W
 
 def _slice_rows(points: DataFrame, rows: int) -> int:
     spark = points.sparkSession
-    even_share = rows // (2 * spark.sparkContext.defaultParallelism)
+    even_share = rows // (4 * spark.sparkContext.defaultParallelism)
     default = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     return max(int(spark.conf.get(SLICE_ROWS_SETTING, str(default))), math.ceil(rows / MAX_SLICES))
 

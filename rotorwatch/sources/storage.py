@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -32,26 +33,30 @@ class Storage:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def read_text(self, path: str) -> str:
+    def make_folder(self, folder: str) -> None:
+        if not self.exists(folder):
+            self._files.mkdirs(self._path(folder))
+
+    def read_json(self, path: str) -> dict:
         stream = self._files.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
+    def publish_json(self, path: str, content: dict) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
         stream = self._files.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
-            raise FileExistsError(f"cannot create {target}")
+            raise FileExistsError(f"cannot create {target}; has another writer done so?")
 
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._files.setTimes(self._path(path), epoch_millis, -1)
@@ -59,3 +64,30 @@ class Storage:
     def remove_own(self, folder: str) -> None:
         """Remove a uniquely named folder that the caller created earlier in this run."""
         self._files.delete(self._path(folder), True)
+
+
+class Versions:
+    """Numbered pointer files in a folder. Publishing one is what makes new data current."""
+
+    def __init__(self, storage: Storage, folder: str) -> None:
+        self.folder = folder
+        self._storage = storage
+        self._newest = -1
+
+    def newest(self) -> int:
+        """The greatest version, or -1 before the first."""
+        newest = self._newest if self._newest >= 0 else len(self._storage.names(self.folder)) - 1
+        while self._storage.exists(self._file(newest + 1)):
+            newest += 1
+        self._newest = newest
+        return newest
+
+    def read(self, version: int) -> dict:
+        return self._storage.read_json(self._file(version))
+
+    def publish(self, version: int, content: dict) -> None:
+        self._storage.publish_json(self._file(version), content)
+        self._newest = version
+
+    def _file(self, version: int) -> str:
+        return f"{self.folder}/{version:010d}.json"

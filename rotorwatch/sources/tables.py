@@ -1,30 +1,31 @@
 """Parquet tables whose writes are atomic and safe to repeat.
 
 Spark's own `append` and `overwrite` expose half-written data, and they double or lose rows when
-a job dies midway. So each write goes to a new folder, and a one-file commit then lists the
-folders that make up the table:
+a job dies midway. So Spark writes each change to a new folder, and a one-file commit then lists
+the folders that make up the table:
 
     <location>/commits/0000000007.json
-    <location>/<generation>/commit=0000000007-<suffix>/[<partition>=<value>/...]*.parquet
+    <location>/<generation>/write=<id>/[<partition>=<value>/...]*.parquet
 
-A generation lasts from one full replacement to the next. A table has one writer at a time.
+A generation lasts until all of the table's data has been replaced. A table has one writer at a
+time; of two that race for a version, the second fails.
 """
 
 from __future__ import annotations
 
 import json
 import time
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rotorwatch.functions.times import utc_now
 from rotorwatch.schema import SchemaError
-from rotorwatch.sources.storage import Storage
+from rotorwatch.sources.storage import Storage, Versions
 
 # How long a long-running writer leaves the data it replaced in place, for readers in progress.
 READER_GRACE_SECONDS = 3600
@@ -47,8 +48,10 @@ class Commit:
     """One version of a table."""
 
     version: int = -1
+    created_in: int = 0
     operation: str = ""
     committed_at: str = ""
+    rows_written: int = 0
     schema: str = ""
     generation: str = ""
     folders: list[str] = field(default_factory=list)
@@ -58,9 +61,16 @@ class Commit:
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.last_batches.get(batch.stream, -1)
 
+    def columns(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema))
+
 
 class Table:
-    """A versioned Parquet table at `location`, laid out by `partition_by` and `sort_by`."""
+    """A versioned Parquet table at `location`, laid out by `partition_by` and `sort_by`.
+
+    A first write creates the table. Every write returns how many rows it wrote, and does
+    nothing if its `batch` has been applied before.
+    """
 
     def __init__(
         self,
@@ -76,179 +86,167 @@ class Table:
         self.sort_by = tuple(sort_by)
         self.options = dict(options or {})
         self._storage = Storage(spark, self.location)
-        self._newest: Commit | None = None
-        self._last_in_use: dict[str, float] = {}
+        self._commits = Versions(self._storage, f"{self.location}/commits")
+        self._head = Commit()
+        self._own_folders_last_used: dict[str, float] = {}
 
     def exists(self) -> bool:
-        return self._storage.exists(self.commit_file(0))
-
-    def commit_file(self, version: int) -> str:
-        return f"{self.location}/commits/{version:010d}.json"
+        return self._head_or_blank().version >= 0
 
     def head(self) -> Commit:
         """The current version."""
-        if self._newest is None:
-            names = self._storage.names(f"{self.location}/commits")
-            if not names:
-                raise MissingTableError(f"no table at {self.location}; create or load it first")
-            self._newest = self._commit(int(names[-1].removesuffix(".json")))
-        while self._storage.exists(self.commit_file(self._newest.version + 1)):
-            self._newest = self._commit(self._newest.version + 1)
-        return self._newest
+        if not self.exists():
+            raise MissingTableError(f"no table at {self.location}; create or load it first")
+        return self._head
 
     def create(self, schema: StructType, recreate: bool = False, **properties: int) -> Table:
         """Create the table if it is missing. `recreate` drops its rows and its stream progress."""
-        if recreate or not self.exists():
-            empty = Commit(
-                version=self._head_or_blank().version,
-                schema=schema.json(),
-                generation=_new_generation(),
-                properties=properties,
-            )
-            self._publish(empty, "create", None)
+        version = self._head_or_blank().version + 1
+        if recreate or version == 0:
+            empty = Commit(version, created_in=version, schema=schema.json(), properties=properties)
+            self._publish(replace(empty, operation="create", generation=_new_name("data-")))
         return self
 
-    def read(self, partitions: Collection[object] | None = None, commit: bool = False) -> DataFrame:
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The rows as they stand now; later writes do not change the returned DataFrame.
 
-        `partitions` keeps only these values of the first partition column, and `commit` adds a
-        column with the version that wrote each row.
+        `partitions` keeps only these values of the first partition column.
         """
         head = self.head()
-        schema = StructType.fromJson(json.loads(head.schema))
+        schema = head.columns()
         folders = head.folders
         if partitions is not None:
-            wanted = self._partition_names(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        columns = schema.fieldNames()
-        if commit:
-            columns.append(F.substring_index("commit", "-", 1).cast("bigint").alias("version"))
-        schema.add("commit", "string")
+            folders = list(filter(self._in_partitions(partitions), folders))
         if not folders:
-            nothing = [F.lit(None).cast(each.dataType).alias(each.name) for each in schema]
-            return self.spark.range(1).select(nothing).limit(0).select(columns)
-        base = self.data_folder(head)
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(columns)
+            return _no_rows(self.spark, schema)
+        base = f"{self.location}/{head.generation}"
+        reader = self.spark.read.schema(head.columns().add("write", "string"))
+        paths = [f"{base}/{folder}" for folder in folders]
+        return reader.options(basePath=base, **self.options).parquet(*paths).select(schema.names)
 
-    def data_folder(self, commit: Commit | None = None) -> str:
+    def data_folder(self) -> str:
         """The folder under which all of the table's data files lie."""
-        return f"{self.location}/{(commit or self.head()).generation}"
+        return f"{self.location}/{self.head().generation}"
 
     def size_bytes(self) -> int:
-        head = self.head()
-        return sum(self._storage.size(f"{self.data_folder(head)}/{each}") for each in head.folders)
+        base = self.data_folder()
+        return sum(self._storage.size(f"{base}/{folder}") for folder in self.head().folders)
 
-    def has_applied(self, batch: Batch | None) -> bool:
-        return self._head_or_blank().includes(batch)
+    def history(self) -> DataFrame:
+        """One row per commit since the table was last created."""
+        head = self.head()
+        columns = "version bigint, operation string, committed_at timestamp_ntz, rows_written bigint"
+        commits = self.spark.read.schema(columns).json(self._commits.folder)
+        return commits.where(F.col("version").between(head.created_in, head.version))
 
-    def append(self, df: DataFrame, batch: Batch | None = None) -> Table:
-        """Add rows, unless `batch` has been applied before. A first write creates the table."""
-        return self._write(df, "append", batch)
+    def append(self, df: DataFrame, batch: Batch | None = None) -> int:
+        """Add rows."""
+        return self._write(df, "append", batch, is_replaced=lambda folder: False)
 
-    def replace(self, df: DataFrame, batch: Batch | None = None) -> Table:
+    def replace(self, df: DataFrame, batch: Batch | None = None) -> int:
         """Swap in new contents, which may be computed from the current ones."""
-        return self._write(df, "replace", batch)
+        return self._write(df, "replace", batch, is_replaced=lambda folder: True)
 
     def replace_partitions(
         self, df: DataFrame, partitions: Collection[object], batch: Batch | None = None
-    ) -> Table:
+    ) -> int:
         """Swap in `df` for the given values of the first partition column; others stay."""
-        return self._write(df, "replace_partitions", batch, self._partition_names(partitions))
+        return self._write(df, "replace_partitions", batch, self._in_partitions(partitions))
 
     def _write(
-        self, df: DataFrame, operation: str, batch: Batch | None, dropped: Collection[str] = ()
-    ) -> Table:
+        self, df: DataFrame, operation: str, batch: Batch | None, is_replaced: Callable[[str], bool]
+    ) -> int:
         base = self._head_or_blank()
         if base.includes(batch):
-            return self
+            return 0
         if operation == "replace" or not base.schema:
-            base = replace(base, schema=df.schema.json(), generation=_new_generation(), folders=[])
-        else:
-            _require_same_columns(df.schema, base, self.location)
-        folder = f"commit={base.version + 1:010d}-{uuid4().hex[:12]}"
-        path = f"{self.data_folder(base)}/{folder}"
-        self._laid_out(df).write.options(**self.options).parquet(
-            path, partitionBy=list(self.partition_by)
+            base = replace(base, schema=df.schema.json())
+        _require_same_columns(df.schema, base.columns(), self.location)
+        kept = [folder for folder in base.folders if not is_replaced(folder)]
+        generation = base.generation if kept else _new_name("data-")
+        added, rows = self._write_files(df, f"{self.location}/{generation}")
+        self._publish(
+            replace(
+                base,
+                version=base.version + 1,
+                operation=operation,
+                rows_written=rows,
+                generation=generation,
+                folders=kept + added,
+                last_batches=base.last_batches | ({batch.stream: batch.number} if batch else {}),
+            )
         )
-        if self.partition_by:
-            added = [f"{folder}/{partition}" for partition in self._storage.names(path)]
-        else:
-            added = [folder]
-        kept = [each for each in base.folders if _partition_of(each) not in dropped]
-        self._publish(replace(base, folders=kept + added), operation, batch, written=path)
-        return self
+        return rows
 
-    def _laid_out(self, df: DataFrame) -> DataFrame:
+    def _write_files(self, df: DataFrame, base: str) -> tuple[list[str], int]:
+        """Write `df` to a new folder under `base`; returns the folders to list and their rows."""
         if self.partition_by:
             # Rebalancing merges small partitions into one task and splits a hot one over many.
             df = df.hint("rebalance", *self.partition_by)
+        written = Observation()
+        df = df.observe(written, F.expr("count(*) AS rows"))
         if self.sort_by:
             df = df.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return df
+        folder = _new_name("write=")
+        path = f"{base}/{folder}"
+        df.write.options(**self.options).parquet(path, partitionBy=list(self.partition_by))
+        self._own_folders_last_used[path] = time.monotonic()
+        rows = written.get["rows"]
+        if self.partition_by:
+            return [f"{folder}/{partition}" for partition in self._storage.names(path)], rows
+        return ([folder] if rows else []), rows
 
-    def _publish(
-        self, draft: Commit, operation: str, batch: Batch | None, written: str | None = None
-    ) -> None:
-        """Commit `draft` as the next version; fails if another writer took that version."""
-        progress = {batch.stream: batch.number} if batch else {}
-        commit = replace(
-            draft,
-            version=draft.version + 1,
-            operation=operation,
-            committed_at=utc_now().isoformat(),
-            last_batches=draft.last_batches | progress,
-        )
-        self._storage.publish_text(self.commit_file(commit.version), json.dumps(asdict(commit)))
-        self._remove_own_stale_folders(commit, written)
-        self._newest = commit
+    def _publish(self, commit: Commit) -> None:
+        commit = replace(commit, committed_at=utc_now().isoformat())
+        self._commits.publish(commit.version, asdict(commit))
+        previous, self._head = self._head, commit
+        self._remove_own_stale_folders(previous, commit)
 
-    def _remove_own_stale_folders(self, commit: Commit, written: str | None) -> None:
+    def _remove_own_stale_folders(self, *recent: Commit) -> None:
         """Keep a stream's rewrites from piling up. Folders of other runs are never touched."""
         now = time.monotonic()
         in_use = {
-            f"{self.data_folder(version)}/{folder.partition('/')[0]}"
-            for version in (self._newest or commit, commit)
-            for folder in version.folders
+            f"{self.location}/{commit.generation}/{folder.partition('/')[0]}"
+            for commit in recent
+            for folder in commit.folders
         }
-        if written:
-            self._last_in_use[written] = now
-        for folder, last_in_use in list(self._last_in_use.items()):
+        for folder, last_used in list(self._own_folders_last_used.items()):
             if folder in in_use:
-                self._last_in_use[folder] = now
-            elif now - last_in_use > READER_GRACE_SECONDS:
+                self._own_folders_last_used[folder] = now
+            elif now - last_used > READER_GRACE_SECONDS:
                 self._storage.remove_own(folder)
-                del self._last_in_use[folder]
+                del self._own_folders_last_used[folder]
 
     def _head_or_blank(self) -> Commit:
-        return self.head() if self.exists() else Commit()
+        newest = self._commits.newest()
+        if newest != self._head.version:
+            self._head = Commit(**self._commits.read(newest))
+        return self._head
 
-    def _commit(self, version: int) -> Commit:
-        return Commit(**json.loads(self._storage.read_text(self.commit_file(version))))
+    def _in_partitions(self, values: Collection[object]) -> Callable[[str], bool]:
+        texts = ("__HIVE_DEFAULT_PARTITION__" if value is None else value for value in values)
+        names = {f"{self.partition_by[0]}={text}" for text in texts}
+        return lambda folder: folder.partition("/")[2] in names
 
-    def _partition_names(self, values: Collection[object]) -> set[str]:
-        names = ("__HIVE_DEFAULT_PARTITION__" if value is None else value for value in values)
-        return {f"{self.partition_by[0]}={name}" for name in names}
 
+def partition_values(df: DataFrame, value: str) -> list[str | None]:
+    """The distinct values of a partition expression, such as the dates that a batch touches."""
+    values = df.selectExpr(f"{value} AS value").distinct()
+    return [text for (text,) in values.selectExpr("string(value)").collect()]
 
-def partition_values(df: DataFrame, column: str) -> list[str | None]:
-    """The distinct values of a partition column, such as the dates that a batch touches."""
-    return [value for (value,) in df.select(F.col(column).cast("string")).distinct().collect()]
 
+def _new_name(prefix: str) -> str:
+    return prefix + uuid4().hex[:16]
 
-def _new_generation() -> str:
-    return f"data-{uuid4().hex[:12]}"
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [f"cast(NULL AS {each.dataType.simpleString()}) AS {each.name}" for each in schema]
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
 
+def _require_same_columns(given: StructType, declared: StructType, location: str) -> None:
+    def described(schema: StructType) -> set[str]:
+        return {f"{each.name} {each.dataType.simpleString()}" for each in schema}
 
-def _require_same_columns(schema: StructType, commit: Commit, location: str) -> None:
-    declared = StructType.fromJson(json.loads(commit.schema))
-    given, expected = (
-        {f"{each.name} {each.dataType.simpleString()}" for each in fields}
-        for fields in (schema, declared)
-    )
-    if given != expected:
-        raise SchemaError(f"rows do not fit {location}: {', '.join(sorted(given ^ expected))}")
+    if differing := described(given) ^ described(declared):
+        raise SchemaError(f"rows do not fit {location}: {', '.join(sorted(differing))}")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +42,12 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "stage")
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache `df` for the actions of one block. Lineage is kept, so lost blocks are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
