@@ -35,14 +35,18 @@ def fixed_text(value: str, digits: int) -> Column:
     return F.when(finite(value).isNotNull(), F.format_string(f"%.{digits}f", rounded(value, digits)))
 
 
-def mapped(key: str, values: Mapping[int, int | str], default: str | None = None) -> Column:
+def mapped(key: str, values: Mapping[int, float | str], default: str | None = None) -> Column:
     """Translate `key` through a short fixed mapping; null stays null."""
-    cases = [f"WHEN {key} = {each} THEN {value!r}" for each, value in values.items()]
-    if default is not None:
-        cases.append(f"WHEN {key} IS NOT NULL THEN {default!r}")
-    return F.expr(f"CASE {' '.join(cases)} END")
+    cases = " ".join(f"WHEN {key} = {each} THEN {_literal(values[each])}" for each in values)
+    return F.expr(f"CASE {cases} WHEN {key} IS NOT NULL THEN {_literal(default)} END")
 
 
 def names_where(flags: Mapping[str, Column]) -> Column:
     """The names whose flag is true, in order and joined by commas; empty if there is none."""
     return F.concat_ws(",", *[F.when(flag, name) for name, flag in flags.items()])
+
+
+def _literal(value: float | str | None) -> str:
+    if value is None:
+        return "NULL"
+    return f"{value!r}D" if isinstance(value, float) else repr(value)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from collections.abc import Collection
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,15 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
 
 
+def on_dates(time: str, dates: Collection[date]) -> Column:
+    """Whether `time` falls on one of the dates. Their span is stated too, for the file scan."""
+    if not dates:
+        return F.lit(False)
+    first, after = min(dates), max(dates) + timedelta(days=1)
+    in_span = F.expr(f"{time} >= TIMESTAMP_NTZ '{first}' AND {time} < TIMESTAMP_NTZ '{after}'")
+    return in_span & F.to_date(time).isin([F.expr(f"DATE '{each}'") for each in dates])
+
+
 def micros_between(start: str, end: str) -> Column:
     """`end - start` in whole microseconds."""
     return F.expr(f"(({end}) - ({start})) DIV INTERVAL 1 MICROSECOND")

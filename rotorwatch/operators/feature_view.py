@@ -169,8 +169,8 @@ def point_in_time(
 
 
 def servable(online: DataFrame) -> DataFrame:
-    """The features of the online rows that count as found: those with a rotor speed."""
-    return online.where(f"{ROTOR} IS NOT NULL").select("turbine_id", *FEATURES)
+    """The online rows that count as found: those with a rotor speed."""
+    return online.where(f"{ROTOR} IS NOT NULL")
 
 
 def online_lookup(

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.indicators import FORMULAS, SERVING, TRAINING, indicators
-from rotorwatch.functions.numbers import finite
+from rotorwatch.functions.numbers import finite, in_range
 from rotorwatch.operators.reshape import rows_of
 from rotorwatch.schema import INDICATORS, SENSORS, require_columns
 
@@ -46,9 +50,10 @@ def formula_skew(readings: DataFrame) -> DataFrame:
     return pairs.select(rows_of(map(measures, INDICATORS)))
 
 
-def sweep_sensor(readings: DataFrame, sensor: str, settings: list[float]) -> DataFrame:
-    """One what-if scenario per reading and `setting` of a sensor; the other sensors stay."""
+def sweep_sensor(readings: DataFrame, sensor: str, settings: Sequence[float]) -> DataFrame:
+    """One what-if scenario per `setting` of a sensor and reading whose others are in range."""
     if sensor not in SENSORS:
         raise ValueError(f"{sensor!r} is not a sensor")
-    scenarios = readings.withColumn("setting", F.explode(F.lit(settings)))
+    plausible = reduce(and_, [in_range(other) for other in SENSORS if other != sensor])
+    scenarios = readings.where(plausible).withColumn("setting", F.explode(F.lit(list(settings))))
     return scenarios.withColumn(sensor, F.expr("double(setting)"))

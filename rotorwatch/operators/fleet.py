@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from rotorwatch.functions import cascade
 from rotorwatch.functions.cascade import RISK, Thresholds
 from rotorwatch.functions.numbers import fixed_text, rounded
-from rotorwatch.operators.decisions import decide, valid_scores
+from rotorwatch.operators.decisions import decide, describe, valid_scores
 from rotorwatch.operators.feature_view import servable
 from rotorwatch.operators.latest import greatest_row
 from rotorwatch.operators.reshape import rows_of
 from rotorwatch.operators.skew import lookup_join
-from rotorwatch.schema import FEATURES, POWER, ROTOR, SENSORS, VIBRATION
+from rotorwatch.schema import FEATURES, POWER, PROBABILITIES, ROTOR, SENSORS, VIBRATION
 
+KEY_READINGS = (ROTOR, POWER, "thermal_stress", VIBRATION)
 PRIORITY_PLACES = 10
 
 
@@ -61,6 +62,22 @@ def risk_gauges(scores: DataFrame, thresholds: Thresholds = Thresholds()) -> Dat
     )
 
 
+def board_lines(decided: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """One line per turbine with its key readings, its decision explained and its risk band."""
+    return describe(decided, thresholds).select(
+        "turbine_id",
+        *KEY_READINGS,
+        *PROBABILITIES,
+        "rule_id",
+        "decision",
+        "risk_pct",
+        cascade.risk_band("risk_pct").alias("risk_band"),
+        "status",
+        "icon",
+        "rule_text",
+    )
+
+
 def summary_lines(decided: DataFrame) -> DataFrame:
     """One formatted line per turbine, from its features and its decision."""
     return decided.withColumn("risk", rounded(f"{RISK} * 100")).select(

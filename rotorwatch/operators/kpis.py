@@ -38,8 +38,13 @@ HEALTH = (
     "max_vibration_mmps",
 )
 DAILY = ("readings", "avg_power_kw", "max_power_kw", "avg_oil_temp_c", "max_vibration_mmps")
+RUNNING = ("readings", "last_event", *OPERATING[1:], "avg_oil_temp_c", "max_vibration_mmps")
 
-_HOURLY_MEANS = {"avg_oil_temp_c": OIL, "avg_bearing_temp_c": BEARING, "avg_vibration_mmps": VIBRATION}
+_HOURLY_MEANS = {
+    "avg_oil_temp_c": OIL,
+    "avg_bearing_temp_c": BEARING,
+    "avg_vibration_mmps": VIBRATION,
+}
 HOURLY = ("readings", "late_readings", *_HOURLY_MEANS, "max_vibration_mmps")
 
 
@@ -53,6 +58,10 @@ def turbine_kpis(readings: DataFrame, *names: str) -> DataFrame:
     return clean_sensors(readings).groupBy("turbine_id").agg(*map(kpi, names))
 
 
+def in_turbine_order(per_turbine: DataFrame) -> DataFrame:
+    return per_turbine.orderBy(F.asc_nulls_last("turbine_id"))
+
+
 def overview(per_turbine: DataFrame) -> DataFrame:
     """One row with the volume and time range behind a table of per-turbine KPIs."""
     return per_turbine.selectExpr(
@@ -63,6 +72,20 @@ def overview(per_turbine: DataFrame) -> DataFrame:
     )
 
 
+def lake_growth(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per turbine, its rows in two snapshots of the lake, and what the later one covers."""
+    both = after.selectExpr("turbine_id", "event_time", POWER, "true AS is_after").union(
+        before.selectExpr("turbine_id", "NULL", "NULL", "false")
+    )
+    return both.groupBy("turbine_id").agg(
+        F.expr("count_if(NOT is_after) AS rows_before"),
+        F.expr("count_if(is_after) AS rows_after"),
+        kpi("first_event"),
+        kpi("last_event"),
+        F.expr(f"count({POWER}) AS power_values"),
+    )
+
+
 def daily_kpis(readings: DataFrame) -> DataFrame:
     """KPIs by date and turbine, replayed rows counted once; a null turbine is the whole fleet."""
     placed = clean_sensors(readings.dropna(subset=["event_time", "turbine_id"]))

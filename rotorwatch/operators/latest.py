@@ -96,6 +96,15 @@ def merge_latest(stored: DataFrame, events: DataFrame, now: Column) -> DataFrame
     )
 
 
+def upsert(stored: DataFrame, rows: DataFrame, new_wins: str = "true") -> DataFrame:
+    """Merge two tables of one row per turbine; `new_wins` compares a `new` row with the `old`."""
+    columns = ", ".join(stored.columns)
+    old = stored.selectExpr("turbine_id", f"struct({columns}) AS old")
+    new = rows.selectExpr("turbine_id", f"struct({columns}) AS new")
+    winner = f"coalesce(IF({new_wins}, new, NULL), old, new) AS winner"
+    return old.join(new, "turbine_id", "full").selectExpr(winner).select("winner.*")
+
+
 def _placed(readings: DataFrame) -> DataFrame:
     return readings.dropna(subset=["turbine_id", "event_time"])
 

@@ -12,6 +12,22 @@ from rotorwatch.schema import SENSOR_RANGES, SENSORS
 DRIFT_BINS = 10
 
 
+def column_profile(table: DataFrame) -> DataFrame:
+    """One row per column of a table: its position, its type and how many rows fill it."""
+    return table.select(
+        rows_of(
+            {
+                "position": position,
+                "column_name": f"'{name}'",
+                "data_type": f"'{kind}'",
+                "total_rows": "count(*)",
+                "filled_rows": f"count({name})",
+            }
+            for position, (name, kind) in enumerate(table.dtypes, 1)
+        )
+    )
+
+
 def split_by_range(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The readings whose eight sensors are all in range, and the others with `violations`."""
     cleaned = clean_sensors(readings)

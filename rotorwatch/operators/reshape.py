@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,11 @@ def rows_of(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.expr(f"inline(array({', '.join(structs)}))")
 
 
+def fixed_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A handful of literal rows, given as for `rows_of`."""
+    return spark.sql("SELECT 1").select(rows_of(rows))
+
+
 def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns that are evaluated once per row, however they are used afterwards.
 

@@ -157,21 +157,32 @@ def number_rows(df: DataFrame, name: str, keys: Sequence[str], order: Sequence[s
     return SlicedOrder.of(df, keys, order).running(df, **{name: Running("sum", F.lit(1), "before")})
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a table of numbers and times is small enough to send to every executor."""
+def spread(df: DataFrame) -> DataFrame:
+    """Deal out the rows of a few files over all cores, ahead of costly work on each row."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def fits_broadcast(df: DataFrame, at_most: DataFrame | None = None) -> bool:
+    """Whether a table of numbers and times is small enough to send to every executor.
+
+    Its rows are counted, or those of a cheaper table of which it has `at_most` as many.
+    """
     limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
     row_bytes = 8 * len(df.columns) + _ROW_OVERHEAD_BYTES
-    return df.count() * row_bytes <= limit
+    return (df if at_most is None else at_most).count() * row_bytes <= limit
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str, at_most: DataFrame | None = None
+) -> DataFrame:
     """Join `facts` to a table of numbers with one row per `key`, as an inner, left or semi join.
 
-    A lookup that counts as small is broadcast. Otherwise the facts of a hot key are salted by
+    A lookup that `fits_broadcast` is broadcast. Otherwise the facts of a hot key are salted by
     the partition they come from, which also spreads identical rows, and the key's lookup row
     is repeated for each salt.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, at_most):
         return facts.join(F.broadcast(lookup), key, how)
     hot = _cuts_per_key(SlicedOrder.of(facts, [key], []).cuts)
     if not hot:

@@ -8,79 +8,103 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rotorwatch.schema import MESSAGES
 from rotorwatch.sources.storage import Storage
+from rotorwatch.workspace import scratch_folder
 
 # By default a micro-batch takes what is waiting, up to this much for each core of the cluster.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_TASK = 1_000_000
 WHOLE_BACKLOG = 0
 
 
-def read_inbox(
-    spark: SparkSession,
-    location: str,
-    schema: StructType,
-    files_per_batch: int | None = None,
-    file_format: str = "parquet",
-) -> DataFrame:
-    """The files under `location`, or the one file that it names, as a stream, oldest first.
-
-    `files_per_batch` sets the batch size; `WHOLE_BACKLOG` takes all waiting files together. A
-    message without `received_at` counts as received when its file was written.
-    """
-    storage = Storage(spark, location)
-    if not storage.exists(location):
-        raise FileNotFoundError(f"no stream source at {location}")
-    reader = spark.readStream.schema(schema).format(file_format).option("recursiveFileLookup", True)
-    if files_per_batch is None:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
-    elif files_per_batch != WHOLE_BACKLOG:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if storage.is_file(location):
-        # The file source takes folders and patterns only; this pattern matches just the file.
-        location = f"{location[:-1]}[{location[-1]}]"
-    stream = reader.load(location)
-    if "received_at" not in schema.names:
-        return stream
+@dataclass(frozen=True)
+class Inbox:
+    """The Parquet or JSON files under `location`, or the one file that it names."""
+
+    spark: SparkSession
+    location: str
+    file_format: str = "parquet"
+    rows_per_file: int = ROWS_PER_TASK
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Inbox:
+        """A new, empty inbox in the cluster's shared folder."""
+        return cls(spark, scratch_folder(spark, "inbox"))
+
+    def stream(self, schema: StructType = MESSAGES, files_per_batch: int | None = None) -> DataFrame:
+        """The rows as a stream, oldest file first.
+
+        `files_per_batch` sets the batch size; `WHOLE_BACKLOG` takes all waiting files together.
+        """
+        storage = Storage(self.spark, self.location)
+        if not storage.exists(self.location):
+            raise FileNotFoundError(f"no stream source at {self.location}")
+        options = {}
+        if files_per_batch is None:
+            options["maxBytesPerTrigger"] = BATCH_BYTES_PER_CORE * self._cores()
+        elif files_per_batch != WHOLE_BACKLOG:
+            options["maxFilesPerTrigger"] = files_per_batch
+        path = self.location
+        if storage.is_file(path):
+            # The file source takes folders and patterns only; this pattern matches just the file.
+            path = f"{path[:-1]}[{path[-1]}]"
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
+        return _with_arrival(reader.load(path, self.file_format, schema))
+
+    def backlog(self, schema: StructType = MESSAGES) -> DataFrame:
+        """All rows delivered so far, as a batch."""
+        reader = self.spark.read.options(recursiveFileLookup=True)
+        return _with_arrival(reader.load(self.location, self.file_format, schema))
+
+    def publish(self, rows: DataFrame, order: Sequence[str] = ()) -> int:
+        """Deliver `rows` all at once, and return the number of files.
+
+        With `order`, the files hold consecutive ranges of rows and a stream reads them in turn.
+        """
+        storage = Storage(self.spark, self.location)
+        if order:
+            count = rows.count()
+            files = math.ceil(count / self.rows_per_file)
+            tasks = max(min(files, self._cores()), math.ceil(count / ROWS_PER_TASK), 1)
+            rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        delivery = f"delivery-{uuid4().hex}"
+        hidden = f"{self.location}/_{delivery}"
+        rows.write.save(hidden, self.file_format, maxRecordsPerFile=self.rows_per_file)
+        names = sorted(storage.names(hidden), key=_writing_order)
+        if order:
+            # A stream takes files by modification time, which tasks leave in no useful order.
+            now = int(time.time() * 1000)
+            for age, name in enumerate(reversed(names)):
+                storage.set_modified(f"{hidden}/{name}", now - age)
+        storage.move(hidden, f"{self.location}/{delivery}")
+        return len(names)
+
+    def stream_in_batches(
+        self, rows: DataFrame, batches: int, order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Deliver `rows` to an empty inbox, and stream them in about so many micro-batches."""
+        rows_per_file = min(max(math.ceil(rows.count() / batches), 1), self.rows_per_file)
+        files = replace(self, rows_per_file=rows_per_file).publish(rows, order)
+        return self.stream(rows.schema, math.ceil(files / batches))
+
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
+
+def _with_arrival(rows: DataFrame) -> DataFrame:
+    """A message without `received_at` counts as received when its file was written."""
+    if "received_at" not in rows.columns:
+        return rows
     written = "convert_timezone('UTC', _metadata.file_modification_time)"
-    return stream.withColumn("received_at", F.expr(f"coalesce(received_at, {written})"))
-
-
-def publish(
-    rows: DataFrame,
-    inbox: str,
-    order: Sequence[str] = (),
-    rows_per_file: int = ROWS_PER_FILE,
-    file_format: str = "parquet",
-) -> int:
-    """Deliver `rows` to an inbox all at once, and return the number of files.
-
-    With `order`, the files hold consecutive ranges of rows and a stream reads them in turn.
-    """
-    spark = rows.sparkSession
-    storage = Storage(spark, inbox)
-    if order:
-        files = max(math.ceil(rows.count() / rows_per_file), 1)
-        tasks = min(files, max(spark.sparkContext.defaultParallelism, files * rows_per_file // ROWS_PER_FILE))
-        rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    delivery = f"delivery-{uuid4().hex}"
-    hidden = f"{inbox}/_{delivery}"
-    rows.write.format(file_format).option("maxRecordsPerFile", rows_per_file).save(hidden)
-    names = sorted(storage.names(hidden), key=_writing_order)
-    if order:
-        # A stream takes files by modification time, which tasks leave in no useful order.
-        now = int(time.time() * 1000)
-        for age, name in enumerate(reversed(names)):
-            storage.set_modified(f"{hidden}/{name}", now - age)
-    storage.move(hidden, f"{inbox}/{delivery}")
-    return len(names)
+    return rows.withColumn("received_at", F.expr(f"coalesce(received_at, {written})"))
 
 
 def _writing_order(name: str) -> tuple[int, int]:

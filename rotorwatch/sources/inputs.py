@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 from rotorwatch.functions.text import parse_time
 from rotorwatch.operators.skew import number_rows
 from rotorwatch.schema import INPUT_TABLES, TIME, require_columns
+from rotorwatch.sources.inbox import Inbox
 from rotorwatch.sources.storage import Storage
 from rotorwatch.workspace import materialize
 
@@ -22,9 +23,19 @@ def input_location(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named input table of a data folder."""
-    return read_files(spark, input_location(data_dir, name), INPUT_TABLES[name])
+def read_input(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
+    """The named input table of a data folder, in its declared types unless wanted `as_stored`."""
+    location = input_location(data_dir, name)
+    if as_stored:
+        return spark.read.parquet(location)
+    return read_files(spark, location, INPUT_TABLES[name])
+
+
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The named input table of a data folder, as a stream."""
+    return Inbox(spark, input_location(data_dir, name)).stream(INPUT_TABLES[name], files_per_batch)
 
 
 def read_files(

@@ -11,12 +11,13 @@ Compaction files them under their dates and folds repeated rows into a count of
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructType
 
-from rotorwatch.functions.times import EVENT_DATE
+from rotorwatch.functions.times import EVENT_DATE, on_dates
 from rotorwatch.operators.features import clean_sensors
 from rotorwatch.operators.fleet import of_turbines
 from rotorwatch.schema import READING, TELEMETRY, require_columns, struct_of
@@ -57,16 +58,17 @@ class Lake:
             "event_date": F.expr("date(NULL)"),
             "turbine_bucket": self._bucket(),
         }
-        return self.table.append(clean_sensors(readings.select(*READING)).withColumns(layout), batch)
+        rows = clean_sensors(readings.select(*READING)).withColumns(layout)
+        return self.table.append(rows, batch)
 
     def read(self) -> DataFrame:
         """Every reading of the current snapshot."""
         return self.table.read().select(*READING)
 
-    def read_dates(self, dates: Collection[str]) -> DataFrame:
+    def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The readings of the given UTC dates; compacted files of other dates stay unopened."""
-        wanted = F.expr(EVENT_DATE).isin([F.lit(date).cast("date") for date in dates])
-        return self.table.read([None, *dates]).where(wanted).select(*READING)
+        candidates = self.table.read([None, *dates])
+        return candidates.where(on_dates("event_time", dates)).select(*READING)
 
     def read_turbines(self, turbines: DataFrame) -> DataFrame:
         """The whole history of the turbines in a `turbine_id` list of any length."""
@@ -79,9 +81,8 @@ class Lake:
         return self.table.read().where(in_buckets & is_listed).select(*READING)
 
     def read_data_files(self) -> DataFrame:
-        """The readings in all files under the data folder, whether or not a commit lists them."""
-        reader = self.table.spark.read.schema(TELEMETRY).options(**self.table.options)
-        return reader.parquet(self.table.data_folder(), recursiveFileLookup=True)
+        """The readings as found in the data files, without the help of the table's commits."""
+        return self.table.read_files(TELEMETRY)
 
     def create_view(self, name: str = VIEW_NAME) -> DataFrame:
         """Expose the current snapshot to Spark SQL under `name`."""
@@ -115,9 +116,11 @@ class Lake:
         """
         if dates := partition_values(self.table.read([None]), EVENT_DATE):
             touched = {None, *dates}
-            distinct = self.table.read(touched).groupBy(*READING).agg(F.expr("sum(copies) AS copies"))
+            copies = F.expr("sum(copies) AS copies")
+            distinct = self.table.read(touched).groupBy(*READING).agg(copies)
             layout = {"event_date": F.expr(EVENT_DATE), "turbine_bucket": self._bucket()}
-            self.table.replace_partitions(distinct.withColumns(layout), touched)
+            filed = self.table.clustered(distinct.withColumns(layout))
+            self.table.replace_partitions(filed, touched)
         return self.table.read().select("event_date", *READING, "copies")
 
     def _bucket(self) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, LongType
 from rotorwatch.functions.times import instant, utc_now
 from rotorwatch.operators.feature_view import KEY_RETENTION, with_expiry
 from rotorwatch.operators.features import with_features
-from rotorwatch.operators.latest import ORIGINS_TYPE, merge_latest
+from rotorwatch.operators.latest import ORIGINS_TYPE, merge_latest, upsert
 from rotorwatch.schema import FEATURES, TIME, struct_of
 from rotorwatch.sources.tables import Batch
 from rotorwatch.sources.warehouse import Warehouse
@@ -41,9 +41,9 @@ class OnlineStore:
         self.table.create(_STORED)
         return self
 
-    def read(self) -> DataFrame:
-        """Each turbine's event time and 13 features."""
-        return self.table.read().select(*SERVED)
+    def read(self, version: int | None = None) -> DataFrame:
+        """Each turbine's event time and 13 features, now or at an earlier `version`."""
+        return self.table.read(version=version).select(*SERVED)
 
     def restore(self, export: DataFrame) -> OnlineStore:
         """Replace the table with an export of sensors whose `event_time` is their last write."""
@@ -62,12 +62,14 @@ class OnlineStore:
     def overwrite(self, features: DataFrame, batch: Batch | None = None) -> None:
         """Upsert whole rows, last writer wins, and stamp them with the time of the write."""
         now = instant(utc_now())
-        self._upsert(_as_stored(features.withColumn("event_time", now), now), F.lit(True), batch)
+        rows = _as_stored(features.withColumn("event_time", now), now)
+        self.table.replace(upsert(self.table.read(), rows), batch)
 
     def upsert_newer(self, features: DataFrame) -> datetime:
         """Upsert whole rows unless the stored one is as new; returns their `written_at` stamp."""
         now = utc_now()
-        self._upsert(_as_stored(features, instant(now)), F.expr("new.event_time > old.event_time"))
+        rows = _as_stored(features, instant(now))
+        self.table.replace(upsert(self.table.read(), rows, "new.event_time > old.event_time"))
         return now
 
     def expire(self, at: datetime, retention: timedelta = KEY_RETENTION) -> DataFrame:
@@ -76,13 +78,6 @@ class OnlineStore:
         self.table.replace(keys.where("NOT expired").select(_STORED.names))
         return keys.select("turbine_id", "written_at", "expires_at", "expired")
 
-    def _upsert(self, rows: DataFrame, new_wins: Column, batch: Batch | None = None) -> None:
-        old = self.table.read().selectExpr("turbine_id", "struct(*) AS old")
-        new = rows.selectExpr("turbine_id", "struct(*) AS new")
-        winner = F.coalesce(F.when(new_wins, F.col("new")), "old", "new")
-        merged = old.join(new, "turbine_id", "full").select(winner.alias("row"))
-        self.table.replace(merged.select("row.*"), batch)
-
 
 def _as_stored(features: DataFrame, written_at: Column) -> DataFrame:
     absent = {

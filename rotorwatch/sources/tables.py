@@ -107,12 +107,14 @@ class Table:
             self._publish(replace(empty, operation="create", generation=_new_name("data-")))
         return self
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """The rows as they stand now; later writes do not change the returned DataFrame.
+    def read(
+        self, partitions: Collection[object] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The rows as they stand now, or at `version`; later writes do not change the result.
 
         `partitions` keeps only these values of the first partition column.
         """
-        head = self.head()
+        head = self.head() if version is None else Commit(**self._commits.read(version))
         schema = head.columns()
         folders = head.folders
         if partitions is not None:
@@ -124,6 +126,14 @@ class Table:
         paths = [f"{base}/{folder}" for folder in folders]
         return reader.options(basePath=base, **self.options).parquet(*paths).select(schema.names)
 
+    def read_files(self, schema: StructType) -> DataFrame:
+        """The rows of all files under the data folder, whether or not a commit lists them."""
+        folder = self.data_folder()
+        if not self.head().folders and not self._storage.exists(folder):
+            return _no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).options(**self.options)
+        return reader.parquet(folder, recursiveFileLookup=True)
+
     def data_folder(self) -> str:
         """The folder under which all of the table's data files lie."""
         return f"{self.location}/{self.head().generation}"
@@ -139,6 +149,10 @@ class Table:
         commits = self.spark.read.schema(columns).json(self._commits.folder)
         return commits.where(F.col("version").between(head.created_in, head.version))
 
+    def clustered(self, df: DataFrame) -> DataFrame:
+        """Shuffle rows so that they make few large files; a hot partition still gets many tasks."""
+        return df.hint("rebalance", *self.partition_by)
+
     def append(self, df: DataFrame, batch: Batch | None = None) -> int:
         """Add rows."""
         return self._write(df, "append", batch, is_replaced=lambda folder: False)
@@ -180,9 +194,6 @@ class Table:
 
     def _write_files(self, df: DataFrame, base: str) -> tuple[list[str], int]:
         """Write `df` to a new folder under `base`; returns the folders to list and their rows."""
-        if self.partition_by:
-            # Rebalancing merges small partitions into one task and splits a hot one over many.
-            df = df.hint("rebalance", *self.partition_by)
         written = Observation()
         df = df.observe(written, F.expr("count(*) AS rows"))
         if self.sort_by:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.sources.tables import Table
-from rotorwatch.workspace import scratch_folder
+from rotorwatch.workspace import in_parallel, scratch_folder
 
 DEFAULT_NAMESPACE = "energy_data"
 
@@ -47,3 +48,7 @@ class Warehouse:
         table = self.table(name)
         table.replace(df)
         return table.read()
+
+    def publish_all(self, tables: Mapping[str, DataFrame]) -> tuple[DataFrame, ...]:
+        """Publish several tables side by side, each in a commit of its own."""
+        return in_parallel(self.spark, *[partial(self.publish, *each) for each in tables.items()])

@@ -1,13 +1,16 @@
-"""Scratch space in the cluster's shared folder, where data outlives any single executor."""
+"""Reusing results safely, in the cluster's shared folder or its cache, and overlapping actions."""
 
 from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -44,6 +47,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """As `materialize`, but every row also keeps its partition and its place in it."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for the actions of one block. Lineage is kept, so lost blocks are recomputed."""
@@ -51,3 +60,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df.persist()
     finally:
         df.unpersist()
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
+    """Run independent Spark actions side by side, so that none leaves the cluster idle."""
+    if len(actions) == 1:
+        return (actions[0](),)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(each)) for each in actions]
+    return tuple(each.result() for each in running)
