@@ -32,7 +32,8 @@ def rounded(value: str, digits: int = 2) -> Column:
 
 def fixed_text(value: str, digits: int) -> Column:
     """The rounded value as text with exactly `digits` decimals; null unless it is finite."""
-    return F.when(finite(value).isNotNull(), F.format_string(f"%.{digits}f", rounded(value, digits)))
+    text = F.format_string(f"%.{digits}f", rounded(value, digits))
+    return F.when(finite(value).isNotNull(), text)
 
 
 def mapped(key: str, values: Mapping[int, float | str], default: str | None = None) -> Column:

@@ -1,7 +1,7 @@
 """The strict text form of integers, numbers and times, as sensors and files deliver them.
 
-Spark's casts are too forgiving here: they read `7.5F`, `inf` and `2026-05-31T01`. Each value is
-therefore matched against its grammar first. Spaces around a value are ignored.
+Spark's casts are too forgiving here: they read `7.5F`, `inf` and `2026-05-31T01`. A cast is
+therefore paired with a check of the text's spelling. Spaces around a value are ignored.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER = r"[+-]?[0-9]++"
-NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-NOT_A_NUMBER = r"[nN][aA][nN]"
+# The characters of decimals and of `nan`, except that no sign may precede a `NaN`.
+NUMBER_CHARACTERS = r"[0-9.eEnNaA ]*+(?:[+-](?!N)[0-9.eEnNaA ]*+)*+"
 ISO_TIME = (
     r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
@@ -30,29 +30,48 @@ def parse_integer(text: str, kind: str = "bigint") -> Column:
     return F.expr(f"IF({_matches(text, INTEGER)}, try_cast({text} AS {kind}), NULL)")
 
 
-def parse_number(text: str) -> Column:
-    """A decimal with optional sign, point and exponent; null for anything else.
+def spelled_as_numbers(*texts: str) -> Column:
+    """Whether the texts hold nothing that a cast would wrongly take for a number or `nan`.
 
-    An exponent beyond the range of a double reads as an infinity.
+    They are checked in one match, which costs a fraction of matching each on its own.
     """
-    return F.expr(f"IF({_matches(text, NUMBER)}, try_cast({text} AS double), NULL)")
+    return F.expr(_matches(f"concat_ws('', {', '.join(texts)})", NUMBER_CHARACTERS))
 
 
-def is_nan_text(text: str) -> Column:
-    """Whether the text is `nan` in any case, the marker of a missing measurement."""
-    return F.expr(_matches(text, NOT_A_NUMBER))
+def read_measurement(text: str) -> Column:
+    """The value of a text that is `spelled_as_numbers`, or null if it is no number after all.
+
+    A missing measurement, sent as null or as `nan` in any case, reads as NaN. An exponent beyond
+    the range of a double reads as an infinity.
+    """
+    # The cast reads the spelling `NaN` directly, but any other only by way of an exception.
+    return F.expr(f"try_cast(IF({text} != 'nan', {text}, 'NaN') AS double)")
+
+
+def all_readable(*measurements: str) -> Column:
+    """Whether each result of `read_measurement` is a finite number or a missing value."""
+    checks = " AND ".join(f"abs({each}) != double('inf')" for each in measurements)
+    return F.expr(f"({checks}) IS TRUE")
+
+
+def parse_measurement(text: str) -> Column:
+    """As `read_measurement`, for any text."""
+    return F.when(spelled_as_numbers(text), read_measurement(text))
 
 
 def parse_time(text: str) -> Column:
     """An ISO 8601 time of a real date, converted to UTC; no offset means UTC."""
-    time = f"trim({text})"
-    # A cast to a wall-clock time drops the offset, so it is subtracted separately.
-    minutes = f"(int(substr({time}, -5, 2)) * 60 + int(substr({time}, -2)))"
-    offset = f"""
-        CASE substr({time}, -6, 1) WHEN '+' THEN {minutes} WHEN '-' THEN -{minutes} ELSE 0 END
-    """
-    utc = f"try_cast({time} AS timestamp_ntz) - make_dt_interval(0, 0, {offset})"
-    return F.expr(f"IF({_matches(text, ISO_TIME)}, {utc}, NULL)")
+    # A cast to a wall-clock time drops the offset, so any but the usual one is then subtracted.
+    clock = f"try_cast({text} AS timestamp_ntz)"
+    offset = rf"regexp_substr({text}, r'[+-]\d\d:\d\d')"
+    utc = f"{clock} - cast(coalesce({offset}, '0:00') AS INTERVAL HOUR TO MINUTE)"
+    return F.expr(
+        f"""
+        CASE WHEN NOT {_matches(text, ISO_TIME)} THEN NULL
+             WHEN endswith({text}, '+00:00') THEN {clock}
+             ELSE {utc} END
+        """
+    )
 
 
 def csv_fields(line: str) -> Column:

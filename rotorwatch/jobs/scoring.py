@@ -56,7 +56,8 @@ class Scorer:
         scored = self.model.score(fleet.monitored_features(online, asked))
         distinct = asked.select("request_id", "turbine_id").distinct()
         answered = lookup_join(distinct, scored, "turbine_id", "left", at_most=online)
-        return self.warehouse.publish(DIAGNOSIS_TABLE, requests.responses(answered, self.thresholds))
+        responses = requests.responses(answered, self.thresholds)
+        return self.warehouse.publish(DIAGNOSIS_TABLE, responses)
 
     def answer_what_if(self, asked: DataFrame, batch: Batch | None = None) -> dict[str, int]:
         """Write responses to the valid what-if requests, and the others with what is wrong.

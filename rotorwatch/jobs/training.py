@@ -49,8 +49,8 @@ def train(
     The evaluation uses the model as loaded back, so its figures hold for what scoring will use.
     """
     spark = warehouse.spark
-    train_set = read_files(spark, train_source, LABELLED_READINGS)
-    test_set = read_files(spark, test_source, LABELLED_READINGS)
+    train_set = read_files(spark, train_source, LABELLED_READINGS, optional=["turbine_id"])
+    test_set = read_files(spark, test_source, LABELLED_READINGS, optional=["turbine_id"])
     train_rows, test_rows = train_set.count(), test_set.count()
     log.info("training on %d rows, evaluating on %d", train_rows, test_rows)
 

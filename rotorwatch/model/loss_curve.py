@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +16,12 @@ from rotorwatch.functions.cascade import likeliest_class
 from rotorwatch.model.balance import WEIGHT, training_matrix
 from rotorwatch.model.maintenance import VECTOR, MaintenanceModel, feature_vector
 from rotorwatch.model.recipes import BoostedTrees
-from rotorwatch.operators.reshape import with_costly_columns
 from rotorwatch.operators.skew import spread
 from rotorwatch.schema import LABEL, PROBABILITIES, SENSORS
 
 ROUNDS_PER_POINT = 10
+# Every row is sent down every tree, so even this little input is worth a task of its own.
+ROUTING_TASK_BYTES = 32 * 1024
 # The floor on a probability, which keeps the loss of a confident mistake finite.
 LEAST_PROBABILITY = 1e-15
 
@@ -29,7 +33,7 @@ def loss_curve(
     rows = train.selectExpr(*SENSORS, LABEL, "true AS is_train").union(
         test.selectExpr(*SENSORS, LABEL, "false")
     )
-    examples = training_matrix(spread(rows), model.formulas, model.balance)
+    examples = training_matrix(spread(rows, ROUTING_TASK_BYTES), model.formulas, model.balance)
     truth = f"array({', '.join(PROBABILITIES)})[{LABEL}]"
     judged = staged_probabilities(model, examples, step).withColumns(
         {
@@ -54,48 +58,40 @@ def staged_probabilities(model: MaintenanceModel, rows: DataFrame, step: int) ->
     """One row per input row and `round_no`, with the probabilities after so many rounds."""
     if not isinstance(model.recipe, BoostedTrees):
         raise ValueError("only a boosted model has rounds")
-    rounds = model.recipe.rounds
+    cutoffs = [*range(step, model.recipe.rounds, step), model.recipe.rounds]
     routed = rows.withColumn(VECTOR, feature_vector(model.features))
-    answers = {}
+    answers = []
     for number, classifier in enumerate(model.classifiers):
-        leaves, gains = f"_leaves_{number}", f"_gains_{number}"
-        router = classifier.copy().setProbabilityCol("").setLeafCol(leaves)
-        routed = router.setPredictionCol("_unused").transform(routed).drop("_unused")
-        routed = with_costly_columns(routed, {f"{leaves}_at": vector_to_array(F.col(leaves))})
-        routed = with_costly_columns(
-            routed, {gains: _margin_gains(classifier, F.col(f"{leaves}_at"), step)}
-        )
-        margin = f"aggregate(slice({gains}, 1, _point), 0D, (total, gain) -> total + gain)"
-        answers[f"_yes_{number}"] = F.expr(f"1 / (1 + exp(-2 * {margin}))")
-    points = routed.withColumn("_point", F.expr("explode(sequence(1, size(_gains_0)))"))
-    probabilities = model.recipe.class_probabilities(
-        [F.expr(f"array(1 - {yes}, {yes})") for yes in answers]
-    )
-    return with_costly_columns(points, answers).select(
+        router = classifier.copy().setProbabilityCol("_unused").setLeafCol("_leaves")
+        staged = _staged_answers(classifier, cutoffs)(vector_to_array(F.col("_leaves"), "float32"))
+        routed = router.transform(routed).select(*routed.columns, staged.alias(f"_yes_{number}"))
+        answers.append(F.expr(f"array(1 - _yes_{number}[_point], _yes_{number}[_point])"))
+    probabilities = model.recipe.class_probabilities(answers)
+    return routed.select("*", F.posexplode(F.lit(cutoffs)).alias("_point", "round_no")).select(
         *rows.columns,
-        F.expr(f"least(_point * {step}, {rounds}) AS round_no"),
+        "round_no",
         *[value.alias(name) for name, value in zip(PROBABILITIES, probabilities)],
     )
 
 
-def _margin_gains(classifier: GBTClassificationModel, leaves: Column, step: int) -> Column:
-    """What each run of `step` trees adds to the margin of a row that ends in these leaves."""
-    values = F.from_json(F.lit(str(_leaf_values(classifier))), "array<array<double>>")
-    last = classifier.getNumTrees - 1
-    return F.transform(
-        F.expr(f"sequence(0, {last}, {step})"),
-        lambda first: F.aggregate(
-            F.sequence(first, F.least(first + step - 1, F.lit(last))),
-            F.lit(0.0),
-            lambda total, tree: total + values[tree][leaves[tree].cast("int")],
-        ),
-    )
+def _staged_answers(
+    classifier: GBTClassificationModel, cutoffs: list[int]
+) -> Callable[[Column], Column]:
+    """From the leaf that a row reaches in every tree to its probability at every cut-off."""
+    values = _leaf_values(classifier)
+    last_trees = np.array(cutoffs) - 1
+
+    @F.pandas_udf("array<double>")
+    def staged_answers(leaves: pd.Series) -> pd.Series:
+        reached = values[np.arange(len(values)), np.stack(leaves).astype(int)]
+        margins = reached.cumsum(axis=1)[:, last_trees]
+        return pd.Series(list(1 / (1 + np.exp(-2 * margins))))
+
+    return staged_answers
 
 
-def _leaf_values(classifier: GBTClassificationModel) -> list[list[float]]:
-    """Each tree's weighted leaf values, left to right, which is how MLlib numbers its leaves."""
+def _leaf_values(classifier: GBTClassificationModel) -> np.ndarray:
+    """A row of weighted leaf values per tree, left to right, as MLlib numbers the leaves."""
     trees = re.split(r"Tree \d+ \(weight", classifier.toDebugString)[1:]
-    return [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for tree, weight in zip(trees, classifier.treeWeights, strict=True)
-    ]
+    values = pd.DataFrame([re.findall(r"Predict: (\S+)", tree) for tree in trees]).astype(float)
+    return values.mul(classifier.treeWeights, axis="index").to_numpy()

@@ -33,7 +33,7 @@ class BoostedTrees:
     learning_rate: float = 0.1
     row_sampling: float = 0.8
     feature_sampling: float = 0.8
-    bins: int = 64
+    bins: int = 32
     seed: int = 42
 
     name: ClassVar = "boosted"
@@ -64,7 +64,7 @@ class BoostedTrees:
 class Forest:
     """A random forest. All of its trees grow together, so it needs only one pass per level."""
 
-    trees: int = 30
+    trees: int = 20
     depth: int = 8
     min_leaf_rows: int = 3
     bins: int = 32

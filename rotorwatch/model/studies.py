@@ -22,8 +22,9 @@ from rotorwatch.operators.metrics import confusion_matrix, outcomes
 from rotorwatch.schema import CLASSES, LABEL, PROBABILITIES, SENSORS
 from rotorwatch.workspace import in_parallel
 
-# A study trains several models to compare them, so by default it takes fewer, larger steps.
-STUDY_RECIPE = BoostedTrees(rounds=20, learning_rate=0.3)
+# A study trains several models to compare them, so by default it boosts briefly: a thirtieth of
+# the full recipe's passes over the data, for about two points of accuracy.
+STUDY_RECIPE = BoostedTrees(rounds=15, depth=4, learning_rate=0.3)
 FOLDS = 3
 
 _PREDICTED = [f"predicted_{label}" for label in CLASSES]

@@ -18,7 +18,7 @@ from rotorwatch.workspace import checkpointed, in_parallel
 
 # Trees make many short passes. Below the least, a task is mostly scheduling; above the most, its
 # cached rows crowd the executor.
-LEAST_TASK_ROWS = 12_500
+LEAST_TASK_ROWS = 15_000
 MOST_TASK_ROWS = 1_000_000
 
 
@@ -40,7 +40,7 @@ def fit(
     # Fixing the order makes a fit repeatable and lets it survive the loss of an executor.
     examples = checkpointed(
         training_matrix(readings.select(*SENSORS, LABEL), formulas, balance)
-        .repartition(task_count(balance.total, spark.sparkContext.defaultParallelism))
+        .repartition(_task_count(balance.total, spark.sparkContext.defaultParallelism))
         .sortWithinPartitions(*SENSORS, LABEL)
         .select(feature_vector(FEATURES).alias(VECTOR), LABEL, WEIGHT)
     )
@@ -48,9 +48,9 @@ def fit(
     return MaintenanceModel(recipe, in_parallel(spark, *fits), formulas, balance)
 
 
-def task_count(rows: int, cores: int) -> int:
-    """How many tasks to spread a pass of the model over."""
-    return max(min(cores, math.ceil(rows / LEAST_TASK_ROWS)), math.ceil(rows / MOST_TASK_ROWS), 2)
+def _task_count(rows: int, cores: int) -> int:
+    worthwhile = min(cores, math.ceil(rows / LEAST_TASK_ROWS))
+    return max(worthwhile, math.ceil(rows / MOST_TASK_ROWS), 2)
 
 
 def _answer(question: Question, recipe: Recipe, examples: DataFrame) -> Model:

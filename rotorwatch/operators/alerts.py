@@ -60,8 +60,8 @@ def decision_changes(decided: DataFrame, standing: DataFrame) -> DataFrame:
     scanned = SlicedOrder.of(new, ["turbine_id"], ["is_new", "score_id"]).running(
         both, previous=Running("max", F.struct(*STANDING), "before")
     )
-    changes = "previous IS NULL OR (scored_at >= previous.scored_at AND decision != previous.decision)"
-    return scanned.where(f"is_new AND ({changes})").selectExpr(
+    overturns = "scored_at >= previous.scored_at AND decision != previous.decision"
+    return scanned.where(f"is_new AND (previous IS NULL OR ({overturns}))").selectExpr(
         "score_id", "turbine_id", "scored_at", "previous.decision AS previous_decision", "decision"
     )
 

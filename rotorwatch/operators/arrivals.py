@@ -86,5 +86,5 @@ def _in_batches(
     if batch_events < 1:
         raise ValueError(f"a batch holds at least one event, not {batch_events}")
     order = SlicedOrder.of(messages, [], ["message_id"])
-    ranked = order.running(order.staged(events), rank=Running("sum", F.lit(1), "before"), **totals)
+    ranked = order.running(order.staged(events), rank=Running.rank(), **totals)
     return ranked.withColumn("batch_no", F.expr(f"rank DIV {batch_events} + 1")).drop("rank")

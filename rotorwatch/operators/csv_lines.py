@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions import text
-from rotorwatch.functions.numbers import finite, names_where
+from rotorwatch.functions.numbers import names_where
 from rotorwatch.operators.reshape import with_costly_columns
-from rotorwatch.operators.skew import lookup_join
+from rotorwatch.operators.skew import lookup_join, spread
 from rotorwatch.schema import LABEL, SENSORS
 
 REQUIRED = ("turbine_id", *SENSORS)
 COLUMNS = (*REQUIRED, LABEL)
+BYTE_ORDER_MARK = "\ufeff"
 
 _IS_DATA = r"line_no > 1 AND line_text NOT IN ('', '\r')"
 _CONTENT = r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
@@ -46,29 +47,39 @@ def type_lines(lines: DataFrame) -> DataFrame:
     empty or `nan`, and a label that is an integer or empty.
     """
     headers = _headers(lines).dropna(subset=[_position(name) for name in REQUIRED])
-    data = lookup_join(lines.where(_IS_DATA), headers, "file_id", "inner")
+    data = lookup_join(spread(lines.where(_IS_DATA)), headers, "file_id", "inner")
     content = data.withColumn("content", F.expr(_CONTENT))
     split = with_costly_columns(content, {"fields": text.csv_fields("content")})
-    cells = split.withColumns(
-        {_cell(name): F.expr(f"get(fields, {_position(name)} - 1)") for name in COLUMNS}
+    positions = f"array({', '.join(map(_position, COLUMNS))})"
+    picked = F.expr(f"transform({positions}, place -> nullif(trim(get(fields, place - 1)), ''))")
+    cells = split.withColumn("cells", picked).withColumns(
+        {_cell(name): F.expr(f"cells[{index}]") for index, name in enumerate(COLUMNS)}
     )
     typed = with_costly_columns(cells, {name: _parse(name) for name in COLUMNS})
-    reason = F.when(F.expr("size(fields) != width"), "field_count").when(
-        F.greatest(*map(_is_bad, COLUMNS)), "bad_value"
+    is_good = (
+        F.expr(f"turbine_id IS NOT NULL AND isnull({LABEL}) = isnull({_cell(LABEL)})")
+        & text.all_readable(*SENSORS)
+        & text.spelled_as_numbers(*map(_cell, SENSORS))
     )
+    reason = F.when(F.expr("size(fields) != width"), "field_count").when(~is_good, "bad_value")
     return typed.withColumn("reason", reason).selectExpr(
-        "file_id", "line_no", *COLUMNS, "reason", "IF(reason IS NULL, NULL, line_text) AS line_text"
+        "file_id",
+        "line_no",
+        *[f"nanvl({name}, NULL) AS {name}" if name in SENSORS else name for name in COLUMNS],
+        "reason",
+        "IF(reason IS NULL, NULL, line_text) AS line_text",
     )
 
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file, its header's width and where each known column first occurs, from 1."""
-    content = F.expr(rf"regexp_replace({_CONTENT}, '^﻿', '')")
+    content = F.regexp_replace(F.expr(_CONTENT), f"^{BYTE_ORDER_MARK}", "")
     first = lines.where("line_no = 1").withColumn("content", content)
+    places = {name: f"int(nullif(array_position(names, '{name}'), 0))" for name in COLUMNS}
     return with_costly_columns(first, {"names": text.csv_fields("content")}).selectExpr(
         "file_id",
         "size(names) AS width",
-        *[f"int(nullif(array_position(names, '{name}'), 0)) AS {_position(name)}" for name in COLUMNS],
+        *[f"{place} AS {_position(name)}" for name, place in places.items()],
     )
 
 
@@ -82,14 +93,5 @@ def _cell(name: str) -> str:
 
 def _parse(name: str) -> Column:
     if name in SENSORS:
-        return text.parse_number(_cell(name))
+        return text.read_measurement(_cell(name))
     return text.parse_integer(_cell(name), "int" if name == LABEL else "bigint")
-
-
-def _is_bad(name: str) -> Column:
-    if name == "turbine_id":
-        return F.isnull(name)
-    is_filled = F.expr(f"(trim({_cell(name)}) != '') IS TRUE")
-    if name == LABEL:
-        return F.isnull(name) & is_filled
-    return F.isnull(finite(name)) & is_filled & ~text.is_nan_text(_cell(name))

@@ -83,9 +83,10 @@ def decision_records(scores: DataFrame, thresholds: Thresholds = Thresholds()) -
 def probabilities_long(scores: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """One percentage per valid score and class, beside that class's alert threshold."""
     limits = ("NULL", round(thresholds.suggested * 100), round(thresholds.urgent * 100))
+    shown = zip(cascade.CLASS_NAMES, PROBABILITIES, limits)
     classes = rows_of(
         {"class_label": label, "class_name": f"'{name}'", "p": column, "threshold_pct": limit}
-        for label, (name, column, limit) in enumerate(zip(cascade.CLASS_NAMES, PROBABILITIES, limits))
+        for label, (name, column, limit) in enumerate(shown)
     )
     return (
         valid_scores(scores)
@@ -139,7 +140,8 @@ def threshold_sweep(
     """
 
     def highest_reached(probability: str, candidates: Sequence[int]) -> str:
-        cases = (f"WHEN {probability} >= {pct / 100}D THEN {pct}" for pct in sorted(candidates)[::-1])
+        descending = sorted(candidates, reverse=True)
+        cases = (f"WHEN {probability} >= {pct / 100}D THEN {pct}" for pct in descending)
         return f"CASE {' '.join(cases)} ELSE -1 END"
 
     cells = (

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions import text
-from rotorwatch.functions.numbers import finite, names_where
+from rotorwatch.functions.numbers import names_where
 from rotorwatch.operators.reshape import with_costly_columns
+from rotorwatch.operators.skew import spread
 from rotorwatch.schema import MESSAGES, READING, SENSORS, require_columns
 
 ENVELOPE = ("message_id", "received_at")
+# Less text than this is parsed sooner than it is shuffled to another task.
+PARSE_TASK_BYTES = 4 * 1024 * 1024
 
 
 def type_events(messages: DataFrame) -> DataFrame:
@@ -20,13 +25,19 @@ def type_events(messages: DataFrame) -> DataFrame:
     or null. Ranges are not checked. A malformed message keeps its text in `raw`.
     """
     require_columns(messages.columns, MESSAGES.names, "the stream")
-    parsed = with_costly_columns(messages, {_typed(name): _parse(name) for name in READING})
-    checked = parsed.withColumn("well_formed", ~F.greatest(*map(_is_bad, READING)))
-    return checked.selectExpr(
+    messages = spread(messages, PARSE_TASK_BYTES)
+    parsed = with_costly_columns(messages, _parsers(text.read_measurement))
+    is_good = (
+        F.expr(f"{_typed('event_time')} IS NOT NULL AND {_typed('turbine_id')} IS NOT NULL")
+        & text.all_readable(*map(_typed, SENSORS))
+        & text.spelled_as_numbers(*SENSORS)
+    )
+    return parsed.withColumn("well_formed", is_good).selectExpr(
         *ENVELOPE,
-        *[f"{_typed(name)} AS {name}" for name in READING],
+        *[f"{_typed(name)} AS {name}" for name in ("event_time", "turbine_id")],
+        *[f"nanvl({_typed(sensor)}, NULL) AS {sensor}" for sensor in SENSORS],
         "well_formed",
-        f"IF(well_formed, NULL, struct({', '.join(READING)})) AS raw",
+        f"IF(well_formed, NULL, array({', '.join(READING)})) AS raw",
     )
 
 
@@ -37,11 +48,16 @@ def well_formed(events: DataFrame) -> DataFrame:
 
 def malformed(events: DataFrame) -> DataFrame:
     """The rejects among typed events: the whole raw message, and which fields are at fault."""
-    raw = events.where("NOT well_formed").select(*ENVELOPE, "raw.*")
-    parsed = raw.withColumns({_typed(name): _parse(name) for name in READING})
-    named = parsed.withColumn("bad_fields", names_where({name: _is_bad(name) for name in READING}))
+    fields = [f"raw[{index}] AS {name}" for index, name in enumerate(READING)]
+    # Rejects are few. Gathering them keeps a write from leaving a tiny file for every task.
+    raw = events.where("NOT well_formed").select(*ENVELOPE, "raw").hint("rebalance")
+    parsed = raw.selectExpr(*ENVELOPE, *fields).withColumns(_parsers(text.parse_measurement))
+    is_bad = {
+        name: ~text.all_readable(_typed(name)) if name in SENSORS else F.isnull(_typed(name))
+        for name in READING
+    }
     texts = " ".join(f"WHEN '{name}' THEN {name}" for name in READING)
-    return named.selectExpr(
+    return parsed.withColumn("bad_fields", names_where(is_bad)).selectExpr(
         *ENVELOPE,
         *READING,
         "bad_fields",
@@ -68,12 +84,6 @@ def _typed(name: str) -> str:
     return f"_typed_{name}"
 
 
-def _parse(name: str) -> Column:
+def _parsers(sensor_parser: Callable[[str], Column]) -> dict[str, Column]:
     parsers = {"event_time": text.parse_time, "turbine_id": text.parse_integer}
-    return parsers.get(name, text.parse_number)(name)
-
-
-def _is_bad(name: str) -> Column:
-    if name not in SENSORS:
-        return F.isnull(_typed(name))
-    return F.isnull(finite(_typed(name))) & F.isnotnull(name) & ~text.is_nan_text(name)
+    return {_typed(name): parsers.get(name, sensor_parser)(name) for name in READING}

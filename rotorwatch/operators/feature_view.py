@@ -98,7 +98,9 @@ def coverage(
     )
 
 
-def offline_rows(readings: DataFrame, created: datetime, start: datetime = FIRST_STAMP) -> DataFrame:
+def offline_rows(
+    readings: DataFrame, created: datetime, start: datetime = FIRST_STAMP
+) -> DataFrame:
     """Feature rows from a file without times: each turbine's rows an hour apart, in file order."""
     require_columns(readings.columns, ["row_id", "turbine_id", *SENSORS], "the feature source")
     typed = readings.dropna(subset="turbine_id").selectExpr(
@@ -152,17 +154,19 @@ def point_in_time(
     are laid on one timeline, where a request takes the latest history row before it.
     """
 
-    def timeline(asked: DataFrame) -> DataFrame:
+    def timeline(asked: DataFrame, known: DataFrame) -> DataFrame:
         # A history row has no request id, so it sorts before the requests of its own instant.
         row = f"struct(event_time AS feature_time, created_time, {', '.join(SENSORS)})"
         return asked.selectExpr("*", "NULL AS row").union(
-            history.selectExpr("NULL", "turbine_id", "event_time", row)
+            known.selectExpr("NULL", "turbine_id", "event_time", row)
         )
 
     asked = requests.select("request_id", "turbine_id", "requested_at")
-    history = history.dropna(subset=["turbine_id", "event_time"])
-    order = SlicedOrder.of(timeline(asked), ["turbine_id"], ["requested_at", "request_id"])
-    scanned = order.running(timeline(asked.distinct()), latest=Running("max", F.col("row")))
+    known = history.dropna(subset=["turbine_id", "event_time"])
+    order = SlicedOrder.of(timeline(asked, known), ["turbine_id"], ["requested_at", "request_id"])
+    if order.has_large_ties:
+        known = known.distinct()
+    scanned = order.running(timeline(asked.distinct(), known), latest=Running("max", F.col("row")))
     is_valid = F.expr("requested_at - latest.feature_time") <= interval(view.validity)
     answers = scanned.where("row IS NULL").withColumn("found", F.when(is_valid, F.col("latest")))
     return with_features(answers.select(*asked.columns, "found.*"))
@@ -179,7 +183,9 @@ def online_lookup(
     """One answer per request and named feature: ok, unknown_feature or not_found."""
     asked = requests.select("request_id", "turbine_id", "feature_refs").distinct()
     joined = lookup_join(asked, servable(online), "turbine_id", "left").selectExpr(
-        *asked.columns, f"{ROTOR} IS NOT NULL AS found", f"array({', '.join(view.fields)}) AS stored"
+        *asked.columns,
+        f"{ROTOR} IS NOT NULL AS found",
+        f"array({', '.join(view.fields)}) AS stored",
     )
     named = joined.select("*", F.posexplode("feature_refs").alias("index", "feature_ref"))
     known = ", ".join(f"'{ref}'" for ref in view.refs)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.indicators import FORMULAS, SERVING, TRAINING, indicators
 from rotorwatch.functions.numbers import finite, in_range
 from rotorwatch.operators.reshape import rows_of
+from rotorwatch.operators.skew import SPREAD_TASK_BYTES, spread
 from rotorwatch.schema import INDICATORS, SENSORS, require_columns
 
 # Differences up to this size are rounding noise rather than skew.
@@ -55,5 +56,6 @@ def sweep_sensor(readings: DataFrame, sensor: str, settings: Sequence[float]) ->
     if sensor not in SENSORS:
         raise ValueError(f"{sensor!r} is not a sensor")
     plausible = reduce(and_, [in_range(other) for other in SENSORS if other != sensor])
-    scenarios = readings.where(plausible).withColumn("setting", F.explode(F.lit(list(settings))))
+    bases = spread(readings.where(plausible), SPREAD_TASK_BYTES // len(settings))
+    scenarios = bases.withColumn("setting", F.explode(F.lit(list(settings))))
     return scenarios.withColumn(sensor, F.expr("double(setting)"))

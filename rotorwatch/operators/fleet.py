@@ -21,7 +21,7 @@ PRIORITY_PLACES = 10
 
 def of_turbines(rows: DataFrame, turbines: DataFrame) -> DataFrame:
     """The rows of the listed turbines, however unevenly they are spread over them."""
-    return lookup_join(rows, turbines.select("turbine_id").distinct(), "turbine_id", "left_semi")
+    return lookup_join(rows, _distinct_ids(turbines), "turbine_id", "left_semi", at_most=turbines)
 
 
 def monitored_features(online: DataFrame, monitored: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def monitored_features(online: DataFrame, monitored: DataFrame) -> DataFrame:
 
 def turbines_not_found(online: DataFrame, monitored: DataFrame) -> DataFrame:
     """The monitored turbines that the online table cannot serve."""
-    return monitored.select("turbine_id").distinct().join(servable(online), "turbine_id", "left_anti")
+    return _distinct_ids(monitored).join(servable(online), "turbine_id", "left_anti")
 
 
 def latest_decisions(scores: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -142,4 +142,8 @@ def riskiest(
 
 def _listed(per_turbine: DataFrame, turbines: DataFrame) -> DataFrame:
     """As `of_turbines`, for a table that has no hot turbine."""
-    return per_turbine.join(turbines.select("turbine_id").distinct(), "turbine_id", "left_semi")
+    return per_turbine.join(_distinct_ids(turbines), "turbine_id", "left_semi")
+
+
+def _distinct_ids(turbines: DataFrame) -> DataFrame:
+    return turbines.select("turbine_id").distinct()

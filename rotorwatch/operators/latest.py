@@ -57,34 +57,21 @@ def merge_latest(stored: DataFrame, events: DataFrame, now: Column) -> DataFrame
     `origins` remembers the event behind every value, so the result does not depend on how the
     events were cut into batches. A stored row without it dates wholly from its `event_time`.
     """
-    old = stored.selectExpr(
-        "turbine_id",
-        "event_time",
-        "written_at",
-        *[
-            _candidate(
-                name,
-                f"coalesce(origins[{index}].event_time, event_time) AS event_time, "
-                f"origins[{index}].message_id AS message_id",
-            )
-            + f" AS {name}"
-            for index, name in enumerate(FEATURES)
-        ],
+    known = [f"{_last_known(name, 'event_time, message_id')} AS {name}" for name in FEATURES]
+    new = events.groupBy("turbine_id").agg(
+        F.expr(f"struct(max(event_time) AS event_time, {', '.join(known)}) AS new")
     )
-    new = events.selectExpr(
+
+    def newer(index: int, name: str) -> Column:
+        time = f"coalesce(origins[{index}].event_time, event_time) AS event_time"
+        old = _candidate(name, f"{time}, origins[{index}].message_id AS message_id")
+        return F.expr(f"greatest({old}, new.{name}) AS {name}")
+
+    merged = stored.join(new, "turbine_id", "full").select(
         "turbine_id",
-        "event_time",
-        "NULL AS written_at",
-        *[f"{_candidate(name, 'event_time, message_id')} AS {name}" for name in FEATURES],
-    )
-    has_new_event = F.expr("count(written_at) < count(*)")
-    merged = (
-        new.union(old)
-        .groupBy("turbine_id")
-        .agg(
-            F.when(has_new_event, now).otherwise(F.max("written_at")).alias("written_at"),
-            *[F.expr(f"max({name}) AS {name}") for name in ("event_time", *FEATURES)],
-        )
+        F.expr("greatest(event_time, new.event_time) AS event_time"),
+        F.when(F.isnull("new"), F.col("written_at")).otherwise(now).alias("written_at"),
+        *[newer(index, name) for index, name in enumerate(FEATURES)],
     )
     origins = ", ".join(f"struct({name}.event_time, {name}.message_id)" for name in FEATURES)
     return merged.selectExpr(

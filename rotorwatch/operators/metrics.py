@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.functions import cascade
-from rotorwatch.functions.cascade import Thresholds
+from rotorwatch.functions.cascade import RISK, Thresholds
 from rotorwatch.operators.decisions import decide, valid_scores
 from rotorwatch.operators.reshape import rows_of
 from rotorwatch.schema import CLASSES, LABEL, LABEL_NAMES
@@ -16,14 +17,11 @@ from rotorwatch.schema import CLASSES, LABEL, LABEL_NAMES
 
 def label_distribution(**datasets: DataFrame) -> DataFrame:
     """Per named dataset, each label's rows and share; null labels count only in the divisor."""
-    first, *others = [
-        rows.select(F.lit(name).alias("dataset"), LABEL) for name, rows in datasets.items()
-    ]
-    for other in others:
-        first = first.union(other)
+    labels = [rows.select(F.lit(name).alias("dataset"), LABEL) for name, rows in datasets.items()]
     all_rows = F.sum("count").over(Window.partitionBy("dataset"))
     return (
-        first.groupBy("dataset", LABEL)
+        reduce(DataFrame.union, labels)
+        .groupBy("dataset", LABEL)
         .count()
         .select(
             "dataset",
@@ -93,7 +91,9 @@ def classification_report(results: DataFrame) -> DataFrame:
     return results.select(rows_of({**line, "accuracy": accuracy} for line in lines))
 
 
-def cascade_versus_likeliest(results: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def cascade_versus_likeliest(
+    results: DataFrame, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Caught faults and false alarms of the cascade, beside those of the likeliest class."""
 
     def method_line(method: str, assigned: str) -> dict[str, str]:
@@ -113,5 +113,17 @@ def cascade_versus_likeliest(results: DataFrame, thresholds: Thresholds = Thresh
     return decide(results, thresholds).select(rows_of(lines))
 
 
+def risk_calibration(results: DataFrame) -> DataFrame:
+    """Per tenth of predicted risk that occurs, how often inspections really found a fault."""
+    band = F.expr(f"int(least(floor({RISK} * 10), 9)) * 10 AS risk_from_pct")
+    return results.groupBy(band).agg(
+        F.expr("count(*) AS scores"),
+        F.expr(f"avg({RISK}) * 100 AS predicted_fault_pct"),
+        F.expr("avg(int(true_label > 0)) * 100 AS found_fault_pct"),
+        F.expr("avg(prob_urgent) * 100 AS predicted_urgent_pct"),
+        F.expr("avg(int(true_label = 2)) * 100 AS found_urgent_pct"),
+    )
+
+
 def _share(part: str, whole: str) -> str:
     return f"coalesce(try_divide({part}, {whole}), 0D)"

@@ -97,7 +97,10 @@ def sensor_drift(training: DataFrame, lake: DataFrame) -> DataFrame:
     )
     report = shares.groupBy("sensor_no").agg(
         *[F.expr(f"sum({side}_count) AS {side}_values") for side in sides],
-        *[F.expr(f"try_divide(sum({side}_sum), sum({side}_count)) AS {side}_mean") for side in sides],
+        *[
+            F.expr(f"try_divide(sum({side}_sum), sum({side}_count)) AS {side}_mean")
+            for side in sides
+        ],
         F.expr("sum((lake - train) * ln(lake / train)) AS stability_index"),
     )
     sensor = F.lit(list(SENSORS))[F.col("sensor_no")]
@@ -107,8 +110,9 @@ def sensor_drift(training: DataFrame, lake: DataFrame) -> DataFrame:
 def _histogram(readings: DataFrame, side: str) -> DataFrame:
     def binned(number: int, sensor: str) -> dict[str, object]:
         low, high = SENSOR_RANGES[sensor]
-        place = f"least(floor({DRIFT_BINS} * ({sensor} - ({low})) / {high - low}), {DRIFT_BINS - 1})"
-        return {"sensor_no": number, "bin": f"IF({_within(sensor)}, {place}, NULL)", "value": sensor}
+        scaled = f"{DRIFT_BINS} * ({sensor} - ({low})) / {high - low}"
+        place = f"IF({_within(sensor)}, least(floor({scaled}), {DRIFT_BINS - 1}), NULL)"
+        return {"sensor_no": number, "bin": place, "value": sensor}
 
     values = readings.select(rows_of(binned(*each) for each in enumerate(SENSORS)))
     return (

@@ -11,7 +11,7 @@ from rotorwatch.functions.times import instant, interval
 from rotorwatch.operators.events import encode_events
 from rotorwatch.operators.features import clean_sensors
 from rotorwatch.operators.fleet import of_turbines
-from rotorwatch.operators.skew import number_rows
+from rotorwatch.operators.skew import Running, SlicedOrder, number_rows
 from rotorwatch.schema import SENSORS, require_columns
 from rotorwatch.workspace import materialize
 
@@ -28,9 +28,10 @@ def interleave(readings: DataFrame, turbines: DataFrame | None = None) -> DataFr
     and then turbine. The label is never carried.
     """
     rows = _unlabelled(readings).dropna(subset="turbine_id")
+    in_file_order = SlicedOrder.of(readings, ["turbine_id"], ["row_id"])
     if turbines is not None:
         rows = of_turbines(rows, turbines)
-    turns = materialize(number_rows(rows, "turn", ["turbine_id"], ["row_id"]))
+    turns = materialize(in_file_order.running(rows, turn=Running.rank()))
     ordered = number_rows(turns, "position", [], ["turn", "turbine_id"])
     return ordered.select("position", "turn", *CARRIED)
 
@@ -45,8 +46,8 @@ def cycle(readings: DataFrame, events: int) -> DataFrame:
         positions = F.expr(f"explode(sequence(index, {events - 1}L, {size}L))")
         replayed = numbered.where(f"index < {events}").withColumn("position", positions)
     else:
-        slots = readings.sparkSession.range(events)
-        replayed = slots.selectExpr("id AS position", f"id % {size} AS index").join(numbered, "index")
+        slots = readings.sparkSession.range(events).toDF("position")
+        replayed = slots.withColumn("index", F.col("position") % size).join(numbered, "index")
     return replayed.selectExpr("position", f"int(position DIV {size}) AS cycle", *CARRIED)
 
 

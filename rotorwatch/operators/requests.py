@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.cascade import CLASS_NAMES, Thresholds
 from rotorwatch.functions.numbers import in_range, names_where
-from rotorwatch.functions.text import parse_number
+from rotorwatch.functions.text import parse_measurement
 from rotorwatch.operators.decisions import decide, describe
 from rotorwatch.operators.reshape import with_costly_columns
+from rotorwatch.operators.skew import spread
 from rotorwatch.schema import FEATURES, PROBABILITIES, SENSORS
 
 _STRICT_JSON = {
@@ -28,14 +29,14 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     `bad_fields` unless each sensor is given as a number, or a string holding one, in its range.
     """
     seal = "string(xxhash64(body))"
-    parsed = with_costly_columns(requests, {"_json": _parse_between(seal)})
+    parsed = with_costly_columns(spread(requests), {"_json": _parse_between(seal)})
     is_object = F.expr(
         f"""
         (_json.corrupt IS NULL AND size(_json.items) = 3 AND get(_json.items, 1) IS NOT NULL
          AND get(_json.items, 0)._seal = {seal} AND get(_json.items, 2)._seal = {seal}) IS TRUE
         """
     )
-    numbers = {sensor: parse_number(f"get(_json.items, 1).{sensor}") for sensor in SENSORS}
+    numbers = {sensor: parse_measurement(f"get(_json.items, 1).{sensor}") for sensor in SENSORS}
     typed = with_costly_columns(parsed, {"_is_object": is_object, **numbers})
     offending = names_where({sensor: ~in_range(sensor) for sensor in SENSORS})
     return typed.withColumn("bad_fields", F.when(F.col("_is_object"), offending)).selectExpr(

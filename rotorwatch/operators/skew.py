@@ -33,6 +33,10 @@ BROADCAST_BYTES_SETTING = "spark.rotorwatch.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 
+# From this size per core, an input has enough row groups of its own to keep the cluster busy.
+SPREAD_BELOW_BYTES = 8 * 1024 * 1024
+SPREAD_TASK_BYTES = 256 * 1024
+
 _SLICE = "_slice"
 _KEY = "_key"
 _JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -48,6 +52,11 @@ class Running:
     value: Column
     span: Span = "through"
 
+    @classmethod
+    def rank(cls) -> Running:
+        """The number of rows before each row."""
+        return cls("sum", F.lit(1), "before")
+
     def aggregate(self, value: Column) -> Column:
         return F.sum(value) if self.kind == "sum" else F.max(value)
 
@@ -78,6 +87,11 @@ class SlicedOrder:
         points = df.selectExpr(f"{_key_hash(keys)} AS {_KEY}", *order)
         return cls(tuple(keys), tuple(order), _draw_cuts(points), points.schema)
 
+    @property
+    def has_large_ties(self) -> bool:
+        """Whether rows that are equal in keys and order fill a slice; no cut can split those."""
+        return len(set(self.cuts)) < len(self.cuts)
+
     def staged(self, df: DataFrame) -> DataFrame:
         """Prepare a costly `df` for `running`, which reads it twice if there are cuts."""
         return materialize(df) if self.cuts else df
@@ -88,7 +102,7 @@ class SlicedOrder:
         Each slice is scanned on its own. The totals of a key's other slices are aggregated
         separately, broadcast and added on, so `df` is shuffled once.
         """
-        sliced = df.withColumn(_SLICE, self._slice_number())
+        sliced = self._sliced(df)
         frames = {
             span: _frame([*self.keys, _SLICE], self.order, span)
             for span in {each.span for each in columns.values()}
@@ -135,32 +149,39 @@ class SlicedOrder:
         same_place = [F.col(name).eqNullSafe(F.col(f"_at{name}")) for name in place]
         return scanned.join(F.broadcast(others), same_place, "left")
 
-    def _slice_number(self) -> Column:
-        """How many cuts lie at or before the row, found by binary search."""
-        if self.keys and not self.cuts:
-            return F.lit(0)
-        text = F.lit(f"[{','.join(self.cuts)}]")
-        cuts = F.from_json(text, ArrayType(self.cut_type), _JSON_TIMES)
-        point = F.struct(F.expr(_key_hash(self.keys)).alias(_KEY), *self.order)
-        steps = [2**power for power in range(len(self.cuts).bit_length(), -1, -1)]
-        return F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda passed, step: F.when(
-                F.try_element_at(cuts, passed + step) <= point, passed + step
-            ).otherwise(passed),
-        )
+    def _sliced(self, df: DataFrame) -> DataFrame:
+        """Number each row's slice: how many cuts lie at or before it.
+
+        Each step of this binary search is a column of its own, which Spark compiles, whereas it
+        would interpret a loop over an array.
+        """
+        point = F.expr(f"struct({_key_hash(self.keys)} AS {_KEY}, {', '.join(self.order)})")
+        df = df.withColumn(_SLICE, F.lit(0))
+        for power in reversed(range(len(self.cuts).bit_length())):
+            midpoints = f"[{','.join(self.cuts[2**power - 1 :: 2 * 2**power])}]"
+            cuts = F.from_json(F.lit(midpoints), ArrayType(self.cut_type), _JSON_TIMES)
+            is_past = F.when(F.get(cuts, _SLICE) <= point, 1).otherwise(0)
+            df = df.withColumn(_SLICE, F.expr(f"2 * {_SLICE}") + is_past)
+        return df
 
 
 def number_rows(df: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each key's rows from 0 in `order`; without keys, number the whole table."""
-    return SlicedOrder.of(df, keys, order).running(df, **{name: Running("sum", F.lit(1), "before")})
+    return SlicedOrder.of(df, keys, order).running(df, **{name: Running.rank()})
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal out the rows of a few files over all cores, ahead of costly work on each row."""
+def spread(df: DataFrame, task_bytes: int = SPREAD_TASK_BYTES) -> DataFrame:
+    """Deal a small input out over the cores, ahead of costly work on each row.
+
+    A file cannot be split within a row group, so a few files would leave most cores idle. A task
+    has to get `task_bytes` to be worth it. Large inputs and streams are never shuffled.
+    """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // task_bytes)
+    return df.repartition(tasks) if tasks > 1 and size < cores * SPREAD_BELOW_BYTES else df
 
 
 def fits_broadcast(df: DataFrame, at_most: DataFrame | None = None) -> bool:

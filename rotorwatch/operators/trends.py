@@ -71,7 +71,8 @@ def gaps(readings: DataFrame, limit: timedelta = GAP_LIMIT) -> DataFrame:
     )
     in_time_order = Window.partitionBy("turbine_id").orderBy("gap_end")
     return (
-        periods.select("turbine_id", F.lag("last_time").over(in_time_order).alias("gap_start"), "gap_end")
+        periods.withColumn("gap_start", F.lag("last_time").over(in_time_order))
+        .select("turbine_id", "gap_start", "gap_end")
         .withColumn("gap_us", micros_between("gap_start", "gap_end"))
         .where(F.col("gap_us") > limit // timedelta(microseconds=1))
     )

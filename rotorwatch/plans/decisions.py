@@ -79,6 +79,11 @@ def cascade_versus_likeliest_class(spark: SparkSession, data_dir: str) -> DataFr
     return metrics.cascade_versus_likeliest(_inspected(spark, data_dir))
 
 
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted risk against the faults found, to tell whether thresholds mean what they say."""
+    return metrics.risk_calibration(_inspected(spark, data_dir))
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "class_scores")
 

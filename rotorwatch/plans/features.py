@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.jobs import features as jobs
 from rotorwatch.operators import feature_view, features
-from rotorwatch.plans.staging import online_features, warehouse_with_online_table
+from rotorwatch.plans.staging import AS_OF, online_features, warehouse_with_online_table
 from rotorwatch.sources.inputs import input_location, read_input
 from rotorwatch.sources.online import OnlineStore
 from rotorwatch.sources.warehouse import Warehouse
 
-# The instant, in UTC, at which validity and retention are judged unless another is given.
-AS_OF = datetime(2026, 6, 1)
-
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lake reading with its five serving indicators."""

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorwatch.jobs.files import load_csv_lines, republish
+from rotorwatch.jobs.files import load_csv_lines, replay_file, republish
 from rotorwatch.operators import csv_lines, replay
+from rotorwatch.plans.staging import AS_OF
 from rotorwatch.schema import READING
 from rotorwatch.sources.inbox import Inbox
 from rotorwatch.sources.inputs import read_input
+from rotorwatch.sources.lake import Lake
 from rotorwatch.sources.warehouse import Warehouse
+from rotorwatch.streaming.ingest import Push, start_ingest
 
 
 def labelled_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +42,15 @@ def cyclic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation file played two and a half times over."""
     readings = read_input(spark, data_dir, "test_readings")
     return replay.cycle(readings, events=readings.count() * 5 // 2)
+
+
+def replay_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake after the monitored turbines' evaluation rows have been replayed and ingested.
+
+    This tries the whole path from a file through the stream's text events to the lake.
+    """
+    warehouse, inbox = Warehouse.scratch(spark), Inbox.scratch(spark)
+    monitored = read_input(spark, data_dir, "monitored_turbines")
+    replay_file(read_input(spark, data_dir, "test_readings"), inbox, monitored, start=AS_OF)
+    start_ingest(warehouse, inbox.stream(), push=Push.OFF).finish()
+    return Lake(warehouse).read()

@@ -14,7 +14,8 @@ from rotorwatch.sources.inbox import Inbox
 from rotorwatch.sources.inputs import read_input, stream_input
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming.ingest import start_ingest, start_online_features
-from rotorwatch.streaming.scoring import BoardHistory, FleetStatus
+from rotorwatch.streaming.scoring import BoardHistory, FleetStatus, start_what_if_answers
+from rotorwatch.workspace import in_parallel
 
 
 def diagnose_turbine_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,14 @@ def score_manual_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.select("request_id", "features_used.*", *SCORE)
 
 
+def stream_manual_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full response to each valid what-if request, with the requests read as a stream."""
+    scorer = _scorer(spark, data_dir)
+    start_what_if_answers(scorer, stream_input(spark, data_dir, "predict_requests")).finish()
+    responses = scorer.warehouse.table(WHAT_IF_TABLE).read()
+    return responses.select("request_id", *SCORE, "status", "icon", "rule_text")
+
+
 def fleet_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet board: every monitored turbine's decision, risk and risk band."""
     monitored = read_input(spark, data_dir, "monitored_turbines")
@@ -70,12 +79,16 @@ def stream_fleet_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet board before an ingest, every two seconds while it runs, and at its end."""
-    scorer = trained_scorer(warehouse_with_online_table(spark, data_dir), data_dir)
+    warehouse, inbox = warehouse_with_online_table(spark, data_dir), Inbox.scratch(spark)
+    backlog = read_input(spark, data_dir, "sensor_stream")
+    scorer, messages = in_parallel(
+        spark,
+        lambda: trained_scorer(warehouse, data_dir),
+        lambda: inbox.stream_in_batches(backlog, batches=3, order=["message_id"]),
+    )
     history = BoardHistory(scorer, read_input(spark, data_dir, "monitored_turbines"))
     history.refresh()
-    backlog = read_input(spark, data_dir, "sensor_stream")
-    messages = Inbox.scratch(spark).stream_in_batches(backlog, batches=3, order=["message_id"])
-    ingest = start_ingest(scorer.warehouse, messages)
+    ingest = start_ingest(warehouse, messages)
     ingest.finish_refreshing(history.refresh, every=timedelta(seconds=2))
     return history.table.read()
 

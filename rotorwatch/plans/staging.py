@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.jobs.scoring import Scorer
@@ -14,6 +16,9 @@ from rotorwatch.sources.lake import Lake
 from rotorwatch.sources.online import OnlineStore
 from rotorwatch.sources.warehouse import Warehouse
 
+# The instant, in UTC, that queries take as the present, so that their results are repeatable.
+AS_OF = datetime(2026, 6, 1)
+
 
 def warehouse_with_lake(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose lake holds the folder's telemetry."""

@@ -15,6 +15,7 @@ from rotorwatch.sources.quarantine import quarantine_table
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming import ingest, notifications, summaries
 from rotorwatch.streaming.recovery import rehearse_recovery
+from rotorwatch.workspace import in_parallel
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,13 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the lake grew per turbine over an ingest that was stopped once and crashed once."""
     backlog = read_input(spark, data_dir, "sensor_stream")
-    messages = Inbox.scratch(spark).stream_in_batches(backlog, batches=3)
-    return rehearse_recovery(warehouse_with_lake(spark, data_dir), messages)
+    inbox = Inbox.scratch(spark)
+    warehouse, messages = in_parallel(
+        spark,
+        lambda: warehouse_with_lake(spark, data_dir),
+        lambda: inbox.stream_in_batches(backlog, batches=3),
+    )
+    return rehearse_recovery(warehouse, messages)
 
 
 def stream_turbine_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,9 @@ class Inbox:
         """A new, empty inbox in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "inbox"))
 
-    def stream(self, schema: StructType = MESSAGES, files_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, schema: StructType = MESSAGES, files_per_batch: int | None = None
+    ) -> DataFrame:
         """The rows as a stream, oldest file first.
 
         `files_per_batch` sets the batch size; `WHOLE_BACKLOG` takes all waiting files together.

@@ -96,8 +96,8 @@ def _read_csv(
         F.expr("_metadata.file_block_start AS _block"),
         F.expr("monotonically_increasing_id() AS _line"),
     )
-    numbered = number_rows(materialize(placed.drop(ROW_ID)), ROW_ID, [], ["_file", "_block", "_line"])
-    return numbered.select(schema.names)
+    fixed = materialize(placed.drop(ROW_ID))
+    return number_rows(fixed, ROW_ID, [], ["_file", "_block", "_line"]).select(schema.names)
 
 
 def _typed_cell(column: StructField) -> Column:

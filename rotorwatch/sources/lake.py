@@ -4,7 +4,7 @@ A folder per turbine would scatter a large fleet over millions of tiny files. Tu
 therefore hashed into a fixed number of bucket folders and sorted inside the files, so that a
 read of some turbines skips folders first and Parquet row groups next.
 
-Fresh appends lie in the null `event_date` partition, which keeps them at one file per bucket.
+Fresh appends lie in the null `event_date` partition, so late rows do not multiply their files.
 Compaction files them under their dates and folds repeated rows into a count of `copies`.
 """
 
@@ -27,6 +27,8 @@ from rotorwatch.sources.warehouse import Warehouse
 TABLE_NAME = "sensor_telemetry"
 VIEW_NAME = "sensor_telemetry_view"
 DEFAULT_BUCKETS = 8
+# Up to this many buckets, each task of an append writes its own files; no shuffle is needed.
+DIRECT_WRITE_BUCKETS = 16
 # A list of up to this many turbines is pushed into the scan; a longer one is joined.
 PUSHED_TURBINES = 100
 
@@ -59,6 +61,8 @@ class Lake:
             "turbine_bucket": self._bucket(),
         }
         rows = clean_sensors(readings.select(*READING)).withColumns(layout)
+        if self._buckets() > DIRECT_WRITE_BUCKETS:
+            rows = self.table.clustered(rows)
         return self.table.append(rows, batch)
 
     def read(self) -> DataFrame:
@@ -123,5 +127,8 @@ class Lake:
             self.table.replace_partitions(filed, touched)
         return self.table.read().select("event_date", *READING, "copies")
 
+    def _buckets(self) -> int:
+        return self.table.head().properties["buckets"]
+
     def _bucket(self) -> Column:
-        return F.expr(f"pmod(hash(turbine_id), {self.table.head().properties['buckets']})")
+        return F.expr(f"pmod(hash(turbine_id), {self._buckets()})")

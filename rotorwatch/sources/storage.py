@@ -33,10 +33,6 @@ class Storage:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def make_folder(self, folder: str) -> None:
-        if not self.exists(folder):
-            self._files.mkdirs(self._path(folder))
-
     def read_json(self, path: str) -> dict:
         stream = self._files.open(self._path(path))
         try:

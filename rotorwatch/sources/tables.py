@@ -145,7 +145,7 @@ class Table:
     def history(self) -> DataFrame:
         """One row per commit since the table was last created."""
         head = self.head()
-        columns = "version bigint, operation string, committed_at timestamp_ntz, rows_written bigint"
+        columns = "version long, operation string, committed_at timestamp_ntz, rows_written long"
         commits = self.spark.read.schema(columns).json(self._commits.folder)
         return commits.where(F.col("version").between(head.created_in, head.version))
 

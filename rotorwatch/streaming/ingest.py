@@ -79,12 +79,11 @@ def start_online_features(
     """Keep the online table current by event time, without writing to the lake."""
     online = OnlineStore(warehouse).create()
 
-    def write(events: DataFrame, batch: Batch) -> dict[str, int]:
-        online.merge_events(events, batch)
+    def write(batch_messages: DataFrame, batch: Batch) -> dict[str, int]:
+        online.merge_events(well_formed(type_events(batch_messages)), batch)
         return {}
 
-    events = well_formed(type_events(messages))
-    return Stream(events, write, warehouse.checkpoint("online_features"), schedule)
+    return Stream(messages, write, warehouse.checkpoint("online_features"), schedule)
 
 
 def start_quarantine(
@@ -93,11 +92,10 @@ def start_quarantine(
     """Collect the malformed events alone, for example to vet a new source before ingesting it."""
     quarantine = quarantine_table(warehouse)
 
-    def write(rejects: DataFrame, batch: Batch) -> dict[str, int]:
-        return {"quarantined": quarantine.append(rejects, batch)}
+    def write(batch_messages: DataFrame, batch: Batch) -> dict[str, int]:
+        return {"quarantined": quarantine.append(malformed(type_events(batch_messages)), batch)}
 
-    rejects = malformed(type_events(messages))
-    return Stream(rejects, write, warehouse.checkpoint("quarantine"), schedule)
+    return Stream(messages, write, warehouse.checkpoint("quarantine"), schedule)
 
 
 def _try_push(online: OnlineStore, events: DataFrame, batch: Batch, push: Push) -> bool:
@@ -108,6 +106,6 @@ def _try_push(online: OnlineStore, events: DataFrame, batch: Batch, push: Push)
             numbered = events.withColumn("batch_no", F.expr(f"{batch.number + 1}L"))
             online.create().overwrite(last_batch_features(numbered), batch)
     except Exception:
-        log.warning("batch %d: the feature push failed; ingest goes on", batch.number, exc_info=True)
+        log.warning("batch %d: feature push failed; ingest goes on", batch.number, exc_info=True)
         return False
     return True

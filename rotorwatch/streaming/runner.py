@@ -8,13 +8,15 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Thread
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from rotorwatch.sources.storage import Storage
 from rotorwatch.sources.tables import Batch
 
 REFRESH_INTERVAL = timedelta(seconds=5)
+STOP_TIMEOUT_MILLIS = 60_000
 
 # Writes one micro-batch and returns what it counted, such as the rows that it persisted.
 BatchWriter = Callable[[DataFrame, Batch], Mapping[str, int]]
@@ -25,12 +27,12 @@ class Schedule:
     """How long a stream runs.
 
     It ends once the input that was waiting at its start is drained. With `follow` it waits for
-    more instead, looking every `poll`. Either way it ends after `max_batches`, if that is given.
+    more instead, looking every `poll`. Either way it ends after `max_batches`, unless that is 0.
     """
 
     follow: bool = False
     poll: timedelta = timedelta(milliseconds=500)
-    max_batches: int | None = None
+    max_batches: int = 0
 
     def trigger(self) -> dict[str, str | bool]:
         if self.follow:
@@ -38,10 +40,6 @@ class Schedule:
         return {"availableNow": True}
 
 
-class BatchLimitReached(Exception):
-    """Declines the first batch beyond the limit, untouched, so that the next run starts with it."""
-
-
 class Stream:
     """A running stream. `totals` adds up its batches and what its writer counted in this run."""
 
@@ -56,7 +54,8 @@ class Stream:
         self.totals: Counter[str] = Counter(batches=0)
         self._write = write
         self._max_batches = schedule.max_batches
-        self._at_limit = False
+        self._spark = rows.sparkSession
+        self._checkpoint = checkpoint
         # The id is kept in the checkpoint. Batch numbers start over with a new checkpoint, and
         # the id is what stops a table from taking those batches for replays.
         self._id: Future[str] = Future()
@@ -71,15 +70,10 @@ class Stream:
 
     def wait(self, timeout: timedelta | None = None) -> bool:
         """Whether the stream ended within `timeout`; raises if it failed."""
-        try:
-            if timeout is None:
-                self._query.awaitTermination()
-                return True
-            return self._query.awaitTermination(max(timeout.total_seconds(), 0.001))
-        except StreamingQueryException:
-            if self._at_limit:
-                return True
-            raise
+        if timeout is None:
+            self._query.awaitTermination()
+            return True
+        return self._query.awaitTermination(max(timeout.total_seconds(), 0.001))
 
     def finish(self) -> Counter[str]:
         """Wait for the end and return the totals. An interrupt stops the stream."""
@@ -107,7 +101,21 @@ class Stream:
         self._query.stop()
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
-        if self.totals["batches"] == self._max_batches:
-            self._at_limit = True
-            raise BatchLimitReached(f"planned stop after {self._max_batches} batches")
+        if self._is_at_limit():
+            # Returning would record this batch as done. Sleeping on the stream's own thread lets
+            # the coming stop interrupt it, so that the next run starts with this batch.
+            self._spark.sparkContext._jvm.Thread.sleep(STOP_TIMEOUT_MILLIS)
+            raise TimeoutError("the stream did not stop at its batch limit")
         self.totals.update(self._write(rows, Batch(self._id.result(), number)), batches=1)
+        if self._is_at_limit():
+            Thread(target=self._stop_once_recorded, args=[number], daemon=True).start()
+
+    def _is_at_limit(self) -> bool:
+        return 0 < self._max_batches <= self.totals["batches"]
+
+    def _stop_once_recorded(self, number: int) -> None:
+        record = f"{self._checkpoint}/commits/{number}"
+        storage = Storage(self._spark, record)
+        while self._query.isActive and not storage.exists(record):
+            time.sleep(0.01)
+        self.stop()

@@ -18,7 +18,7 @@ JUNE = datetime(2026, 6, 1)
 TICK = timedelta(microseconds=1)
 TURBINES = (*range(2, 14), 0, -4, 7_000_000_001, 2**63 - 1)
 
-BAD_NUMBERS = ("", " ", "inf", "-Infinity", "7,5", "7.5F", "7d", "1e999", "0x1p3", "\t7", "7\n", "٧")
+BAD_NUMBERS = ("", " ", "inf", "-inf", "7,5", "7.5F", "7d", "1e999", "0x1p3", "\t7", "7\n", "٧")
 ODD_NUMBERS = ("nan", " NaN ", "NAN", None, "+.5", "5.", " 007 ", "1.2e+01", "-0.0", "1E-400")
 BAD_TURBINES = (None, "", "7.0", "WT-7", "1e1", "9223372036854775808", "\t7", "+")
 BAD_TIMES = (
@@ -109,11 +109,14 @@ class _Maker(random.Random):
         return self.mostly(self.choice(TURBINES), 1, odds=0.35)
 
     def time(self):
-        return JUNE - timedelta(hours=2 * self.randrange(60)) + self.mostly(0, -1, 1, odds=0.3) * TICK
+        return self.nudged(JUNE - timedelta(hours=2 * self.randrange(60)))
 
     def old_time(self):
         days = self.choice((-1, 0, 1, 29, 30, 31, 400, 729, 730, 731, 760))
-        return JUNE - timedelta(days=days) + self.mostly(0, -1, 1, odds=0.3) * TICK
+        return self.nudged(JUNE - timedelta(days=days))
+
+    def nudged(self, time):
+        return time + self.mostly(0, -1, 1, odds=0.3) * TICK
 
     def sensors(self):
         odd = (None, math.nan, math.inf, -math.inf, -0.0, -999.0, -1e-5, -1e-3)
@@ -123,8 +126,9 @@ class _Maker(random.Random):
         }
 
     def reading(self):
-        time = self.mostly(self.time(), None, datetime(1969, 12, 31, 23), datetime(2026, 3, 8, 2, 30))
-        return {"event_time": time, "turbine_id": self.mostly(self.turbine(), None), **self.sensors()}
+        odd_times = (None, datetime(1969, 12, 31, 23), datetime(2026, 3, 8, 2, 30))
+        time, turbine = self.mostly(self.time(), *odd_times), self.mostly(self.turbine(), None)
+        return {"event_time": time, "turbine_id": turbine, **self.sensors()}
 
     def labelled(self):
         label = self.mostly(self.choice((0, 0, 0, 1, 2)), None, -1, 9)
@@ -207,7 +211,10 @@ class _Maker(random.Random):
         body = "{" + self.choice((", ", ",\n")).join(self.sample(pairs, len(pairs))) + "}"
         broken = (None, "", "null", "7", "{}", body[:-1], f"[{body}]", body.replace('"', "'"))
         trailing = (f"{body} x", f"{body},{body}", body + body, f"{body[:-1]},}}", f" {body}\n")
-        return {"received_at": self.time(), "body": self.mostly(body, *broken, *trailing, odds=0.25)}
+        return {
+            "received_at": self.time(),
+            "body": self.mostly(body, *broken, *trailing, odds=0.25),
+        }
 
     def score(self):
         suggested, urgent = round(self.random() * 0.35, 5), round(self.random() * 0.25, 5)

@@ -44,6 +44,16 @@ def empty_dir(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def filled_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,15 +1,17 @@
 """Building small tables, and comparing results regardless of row order."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rotorwatch.plans import sql
-from rotorwatch.schema import INPUT_TABLES, SENSORS
+from rotorwatch.schema import FEATURES, INPUT_TABLES, PROBABILITIES, SENSORS
 
 NOON = datetime(2026, 6, 1, 12)
 HEALTHY = dict(zip(SENSORS, (20.0, 10.0, 1500.0, 70.0, 65.0, 2.5, 20.0, 50.0)))
@@ -29,6 +31,32 @@ def message(message_id, turbine_id="1", event_time="2026-06-01T12:00:00Z", **fie
     return {**envelope, "event_time": event_time, "turbine_id": turbine_id, **texts, **fields}
 
 
+def serving_features(row):
+    """The 13 features of a row, worked out by hand."""
+    sensors = [row[name] if is_finite(row[name]) else math.nan for name in SENSORS]
+    rotor, _, power, oil, bearing, vibration, ambient, humidity = sensors
+    turns = rotor + 0.00001 or math.nan
+    derived = [oil - bearing, power / turns, oil - ambient, vibration / turns]
+    values = [*sensors, *derived, ambient * (humidity / 100)]
+    return {name: None if math.isnan(value) else value for name, value in zip(FEATURES, values)}
+
+
+def is_finite(value):
+    return value is not None and math.isfinite(value)
+
+
+def half_up(value, digits):
+    return float(Decimal(repr(value)).quantize(Decimal(10) ** -digits, ROUND_HALF_UP))
+
+
+def cascade(row):
+    """The rule, decision and risk of a row of probabilities, worked out by hand."""
+    suggested, urgent = row["prob_suggested"], row["prob_urgent"]
+    rule = [urgent >= 0.2, suggested >= 0.25, suggested + urgent >= 0.35, True].index(True)
+    risk = half_up((suggested + urgent) * 100, 2)
+    return {"rule_id": rule + 1, "decision": (2, 1, 1, 0)[rule], "risk_pct": risk}
+
+
 def arrow_table(rows, schema):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
@@ -46,6 +74,12 @@ def column(df, name):
     return df.select(name).toArrow().column(0).to_pylist()
 
 
+def physical_plan(df, mode="formatted"):
+    with redirect_stdout(StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}
@@ -80,11 +114,17 @@ def assert_same_rows(actual, expected):
     assert found == wanted
     found, wanted = (sorted(table.to_pylist(), key=_sort_key) for table in tables)
     for row, other in zip(found, wanted):
-        differing = {name: (row[name], other[name]) for name in row if _differ(row[name], other[name])}
-        assert not differing, f"{differing} in {row}"
+        unmet = {name: value for name, value in other.items() if _differ(row[name], value)}
+        assert not unmet, f"expected {unmet} in {row}"
     assert len(found) == len(wanted)
 
 
+def assert_probabilities(rows):
+    for row in rows:
+        values = [row[name] for name in PROBABILITIES]
+        assert 0 <= min(values) and max(values) <= 1 and math.isclose(sum(values), 1)
+
+
 def _differ(value, other):
     if isinstance(value, float) and isinstance(other, float):
         return not math.isclose(value, other, rel_tol=1e-11, abs_tol=1e-12)

@@ -1,0 +1,88 @@
+"""Sliced scans and salted joins give the plain result, and really split the hot key."""
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from rotorwatch.operators import skew
+from rotorwatch.operators.skew import Running, SlicedOrder, lookup_join, number_rows, spread
+from tests.support import assert_same_rows, physical_plan, settings
+
+ROWS = 6000
+
+
+@pytest.fixture
+def lopsided(spark):
+    """Half of the rows have key 1, a quarter have none, and `step` is sometimes null."""
+    return spark.range(ROWS, numPartitions=12).selectExpr(
+        "id",
+        "CASE WHEN id % 2 = 0 THEN 1 WHEN id % 4 = 1 THEN NULL ELSE id % 101 END AS key",
+        "nullif(pmod(hash(id), 50), 7) AS step",
+        "nullif(pmod(hash(id, 1), 1000), 3) AS value",
+    )
+
+
+@pytest.fixture
+def many_tasks(spark, as_if_huge):
+    fixed = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, fixed):
+        yield
+
+
+def busiest_task(df):
+    return max(df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect())
+
+
+@pytest.mark.parametrize("slice_rows", [1, 70, ROWS])
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_any_cuts_give_the_result_of_a_plain_window(spark, lopsided, keys, slice_rows):
+    window = Window.partitionBy(*keys).orderBy("step", "id")
+    frames = {
+        "before": window.rowsBetween(Window.unboundedPreceding, -1),
+        "through": window.rowsBetween(Window.unboundedPreceding, 0),
+        "after": window.rowsBetween(1, Window.unboundedFollowing),
+    }
+    scans, plain = {}, {}
+    for span, rows in frames.items():
+        scans |= {f"{kind}_{span}": Running(kind, F.col("value"), span) for kind in ("sum", "max")}
+        plain[f"sum_{span}"] = F.coalesce(F.sum("value").over(rows), F.lit(0))
+        plain[f"max_{span}"] = F.max("value").over(rows)
+    with settings(spark, {skew.SLICE_ROWS_SETTING: str(slice_rows)}):
+        order = SlicedOrder.of(lopsided, keys, ["step", "id"])
+    assert bool(order.cuts) == (slice_rows < ROWS)
+    assert_same_rows(order.running(lopsided, **scans), lopsided.withColumns(plain))
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_numbering_spreads_a_hot_key_over_the_tasks(lopsided, keys, many_tasks):
+    assert busiest_task(number_rows(lopsided, "number", keys, ["id"])) < ROWS / 8
+
+
+def test_the_cuts_are_bounded_however_large_the_table(lopsided, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SLICES", 10)
+    assert 5 <= len(SlicedOrder.of(lopsided, [], ["id"]).cuts) <= 13
+
+
+def test_a_heap_of_copies_is_noticed(lopsided, as_if_huge):
+    assert SlicedOrder.of(lopsided, ["key"], ["step"]).has_large_ties
+    assert not SlicedOrder.of(lopsided, ["key"], ["id"]).has_large_ties
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_large_lookup_is_salted_and_not_broadcast(spark, lopsided, how, many_tasks):
+    lookup = spark.range(60).selectExpr("id AS key", "id * 2 AS found")
+    joined = lookup_join(lopsided, lookup, "key", how)
+    assert "Broadcast" not in physical_plan(joined)
+    assert busiest_task(joined) < ROWS / 4
+    assert_same_rows(joined, lopsided.join(lookup, "key", how))
+
+
+def test_a_lookup_is_broadcast_once_it_is_counted_as_small(spark, lopsided):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup_join(lopsided, spark.range(60).toDF("key"), "key", "inner")
+        assert "BroadcastHashJoin" in physical_plan(joined)
+
+
+@pytest.mark.parametrize("rows, is_shuffled", [(10, False), (10**5, True), (10**12, False)])
+def test_only_a_middling_input_is_spread(spark, rows, is_shuffled):
+    assert ("Exchange" in physical_plan(spread(spark.range(rows, numPartitions=1)))) == is_shuffled

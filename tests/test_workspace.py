@@ -1,0 +1,31 @@
+"""Intermediate results live in the cluster's shared folder."""
+
+from types import SimpleNamespace
+
+import pytest
+
+from rotorwatch.session import object_store_settings
+from rotorwatch.workspace import CHECKPOINT_SETTING, in_parallel, materialize, shared_folder
+
+
+def test_intermediate_results_lie_in_the_shared_folder(spark):
+    files = materialize(spark.range(3)).inputFiles()
+    assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_parallel_actions_keep_their_order_and_their_errors(spark):
+    assert in_parallel(spark, spark.range(3).count, spark.range(1).count) == (3, 1)
+    with pytest.raises(ZeroDivisionError):
+        in_parallel(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_an_object_store_uses_tls_unless_its_endpoint_says_otherwise():
+    tls = "spark.hadoop.fs.s3a.connection.ssl.enabled"
+    assert object_store_settings("https://store.example")[tls] == "true"
+    assert object_store_settings("http://store.example")[tls] == "false"
