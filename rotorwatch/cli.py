@@ -18,7 +18,7 @@ from rotorwatch.functions.indicators import FORMULAS, SERVING
 from rotorwatch.functions.times import utc_now
 from rotorwatch.jobs import features, files, lake, scoring, training
 from rotorwatch.model.recipes import RECIPES, BoostedTrees
-from rotorwatch.operators.feature_view import KEY_RETENTION, TURBINE_FEATURES
+from rotorwatch.operators.feature_view import TURBINE_FEATURES
 from rotorwatch.operators.replay import EVENTS_PER_SECOND
 from rotorwatch.operators.reshape import fixed_rows
 from rotorwatch.plans.catalog import QUERIES
@@ -26,7 +26,7 @@ from rotorwatch.session import build_session, object_store_settings
 from rotorwatch.sources.inbox import ROWS_PER_TASK, Inbox
 from rotorwatch.sources.inputs import read_files
 from rotorwatch.sources.lake import DEFAULT_BUCKETS, Lake
-from rotorwatch.sources.online import OnlineStore
+from rotorwatch.sources.online import KEY_RETENTION, OnlineStore
 from rotorwatch.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 from rotorwatch.streaming import summaries
 from rotorwatch.streaming.ingest import Push, start_ingest, start_online_features

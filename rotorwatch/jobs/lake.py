@@ -99,11 +99,9 @@ def update_daily_kpis(
 ) -> DataFrame:
     """Rebuild the daily summary table, or only the given dates of it, and return the table."""
     table = warehouse.table(DAILY_KPI_TABLE, partition_by=["event_date"])
-    if dates is None:
-        table.replace(table.clustered(kpis.daily_kpis(readings)))
-    else:
-        summary = kpis.daily_kpis(readings.where(on_dates("event_time", dates)))
-        table.replace_partitions(table.clustered(summary), dates)
+    if dates is not None:
+        readings = readings.where(on_dates("event_time", dates))
+    table.replace(table.clustered(kpis.daily_kpis(readings)), dates)
     return table.read()
 
 

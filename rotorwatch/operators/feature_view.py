@@ -16,8 +16,6 @@ from rotorwatch.operators.reshape import rows_of
 from rotorwatch.operators.skew import Running, SlicedOrder, lookup_join, number_rows
 from rotorwatch.schema import FEATURES, INDICATORS, ROTOR, SENSORS, SchemaError, require_columns
 
-# How long the online table keeps a key that is no longer written.
-KEY_RETENTION = timedelta(days=30)
 # Where the made-up clock of a file without times starts.
 FIRST_STAMP = datetime(2024, 1, 1)
 
@@ -201,12 +199,6 @@ def online_lookup(
     )
 
 
-def with_expiry(online: DataFrame, written: str, at: datetime, retention: timedelta) -> DataFrame:
-    """Add when each row `expires_at`, and whether it has `expired` strictly before `at`."""
-    expires_at = F.col(written) + interval(retention)
-    return online.withColumns({"expires_at": expires_at, "expired": expires_at < instant(at)})
-
-
 def freshness(online: DataFrame, lake: DataFrame) -> DataFrame:
     """Per turbine, whether the online table has kept up with the lake, and by how many rows not."""
     stored = online.selectExpr("turbine_id", "event_time AS online_time")

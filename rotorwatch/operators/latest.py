@@ -10,13 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from rotorwatch.operators.features import clean_sensors, with_features
 from rotorwatch.schema import FEATURES, SENSORS, TIME, struct_of
 
-# For each feature in model order, the event that its value was taken from.
-ORIGINS_TYPE = ArrayType(struct_of(event_time=TIME, message_id=LongType()))
+# For each feature in model order, its value and the event that this was taken from.
+ORIGINS_TYPE = ArrayType(struct_of(event_time=TIME, message_id=LongType(), value=DoubleType()))
 
 
 def greatest_row(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,30 +57,21 @@ def merge_latest(stored: DataFrame, events: DataFrame, now: Column) -> DataFrame
     `origins` remembers the event behind every value, so the result does not depend on how the
     events were cut into batches. A stored row without it dates wholly from its `event_time`.
     """
-    known = [f"{_last_known(name, 'event_time, message_id')} AS {name}" for name in FEATURES]
+    known = ", ".join(_last_known(name, "event_time, message_id") for name in FEATURES)
     new = events.groupBy("turbine_id").agg(
-        F.expr(f"struct(max(event_time) AS event_time, {', '.join(known)}) AS new")
+        F.expr("max(event_time) AS new_time"), F.expr(f"array({known}) AS new_origins")
     )
-
-    def newer(index: int, name: str) -> Column:
-        time = f"coalesce(origins[{index}].event_time, event_time) AS event_time"
-        old = _candidate(name, f"{time}, origins[{index}].message_id AS message_id")
-        return F.expr(f"greatest({old}, new.{name}) AS {name}")
-
+    whole_row = _candidate("each", "event_time, bigint(NULL) AS message_id")
+    old_origins = f"coalesce(origins, transform(array({', '.join(FEATURES)}), each -> {whole_row}))"
+    newer = f"zip_with({old_origins}, coalesce(new_origins, array()), (a, b) -> greatest(a, b))"
     merged = stored.join(new, "turbine_id", "full").select(
         "turbine_id",
-        F.expr("greatest(event_time, new.event_time) AS event_time"),
-        F.when(F.isnull("new"), F.col("written_at")).otherwise(now).alias("written_at"),
-        *[newer(index, name) for index, name in enumerate(FEATURES)],
-    )
-    origins = ", ".join(f"struct({name}.event_time, {name}.message_id)" for name in FEATURES)
-    return merged.selectExpr(
-        "turbine_id",
-        "event_time",
-        "written_at",
-        f"array({origins}) AS origins",
-        *[f"{name}.value AS {name}" for name in FEATURES],
+        F.expr("greatest(event_time, new_time) AS event_time"),
+        F.when(F.isnull("new_time"), F.col("written_at")).otherwise(now).alias("written_at"),
+        F.expr(f"{newer} AS origins"),
     )
+    values = [f"origins[{index}].value AS {name}" for index, name in enumerate(FEATURES)]
+    return merged.selectExpr("*", *values)
 
 
 def upsert(stored: DataFrame, rows: DataFrame, new_wins: str = "true") -> DataFrame:

@@ -36,8 +36,9 @@ def validate_requests(requests: DataFrame) -> DataFrame:
          AND get(_json.items, 0)._seal = {seal} AND get(_json.items, 2)._seal = {seal}) IS TRUE
         """
     )
-    numbers = {sensor: parse_measurement(f"get(_json.items, 1).{sensor}") for sensor in SENSORS}
-    typed = with_costly_columns(parsed, {"_is_object": is_object, **numbers})
+    body = F.expr("array(get(_json.items, 1))")
+    texts = parsed.select("*", is_object.alias("_is_object"), F.inline(body))
+    typed = with_costly_columns(texts, {sensor: parse_measurement(sensor) for sensor in SENSORS})
     offending = names_where({sensor: ~in_range(sensor) for sensor in SENSORS})
     return typed.withColumn("bad_fields", F.when(F.col("_is_object"), offending)).selectExpr(
         *requests.columns,

@@ -22,10 +22,11 @@ def fixed_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> Dat
 
 
 def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add columns that are evaluated once per row, however they are used afterwards.
+    """Add or replace columns that are evaluated once per row, however they are used afterwards.
 
     Spark copies a projected expression into every later filter on it, which would parse the
     same text several times over. It does not do so across a generator, here one of one row.
     """
     record = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return df.select("*", F.inline(F.array(record)))
+    others = [name for name in df.columns if name not in columns]
+    return df.select(*others, F.inline(F.array(record)))

@@ -22,8 +22,10 @@ from pyspark.sql.types import ArrayType, StructType
 from rotorwatch.workspace import materialize
 
 SLICE_ROWS_SETTING = "spark.rotorwatch.sliceRows"
-MIN_SLICE_ROWS = 50_000
-MAX_SLICE_ROWS = 4_000_000
+# A core's fair share of the table makes this many slices. Only a key beyond that share is cut.
+SLICES_PER_CORE = 4
+MIN_SLICE_ROWS = 32
+MAX_SLICE_ROWS = 2_000_000
 # Slices grow with the table beyond this count. It bounds the sample, the cuts that are
 # collected and the per-slice totals that are broadcast, whatever the size of the input.
 MAX_SLICES = 32_768
@@ -236,22 +238,23 @@ def _frame(group: Sequence[str | Column], order: Sequence[str], span: Span) -> W
 
 def _slice_rows(points: DataFrame, rows: int) -> int:
     spark = points.sparkSession
-    even_share = rows // (4 * spark.sparkContext.defaultParallelism)
+    even_share = rows // (SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     default = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     return max(int(spark.conf.get(SLICE_ROWS_SETTING, str(default))), math.ceil(rows / MAX_SLICES))
 
 
 def _draw_cuts(points: DataFrame) -> tuple[str, ...]:
-    """One sampled point per slice of each key that exceeds a slice, in order, as JSON."""
+    """One sampled point per slice of each hot key, in order, as JSON."""
     rows = points.count()
     slice_rows = _slice_rows(points, rows)
-    if rows <= slice_rows:
+    if rows <= slice_rows * SLICES_PER_CORE:
         return ()
     step = min(SAMPLES_PER_SLICE, slice_rows)
     cuts = (
         points.sample(step / slice_rows, seed=0)
         .groupBy(_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sampled"))
+        .where(F.size("sampled") > step * SLICES_PER_CORE)
         .select(F.posexplode("sampled").alias("rank", "point"))
         .where((F.col("rank") + 1) % step == 0)
         .select(f"point.{_KEY}", "rank", F.to_json("point", _JSON_TIMES).alias("cut"))

@@ -92,10 +92,10 @@ class Inbox:
     def stream_in_batches(
         self, rows: DataFrame, batches: int, order: Sequence[str] = ()
     ) -> DataFrame:
-        """Deliver `rows` to an empty inbox, and stream them in about so many micro-batches."""
+        """Deliver `rows` to an empty inbox, and stream them in so many micro-batches or more."""
         rows_per_file = min(max(math.ceil(rows.count() / batches), 1), self.rows_per_file)
         files = replace(self, rows_per_file=rows_per_file).publish(rows, order)
-        return self.stream(rows.schema, math.ceil(files / batches))
+        return self.stream(rows.schema, max(files // batches, 1))
 
     def _cores(self) -> int:
         return self.spark.sparkContext.defaultParallelism

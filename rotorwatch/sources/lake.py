@@ -116,17 +116,18 @@ class Lake:
         """File fresh appends by date and turbine without their repeats, and return the table.
 
         Only the dates that the fresh rows fall on are rewritten. One commit swaps them in, so an
-        interrupted run leaves the old table as it was.
+        interrupted run leaves the old table as it was, and the ingest can go on meanwhile.
         """
-        if dates := partition_values(self.table.read([None]), EVENT_DATE):
-            touched = {None, *dates}
-            copies = F.expr("sum(copies) AS copies")
-            distinct = self.table.read(touched).groupBy(*READING).agg(copies)
-            layout = {"event_date": F.expr(EVENT_DATE), "turbine_bucket": self._bucket()}
-            filed = self.table.clustered(distinct.withColumns(layout))
-            self.table.replace_partitions(filed, touched)
+        version = self.table.head().version
+        if dates := partition_values(self.table.read([None], version), EVENT_DATE):
+            self.table.update(self._filed, {None, *dates}, version=version)
         return self.table.read().select("event_date", *READING, "copies")
 
+    def _filed(self, stored: DataFrame) -> DataFrame:
+        distinct = stored.groupBy(*READING).agg(F.expr("sum(copies) AS copies"))
+        layout = {"event_date": F.expr(EVENT_DATE), "turbine_bucket": self._bucket()}
+        return self.table.clustered(distinct.withColumns(layout))
+
     def _buckets(self) -> int:
         return self.table.head().properties["buckets"]
 

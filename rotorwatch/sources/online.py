@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from rotorwatch.functions.times import instant, utc_now
-from rotorwatch.operators.feature_view import KEY_RETENTION, with_expiry
+from rotorwatch.functions.times import instant, interval, utc_now
 from rotorwatch.operators.features import with_features
 from rotorwatch.operators.latest import ORIGINS_TYPE, merge_latest, upsert
 from rotorwatch.schema import FEATURES, TIME, struct_of
@@ -18,6 +17,8 @@ from rotorwatch.sources.warehouse import Warehouse
 
 TABLE_NAME = "online_features"
 SERVED = ("turbine_id", "event_time", *FEATURES)
+# How long the table keeps a key that is no longer written.
+KEY_RETENTION = timedelta(days=30)
 
 # Beside what is served, a row records its last write and the event behind each feature.
 _STORED = struct_of(
@@ -47,42 +48,44 @@ class OnlineStore:
 
     def restore(self, export: DataFrame) -> OnlineStore:
         """Replace the table with an export of sensors whose `event_time` is their last write."""
-        self.table.replace(_as_stored(with_features(export), F.col("event_time")))
+        self.table.replace(_as_stored(with_features(export), written_at=F.col("event_time")))
         return self
 
     def replace(self, features: DataFrame) -> None:
         """Replace the table with new feature rows."""
-        self.table.replace(_as_stored(features, instant(utc_now())))
+        self.table.replace(_as_stored(features, written_at=instant(utc_now())))
 
     def merge_events(self, events: DataFrame, batch: Batch | None = None) -> None:
         """Upsert typed events by event time: a late one never replaces a newer value."""
-        merged = merge_latest(self.table.read(), with_features(events), instant(utc_now()))
-        self.table.replace(_as_stored(merged, F.col("written_at")), batch)
+        features, now = with_features(events), instant(utc_now())
+        self.table.update(lambda old: _as_stored(merge_latest(old, features, now)), batch=batch)
 
     def overwrite(self, features: DataFrame, batch: Batch | None = None) -> None:
         """Upsert whole rows, last writer wins, and stamp them with the time of the write."""
         now = instant(utc_now())
-        rows = _as_stored(features.withColumn("event_time", now), now)
-        self.table.replace(upsert(self.table.read(), rows), batch)
+        rows = _as_stored(features, event_time=now, written_at=now)
+        self.table.update(lambda old: upsert(old, rows), batch=batch)
 
     def upsert_newer(self, features: DataFrame) -> datetime:
         """Upsert whole rows unless the stored one is as new; returns their `written_at` stamp."""
         now = utc_now()
-        rows = _as_stored(features, instant(now))
-        self.table.replace(upsert(self.table.read(), rows, "new.event_time > old.event_time"))
+        rows = _as_stored(features, written_at=instant(now))
+        self.table.update(lambda old: upsert(old, rows, "new.event_time > old.event_time"))
         return now
 
     def expire(self, at: datetime, retention: timedelta = KEY_RETENTION) -> DataFrame:
         """Drop the keys not written within `retention` before `at`; returns each key's expiry."""
-        keys = with_expiry(self.table.read(), "written_at", at, retention)
-        self.table.replace(keys.where("NOT expired").select(_STORED.names))
-        return keys.select("turbine_id", "written_at", "expires_at", "expired")
+        expires_at = F.col("written_at") + interval(retention)
+        expired = expires_at < instant(at)
+        keys = self.table.read().select("turbine_id", "written_at")
+        self.table.update(lambda old: old.where(~expired))
+        return keys.withColumns({"expires_at": expires_at, "expired": expired})
 
 
-def _as_stored(features: DataFrame, written_at: Column) -> DataFrame:
+def _as_stored(features: DataFrame, **stamps: Column) -> DataFrame:
     absent = {
         name: F.lit(None).cast(_STORED[name].dataType)
         for name in ("batch_no", "origins")
         if name not in features.columns
     }
-    return features.withColumns({"written_at": written_at, **absent}).select(_STORED.names)
+    return features.withColumns(stamps | absent).select(_STORED.names)

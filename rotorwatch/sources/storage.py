@@ -52,7 +52,8 @@ class Storage:
 
     def move(self, source: str, target: str) -> None:
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
-            raise FileExistsError(f"cannot create {target}; has another writer done so?")
+            error = FileExistsError if self.exists(target) else OSError
+            raise error(f"cannot create {target}")
 
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._files.setTimes(self._path(path), epoch_millis, -1)

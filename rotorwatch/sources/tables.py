@@ -5,17 +5,17 @@ a job dies midway. So Spark writes each change to a new folder, and a one-file c
 the folders that make up the table:
 
     <location>/commits/0000000007.json
-    <location>/<generation>/write=<id>/[<partition>=<value>/...]*.parquet
+    <location>/generation=<id>/write=<id>/[<partition>=<value>/...]*.parquet
 
-A generation lasts until all of the table's data has been replaced. A table has one writer at a
-time; of two that race for a version, the second fails.
+A generation lasts until all of the table's data has been replaced. Appends may run beside one
+another and beside a rewrite; of two rewrites that overlap in time, the later one fails.
 """
 
 from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -27,14 +27,23 @@ from rotorwatch.functions.times import utc_now
 from rotorwatch.schema import SchemaError
 from rotorwatch.sources.storage import Storage, Versions
 
+CREATE, APPEND, REWRITE = "create", "append", "rewrite"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # How long a long-running writer leaves the data it replaced in place, for readers in progress.
 READER_GRACE_SECONDS = 3600
 
+# Values of a table's first partition column; None stands for the whole table.
+Partitions = Collection[object] | None
+
 
 class MissingTableError(FileNotFoundError):
     """The table has never been created."""
 
 
+class ConflictError(RuntimeError):
+    """Another writer changed the table first. Nothing was committed, so the job can be rerun."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch of one stream. A table applies each at most once."""
@@ -49,11 +58,10 @@ class Commit:
 
     version: int = -1
     created_in: int = 0
-    operation: str = ""
+    operation: str = CREATE
     committed_at: str = ""
     rows_written: int = 0
     schema: str = ""
-    generation: str = ""
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
     properties: dict[str, int] = field(default_factory=dict)
@@ -64,12 +72,18 @@ class Commit:
     def columns(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema))
 
+    def folders_of(self, partitions: Partitions) -> list[str]:
+        if partitions is None:
+            return self.folders
+        wanted = {NULL_PARTITION if each is None else str(each) for each in partitions}
+        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
+
 
 class Table:
     """A versioned Parquet table at `location`, laid out by `partition_by` and `sort_by`.
 
-    A first write creates the table. Every write returns how many rows it wrote, and does
-    nothing if its `batch` has been applied before.
+    A first `append` or `replace` creates the table. Every write returns how many rows it wrote,
+    and does nothing if its `batch` has been applied before.
     """
 
     def __init__(
@@ -88,7 +102,7 @@ class Table:
         self._storage = Storage(spark, self.location)
         self._commits = Versions(self._storage, f"{self.location}/commits")
         self._head = Commit()
-        self._own_folders_last_used: dict[str, float] = {}
+        self._own_writes_last_used: dict[str, float] = {}
 
     def exists(self) -> bool:
         return self._head_or_blank().version >= 0
@@ -103,44 +117,20 @@ class Table:
         """Create the table if it is missing. `recreate` drops its rows and its stream progress."""
         version = self._head_or_blank().version + 1
         if recreate or version == 0:
-            empty = Commit(version, created_in=version, schema=schema.json(), properties=properties)
-            self._publish(replace(empty, operation="create", generation=_new_name("data-")))
+            self._publish(Commit(version, version, schema=schema.json(), properties=properties))
         return self
 
-    def read(
-        self, partitions: Collection[object] | None = None, version: int | None = None
-    ) -> DataFrame:
-        """The rows as they stand now, or at `version`; later writes do not change the result.
-
-        `partitions` keeps only these values of the first partition column.
-        """
-        head = self.head() if version is None else Commit(**self._commits.read(version))
-        schema = head.columns()
-        folders = head.folders
-        if partitions is not None:
-            folders = list(filter(self._in_partitions(partitions), folders))
-        if not folders:
-            return _no_rows(self.spark, schema)
-        base = f"{self.location}/{head.generation}"
-        reader = self.spark.read.schema(head.columns().add("write", "string"))
-        paths = [f"{base}/{folder}" for folder in folders]
-        return reader.options(basePath=base, **self.options).parquet(*paths).select(schema.names)
+    def read(self, partitions: Partitions = None, version: int | None = None) -> DataFrame:
+        """The rows as they stand now, or at `version`; later writes do not change the result."""
+        commit = self.head() if version is None else self._commit(version)
+        paths = [f"{self.location}/{folder}" for folder in commit.folders_of(partitions)]
+        stored = commit.columns().add("generation", "string").add("write", "string")
+        return self._scan(stored, paths, basePath=self.location).select(commit.columns().names)
 
     def read_files(self, schema: StructType) -> DataFrame:
-        """The rows of all files under the data folder, whether or not a commit lists them."""
-        folder = self.data_folder()
-        if not self.head().folders and not self._storage.exists(folder):
-            return _no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).options(**self.options)
-        return reader.parquet(folder, recursiveFileLookup=True)
-
-    def data_folder(self) -> str:
-        """The folder under which all of the table's data files lie."""
-        return f"{self.location}/{self.head().generation}"
-
-    def size_bytes(self) -> int:
-        base = self.data_folder()
-        return sum(self._storage.size(f"{base}/{folder}") for folder in self.head().folders)
+        """The rows of every file in the table's generation, whether or not a commit lists it."""
+        paths = [f"{self.location}/{each}" for each in _ancestors(self.head().folders, depth=1)]
+        return self._scan(schema, paths, recursiveFileLookup="true")
 
     def history(self) -> DataFrame:
         """One row per commit since the table was last created."""
@@ -149,95 +139,114 @@ class Table:
         commits = self.spark.read.schema(columns).json(self._commits.folder)
         return commits.where(F.col("version").between(head.created_in, head.version))
 
+    def size_bytes(self) -> int:
+        return sum(self._storage.size(f"{self.location}/{each}") for each in self.head().folders)
+
     def clustered(self, df: DataFrame) -> DataFrame:
         """Shuffle rows so that they make few large files; a hot partition still gets many tasks."""
         return df.hint("rebalance", *self.partition_by)
 
     def append(self, df: DataFrame, batch: Batch | None = None) -> int:
         """Add rows."""
-        return self._write(df, "append", batch, is_replaced=lambda folder: False)
+        return self._write(self._head_or_blank(), APPEND, df, (), batch)
 
-    def replace(self, df: DataFrame, batch: Batch | None = None) -> int:
-        """Swap in new contents, which may be computed from the current ones."""
-        return self._write(df, "replace", batch, is_replaced=lambda folder: True)
+    def replace(self, df: DataFrame, partitions: Partitions = None) -> int:
+        """Swap in `df` for the whole table, or for some partitions while the others stay."""
+        return self._write(self._head_or_blank(), REWRITE, df, partitions, None)
 
-    def replace_partitions(
-        self, df: DataFrame, partitions: Collection[object], batch: Batch | None = None
+    def update(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        partitions: Partitions = None,
+        batch: Batch | None = None,
+        version: int | None = None,
     ) -> int:
-        """Swap in `df` for the given values of the first partition column; others stay."""
-        return self._write(df, "replace_partitions", batch, self._in_partitions(partitions))
+        """Replace the rows with `change` of them. Rows appended since they were read stay."""
+        base = self.head() if version is None else self._commit(version)
+        changed = change(self.read(partitions, base.version))
+        return self._write(base, REWRITE, changed, partitions, batch)
 
     def _write(
-        self, df: DataFrame, operation: str, batch: Batch | None, is_replaced: Callable[[str], bool]
+        self, base: Commit, operation: str, df: DataFrame, replaced: Partitions, batch: Batch | None
     ) -> int:
-        base = self._head_or_blank()
         if base.includes(batch):
             return 0
-        if operation == "replace" or not base.schema:
-            base = replace(base, schema=df.schema.json())
-        _require_same_columns(df.schema, base.columns(), self.location)
-        kept = [folder for folder in base.folders if not is_replaced(folder)]
-        generation = base.generation if kept else _new_name("data-")
-        added, rows = self._write_files(df, f"{self.location}/{generation}")
-        self._publish(
-            replace(
-                base,
-                version=base.version + 1,
+        if base.schema and replaced is not None:
+            df = _fitted(df, base.columns(), self.location)
+        removed = set(base.folders_of(replaced))
+        generations = _ancestors(set(base.folders) - removed, depth=1)
+        added, rows = self._write_files(df, min(generations, default=_new_name("generation")))
+        while True:
+            head = self._head_after(base, operation, batch)
+            commit = replace(
+                head,
+                version=head.version + 1,
                 operation=operation,
                 rows_written=rows,
-                generation=generation,
-                folders=kept + added,
-                last_batches=base.last_batches | ({batch.stream: batch.number} if batch else {}),
+                schema=df.schema.json(),
+                folders=[folder for folder in head.folders if folder not in removed] + added,
+                last_batches=head.last_batches | ({batch.stream: batch.number} if batch else {}),
             )
-        )
-        return rows
-
-    def _write_files(self, df: DataFrame, base: str) -> tuple[list[str], int]:
-        """Write `df` to a new folder under `base`; returns the folders to list and their rows."""
+            try:
+                self._publish(commit)
+            except FileExistsError:
+                continue
+            self._remove_own_stale_writes(head, commit)
+            return rows
+
+    def _write_files(self, df: DataFrame, generation: str) -> tuple[list[str], int]:
+        """Write `df` to a new folder; returns the folders to list and their rows."""
         written = Observation()
         df = df.observe(written, F.expr("count(*) AS rows"))
         if self.sort_by:
             df = df.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        folder = _new_name("write=")
-        path = f"{base}/{folder}"
+        folder = f"{generation}/{_new_name('write')}"
+        path = f"{self.location}/{folder}"
         df.write.options(**self.options).parquet(path, partitionBy=list(self.partition_by))
-        self._own_folders_last_used[path] = time.monotonic()
+        self._own_writes_last_used[folder] = time.monotonic()
         rows = written.get["rows"]
         if self.partition_by:
             return [f"{folder}/{partition}" for partition in self._storage.names(path)], rows
         return ([folder] if rows else []), rows
 
+    def _head_after(self, base: Commit, operation: str, batch: Batch | None) -> Commit:
+        """The current version, provided that a write begun at `base` can still follow it."""
+        head = self._head_or_blank()
+        since = {self._commit(each + 1).operation for each in range(base.version, head.version)}
+        if CREATE in since or (operation == REWRITE and REWRITE in since) or head.includes(batch):
+            raise ConflictError(f"another writer changed {self.location} meanwhile")
+        return head
+
     def _publish(self, commit: Commit) -> None:
         commit = replace(commit, committed_at=utc_now().isoformat())
         self._commits.publish(commit.version, asdict(commit))
-        previous, self._head = self._head, commit
-        self._remove_own_stale_folders(previous, commit)
+        self._head = commit
 
-    def _remove_own_stale_folders(self, *recent: Commit) -> None:
+    def _remove_own_stale_writes(self, previous: Commit, current: Commit) -> None:
         """Keep a stream's rewrites from piling up. Folders of other runs are never touched."""
         now = time.monotonic()
-        in_use = {
-            f"{self.location}/{commit.generation}/{folder.partition('/')[0]}"
-            for commit in recent
-            for folder in commit.folders
-        }
-        for folder, last_used in list(self._own_folders_last_used.items()):
+        in_use = _ancestors(previous.folders + current.folders, depth=2)
+        for folder, last_used in list(self._own_writes_last_used.items()):
             if folder in in_use:
-                self._own_folders_last_used[folder] = now
+                self._own_writes_last_used[folder] = now
             elif now - last_used > READER_GRACE_SECONDS:
-                self._storage.remove_own(folder)
-                del self._own_folders_last_used[folder]
+                self._storage.remove_own(f"{self.location}/{folder}")
+                del self._own_writes_last_used[folder]
 
     def _head_or_blank(self) -> Commit:
-        newest = self._commits.newest()
-        if newest != self._head.version:
-            self._head = Commit(**self._commits.read(newest))
+        self._head = self._commit(self._commits.newest())
         return self._head
 
-    def _in_partitions(self, values: Collection[object]) -> Callable[[str], bool]:
-        texts = ("__HIVE_DEFAULT_PARTITION__" if value is None else value for value in values)
-        names = {f"{self.partition_by[0]}={text}" for text in texts}
-        return lambda folder: folder.partition("/")[2] in names
+    def _commit(self, version: int) -> Commit:
+        is_known = version == self._head.version
+        return self._head if is_known else Commit(**self._commits.read(version))
+
+    def _scan(self, schema: StructType, paths: Sequence[str], **options: str) -> DataFrame:
+        if not paths:
+            # Rows that are known to be none let Spark drop the joins and unions that they are in.
+            nulls = [f"cast(NULL AS {each.dataType.simpleString()}) {each.name}" for each in schema]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        return self.spark.read.schema(schema).options(**self.options, **options).parquet(*paths)
 
 
 def partition_values(df: DataFrame, value: str) -> list[str | None]:
@@ -246,18 +255,17 @@ def partition_values(df: DataFrame, value: str) -> list[str | None]:
     return [text for (text,) in values.selectExpr("string(value)").collect()]
 
 
-def _new_name(prefix: str) -> str:
-    return prefix + uuid4().hex[:16]
-
+def _new_name(level: str) -> str:
+    return f"{level}={uuid4().hex[:16]}"
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [f"cast(NULL AS {each.dataType.simpleString()}) AS {each.name}" for each in schema]
-    return spark.range(1).selectExpr(*nulls).limit(0)
 
+def _ancestors(folders: Iterable[str], depth: int) -> set[str]:
+    return {"/".join(folder.split("/")[:depth]) for folder in folders}
 
-def _require_same_columns(given: StructType, declared: StructType, location: str) -> None:
-    def described(schema: StructType) -> set[str]:
-        return {f"{each.name} {each.dataType.simpleString()}" for each in schema}
 
-    if differing := described(given) ^ described(declared):
-        raise SchemaError(f"rows do not fit {location}: {', '.join(sorted(differing))}")
+def _fitted(df: DataFrame, declared: StructType, location: str) -> DataFrame:
+    """`df` in the declared column order; other columns or types are an error."""
+    expected = {(each.name, each.dataType.simpleString()) for each in declared}
+    if differing := sorted(" ".join(each) for each in expected ^ set(df.dtypes)):
+        raise SchemaError(f"rows do not fit {location}: {', '.join(differing)}")
+    return df if df.columns == declared.names else df.select(declared.names)

@@ -42,11 +42,10 @@ def start_decision_changes(
     standing = warehouse.table("standing_decisions").create(decided.schema)
 
     def write(batch_decisions: DataFrame, batch: Batch) -> dict[str, int]:
-        before = standing.read()
         with cached(batch_decisions) as new:
             # In this order, a crash between the two commits loses no notification.
-            notified = notifications.append(alerts.decision_changes(new, before), batch)
-            standing.replace(alerts.standing_decisions(new, before), batch)
+            notified = notifications.append(alerts.decision_changes(new, standing.read()), batch)
+            standing.update(lambda old: alerts.standing_decisions(new, old), batch=batch)
         return {"notified": notified}
 
     return Stream(decided, write, warehouse.checkpoint("decision_changes"), schedule)

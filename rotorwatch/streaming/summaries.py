@@ -43,7 +43,7 @@ def start_turbine_kpis(
 
     def write(changed: DataFrame, batch: Batch) -> dict[str, int]:
         # A replayed batch has to run again to rebuild the state; it then writes the same rows.
-        table.replace(upsert(table.read(), changed))
+        table.update(lambda old: upsert(old, changed))
         return {}
 
     return Stream(running, write, warehouse.checkpoint("turbine_kpis"), schedule, "update")
@@ -62,9 +62,11 @@ def start_hourly_health(
 
     def write(batch_events: DataFrame, batch: Batch) -> dict[str, int]:
         with cached(kpis.hourly_totals(batch_events)) as new:
-            dates = partition_values(new, "date(hour_start)")
-            merged = hours(new.union(table.read(dates).select(new.columns)))
-            table.replace_partitions(table.clustered(merged), dates, batch)
+            table.update(
+                lambda old: table.clustered(hours(new.union(old.select(new.columns)))),
+                partition_values(new, "date(hour_start)"),
+                batch,
+            )
         return {}
 
     return Stream(events, write, warehouse.checkpoint("hourly_health"), schedule)

@@ -63,7 +63,7 @@ def warehouse(spark, tmp_path):
 def as_if_huge(spark):
     """Take the paths meant for huge tables: hot keys are sliced, lookups are never broadcast."""
     limits = {
-        SLICE_ROWS_SETTING: "20",
+        SLICE_ROWS_SETTING: "5",
         BROADCAST_BYTES_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

@@ -73,7 +73,8 @@ def test_verification_delivers_the_kpis_and_a_sql_view(spark, warehouse, lake, a
 
 def test_unreadable_data_files_are_reported_and_not_fatal(warehouse, lake, caplog):
     # The corrupt file is made up for the test.
-    Path(lake.table.data_folder(), "stray.parquet").write_text("not parquet")
+    (generation,) = Path(lake.table.location).glob("generation=*")
+    (generation / "stray.parquet").write_text("not parquet")
     summary = jobs.verify(warehouse).summary.first()
     assert summary.total_rows > 0 and summary.file_rows is None
     assert "cannot be read directly" in caplog.text

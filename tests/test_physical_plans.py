@@ -70,8 +70,9 @@ def test_a_ranking_drops_the_also_rans_before_its_shuffle(spark, sample_dir):
 def test_text_is_parsed_once_in_code_that_gets_compiled(spark, sample_dir):
     events = type_events(read_input(spark, sample_dir, "sensor_stream"))
     lines = type_lines(read_input(spark, sample_dir, "csv_lines"))
+    requests = QUERIES["manual_request_validation"](spark, sample_dir)
     assert physical_plan(well_formed(events)).count("as double") == 8
-    for df in (events, well_formed(events), malformed(events), lines):
+    for df in (events, well_formed(events), malformed(events), lines, requests):
         # An adaptive plan has no code until it has run.
         df.toArrow()
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(df, "codegen"))

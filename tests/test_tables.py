@@ -7,7 +7,7 @@ import pytest
 from rotorwatch.schema import SchemaError
 from rotorwatch.sources import tables
 from rotorwatch.sources.storage import Storage, Versions
-from rotorwatch.sources.tables import Batch, MissingTableError
+from rotorwatch.sources.tables import Batch, ConflictError, MissingTableError
 from rotorwatch.sources.warehouse import Warehouse
 from tests.support import column
 
@@ -26,7 +26,7 @@ def test_a_reader_keeps_its_snapshot(spark, warehouse):
     table.append(spark.range(2))
     snapshot = table.read()
     table.append(spark.range(2, 3))
-    table.replace(table.read().where("id > 0"))
+    table.update(lambda rows: rows.where("id > 0"))
     assert ids(snapshot) == ids(table.read(version=0)) == [0, 1]
     assert ids(warehouse.table("numbers").read()) == [1, 2]
 
@@ -51,7 +51,7 @@ def test_a_batch_is_applied_once_per_stream(spark, warehouse):
 def test_replacing_partitions_spares_the_others(spark, warehouse):
     table = warehouse.table("numbers", partition_by=["part"])
     table.append(spark.range(6).selectExpr("id", "nullif(id % 3, 0) AS part"))
-    table.replace_partitions(spark.sql("SELECT 9L AS id, 1L AS part"), [1, None])
+    table.replace(spark.sql("SELECT 9L AS id, 1L AS part"), [1, None])
     assert ids(table.read()) == [2, 5, 9]
     assert ids(table.read([2])) == [2, 5]
 
@@ -63,6 +63,41 @@ def test_rows_of_another_shape_are_refused(spark, warehouse):
         table.append(spark.sql("SELECT 1 AS id"))
 
 
+def test_a_rewrite_keeps_what_is_appended_meanwhile(spark, warehouse):
+    def negated_beside_an_append(rows):
+        warehouse.table("numbers").append(spark.range(7, 8), Batch("a", 0))
+        return rows.selectExpr("-id AS id")
+
+    table = warehouse.table("numbers")
+    table.append(spark.range(1, 3))
+    table.update(negated_beside_an_append)
+    assert ids(table.read()) == [-2, -1, 7]
+    assert table.head().includes(Batch("a", 0))
+
+
+def test_of_two_overlapping_rewrites_the_later_fails(spark, warehouse):
+    def overtaken(rows):
+        warehouse.publish("numbers", spark.range(5, 6))
+        return rows
+
+    warehouse.publish("numbers", spark.range(3))
+    with pytest.raises(ConflictError):
+        warehouse.table("numbers").update(overtaken)
+    assert ids(warehouse.table("numbers").read()) == [5]
+
+
+def test_an_append_that_loses_the_race_to_commit_tries_again(spark, warehouse, monkeypatch):
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        warehouse.publish("numbers", spark.range(5, 6))
+        Versions.publish(*arguments)
+
+    warehouse.publish("numbers", spark.range(3))
+    monkeypatch.setattr(Versions, "publish", overtaken)
+    warehouse.table("numbers").append(spark.range(9, 10))
+    assert ids(warehouse.table("numbers").read()) == [5, 9]
+
+
 def test_of_two_writers_of_a_version_the_second_fails(spark, tmp_path):
     first, second = (Versions(Storage(spark, str(tmp_path)), str(tmp_path)) for _ in range(2))
     first.publish(0, {"by": "first"})
