@@ -62,7 +62,7 @@ def materialize_online(
     online = OnlineStore(warehouse).create()
     written_at = online.upsert_newer(feature_view.valid_at(history, at, view))
     source = F.when(F.col("written_at") == instant(written_at), "offline").otherwise("online")
-    return online.table.read().select("turbine_id", source.alias("source"), "event_time", *FEATURES)
+    return online.rows.read().select("turbine_id", source.alias("source"), "event_time", *FEATURES)
 
 
 def rebuild_online(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
@@ -81,4 +81,4 @@ def overwrite_online(
     """
     online = OnlineStore(warehouse).create()
     online.overwrite(last_batch_features(batched_events(messages, batch_events)))
-    return online.table.read().select("turbine_id", "batch_no", *FEATURES)
+    return online.rows.read().select("turbine_id", "batch_no", *FEATURES)

@@ -44,8 +44,8 @@ class ClassBalance:
         }
 
     def weight(self, label: str = LABEL) -> Column:
-        """The weight for a column of labels; null for a class without rows."""
-        return mapped(label, self.weights).cast("double")
+        """The weight for a column of labels; a balanced one is null for a class without rows."""
+        return mapped(label, self.weights).cast("double") if self.balanced else F.lit(1.0)
 
     def share(self, labels: Collection[int]) -> float:
         """The part of the total weight that these classes carry."""

@@ -66,6 +66,6 @@ def decision_changes(decided: DataFrame, standing: DataFrame) -> DataFrame:
     )
 
 
-def standing_decisions(decided: DataFrame, standing: DataFrame) -> DataFrame:
-    """Each turbine's standing decision once the new ones have been taken in."""
-    return greatest_row(decided.select("turbine_id", *STANDING).unionByName(standing), STANDING)
+def standing_decisions(decided: DataFrame) -> DataFrame:
+    """The decision that stands for each turbine once all of these have been taken in."""
+    return greatest_row(decided, STANDING)

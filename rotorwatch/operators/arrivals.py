@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.times import micros_between
 from rotorwatch.operators.events import type_events, well_formed
-from rotorwatch.operators.skew import Running, SlicedOrder, fits_broadcast
+from rotorwatch.operators.skew import Running, SlicedOrder, fits_broadcast, number_rows
 from rotorwatch.schema import READING
 
 BATCH_EVENTS = 50
@@ -15,16 +15,20 @@ BATCH_EVENTS = 50
 
 def batched_events(messages: DataFrame, batch_events: int = BATCH_EVENTS) -> DataFrame:
     """The well-formed events, each with the `batch_no` (from 1) that its message falls in."""
-    events = type_events(messages).select("message_id", *READING, "well_formed")
-    return _in_batches(messages, events, batch_events).where("well_formed").drop("well_formed")
+    # Ranking before typing lets the pass that counts each slice read nothing but the ids.
+    ranked = number_rows(messages, "rank", [], ["message_id"])
+    numbered = ranked.withColumn("batch_no", _batch_no(batch_events)).drop("rank")
+    return well_formed(type_events(numbered))
 
 
 def batch_totals(messages: DataFrame, batch_events: int = BATCH_EVENTS) -> DataFrame:
     """Per batch of consecutive messages: events read, rows persisted and the running total."""
-    events = type_events(messages).select("message_id", "well_formed")
+    order = SlicedOrder.of(messages, [], ["message_id"])
+    verdicts = order.staged(type_events(messages).select("message_id", "well_formed"))
     so_far = Running("sum", F.expr("int(well_formed)"))
     return (
-        _in_batches(messages, events, batch_events, persisted_so_far=so_far)
+        order.running(verdicts, rank=Running.rank(), persisted_so_far=so_far)
+        .withColumn("batch_no", _batch_no(batch_events))
         .groupBy("batch_no")
         .agg(
             F.expr("min(message_id) AS first_message_id"),
@@ -79,12 +83,8 @@ def new_readings(events: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _in_batches(
-    messages: DataFrame, events: DataFrame, batch_events: int, **totals: Running
-) -> DataFrame:
-    """Ids have gaps, so a message's batch follows from its rank."""
+def _batch_no(batch_events: int) -> Column:
+    """Ids have gaps, so a message's batch follows from its `rank`."""
     if batch_events < 1:
         raise ValueError(f"a batch holds at least one event, not {batch_events}")
-    order = SlicedOrder.of(messages, [], ["message_id"])
-    ranked = order.running(order.staged(events), rank=Running.rank(), **totals)
-    return ranked.withColumn("batch_no", F.expr(f"rank DIV {batch_events} + 1")).drop("rank")
+    return F.expr(f"rank DIV {batch_events} + 1")

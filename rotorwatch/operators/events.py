@@ -33,7 +33,7 @@ def type_events(messages: DataFrame) -> DataFrame:
         & text.spelled_as_numbers(*SENSORS)
     )
     return parsed.withColumn("well_formed", is_good).selectExpr(
-        *ENVELOPE,
+        *[name for name in messages.columns if name not in READING],
         *[f"{_typed(name)} AS {name}" for name in ("event_time", "turbine_id")],
         *[f"nanvl({_typed(sensor)}, NULL) AS {sensor}" for sensor in SENSORS],
         "well_formed",
@@ -42,8 +42,8 @@ def type_events(messages: DataFrame) -> DataFrame:
 
 
 def well_formed(events: DataFrame) -> DataFrame:
-    """The readings among typed events, with their message's id and arrival time."""
-    return events.where("well_formed").select(*ENVELOPE, *READING)
+    """The readings among typed events, with the other columns of their messages."""
+    return events.where("well_formed").drop("well_formed", "raw")
 
 
 def malformed(events: DataFrame) -> DataFrame:

@@ -94,27 +94,26 @@ def daily_kpis(readings: DataFrame) -> DataFrame:
     return dated.groupingSets([keys, ["event_date"]], *keys).agg(*map(kpi, DAILY))
 
 
-def hourly_totals(events: DataFrame) -> DataFrame:
-    """Counts and sums per turbine and clock hour, which add up across batches."""
+def hourly_parts(events: DataFrame) -> DataFrame:
+    """What each event adds to the counts and sums of its turbine and clock hour."""
     hours = events.withColumn("hour_start", period_start("event_time", timedelta(hours=1)))
-    return hours.groupBy("turbine_id", "hour_start").agg(
-        kpi("readings"),
-        F.expr("count_if(received_at >= hour_start + INTERVAL 1 HOUR) AS late_readings"),
-        *[
-            F.expr(f"{total}({sensor}) AS {total}_{sensor}")
-            for sensor in _HOURLY_MEANS.values()
-            for total in ("sum", "count")
-        ],
-        F.expr(f"max({VIBRATION}) AS peak"),
+    return hours.selectExpr(
+        "turbine_id",
+        "hour_start",
+        "1L AS readings",
+        "bigint(received_at >= hour_start + INTERVAL 1 HOUR) AS late_readings",
+        *[f"{sensor} AS sum_{sensor}" for sensor in _HOURLY_MEANS.values()],
+        *[f"bigint({sensor} IS NOT NULL) AS count_{sensor}" for sensor in _HOURLY_MEANS.values()],
+        f"{VIBRATION} AS peak",
     )
 
 
-def hourly_health(totals: DataFrame) -> DataFrame:
-    """Add up rows of `hourly_totals` per turbine and hour, and derive the hour's figures."""
-    keys = ["turbine_id", "hour_start"]
-    sums = [name for name in totals.columns if name not in (*keys, "peak")]
-    merged = totals.groupBy(keys).agg(
-        *[F.expr(f"sum({name}) AS {name}") for name in sums], F.expr("max(peak) AS peak")
+def hourly_health(parts: DataFrame) -> DataFrame:
+    """Add up `hourly_parts`, or its own earlier results, and derive each hour's figures."""
+    sums = [name for name in parts.columns if name.startswith(("sum_", "count_"))]
+    merged = parts.groupBy("turbine_id", "hour_start").agg(
+        *[F.expr(f"sum({name}) AS {name}") for name in ("readings", "late_readings", *sums)],
+        F.expr("max(peak) AS peak"),
     )
     means = {
         name: rounded(f"try_divide(sum_{sensor}, count_{sensor})")

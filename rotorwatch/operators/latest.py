@@ -51,27 +51,27 @@ def last_batch_features(events: DataFrame) -> DataFrame:
     return turbines.agg(F.expr("max(batch_no) AS batch_no"), *map(from_last_batch, FEATURES))
 
 
-def merge_latest(stored: DataFrame, events: DataFrame, now: Column) -> DataFrame:
-    """Fold events with their features into online rows, keeping each last known value.
+def traced_features(events: DataFrame) -> DataFrame:
+    """Each turbine's last known value of every feature, by event time and then message.
 
-    `origins` remembers the event behind every value, so the result does not depend on how the
-    events were cut into batches. A stored row without it dates wholly from its `event_time`.
+    `origins` traces every value to its event. Merging the rows of several batches therefore gives
+    the same result however the events were cut into them.
     """
-    known = ", ".join(_last_known(name, "event_time, message_id") for name in FEATURES)
-    new = events.groupBy("turbine_id").agg(
-        F.expr("max(event_time) AS new_time"), F.expr(f"array({known}) AS new_origins")
-    )
-    whole_row = _candidate("each", "event_time, bigint(NULL) AS message_id")
-    old_origins = f"coalesce(origins, transform(array({', '.join(FEATURES)}), each -> {whole_row}))"
-    newer = f"zip_with({old_origins}, coalesce(new_origins, array()), (a, b) -> greatest(a, b))"
-    merged = stored.join(new, "turbine_id", "full").select(
-        "turbine_id",
-        F.expr("greatest(event_time, new_time) AS event_time"),
-        F.when(F.isnull("new_time"), F.col("written_at")).otherwise(now).alias("written_at"),
-        F.expr(f"{newer} AS origins"),
-    )
-    values = [f"origins[{index}].value AS {name}" for index, name in enumerate(FEATURES)]
-    return merged.selectExpr("*", *values)
+    known = [_last_known(name, "event_time, message_id") for name in FEATURES]
+    return _from_origins(with_features(events), known, ["event_time"])
+
+
+def merge_traced(rows: DataFrame, greatest_of: Sequence[str] = ()) -> DataFrame:
+    """Combine each turbine's rows of `traced_features`, with the greatest of further columns.
+
+    A row without origins dates wholly from its `event_time`.
+    """
+    whole_row = "event_time, bigint(NULL) AS message_id"
+    known = [
+        f"max(coalesce(origins[{index}], {_candidate(name, whole_row)}))"
+        for index, name in enumerate(FEATURES)
+    ]
+    return _from_origins(rows, known, ["event_time", *greatest_of])
 
 
 def upsert(stored: DataFrame, rows: DataFrame, new_wins: str = "true") -> DataFrame:
@@ -83,6 +83,15 @@ def upsert(stored: DataFrame, rows: DataFrame, new_wins: str = "true") -> DataFr
     return old.join(new, "turbine_id", "full").selectExpr(winner).select("winner.*")
 
 
+def _from_origins(rows: DataFrame, known: Sequence[str], greatest_of: Sequence[str]) -> DataFrame:
+    turbines = rows.groupBy("turbine_id").agg(
+        *[F.expr(f"max({name}) AS {name}") for name in greatest_of],
+        F.expr(f"array({', '.join(known)}) AS origins"),
+    )
+    values = [f"origins[{index}].value AS {name}" for index, name in enumerate(FEATURES)]
+    return turbines.selectExpr("*", *values)
+
+
 def _placed(readings: DataFrame) -> DataFrame:
     return readings.dropna(subset=["turbine_id", "event_time"])
 

@@ -17,12 +17,14 @@ REGISTER_BITS = 14
 PERCENTILES = (1, 25, 50, 75, 99)
 # A reported percentile's rank is off by at most one part in this many.
 RANK_ACCURACY = 1000
+# One task merges a day's sketches. Capping the scan's tasks caps how many it has to merge.
+MAX_SCAN_TASKS = 16_384
 
 
 def daily_overview(readings: DataFrame) -> DataFrame:
     """Rows, time range and estimated turbines and distinct readings, per day and for `all`."""
     reading = "IF(isnull(turbine_id) OR isnull(event_time), NULL, xxhash64(turbine_id, event_time))"
-    days = readings.groupBy(F.expr(f"{EVENT_DATE} AS day")).agg(
+    days = readings.coalesce(MAX_SCAN_TASKS).groupBy(F.expr(f"{EVENT_DATE} AS day")).agg(
         F.expr("count(*) AS total_rows"),
         F.expr("min(event_time) AS first_event"),
         F.expr("max(event_time) AS last_event"),
@@ -58,7 +60,7 @@ def daily_quantiles(readings: DataFrame, percentiles: Sequence[int] = PERCENTILE
             "estimates": f"percentile_approx({sensor}, array({fractions}), {RANK_ACCURACY})",
         }
 
-    timed = clean_sensors(readings.dropna(subset="event_time"))
+    timed = clean_sensors(readings.dropna(subset="event_time")).coalesce(MAX_SCAN_TASKS)
     days = timed.groupBy(F.expr(f"{EVENT_DATE} AS event_date")).agg(rows_of(map(summary, SENSORS)))
     each_percentile = rows_of(
         {"percentile": percentile, "approx_value": f"estimates[{index}]"}

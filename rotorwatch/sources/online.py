@@ -1,4 +1,4 @@
-"""The online table: one row of current features per turbine, always replaced atomically."""
+"""The online table: one row of current features per turbine, always changed atomically."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from rotorwatch.functions.times import instant, interval, utc_now
+from rotorwatch.operators import latest
 from rotorwatch.operators.features import with_features
-from rotorwatch.operators.latest import ORIGINS_TYPE, merge_latest, upsert
 from rotorwatch.schema import FEATURES, TIME, struct_of
+from rotorwatch.sources.keyed import KeyedTable
 from rotorwatch.sources.tables import Batch
 from rotorwatch.sources.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ _STORED = struct_of(
     **dict.fromkeys(FEATURES, DoubleType()),
     written_at=TIME,
     batch_no=LongType(),
-    origins=ORIGINS_TYPE,
+    origins=latest.ORIGINS_TYPE,
 )
 
 
@@ -35,53 +36,57 @@ class OnlineStore:
     """The online table of a warehouse."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.table = warehouse.table(TABLE_NAME)
+        self.rows = KeyedTable(warehouse.table(TABLE_NAME), _merge)
 
     def create(self) -> OnlineStore:
         """Create an empty table if there is none."""
-        self.table.create(_STORED)
+        self.rows.create(_STORED)
         return self
 
     def read(self, version: int | None = None) -> DataFrame:
         """Each turbine's event time and 13 features, now or at an earlier `version`."""
-        return self.table.read(version=version).select(*SERVED)
+        return self.rows.read(version).select(*SERVED)
 
     def restore(self, export: DataFrame) -> OnlineStore:
         """Replace the table with an export of sensors whose `event_time` is their last write."""
-        self.table.replace(_as_stored(with_features(export), written_at=F.col("event_time")))
+        self.rows.table.replace(_as_stored(with_features(export), written_at=F.col("event_time")))
         return self
 
     def replace(self, features: DataFrame) -> None:
         """Replace the table with new feature rows."""
-        self.table.replace(_as_stored(features, written_at=instant(utc_now())))
+        self.rows.table.replace(_as_stored(features, written_at=instant(utc_now())))
 
     def merge_events(self, events: DataFrame, batch: Batch | None = None) -> None:
         """Upsert typed events by event time: a late one never replaces a newer value."""
-        features, now = with_features(events), instant(utc_now())
-        self.table.update(lambda old: _as_stored(merge_latest(old, features, now)), batch=batch)
+        features = latest.traced_features(events)
+        self.rows.upsert(_as_stored(features, written_at=instant(utc_now())), batch)
 
     def overwrite(self, features: DataFrame, batch: Batch | None = None) -> None:
         """Upsert whole rows, last writer wins, and stamp them with the time of the write."""
         now = instant(utc_now())
-        rows = _as_stored(features, event_time=now, written_at=now)
-        self.table.update(lambda old: upsert(old, rows), batch=batch)
+        new = _as_stored(features, event_time=now, written_at=now)
+        self.rows.update(lambda old: latest.upsert(old, new), batch)
 
     def upsert_newer(self, features: DataFrame) -> datetime:
         """Upsert whole rows unless the stored one is as new; returns their `written_at` stamp."""
         now = utc_now()
-        rows = _as_stored(features, written_at=instant(now))
-        self.table.update(lambda old: upsert(old, rows, "new.event_time > old.event_time"))
+        new = _as_stored(features, written_at=instant(now))
+        self.rows.update(lambda old: latest.upsert(old, new, "new.event_time > old.event_time"))
         return now
 
     def expire(self, at: datetime, retention: timedelta = KEY_RETENTION) -> DataFrame:
         """Drop the keys not written within `retention` before `at`; returns each key's expiry."""
         expires_at = F.col("written_at") + interval(retention)
         expired = expires_at < instant(at)
-        keys = self.table.read().select("turbine_id", "written_at")
-        self.table.update(lambda old: old.where(~expired))
+        keys = self.rows.read().select("turbine_id", "written_at")
+        self.rows.update(lambda old: old.where(~expired))
         return keys.withColumns({"expires_at": expires_at, "expired": expired})
 
 
+def _merge(rows: DataFrame) -> DataFrame:
+    return latest.merge_traced(rows, greatest_of=["written_at", "batch_no"])
+
+
 def _as_stored(features: DataFrame, **stamps: Column) -> DataFrame:
     absent = {
         name: F.lit(None).cast(_STORED[name].dataType)

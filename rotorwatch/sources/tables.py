@@ -54,7 +54,7 @@ class Batch:
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table."""
+    """One version of a table: its `folders`, each with the row count of the write that made it."""
 
     version: int = -1
     created_in: int = 0
@@ -62,7 +62,7 @@ class Commit:
     committed_at: str = ""
     rows_written: int = 0
     schema: str = ""
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
     properties: dict[str, int] = field(default_factory=dict)
 
@@ -74,7 +74,7 @@ class Commit:
 
     def folders_of(self, partitions: Partitions) -> list[str]:
         if partitions is None:
-            return self.folders
+            return list(self.folders)
         wanted = {NULL_PARTITION if each is None else str(each) for each in partitions}
         return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
 
@@ -113,6 +113,13 @@ class Table:
             raise MissingTableError(f"no table at {self.location}; create or load it first")
         return self._head
 
+    def at(self, version: int | None) -> Commit:
+        """The given version, or else the current one."""
+        return self.head() if version is None else self._commit(version)
+
+    def is_empty(self) -> bool:
+        return not self.head().folders
+
     def create(self, schema: StructType, recreate: bool = False, **properties: int) -> Table:
         """Create the table if it is missing. `recreate` drops its rows and its stream progress."""
         version = self._head_or_blank().version + 1
@@ -122,7 +129,7 @@ class Table:
 
     def read(self, partitions: Partitions = None, version: int | None = None) -> DataFrame:
         """The rows as they stand now, or at `version`; later writes do not change the result."""
-        commit = self.head() if version is None else self._commit(version)
+        commit = self.at(version)
         paths = [f"{self.location}/{folder}" for folder in commit.folders_of(partitions)]
         stored = commit.columns().add("generation", "string").add("write", "string")
         return self._scan(stored, paths, basePath=self.location).select(commit.columns().names)
@@ -148,11 +155,14 @@ class Table:
 
     def append(self, df: DataFrame, batch: Batch | None = None) -> int:
         """Add rows."""
-        return self._write(self._head_or_blank(), APPEND, df, (), batch)
+        base = self._head_or_blank()
+        return self._write(base, APPEND, _fitted(df, base, self.location), (), batch)
 
     def replace(self, df: DataFrame, partitions: Partitions = None) -> int:
         """Swap in `df` for the whole table, or for some partitions while the others stay."""
-        return self._write(self._head_or_blank(), REWRITE, df, partitions, None)
+        base = self._head_or_blank()
+        rows = df if partitions is None else _fitted(df, base, self.location)
+        return self._write(base, REWRITE, rows, partitions, None)
 
     def update(
         self,
@@ -162,8 +172,8 @@ class Table:
         version: int | None = None,
     ) -> int:
         """Replace the rows with `change` of them. Rows appended since they were read stay."""
-        base = self.head() if version is None else self._commit(version)
-        changed = change(self.read(partitions, base.version))
+        base = self.at(version)
+        changed = _fitted(change(self.read(partitions, base.version)), base, self.location)
         return self._write(base, REWRITE, changed, partitions, batch)
 
     def _write(
@@ -171,20 +181,19 @@ class Table:
     ) -> int:
         if base.includes(batch):
             return 0
-        if base.schema and replaced is not None:
-            df = _fitted(df, base.columns(), self.location)
         removed = set(base.folders_of(replaced))
         generations = _ancestors(set(base.folders) - removed, depth=1)
         added, rows = self._write_files(df, min(generations, default=_new_name("generation")))
         while True:
             head = self._head_after(base, operation, batch)
+            kept = {each: head.folders[each] for each in head.folders if each not in removed}
             commit = replace(
                 head,
                 version=head.version + 1,
                 operation=operation,
                 rows_written=rows,
                 schema=df.schema.json(),
-                folders=[folder for folder in head.folders if folder not in removed] + added,
+                folders=kept | dict.fromkeys(added, rows),
                 last_batches=head.last_batches | ({batch.stream: batch.number} if batch else {}),
             )
             try:
@@ -225,7 +234,7 @@ class Table:
     def _remove_own_stale_writes(self, previous: Commit, current: Commit) -> None:
         """Keep a stream's rewrites from piling up. Folders of other runs are never touched."""
         now = time.monotonic()
-        in_use = _ancestors(previous.folders + current.folders, depth=2)
+        in_use = _ancestors(previous.folders | current.folders, depth=2)
         for folder, last_used in list(self._own_writes_last_used.items()):
             if folder in in_use:
                 self._own_writes_last_used[folder] = now
@@ -263,8 +272,9 @@ def _ancestors(folders: Iterable[str], depth: int) -> set[str]:
     return {"/".join(folder.split("/")[:depth]) for folder in folders}
 
 
-def _fitted(df: DataFrame, declared: StructType, location: str) -> DataFrame:
-    """`df` in the declared column order; other columns or types are an error."""
+def _fitted(df: DataFrame, commit: Commit, location: str) -> DataFrame:
+    """`df` in the column order of an existing table; other columns or types are an error."""
+    declared = commit.columns() if commit.schema else df.schema
     expected = {(each.name, each.dataType.simpleString()) for each in declared}
     if differing := sorted(" ".join(each) for each in expected ^ set(df.dtypes)):
         raise SchemaError(f"rows do not fit {location}: {', '.join(differing)}")

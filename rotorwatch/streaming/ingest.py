@@ -79,9 +79,8 @@ def start_online_features(
     """Keep the online table current by event time, without writing to the lake."""
     online = OnlineStore(warehouse).create()
 
-    def write(batch_messages: DataFrame, batch: Batch) -> dict[str, int]:
+    def write(batch_messages: DataFrame, batch: Batch) -> None:
         online.merge_events(well_formed(type_events(batch_messages)), batch)
-        return {}
 
     return Stream(messages, write, warehouse.checkpoint("online_features"), schedule)
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegerType, LongType
 from rotorwatch.functions.cascade import Thresholds
 from rotorwatch.operators import alerts
 from rotorwatch.schema import TIME, struct_of
+from rotorwatch.sources.keyed import KeyedTable
 from rotorwatch.sources.tables import Batch, Table
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming.runner import Schedule, Stream
@@ -39,13 +40,16 @@ def start_decision_changes(
     """
     decided = alerts.turbine_decisions(scores, thresholds).select("turbine_id", *alerts.STANDING)
     notifications = notification_table(warehouse).create(_NOTIFICATIONS)
-    standing = warehouse.table("standing_decisions").create(decided.schema)
+    standing = KeyedTable(warehouse.table("standing_decisions"), alerts.standing_decisions)
+    standing.create(decided.schema)
 
     def write(batch_decisions: DataFrame, batch: Batch) -> dict[str, int]:
         with cached(batch_decisions) as new:
+            latest = alerts.standing_decisions(new)
+            before = standing.read().join(latest, "turbine_id", "left_semi")
             # In this order, a crash between the two commits loses no notification.
-            notified = notifications.append(alerts.decision_changes(new, standing.read()), batch)
-            standing.update(lambda old: alerts.standing_decisions(new, old), batch=batch)
+            notified = notifications.append(alerts.decision_changes(new, before), batch)
+            standing.upsert(latest, batch)
         return {"notified": notified}
 
     return Stream(decided, write, warehouse.checkpoint("decision_changes"), schedule)

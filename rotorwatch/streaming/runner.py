@@ -18,8 +18,8 @@ from rotorwatch.sources.tables import Batch
 REFRESH_INTERVAL = timedelta(seconds=5)
 STOP_TIMEOUT_MILLIS = 60_000
 
-# Writes one micro-batch and returns what it counted, such as the rows that it persisted.
-BatchWriter = Callable[[DataFrame, Batch], Mapping[str, int]]
+# Writes one micro-batch and may return what it counted, such as the rows that it persisted.
+BatchWriter = Callable[[DataFrame, Batch], Mapping[str, int] | None]
 
 
 @dataclass(frozen=True)

@@ -34,7 +34,7 @@ class FleetStatus:
 
     def refresh(self) -> None:
         """Score the fleet again, unless the online table has not changed since the last time."""
-        version = self._online.table.head().version
+        version = self._online.rows.version()
         if version != self._scored_version:
             self.table.replace(self._scorer.decide(servable(self._online.read(version))))
             self._scored_version = version
@@ -51,7 +51,7 @@ class BoardHistory:
 
     def refresh(self) -> None:
         """Score the monitored turbines as they stand now, and add that board to the history."""
-        version = self._online.table.head().version
+        version = self._online.rows.version()
         refreshes = self.table.head().version + 1 if self.table.exists() else 0
         board = self._scorer.board(self._online.read(version), self._monitored)
         stamps = (

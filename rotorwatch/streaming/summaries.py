@@ -1,36 +1,41 @@
 """Tables that follow the sensor stream: running KPIs, hourly health and distinct readings.
 
 No event is ever too late for these tables, so no watermark could trim a state store. Only the
-running KPIs use one, as it stays at a row per turbine. The others would grow for ever; their
-own output table serves as their memory, and a batch reads back just the dates that it touches.
+running KPIs use one, as it stays at a row per turbine. The others would grow for ever, so their
+own output table serves as their memory.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rotorwatch.functions.times import EVENT_DATE
 from rotorwatch.operators import kpis
 from rotorwatch.operators.arrivals import new_readings
 from rotorwatch.operators.events import type_events, well_formed
-from rotorwatch.operators.latest import upsert
+from rotorwatch.operators.latest import greatest_row
 from rotorwatch.schema import READING
+from rotorwatch.sources.keyed import KeyedTable
 from rotorwatch.sources.tables import Batch, Table, partition_values
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming.runner import Schedule, Stream
 from rotorwatch.workspace import cached
 
 
-def turbine_kpi_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("turbine_kpis")
+def turbine_kpi_table(warehouse: Warehouse) -> KeyedTable:
+    """Of a turbine's rows, the one that covers the most readings is current."""
+    return KeyedTable(warehouse.table("turbine_kpis"), partial(greatest_row, columns=kpis.RUNNING))
 
 
-def hourly_health_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("hourly_health", partition_by=["event_date"])
+def hourly_health_table(warehouse: Warehouse) -> KeyedTable:
+    """An hour's rows add up."""
+    return KeyedTable(warehouse.table("hourly_health", sort_by=["hour_start"]), kpis.hourly_health)
 
 
 def distinct_reading_table(warehouse: Warehouse) -> Table:
+    """Laid out by date, so that a batch reads back only the dates that it touches."""
     return warehouse.table("distinct_readings", partition_by=["event_date"])
 
 
@@ -41,10 +46,9 @@ def start_turbine_kpis(
     running = kpis.turbine_kpis(well_formed(type_events(messages)), *kpis.RUNNING)
     table = turbine_kpi_table(warehouse).create(running.schema)
 
-    def write(changed: DataFrame, batch: Batch) -> dict[str, int]:
+    def write(changed: DataFrame, batch: Batch) -> None:
         # A replayed batch has to run again to rebuild the state; it then writes the same rows.
-        table.update(lambda old: upsert(old, changed))
-        return {}
+        table.upsert(changed)
 
     return Stream(running, write, warehouse.checkpoint("turbine_kpis"), schedule, "update")
 
@@ -53,40 +57,31 @@ def start_hourly_health(
     warehouse: Warehouse, messages: DataFrame, schedule: Schedule = Schedule()
 ) -> Stream:
     """Keep thermal and vibration figures per turbine and hour; late events correct past hours."""
+    parts = kpis.hourly_parts(well_formed(type_events(messages)))
+    table = hourly_health_table(warehouse).create(kpis.hourly_health(parts).schema)
 
-    def hours(totals: DataFrame) -> DataFrame:
-        return kpis.hourly_health(totals).withColumn("event_date", F.to_date("hour_start"))
-
-    events = well_formed(type_events(messages))
-    table = hourly_health_table(warehouse).create(hours(kpis.hourly_totals(events)).schema)
-
-    def write(batch_events: DataFrame, batch: Batch) -> dict[str, int]:
-        with cached(kpis.hourly_totals(batch_events)) as new:
-            table.update(
-                lambda old: table.clustered(hours(new.union(old.select(new.columns)))),
-                partition_values(new, "date(hour_start)"),
-                batch,
-            )
-        return {}
+    def write(batch_parts: DataFrame, batch: Batch) -> None:
+        table.upsert(kpis.hourly_health(batch_parts), batch)
 
-    return Stream(events, write, warehouse.checkpoint("hourly_health"), schedule)
+    return Stream(parts, write, warehouse.checkpoint("hourly_health"), schedule)
 
 
 def start_distinct_readings(
     warehouse: Warehouse, messages: DataFrame, schedule: Schedule = Schedule()
 ) -> Stream:
     """Append each reading in the batch where it first arrives, and none of its later copies."""
-
-    def dated(readings: DataFrame) -> DataFrame:
-        return readings.selectExpr(*READING, f"{EVENT_DATE} AS event_date")
-
     events = well_formed(type_events(messages))
-    table = distinct_reading_table(warehouse).create(dated(events).schema)
+    columns = (*READING, f"{EVENT_DATE} AS event_date")
+    table = distinct_reading_table(warehouse).create(events.selectExpr(*columns).schema)
+
+    def append(fresh: DataFrame, batch: Batch) -> dict[str, int]:
+        return {"appended": table.append(table.clustered(fresh.selectExpr(*columns)), batch)}
 
     def write(batch_events: DataFrame, batch: Batch) -> dict[str, int]:
+        if table.is_empty():
+            return append(batch_events.dropDuplicates(READING), batch)
         with cached(batch_events) as arrived:
             known = table.read(partition_values(arrived, EVENT_DATE))
-            fresh = dated(new_readings(arrived, known))
-            return {"appended": table.append(table.clustered(fresh), batch)}
+            return append(new_readings(arrived, known), batch)
 
     return Stream(events, write, warehouse.checkpoint("distinct_readings"), schedule)

@@ -118,7 +118,7 @@ def test_overwriting_stamps_the_written_rows_and_can_be_repeated(
 ):
     messages, started = read_input(spark, awkward_dir, "sensor_stream"), utc_now()
     assert_same_rows(overwrite_online(warehouse, messages), overwrite_online(warehouse, messages))
-    for row in records(online.table.read()):
+    for row in records(online.rows.read()):
         assert (started <= row["event_time"] <= utc_now()) == (row["batch_no"] is not None)
 
 

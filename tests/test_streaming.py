@@ -30,8 +30,8 @@ from tests.support import (
 )
 
 JOBS = {
-    "stream_ingest": (start_ingest, lambda warehouse: Lake(warehouse).table),
-    "stream_online_features": (ingest.start_online_features, lambda at: OnlineStore(at).table),
+    "stream_ingest": (start_ingest, Lake),
+    "stream_online_features": (ingest.start_online_features, OnlineStore),
     "stream_quarantine": (ingest.start_quarantine, quarantine_table),
     "stream_turbine_kpis": (summaries.start_turbine_kpis, summaries.turbine_kpi_table),
     "stream_hourly_health": (summaries.start_hourly_health, summaries.hourly_health_table),
@@ -86,7 +86,7 @@ def test_a_stop_and_a_crash_do_not_change_the_result(
     assert_as_stated(table_of(warehouse), awkward_dir, query)
     if query == "stream_ingest":
         assert_as_stated(quarantine_table(warehouse), awkward_dir, "stream_quarantine")
-        assert_as_stated(OnlineStore(warehouse).table, awkward_dir, "stream_online_features")
+        assert_as_stated(OnlineStore(warehouse), awkward_dir, "stream_online_features")
 
 
 def test_the_rehearsal_appends_and_quarantines_each_batch_once(

@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rotorwatch.schema import SchemaError
-from rotorwatch.sources import tables
+from rotorwatch.sources import keyed, tables
+from rotorwatch.sources.keyed import KeyedTable
 from rotorwatch.sources.storage import Storage, Versions
 from rotorwatch.sources.tables import Batch, ConflictError, MissingTableError
 from rotorwatch.sources.warehouse import Warehouse
@@ -117,6 +119,46 @@ def test_a_writer_clears_away_only_its_own_replaced_files(spark, warehouse, monk
     assert ids(earlier_run) == [0]
 
 
+@pytest.fixture
+def tallies(spark, warehouse):
+    """A keyed table of ten ids whose `tally` adds up."""
+    table = KeyedTable(warehouse.table("tallies"), lambda rows: rows.groupBy("id").agg(summed()))
+    table.create(tally(spark, 10).schema).upsert(tally(spark, 10))
+    return table
+
+
+def tally(spark, keys):
+    return spark.range(keys).selectExpr("id", "1L AS tally")
+
+
+def summed():
+    return F.sum("tally").alias("tally")
+
+
+def operations(table):
+    return column(table.history().orderBy("version"), "operation")[2:]
+
+
+def test_upserts_only_append_until_they_outweigh_the_table(spark, tallies):
+    for number in (0, 1, 1, 2, 3, 4):
+        tallies.upsert(tally(spark, 4), Batch("a", number))
+        assert column(tallies.read().orderBy("id"), "tally") == [number + 2] * 4 + [1] * 6
+    assert operations(tallies.table) == ["append", "append", "append", "rewrite", "append"]
+
+
+def test_a_reader_never_merges_too_many_upserts(spark, tallies, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_UNMERGED_WRITES", 3)
+    for _ in range(3):
+        tallies.upsert(tally(spark, 1))
+    assert operations(tallies.table) == ["append", "append", "rewrite"]
+
+
+def test_an_update_sees_the_merged_rows(spark, tallies):
+    tallies.upsert(tally(spark, 2))
+    tallies.update(lambda rows: rows.where("tally = 2"))
+    assert ids(tallies.read()) == [0, 1]
+
+
 def test_storage_options_reach_the_writer(spark, tmp_path):
     Warehouse(spark, str(tmp_path), "site", {"compression": "zstd"}).publish("t", spark.range(1))
     assert list((tmp_path / "site" / "t").rglob("*.zstd.parquet"))
