@@ -23,6 +23,7 @@ from rotorwatch.operators.replay import EVENTS_PER_SECOND
 from rotorwatch.operators.reshape import fixed_rows
 from rotorwatch.plans.catalog import QUERIES
 from rotorwatch.session import build_session, object_store_settings
+from rotorwatch.sources.broker import read_topic
 from rotorwatch.sources.inbox import ROWS_PER_TASK, Inbox
 from rotorwatch.sources.inputs import read_files
 from rotorwatch.sources.lake import DEFAULT_BUCKETS, Lake
@@ -32,7 +33,7 @@ from rotorwatch.streaming import summaries
 from rotorwatch.streaming.ingest import Push, start_ingest, start_online_features
 from rotorwatch.streaming.notifications import start_decision_changes
 from rotorwatch.streaming.runner import REFRESH_INTERVAL, Schedule
-from rotorwatch.streaming.scoring import FleetStatus, start_what_if_answers
+from rotorwatch.streaming.scoring import BoardHistory, FleetStatus, start_what_if_answers
 
 log = logging.getLogger("rotorwatch")
 
@@ -95,10 +96,11 @@ _INBOX = (
 )
 _STREAM = (
     *_INBOX,
-    _arg("--batch-files", "files per micro-batch (default: sized for the cluster)", type=int),
+    _arg("--batch-size", "files, or a topic's events, per micro-batch", type=int),
     _arg("--max-batches", "stop after so many micro-batches", type=int, default=0),
     _arg("--follow", "wait for more input once the inbox is drained", action="store_true"),
 )
+_EVENTS = (*_STREAM, _arg("--kafka", "read the topic named by `inbox` here", metavar="SERVERS"))
 _THRESHOLDS = tuple(
     _arg(f"--{name}", f"{name} threshold (default: {value})", type=float, default=value)
     for name, value in asdict(Thresholds()).items()
@@ -145,7 +147,7 @@ def replay(args: Namespace) -> None:
 
 @_command(
     *_WAREHOUSE,
-    *_STREAM,
+    *_EVENTS,
     _arg("--strict", "fail on a malformed event instead of quarantining it", action="store_true"),
     _arg(
         "--push",
@@ -157,7 +159,7 @@ def replay(args: Namespace) -> None:
 def ingest(args: Namespace) -> None:
     """Ingest sensor events into the lake and push fresh features to the online table."""
     options = (_schedule(args), args.strict, Push(args.push))
-    _report(**start_ingest(args.warehouse, _stream(args), *options).finish())
+    _report(**start_ingest(args.warehouse, _events(args), *options).finish())
 
 
 @_command(*_WAREHOUSE, *_INBOX)
@@ -167,10 +169,10 @@ def merge_backlog(args: Namespace) -> None:
     _report(inserted=merge.inserted, skipped=merge.skipped, rejected=merge.rejected)
 
 
-@_command(_arg("table", "the table to keep", choices=_FOLLOWERS), *_WAREHOUSE, *_STREAM)
+@_command(_arg("table", "the table to keep", choices=_FOLLOWERS), *_WAREHOUSE, *_EVENTS)
 def keep(args: Namespace) -> None:
     """Keep a table up to date from the sensor events."""
-    _report(**_FOLLOWERS[args.table](args.warehouse, _stream(args), _schedule(args)).finish())
+    _report(**_FOLLOWERS[args.table](args.warehouse, _events(args), _schedule(args)).finish())
 
 
 @_command(*_WAREHOUSE)
@@ -194,6 +196,13 @@ def compact(args: Namespace) -> None:
     Lake(args.warehouse).compact()
 
 
+@_command(*_WAREHOUSE, _arg("table", "name of a table in the warehouse"))
+def replaced(args: Namespace) -> None:
+    """List the folders that only earlier versions of a table need."""
+    for row in args.warehouse.table(args.table).replaced_folders().toLocalIterator():
+        print(row.folder)
+
+
 @_command(*_WAREHOUSE, _arg("--dates", "redo only these", type=date.fromisoformat, nargs="+"))
 def daily_kpis(args: Namespace) -> None:
     """Update the table of KPIs by date and turbine from the lake."""
@@ -272,14 +281,16 @@ def backfill(args: Namespace) -> None:
 
 @_command(
     *_WAREHOUSE,
-    *_STREAM,
+    *_EVENTS,
     *_THRESHOLDS,
+    _arg("--turbines", "keep every board of these turbines instead", nargs="+"),
     _arg("--every", "seconds between refreshes", type=float, default=REFRESH_INTERVAL.seconds),
 )
 def live(args: Namespace) -> None:
     """Ingest sensor events, and refresh the fleet's status table while they flow."""
-    status = FleetStatus(_scorer(args))
-    stream = start_ingest(args.warehouse, _stream(args), _schedule(args))
+    scorer = _scorer(args)
+    status = BoardHistory(scorer, _turbines(args)) if args.turbines else FleetStatus(scorer)
+    stream = start_ingest(args.warehouse, _events(args), _schedule(args))
     _report(**stream.finish_refreshing(status.refresh, timedelta(seconds=args.every)))
 
 
@@ -313,8 +324,14 @@ def query(args: Namespace) -> None:
         _show(result)
 
 
-def _stream(args: Namespace, columns: StructType = schema.MESSAGES) -> DataFrame:
-    return Inbox(args.spark, args.inbox, args.format).stream(columns, args.batch_files)
+def _events(args: Namespace) -> DataFrame:
+    if args.kafka:
+        return read_topic(args.spark, args.kafka, args.inbox, args.batch_size)
+    return _stream(args, schema.MESSAGES)
+
+
+def _stream(args: Namespace, columns: StructType) -> DataFrame:
+    return Inbox(args.spark, args.inbox, args.format).stream(columns, args.batch_size)
 
 
 def _schedule(args: Namespace) -> Schedule:

@@ -1,4 +1,4 @@
-"""Reusing results safely, in the cluster's shared folder or its cache, and overlapping actions."""
+"""Making use of the cluster: its shared folder, its cache and its cores."""
 
 from __future__ import annotations
 
@@ -14,6 +14,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# From this size per core, an input has enough row groups of its own to keep the cluster busy.
+SPREAD_BELOW_BYTES = 8 * 1024 * 1024
+SPREAD_TASK_BYTES = 256 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,6 +65,20 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def spread(df: DataFrame, task_bytes: int = SPREAD_TASK_BYTES) -> DataFrame:
+    """Deal a small input out over the cores, ahead of costly work on each row.
+
+    A file cannot be split within a row group, so a few files would leave most cores idle. A task
+    has to get `task_bytes` to be worth it. Large inputs and streams are never shuffled.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // task_bytes)
+    return df.repartition(tasks) if tasks > 1 and size < cores * SPREAD_BELOW_BYTES else df
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle."""
     if len(actions) == 1:

@@ -29,13 +29,23 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
 
 
-def on_dates(time: str, dates: Collection[date]) -> Column:
+def utc_clock(timestamp: str) -> Column:
+    """What a UTC clock shows at one of Spark's zoned timestamps."""
+    return F.expr(f"{_EPOCH} + unix_micros({timestamp}) * INTERVAL 1 MICROSECOND")
+
+
+def on_dates(time: str, dates: Collection[date | str]) -> Column:
     """Whether `time` falls on one of the dates. Their span is stated too, for the file scan."""
     if not dates:
         return F.lit(False)
-    first, after = min(dates), max(dates) + timedelta(days=1)
-    in_span = F.expr(f"{time} >= TIMESTAMP_NTZ '{first}' AND {time} < TIMESTAMP_NTZ '{after}'")
-    return in_span & F.to_date(time).isin([F.expr(f"DATE '{each}'") for each in dates])
+    listed = ", ".join(f"DATE '{each}'" for each in dates)
+    return F.expr(
+        f"""
+        date({time}) IN ({listed})
+        AND {time} >= to_timestamp_ntz(array_min(array({listed})))
+        AND {time} < to_timestamp_ntz(array_max(array({listed})) + 1)
+        """
+    )
 
 
 def micros_between(start: str, end: str) -> Column:

@@ -7,12 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from rotorwatch.cluster import cached, in_parallel, materialize
 from rotorwatch.functions.times import utc_now
 from rotorwatch.operators import csv_lines, replay
 from rotorwatch.operators.events import encode_events
 from rotorwatch.sources.inbox import Inbox
 from rotorwatch.sources.warehouse import Warehouse
-from rotorwatch.workspace import cached, in_parallel, materialize
 
 log = logging.getLogger(__name__)
 

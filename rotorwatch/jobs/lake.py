@@ -12,7 +12,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.times import on_dates
+from rotorwatch.cluster import cached, in_parallel, materialize
+from rotorwatch.functions.times import EVENT_DATE, on_dates
 from rotorwatch.operators import kpis
 from rotorwatch.operators.arrivals import new_readings
 from rotorwatch.operators.events import malformed, type_events, well_formed
@@ -20,7 +21,6 @@ from rotorwatch.operators.quality import split_by_range
 from rotorwatch.sources.lake import Lake
 from rotorwatch.sources.quarantine import quarantine_table
 from rotorwatch.sources.warehouse import Warehouse
-from rotorwatch.workspace import cached, in_parallel, materialize
 
 log = logging.getLogger(__name__)
 
@@ -82,14 +82,17 @@ def merge_backlog(warehouse: Warehouse, messages: DataFrame) -> BacklogMerge:
     lake = Lake(warehouse)
     quarantine = quarantine_table(warehouse)
     with cached(type_events(messages)) as events:
-        total, usable = events.selectExpr("count(*)", "count_if(well_formed)").first()
+        # Counting by date also tells which of the lake's dates can hold a match.
+        day = F.expr(f"IF(well_formed, string({EVENT_DATE}), NULL)")
+        counts = dict(events.groupBy(day).count().collect())
+        rejected = counts.pop(None, 0)
         missing, _ = in_parallel(
             warehouse.spark,
-            lambda: materialize(new_readings(well_formed(events), lake.read())),
+            lambda: materialize(new_readings(well_formed(events), lake.read_dates(counts))),
             lambda: quarantine.append(malformed(events).exceptAll(quarantine.read())),
         )
     inserted = lake.append(missing)
-    merge = BacklogMerge(inserted, usable - inserted, total - usable, missing)
+    merge = BacklogMerge(inserted, sum(counts.values()) - inserted, rejected, missing)
     log.info("%d inserted, %d skipped, %d rejected", inserted, merge.skipped, merge.rejected)
     return merge
 

@@ -7,18 +7,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rotorwatch.cluster import cached, in_parallel, spread
 from rotorwatch.functions.cascade import Thresholds
 from rotorwatch.functions.indicators import SERVING
 from rotorwatch.model.registry import ModelRegistry
 from rotorwatch.operators import decisions, fleet, requests
 from rotorwatch.operators.features import sweep_sensor, with_features
-from rotorwatch.operators.skew import lookup_join, spread
+from rotorwatch.operators.joins import lookup_join
 from rotorwatch.schema import PROBABILITIES, READING, ROTOR
 from rotorwatch.sources.lake import Lake
 from rotorwatch.sources.online import OnlineStore
 from rotorwatch.sources.tables import Batch
 from rotorwatch.sources.warehouse import Warehouse
-from rotorwatch.workspace import cached, in_parallel
 
 log = logging.getLogger(__name__)
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from rotorwatch.cluster import spread
 from rotorwatch.functions.cascade import likeliest_class
 from rotorwatch.functions.indicators import SERVING
 from rotorwatch.model.recipes import BoostedTrees, Recipe
@@ -14,7 +15,6 @@ from rotorwatch.model.registry import ModelRegistry
 from rotorwatch.model.training import fit
 from rotorwatch.operators import metrics
 from rotorwatch.operators.features import with_features
-from rotorwatch.operators.skew import spread
 from rotorwatch.schema import LABEL, LABELLED_READINGS, PROBABILITIES
 from rotorwatch.sources.inputs import read_files
 from rotorwatch.sources.warehouse import Warehouse

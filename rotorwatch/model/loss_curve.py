@@ -12,11 +12,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotorwatch.cluster import spread
 from rotorwatch.functions.cascade import likeliest_class
 from rotorwatch.model.balance import WEIGHT, training_matrix
 from rotorwatch.model.maintenance import VECTOR, MaintenanceModel, feature_vector
 from rotorwatch.model.recipes import BoostedTrees
-from rotorwatch.operators.skew import spread
 from rotorwatch.schema import LABEL, PROBABILITIES, SENSORS
 
 ROUNDS_PER_POINT = 10

@@ -6,12 +6,12 @@ from dataclasses import asdict
 from functools import partial
 from uuid import uuid4
 
+from rotorwatch.cluster import in_parallel
 from rotorwatch.model.balance import ClassBalance
 from rotorwatch.model.maintenance import MaintenanceModel
 from rotorwatch.model.recipes import RECIPES
 from rotorwatch.sources.storage import Storage, Versions
 from rotorwatch.sources.warehouse import Warehouse
-from rotorwatch.workspace import in_parallel
 
 MODEL_NAME = "maintenance_model"
 

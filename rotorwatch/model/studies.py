@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rotorwatch.cluster import in_parallel
 from rotorwatch.functions.cascade import Thresholds
 from rotorwatch.functions.indicators import SERVING, TRAINING
 from rotorwatch.model.balance import ClassBalance, labelled
@@ -20,7 +21,6 @@ from rotorwatch.operators.decisions import decide
 from rotorwatch.operators.features import with_features
 from rotorwatch.operators.metrics import confusion_matrix, outcomes
 from rotorwatch.schema import CLASSES, LABEL, PROBABILITIES, SENSORS
-from rotorwatch.workspace import in_parallel
 
 # A study trains several models to compare them, so by default it boosts briefly: a thirtieth of
 # the full recipe's passes over the data, for about two points of accuracy.

@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
+from rotorwatch.cluster import checkpointed, in_parallel
 from rotorwatch.functions.indicators import SERVING
 from rotorwatch.functions.numbers import mapped
 from rotorwatch.model.balance import WEIGHT, ClassBalance, training_matrix
 from rotorwatch.model.maintenance import VECTOR, MaintenanceModel, feature_vector
 from rotorwatch.model.recipes import BoostedTrees, Question, Recipe
 from rotorwatch.schema import FEATURES, LABEL, SENSORS
-from rotorwatch.workspace import checkpointed, in_parallel
 
 # Trees make many short passes. Below the least, a task is mostly scheduling; above the most, its
 # cached rows crowd the executor.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.cascade import RISK, Thresholds
 from rotorwatch.operators.decisions import decide, valid_scores
 from rotorwatch.operators.latest import greatest_row
-from rotorwatch.operators.skew import Running, SlicedOrder
+from rotorwatch.operators.ordering import Running, SlicedOrder
 
 # A turbine's standing decision is the one that is greatest in these columns.
 STANDING = ("scored_at", "score_id", "decision")

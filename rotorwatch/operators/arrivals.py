@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.times import micros_between
 from rotorwatch.operators.events import type_events, well_formed
-from rotorwatch.operators.skew import Running, SlicedOrder, fits_broadcast, number_rows
+from rotorwatch.operators.joins import fits_broadcast
+from rotorwatch.operators.ordering import Running, SlicedOrder, number_rows
 from rotorwatch.schema import READING
 
 BATCH_EVENTS = 50

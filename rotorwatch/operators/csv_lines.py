@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorwatch.cluster import spread
 from rotorwatch.functions import text
 from rotorwatch.functions.numbers import names_where
+from rotorwatch.operators.joins import lookup_join
 from rotorwatch.operators.reshape import with_costly_columns
-from rotorwatch.operators.skew import lookup_join, spread
 from rotorwatch.schema import LABEL, SENSORS
 
 REQUIRED = ("turbine_id", *SENSORS)

@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorwatch.cluster import spread
 from rotorwatch.functions import text
 from rotorwatch.functions.numbers import names_where
 from rotorwatch.operators.reshape import with_costly_columns
-from rotorwatch.operators.skew import spread
 from rotorwatch.schema import MESSAGES, READING, SENSORS, require_columns
 
 ENVELOPE = ("message_id", "received_at")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.times import instant, interval
 from rotorwatch.operators.features import with_features
+from rotorwatch.operators.joins import lookup_join
 from rotorwatch.operators.latest import greatest_row
+from rotorwatch.operators.ordering import Running, SlicedOrder, number_rows
 from rotorwatch.operators.reshape import rows_of
-from rotorwatch.operators.skew import Running, SlicedOrder, lookup_join, number_rows
 from rotorwatch.schema import FEATURES, INDICATORS, ROTOR, SENSORS, SchemaError, require_columns
 
 # Where the made-up clock of a file without times starts.
@@ -162,7 +163,7 @@ def point_in_time(
     asked = requests.select("request_id", "turbine_id", "requested_at")
     known = history.dropna(subset=["turbine_id", "event_time"])
     order = SlicedOrder.of(timeline(asked, known), ["turbine_id"], ["requested_at", "request_id"])
-    if order.has_large_ties:
+    if order.has_large_ties():
         known = known.distinct()
     scanned = order.running(timeline(asked.distinct(), known), latest=Running("max", F.col("row")))
     is_valid = F.expr("requested_at - latest.feature_time") <= interval(view.validity)

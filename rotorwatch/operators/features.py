@@ -9,10 +9,10 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rotorwatch.cluster import SPREAD_TASK_BYTES, spread
 from rotorwatch.functions.indicators import FORMULAS, SERVING, TRAINING, indicators
 from rotorwatch.functions.numbers import finite, in_range
 from rotorwatch.operators.reshape import rows_of
-from rotorwatch.operators.skew import SPREAD_TASK_BYTES, spread
 from rotorwatch.schema import INDICATORS, SENSORS, require_columns
 
 # Differences up to this size are rounding noise rather than skew.

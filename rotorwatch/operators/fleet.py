@@ -10,9 +10,9 @@ from rotorwatch.functions.cascade import RISK, Thresholds
 from rotorwatch.functions.numbers import fixed_text, rounded
 from rotorwatch.operators.decisions import decide, describe, valid_scores
 from rotorwatch.operators.feature_view import servable
+from rotorwatch.operators.joins import lookup_join
 from rotorwatch.operators.latest import greatest_row
 from rotorwatch.operators.reshape import rows_of
-from rotorwatch.operators.skew import lookup_join
 from rotorwatch.schema import FEATURES, POWER, PROBABILITIES, ROTOR, SENSORS, VIBRATION
 
 KEY_READINGS = (ROTOR, POWER, "thermal_stress", VIBRATION)

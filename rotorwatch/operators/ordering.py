@@ -1,6 +1,6 @@
-"""Ordered scans and lookups that stay parallel when one key holds much of the table.
+"""Numbering and running totals that stay parallel when one key holds much of the table.
 
-A window or join by turbine sends all of a turbine's rows to one task. Here a small sample finds
+A plain window by turbine sends all of a turbine's rows to one task. Here a small sample finds
 the keys that are too large for one task and cuts them into slices; every other key stays whole.
 The cuts are fixed in the plan before it runs, so a recomputed task sees the same rows, and they
 only affect balance: any cuts give the same result.
@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from rotorwatch.workspace import materialize
+from rotorwatch.cluster import materialize
 
 SLICE_ROWS_SETTING = "spark.rotorwatch.sliceRows"
 # A core's fair share of the table makes this many slices. Only a key beyond that share is cut.
@@ -31,14 +31,6 @@ MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
 
-BROADCAST_BYTES_SETTING = "spark.rotorwatch.broadcastBytes"
-BROADCAST_BYTES = 64 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 48
-
-# From this size per core, an input has enough row groups of its own to keep the cluster busy.
-SPREAD_BELOW_BYTES = 8 * 1024 * 1024
-SPREAD_TASK_BYTES = 256 * 1024
-
 _SLICE = "_slice"
 _KEY = "_key"
 _JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -75,7 +67,8 @@ class SlicedOrder:
     """The rows of each key in ascending `order`, with large keys cut into slices.
 
     `order` must tell a key's rows apart: rows that tie on it share a slice and have no defined
-    sequence. Without keys, the whole table is one sequence.
+    sequence. Without keys, the whole table is one sequence. Each of the ascending `cuts` is the
+    JSON form of a `cut_type` struct: a key's hash, then the order values at which a slice starts.
     """
 
     keys: tuple[str, ...]
@@ -89,7 +82,14 @@ class SlicedOrder:
         points = df.selectExpr(f"{_key_hash(keys)} AS {_KEY}", *order)
         return cls(tuple(keys), tuple(order), _draw_cuts(points), points.schema)
 
-    @property
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of those that are cut."""
+        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(map(str, self._cuts_per_key()))})")
+
+    def most_slices(self) -> int:
+        """How many slices the largest key has."""
+        return max(self._cuts_per_key().values(), default=0) + 1
+
     def has_large_ties(self) -> bool:
         """Whether rows that are equal in keys and order fill a slice; no cut can split those."""
         return len(set(self.cuts)) < len(self.cuts)
@@ -132,7 +132,7 @@ class SlicedOrder:
     ) -> DataFrame:
         place = [*self.keys, _SLICE]
         totals = (
-            sliced.where(_is_among(self.keys, _cuts_per_key(self.cuts)))
+            sliced.where(self.is_hot())
             .groupBy(*place)
             .agg(*[each.aggregate(each.value).alias(name) for name, each in columns.items()])
         )
@@ -151,6 +151,9 @@ class SlicedOrder:
         same_place = [F.col(name).eqNullSafe(F.col(f"_at{name}")) for name in place]
         return scanned.join(F.broadcast(others), same_place, "left")
 
+    def _cuts_per_key(self) -> Counter[int]:
+        return Counter(json.loads(cut)[_KEY] for cut in self.cuts)
+
     def _sliced(self, df: DataFrame) -> DataFrame:
         """Number each row's slice: how many cuts lie at or before it.
 
@@ -172,59 +175,11 @@ def number_rows(df: DataFrame, name: str, keys: Sequence[str], order: Sequence[s
     return SlicedOrder.of(df, keys, order).running(df, **{name: Running.rank()})
 
 
-def spread(df: DataFrame, task_bytes: int = SPREAD_TASK_BYTES) -> DataFrame:
-    """Deal a small input out over the cores, ahead of costly work on each row.
-
-    A file cannot be split within a row group, so a few files would leave most cores idle. A task
-    has to get `task_bytes` to be worth it. Large inputs and streams are never shuffled.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(cores, size // task_bytes)
-    return df.repartition(tasks) if tasks > 1 and size < cores * SPREAD_BELOW_BYTES else df
-
-
-def fits_broadcast(df: DataFrame, at_most: DataFrame | None = None) -> bool:
-    """Whether a table of numbers and times is small enough to send to every executor.
-
-    Its rows are counted, or those of a cheaper table of which it has `at_most` as many.
-    """
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    row_bytes = 8 * len(df.columns) + _ROW_OVERHEAD_BYTES
-    return (df if at_most is None else at_most).count() * row_bytes <= limit
-
-
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str, at_most: DataFrame | None = None
-) -> DataFrame:
-    """Join `facts` to a table of numbers with one row per `key`, as an inner, left or semi join.
-
-    A lookup that `fits_broadcast` is broadcast. Otherwise the facts of a hot key are salted by
-    the partition they come from, which also spreads identical rows, and the key's lookup row
-    is repeated for each salt.
-    """
-    if fits_broadcast(lookup, at_most):
-        return facts.join(F.broadcast(lookup), key, how)
-    hot = _cuts_per_key(SlicedOrder.of(facts, [key], []).cuts)
-    if not hot:
-        return facts.join(lookup, key, how)
-    salts = F.when(_is_among([key], hot), max(hot.values()) + 1).otherwise(1)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
-
-
 def _key_hash(keys: Sequence[str]) -> str:
     """One value for any keys, null ones included. A collision merely adds a harmless cut."""
     return f"xxhash64({', '.join(keys)})" if keys else "0L"
 
 
-def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
-    return F.expr(f"{_key_hash(keys)} IN ({', '.join(map(str, hashes))})")
-
-
 def _frame(group: Sequence[str | Column], order: Sequence[str], span: Span) -> WindowSpec:
     # Spark evaluates a frame that is open towards the end in quadratic time, so "after" is
     # "before" in the opposite order.
@@ -260,7 +215,3 @@ def _draw_cuts(points: DataFrame) -> tuple[str, ...]:
         .select(f"point.{_KEY}", "rank", F.to_json("point", _JSON_TIMES).alias("cut"))
     )
     return tuple(row.cut for row in sorted(cuts.collect()))
-
-
-def _cuts_per_key(cuts: Sequence[str]) -> Counter[int]:
-    return Counter(json.loads(cut)[_KEY] for cut in cuts)

@@ -7,13 +7,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rotorwatch.cluster import materialize
 from rotorwatch.functions.times import instant, interval
 from rotorwatch.operators.events import encode_events
 from rotorwatch.operators.features import clean_sensors
 from rotorwatch.operators.fleet import of_turbines
-from rotorwatch.operators.skew import Running, SlicedOrder, number_rows
+from rotorwatch.operators.ordering import Running, SlicedOrder, number_rows
 from rotorwatch.schema import SENSORS, require_columns
-from rotorwatch.workspace import materialize
 
 CARRIED = ("row_id", "turbine_id", *SENSORS)
 EVENTS_PER_SECOND = 50

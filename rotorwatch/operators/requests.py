@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorwatch.cluster import spread
 from rotorwatch.functions.cascade import CLASS_NAMES, Thresholds
 from rotorwatch.functions.numbers import in_range, names_where
 from rotorwatch.functions.text import parse_measurement
 from rotorwatch.operators.decisions import decide, describe
 from rotorwatch.operators.reshape import with_costly_columns
-from rotorwatch.operators.skew import spread
 from rotorwatch.schema import FEATURES, PROBABILITIES, SENSORS
 
 _STRICT_JSON = {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.numbers import rounded
 from rotorwatch.functions.times import interval, micros_between, period_start
 from rotorwatch.operators.features import clean_sensors
-from rotorwatch.operators.skew import Running, SlicedOrder
+from rotorwatch.operators.ordering import Running, SlicedOrder
 from rotorwatch.schema import BEARING, OIL, VIBRATION
 
 TREND_WINDOW = timedelta(hours=24)

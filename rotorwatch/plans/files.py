@@ -34,7 +34,7 @@ def encode_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interleave_turbine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation file without its label, ordered so that the monitored turbines take turns."""
-    readings = read_input(spark, data_dir, "test_readings")
+    readings = read_input(spark, data_dir, "test_readings", as_stored=True)
     return replay.interleave(readings, read_input(spark, data_dir, "monitored_turbines"))
 
 

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorwatch.cluster import in_parallel
 from rotorwatch.jobs.scoring import SCORE, WHAT_IF_TABLE, Scorer
 from rotorwatch.operators.requests import validate_requests
 from rotorwatch.plans.staging import online_features, trained_scorer, warehouse_with_online_table
@@ -15,7 +16,6 @@ from rotorwatch.sources.inputs import read_input, stream_input
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming.ingest import start_ingest, start_online_features
 from rotorwatch.streaming.scoring import BoardHistory, FleetStatus, start_what_if_answers
-from rotorwatch.workspace import in_parallel
 
 
 def diagnose_turbine_requests(spark: SparkSession, data_dir: str) -> DataFrame:

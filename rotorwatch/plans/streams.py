@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorwatch.cluster import in_parallel
 from rotorwatch.operators import arrivals, kpis
 from rotorwatch.plans.staging import warehouse_with_lake
 from rotorwatch.schema import READING
@@ -15,7 +16,6 @@ from rotorwatch.sources.quarantine import quarantine_table
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming import ingest, notifications, summaries
 from rotorwatch.streaming.recovery import rehearse_recovery
-from rotorwatch.workspace import in_parallel
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

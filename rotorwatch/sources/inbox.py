@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rotorwatch.cluster import scratch_folder
+from rotorwatch.functions.times import utc_clock
 from rotorwatch.schema import MESSAGES
 from rotorwatch.sources.storage import Storage
-from rotorwatch.workspace import scratch_folder
 
 # By default a micro-batch takes what is waiting, up to this much for each core of the cluster.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -105,8 +106,8 @@ def _with_arrival(rows: DataFrame) -> DataFrame:
     """A message without `received_at` counts as received when its file was written."""
     if "received_at" not in rows.columns:
         return rows
-    written = "convert_timezone('UTC', _metadata.file_modification_time)"
-    return rows.withColumn("received_at", F.expr(f"coalesce(received_at, {written})"))
+    written = utc_clock("_metadata.file_modification_time")
+    return rows.withColumn("received_at", F.coalesce("received_at", written))
 
 
 def _writing_order(name: str) -> tuple[int, int]:

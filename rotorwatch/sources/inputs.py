@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
+from rotorwatch.cluster import materialize
 from rotorwatch.functions.text import parse_time
-from rotorwatch.operators.skew import number_rows
+from rotorwatch.operators.ordering import number_rows
 from rotorwatch.schema import INPUT_TABLES, TIME, require_columns
 from rotorwatch.sources.inbox import Inbox
 from rotorwatch.sources.storage import Storage
-from rotorwatch.workspace import materialize
 
 ROW_ID = "row_id"
 
@@ -24,11 +24,9 @@ def input_location(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
-    """The named input table of a data folder, in its declared types unless wanted `as_stored`."""
-    location = input_location(data_dir, name)
-    if as_stored:
-        return spark.read.parquet(location)
-    return read_files(spark, location, INPUT_TABLES[name])
+    """The named input table of a data folder, by its declared schema unless wanted `as_stored`."""
+    reader = spark.read if as_stored else spark.read.schema(INPUT_TABLES[name])
+    return reader.parquet(input_location(data_dir, name))
 
 
 def stream_input(

@@ -69,7 +69,7 @@ class Lake:
         """Every reading of the current snapshot."""
         return self.table.read().select(*READING)
 
-    def read_dates(self, dates: Collection[date]) -> DataFrame:
+    def read_dates(self, dates: Collection[date | str]) -> DataFrame:
         """The readings of the given UTC dates; compacted files of other dates stay unopened."""
         candidates = self.table.read([None, *dates])
         return candidates.where(on_dates("event_time", dates)).select(*READING)

@@ -146,6 +146,18 @@ class Table:
         commits = self.spark.read.schema(columns).json(self._commits.folder)
         return commits.where(F.col("version").between(head.created_in, head.version))
 
+    def replaced_folders(self) -> DataFrame:
+        """The folders that only earlier versions list, which an operator may delete."""
+        head = self.head()
+        columns = "version long, folders map<string, long>"
+        commits = self.spark.read.schema(columns).json(self._commits.folder)
+        return (
+            commits.select("version", F.explode(F.map_keys("folders")).alias("folder"))
+            .groupBy(F.concat(F.lit(f"{self.location}/"), "folder").alias("folder"))
+            .agg(F.max("version").alias("last_version"))
+            .where(F.col("last_version") < head.version)
+        )
+
     def size_bytes(self) -> int:
         return sum(self._storage.size(f"{self.location}/{each}") for each in self.head().folders)
 

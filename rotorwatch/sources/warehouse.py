@@ -8,8 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorwatch.cluster import in_parallel, scratch_folder
 from rotorwatch.sources.tables import Table
-from rotorwatch.workspace import in_parallel, scratch_folder
 
 DEFAULT_NAMESPACE = "energy_data"
 

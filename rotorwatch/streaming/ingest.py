@@ -9,6 +9,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rotorwatch.cluster import cached, in_parallel
 from rotorwatch.operators.events import malformed, type_events, well_formed
 from rotorwatch.operators.latest import last_batch_features
 from rotorwatch.sources.lake import Lake
@@ -17,7 +18,6 @@ from rotorwatch.sources.quarantine import quarantine_table
 from rotorwatch.sources.tables import Batch
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming.runner import Schedule, Stream
-from rotorwatch.workspace import cached, in_parallel
 
 log = logging.getLogger(__name__)
 

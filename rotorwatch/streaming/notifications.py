@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, LongType
 
+from rotorwatch.cluster import cached
 from rotorwatch.functions.cascade import Thresholds
 from rotorwatch.operators import alerts
 from rotorwatch.schema import TIME, struct_of
@@ -12,7 +13,6 @@ from rotorwatch.sources.keyed import KeyedTable
 from rotorwatch.sources.tables import Batch, Table
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming.runner import Schedule, Stream
-from rotorwatch.workspace import cached
 
 _NOTIFICATIONS = struct_of(
     score_id=LongType(),

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from rotorwatch.cluster import cached
 from rotorwatch.functions.times import EVENT_DATE
 from rotorwatch.operators import kpis
 from rotorwatch.operators.arrivals import new_readings
@@ -21,7 +22,6 @@ from rotorwatch.sources.keyed import KeyedTable
 from rotorwatch.sources.tables import Batch, Table, partition_values
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming.runner import Schedule, Stream
-from rotorwatch.workspace import cached
 
 
 def turbine_kpi_table(warehouse: Warehouse) -> KeyedTable:

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from rotorwatch.operators.skew import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
+from rotorwatch.operators.joins import BROADCAST_BYTES_SETTING
+from rotorwatch.operators.ordering import SLICE_ROWS_SETTING
 from rotorwatch.session import build_session
 from rotorwatch.sources.warehouse import Warehouse
 from tests import awkward

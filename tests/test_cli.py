@@ -24,7 +24,7 @@ def test_from_a_labelled_file_to_the_fleet_board(run, sample_dir, tmp_path):
     assert json.loads(run("health", root, status=1))["lake"] == "ok"
 
     run("replay", test, inbox, "--turbines", 1, 2, "--events", 150, "--file-events", 50)
-    first = json.loads(run("ingest", root, inbox, "--batch-files", 1, "--max-batches", 1))
+    first = json.loads(run("ingest", root, inbox, "--batch-size", 1, "--max-batches", 1))
     assert (first["batches"], first["persisted"]) == (1, 50)
 
     assert "vibration_level_mmps" in run("train", root, train, test, "--recipe", "forest")
@@ -43,7 +43,9 @@ def test_looking_after_the_tables(run, awkward_dir, tmp_path):
 
     assert json.loads(run("init", tmp_path, "--load", given("sensor_telemetry")))["loaded"] > 0
     assert json.loads(run("merge-backlog", tmp_path, given("sensor_stream")))["inserted"] > 0
+    assert run("replaced", tmp_path, "sensor_telemetry") == ""
     run("compact", tmp_path)
+    assert len(run("replaced", tmp_path, "sensor_telemetry").splitlines()) == 2
     days = run("daily-kpis", tmp_path, "--dates", "2026-05-31")
     assert "2026-05-31" in days and "2026-05-30" not in days
     run("build-features", tmp_path, given("test_readings"))
@@ -54,6 +56,7 @@ def test_looking_after_the_tables(run, awkward_dir, tmp_path):
     assert json.loads(run("notify", tmp_path, given("class_scores")))["notified"] > 0
     run("train", tmp_path, given("train_readings"), given("test_readings"), "--recipe", "forest")
     assert json.loads(run("what-if", tmp_path, given("predict_requests")))["answered"] > 0
+    assert json.loads(run("live", tmp_path, given("sensor_stream"), "--turbines", 1))["batches"]
     assert "risk_band" in run("board", tmp_path, given("monitored_turbines"))
 
 

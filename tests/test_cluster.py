@@ -1,11 +1,12 @@
-"""Intermediate results live in the cluster's shared folder."""
+"""Intermediate results live in the cluster's shared folder, and work reaches all of its cores."""
 
 from types import SimpleNamespace
 
 import pytest
 
+from rotorwatch.cluster import CHECKPOINT_SETTING, in_parallel, materialize, shared_folder, spread
 from rotorwatch.session import object_store_settings
-from rotorwatch.workspace import CHECKPOINT_SETTING, in_parallel, materialize, shared_folder
+from tests.support import physical_plan
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -29,3 +30,8 @@ def test_an_object_store_uses_tls_unless_its_endpoint_says_otherwise():
     tls = "spark.hadoop.fs.s3a.connection.ssl.enabled"
     assert object_store_settings("https://store.example")[tls] == "true"
     assert object_store_settings("http://store.example")[tls] == "false"
+
+
+@pytest.mark.parametrize("rows, is_shuffled", [(10, False), (10**5, True), (10**12, False)])
+def test_only_a_middling_input_is_spread(spark, rows, is_shuffled):
+    assert ("Exchange" in physical_plan(spread(spark.range(rows, numPartitions=1)))) == is_shuffled

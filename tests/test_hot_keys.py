@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rotorwatch.operators import skew
-from rotorwatch.operators.skew import Running, SlicedOrder, lookup_join, number_rows, spread
+from rotorwatch.operators import ordering
+from rotorwatch.operators.joins import lookup_join
+from rotorwatch.operators.ordering import Running, SlicedOrder, number_rows
 from tests.support import assert_same_rows, physical_plan, settings
 
 ROWS = 6000
@@ -47,7 +48,7 @@ def test_any_cuts_give_the_result_of_a_plain_window(spark, lopsided, keys, slice
         scans |= {f"{kind}_{span}": Running(kind, F.col("value"), span) for kind in ("sum", "max")}
         plain[f"sum_{span}"] = F.coalesce(F.sum("value").over(rows), F.lit(0))
         plain[f"max_{span}"] = F.max("value").over(rows)
-    with settings(spark, {skew.SLICE_ROWS_SETTING: str(slice_rows)}):
+    with settings(spark, {ordering.SLICE_ROWS_SETTING: str(slice_rows)}):
         order = SlicedOrder.of(lopsided, keys, ["step", "id"])
     assert bool(order.cuts) == (slice_rows < ROWS)
     assert_same_rows(order.running(lopsided, **scans), lopsided.withColumns(plain))
@@ -59,13 +60,13 @@ def test_numbering_spreads_a_hot_key_over_the_tasks(lopsided, keys, many_tasks):
 
 
 def test_the_cuts_are_bounded_however_large_the_table(lopsided, as_if_huge, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_SLICES", 10)
+    monkeypatch.setattr(ordering, "MAX_SLICES", 10)
     assert 5 <= len(SlicedOrder.of(lopsided, [], ["id"]).cuts) <= 13
 
 
 def test_a_heap_of_copies_is_noticed(lopsided, as_if_huge):
-    assert SlicedOrder.of(lopsided, ["key"], ["step"]).has_large_ties
-    assert not SlicedOrder.of(lopsided, ["key"], ["id"]).has_large_ties
+    assert SlicedOrder.of(lopsided, ["key"], ["step"]).has_large_ties()
+    assert not SlicedOrder.of(lopsided, ["key"], ["id"]).has_large_ties()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -81,8 +82,3 @@ def test_a_lookup_is_broadcast_once_it_is_counted_as_small(spark, lopsided):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = lookup_join(lopsided, spark.range(60).toDF("key"), "key", "inner")
         assert "BroadcastHashJoin" in physical_plan(joined)
-
-
-@pytest.mark.parametrize("rows, is_shuffled", [(10, False), (10**5, True), (10**12, False)])
-def test_only_a_middling_input_is_spread(spark, rows, is_shuffled):
-    assert ("Exchange" in physical_plan(spread(spark.range(rows, numPartitions=1)))) == is_shuffled

@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from rotorwatch.cluster import in_parallel
 from rotorwatch.functions.indicators import TRAINING
 from rotorwatch.jobs.training import train
 from rotorwatch.model.balance import training_matrix
@@ -29,7 +30,6 @@ from rotorwatch.schema import (
     SchemaError,
 )
 from rotorwatch.sources.inputs import read_input
-from rotorwatch.workspace import in_parallel
 from tests.support import assert_probabilities, assert_same_rows, cascade, is_finite, records
 
 BRIEF = BoostedTrees(rounds=5, depth=3)

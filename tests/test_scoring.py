@@ -15,14 +15,7 @@ from rotorwatch.operators.events import type_events, well_formed
 from rotorwatch.operators.requests import accepted, validate_requests
 from rotorwatch.plans import scoring as plans
 from rotorwatch.plans.staging import online_features
-from rotorwatch.schema import (
-    FEATURES,
-    READING,
-    ROTOR,
-    SENSOR_RANGES,
-    VIBRATION,
-    struct_of,
-)
+from rotorwatch.schema import FEATURES, READING, ROTOR, SENSOR_RANGES, VIBRATION, struct_of
 from rotorwatch.sources.inbox import Inbox
 from rotorwatch.sources.inputs import read_input
 from rotorwatch.sources.online import OnlineStore

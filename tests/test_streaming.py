@@ -19,15 +19,7 @@ from rotorwatch.streaming import ingest, notifications, summaries
 from rotorwatch.streaming.ingest import Push, start_ingest
 from rotorwatch.streaming.recovery import rehearse_recovery
 from rotorwatch.streaming.runner import Schedule
-from tests.support import (
-    assert_same_rows,
-    column,
-    frame,
-    message,
-    reading,
-    records,
-    stated_result,
-)
+from tests.support import assert_same_rows, column, frame, message, reading, records, stated_result
 
 JOBS = {
     "stream_ingest": (start_ingest, Lake),
