@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import logging
+import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, timedelta
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,7 +26,7 @@ from rotorwatch.operators.reshape import fixed_rows
 from rotorwatch.plans.catalog import QUERIES
 from rotorwatch.session import build_session, object_store_settings
 from rotorwatch.sources.broker import read_topic
-from rotorwatch.sources.inbox import ROWS_PER_TASK, Inbox
+from rotorwatch.sources.inbox import Inbox
 from rotorwatch.sources.inputs import read_files
 from rotorwatch.sources.lake import DEFAULT_BUCKETS, Lake
 from rotorwatch.sources.online import KEY_RETENTION, OnlineStore
@@ -32,7 +34,7 @@ from rotorwatch.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 from rotorwatch.streaming import summaries
 from rotorwatch.streaming.ingest import Push, start_ingest, start_online_features
 from rotorwatch.streaming.notifications import start_decision_changes
-from rotorwatch.streaming.runner import REFRESH_INTERVAL, Schedule
+from rotorwatch.streaming.runner import REFRESH_INTERVAL, Schedule, Stream
 from rotorwatch.streaming.scoring import BoardHistory, FleetStatus, start_what_if_answers
 
 log = logging.getLogger("rotorwatch")
@@ -135,7 +137,7 @@ def init(args: Namespace) -> None:
     _arg("--turbines", "turbine ids, or one file that lists them (default: all)", nargs="+"),
     _arg("--events", "cut or repeat the file to so many events", type=int),
     _arg("--rate", "events per second of event time", type=float, default=EVENTS_PER_SECOND),
-    _arg("--file-events", "events per message file", type=int, default=ROWS_PER_TASK),
+    _arg("--file-events", "events per message file", type=int, default=Inbox.rows_per_file),
 )
 def replay(args: Namespace) -> None:
     """Send a file of readings into an inbox as sensor events, the turbines taking turns."""
@@ -159,7 +161,7 @@ def replay(args: Namespace) -> None:
 def ingest(args: Namespace) -> None:
     """Ingest sensor events into the lake and push fresh features to the online table."""
     options = (_schedule(args), args.strict, Push(args.push))
-    _report(**start_ingest(args.warehouse, _events(args), *options).finish())
+    _finish(start_ingest(args.warehouse, _events(args), *options))
 
 
 @_command(*_WAREHOUSE, *_INBOX)
@@ -172,7 +174,7 @@ def merge_backlog(args: Namespace) -> None:
 @_command(_arg("table", "the table to keep", choices=_FOLLOWERS), *_WAREHOUSE, *_EVENTS)
 def keep(args: Namespace) -> None:
     """Keep a table up to date from the sensor events."""
-    _report(**_FOLLOWERS[args.table](args.warehouse, _events(args), _schedule(args)).finish())
+    _finish(_FOLLOWERS[args.table](args.warehouse, _events(args), _schedule(args)))
 
 
 @_command(*_WAREHOUSE)
@@ -270,7 +272,7 @@ def board(args: Namespace) -> None:
 def what_if(args: Namespace) -> None:
     """Answer the what-if requests in an inbox."""
     requests = _stream(args, schema.PREDICT_REQUESTS)
-    _report(**start_what_if_answers(_scorer(args), requests, _schedule(args)).finish())
+    _finish(start_what_if_answers(_scorer(args), requests, _schedule(args)))
 
 
 @_command(*_WAREHOUSE, *_THRESHOLDS)
@@ -291,15 +293,14 @@ def live(args: Namespace) -> None:
     scorer = _scorer(args)
     status = BoardHistory(scorer, _turbines(args)) if args.turbines else FleetStatus(scorer)
     stream = start_ingest(args.warehouse, _events(args), _schedule(args))
-    _report(**stream.finish_refreshing(status.refresh, timedelta(seconds=args.every)))
+    _finish(stream, status.refresh, timedelta(seconds=args.every))
 
 
 @_command(*_WAREHOUSE, *_STREAM, *_THRESHOLDS)
 def notify(args: Namespace) -> None:
     """Record a notification whenever an inbox of scores changes a turbine's decision."""
     scores = _stream(args, schema.CLASS_SCORES)
-    stream = start_decision_changes(args.warehouse, scores, _schedule(args), _thresholds(args))
-    _report(**stream.finish())
+    _finish(start_decision_changes(args.warehouse, scores, _schedule(args), _thresholds(args)))
 
 
 @_command(*_WAREHOUSE)
@@ -334,6 +335,18 @@ def _stream(args: Namespace, columns: StructType) -> DataFrame:
     return Inbox(args.spark, args.inbox, args.format).stream(columns, args.batch_size)
 
 
+def _finish(stream: Stream, *refreshing: object) -> None:
+    """See a stream to its end and report its totals; Ctrl+C or a termination ends it in order."""
+    stops = (signal.SIGINT, signal.SIGTERM)
+    # The handler interrupts a call into Spark, so another thread has to do the stopping.
+    before = [signal.signal(each, lambda *_: Thread(target=stream.stop).start()) for each in stops]
+    try:
+        _report(**stream.finish(*refreshing))
+    finally:
+        for each, handler in zip(stops, before):
+            signal.signal(each, handler)
+
+
 def _schedule(args: Namespace) -> Schedule:
     return Schedule(follow=args.follow, max_batches=args.max_batches)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 from collections.abc import Callable, Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # From this size per core, an input has enough row groups of its own to keep the cluster busy.
 SPREAD_BELOW_BYTES = 8 * 1024 * 1024
-SPREAD_TASK_BYTES = 256 * 1024
+SPREAD_FROM_BYTES = 512 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,18 +66,23 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def spread(df: DataFrame, task_bytes: int = SPREAD_TASK_BYTES) -> DataFrame:
-    """Deal a small input out over the cores, ahead of costly work on each row.
+def task_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
+    """A task per core, or as near to that as keeps each task between the two sizes."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least_rows))
+    return max(worthwhile, math.ceil(rows / most_rows), 2)
 
-    A file cannot be split within a row group, so a few files would leave most cores idle. A task
-    has to get `task_bytes` to be worth it. Large inputs and streams are never shuffled.
+
+def spread(df: DataFrame, from_bytes: int = SPREAD_FROM_BYTES) -> DataFrame:
+    """Deal a middling input out over all cores, ahead of costly work on each row.
+
+    A file cannot be split within a row group, so a few files would leave most cores idle. An
+    input under `from_bytes` is not worth the shuffle, and a large one does not need it.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(cores, size // task_bytes)
-    return df.repartition(tasks) if tasks > 1 and size < cores * SPREAD_BELOW_BYTES else df
+    return df.repartition(cores) if from_bytes <= size < cores * SPREAD_BELOW_BYTES else df
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:

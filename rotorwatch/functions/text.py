@@ -61,15 +61,14 @@ def parse_measurement(text: str) -> Column:
 
 def parse_time(text: str) -> Column:
     """An ISO 8601 time of a real date, converted to UTC; no offset means UTC."""
-    # A cast to a wall-clock time drops the offset, so any but the usual one is then subtracted.
-    clock = f"try_cast({text} AS timestamp_ntz)"
-    offset = rf"regexp_substr({text}, r'[+-]\d\d:\d\d')"
-    utc = f"{clock} - cast(coalesce({offset}, '0:00') AS INTERVAL HOUR TO MINUTE)"
+    # A cast to a wall-clock time drops the offset, so one that is not zero is then subtracted.
+    clock, ending = f"try_cast({text} AS timestamp_ntz)", f"substr(rtrim({text}), -6)"
+    is_utc = f"endswith({text}, '+00:00') OR substr({ending}, 1, 1) NOT IN ('+', '-')"
     return F.expr(
         f"""
         CASE WHEN NOT {_matches(text, ISO_TIME)} THEN NULL
-             WHEN endswith({text}, '+00:00') THEN {clock}
-             ELSE {utc} END
+             WHEN {is_utc} THEN {clock}
+             ELSE {clock} - cast({ending} AS INTERVAL HOUR TO MINUTE) END
         """
     )
 

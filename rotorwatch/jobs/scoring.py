@@ -6,12 +6,14 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rotorwatch.cluster import cached, in_parallel, spread
 from rotorwatch.functions.cascade import Thresholds
 from rotorwatch.functions.indicators import SERVING
 from rotorwatch.model.registry import ModelRegistry
 from rotorwatch.operators import decisions, fleet, requests
+from rotorwatch.operators.feature_view import point_in_time
 from rotorwatch.operators.features import sweep_sensor, with_features
 from rotorwatch.operators.joins import lookup_join
 from rotorwatch.schema import PROBABILITIES, READING, ROTOR
@@ -59,6 +61,12 @@ class Scorer:
         responses = requests.responses(answered, self.thresholds)
         return self.warehouse.publish(DIAGNOSIS_TABLE, responses)
 
+    def diagnose_past(self, asked: DataFrame, history: DataFrame) -> DataFrame:
+        """One response per distinct request, from the features that were valid at its time."""
+        scored = self.model.score(point_in_time(asked, history))
+        if_found = {name: F.when(F.isnotnull(ROTOR), F.col(name)) for name in PROBABILITIES}
+        return requests.responses(scored.withColumns(if_found), self.thresholds)
+
     def answer_what_if(self, asked: DataFrame, batch: Batch | None = None) -> dict[str, int]:
         """Write responses to the valid what-if requests, and the others with what is wrong.
 

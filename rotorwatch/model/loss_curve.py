@@ -20,8 +20,8 @@ from rotorwatch.model.recipes import BoostedTrees
 from rotorwatch.schema import LABEL, PROBABILITIES, SENSORS
 
 ROUNDS_PER_POINT = 10
-# Every row is sent down every tree, so even this little input is worth a task of its own.
-ROUTING_TASK_BYTES = 32 * 1024
+# Every row is sent down every tree, so even this little input is worth spreading.
+SPREAD_FROM_BYTES = 128 * 1024
 # The floor on a probability, which keeps the loss of a confident mistake finite.
 LEAST_PROBABILITY = 1e-15
 
@@ -33,7 +33,7 @@ def loss_curve(
     rows = train.selectExpr(*SENSORS, LABEL, "true AS is_train").union(
         test.selectExpr(*SENSORS, LABEL, "false")
     )
-    examples = training_matrix(spread(rows, ROUTING_TASK_BYTES), model.formulas, model.balance)
+    examples = training_matrix(spread(rows, SPREAD_FROM_BYTES), model.formulas, model.balance)
     truth = f"array({', '.join(PROBABILITIES)})[{LABEL}]"
     judged = staged_probabilities(model, examples, step).withColumns(
         {

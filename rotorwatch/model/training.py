@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
-from rotorwatch.cluster import checkpointed, in_parallel
+from rotorwatch.cluster import checkpointed, in_parallel, task_count
 from rotorwatch.functions.indicators import SERVING
 from rotorwatch.functions.numbers import mapped
 from rotorwatch.model.balance import WEIGHT, ClassBalance, training_matrix
@@ -40,7 +39,7 @@ def fit(
     # Fixing the order makes a fit repeatable and lets it survive the loss of an executor.
     examples = checkpointed(
         training_matrix(readings.select(*SENSORS, LABEL), formulas, balance)
-        .repartition(_task_count(balance.total, spark.sparkContext.defaultParallelism))
+        .repartition(task_count(spark, balance.total, LEAST_TASK_ROWS, MOST_TASK_ROWS))
         .sortWithinPartitions(*SENSORS, LABEL)
         .select(feature_vector(FEATURES).alias(VECTOR), LABEL, WEIGHT)
     )
@@ -48,11 +47,6 @@ def fit(
     return MaintenanceModel(recipe, in_parallel(spark, *fits), formulas, balance)
 
 
-def _task_count(rows: int, cores: int) -> int:
-    worthwhile = min(cores, math.ceil(rows / LEAST_TASK_ROWS))
-    return max(worthwhile, math.ceil(rows / MOST_TASK_ROWS), 2)
-
-
 def _answer(question: Question, recipe: Recipe, examples: DataFrame) -> Model:
     # Declaring the answers keeps a place for a class that happens to have no rows.
     answers = {"ml_attr": {"type": "nominal", "num_vals": len(set(question.values()))}}

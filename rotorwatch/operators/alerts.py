@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.cascade import RISK, Thresholds
+from rotorwatch.functions.times import micros_between
 from rotorwatch.operators.decisions import decide, valid_scores
 from rotorwatch.operators.latest import greatest_row
 from rotorwatch.operators.ordering import Running, SlicedOrder
@@ -20,34 +21,33 @@ def turbine_decisions(scores: DataFrame, thresholds: Thresholds = Thresholds())
 
 
 def episodes(scores: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """One row per unbroken run of a turbine's alerts, with its start, end and severity.
-
-    The alerts of an episode, and the healthy score that clears it, all follow the same number
-    of healthy scores.
-    """
-    decided = turbine_decisions(scores, thresholds).selectExpr(
-        "turbine_id", *STANDING, f"{RISK} * 100 AS risk"
+    """One row per unbroken run of a turbine's alerts, with its start, end and severity."""
+    return _per_episode(
+        scores,
+        thresholds,
+        "max(scored_at) FILTER (WHERE decision > 0) AS last_alert_at",
+        "max(scored_at) FILTER (WHERE decision = 0) AS cleared_at",
+        "count_if(decision > 0) AS scores",
+        "max(decision) AS worst_decision",
+        "max(risk) FILTER (WHERE decision > 0) AS peak_risk_pct",
     )
-    scanned = SlicedOrder.of(scores, ["turbine_id"], ["scored_at", "score_id"]).running(
-        decided,
-        episode=Running("sum", F.expr("int(decision = 0)"), "before"),
-        previous=Running("max", F.struct(*STANDING), "before"),
+
+
+def episode_outcomes(scores: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """What inspections made of each episode, and how long it had warned when a fault was found."""
+    inspected = _per_episode(
+        scores,
+        thresholds,
+        "count_if(decision > 0 AND inspected_label IN (0, 1, 2)) AS inspections",
+        "min(scored_at) FILTER (WHERE decision > 0 AND inspected_label IN (1, 2)) AS confirmed_at",
     )
-    involved = scanned.withColumn("follows_alert", F.expr("(previous.decision > 0) IS TRUE"))
-    return (
-        involved.where("decision > 0 OR follows_alert")
-        .groupBy("turbine_id", "episode")
-        .agg(
-            F.expr("max(score_id) FILTER (WHERE NOT follows_alert) AS first_score_id"),
-            F.expr("min(scored_at) AS started_at"),
-            F.expr("max(scored_at) FILTER (WHERE decision > 0) AS last_alert_at"),
-            F.expr("max(scored_at) FILTER (WHERE decision = 0) AS cleared_at"),
-            F.expr("count_if(decision > 0) AS scores"),
-            F.expr("max(decision) AS worst_decision"),
-            F.expr("max(risk) FILTER (WHERE decision > 0) AS peak_risk_pct"),
-        )
-        .drop("episode")
+    outcome = (
+        F.when(F.isnotnull("confirmed_at"), "confirmed")
+        .when(F.col("inspections") > 0, "false_alarm")
+        .otherwise("not_inspected")
     )
+    warning = micros_between("started_at", "confirmed_at")
+    return inspected.withColumns({"outcome": outcome, "warning_us": warning})
 
 
 def decision_changes(decided: DataFrame, standing: DataFrame) -> DataFrame:
@@ -69,3 +69,27 @@ def decision_changes(decided: DataFrame, standing: DataFrame) -> DataFrame:
 def standing_decisions(decided: DataFrame) -> DataFrame:
     """The decision that stands for each turbine once all of these have been taken in."""
     return greatest_row(decided, STANDING)
+
+
+def _per_episode(scores: DataFrame, thresholds: Thresholds, *aggregates: str) -> DataFrame:
+    """Aggregate each episode's alerts together with the healthy score that clears it.
+
+    They all follow the same number of healthy scores, which therefore names the episode.
+    """
+    decided = turbine_decisions(scores, thresholds).withColumn("risk", F.expr(f"{RISK} * 100"))
+    scanned = SlicedOrder.of(scores, ["turbine_id"], ["scored_at", "score_id"]).running(
+        decided,
+        episode=Running("sum", F.expr("int(decision = 0)"), "before"),
+        previous=Running("max", F.struct(*STANDING), "before"),
+    )
+    return (
+        scanned.withColumn("follows_alert", F.expr("(previous.decision > 0) IS TRUE"))
+        .where("decision > 0 OR follows_alert")
+        .groupBy("turbine_id", "episode")
+        .agg(
+            F.expr("max(score_id) FILTER (WHERE NOT follows_alert) AS first_score_id"),
+            F.expr("min(scored_at) AS started_at"),
+            *map(F.expr, aggregates),
+        )
+        .drop("episode")
+    )

@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.cluster import SPREAD_TASK_BYTES, spread
+from rotorwatch.cluster import SPREAD_FROM_BYTES, spread
 from rotorwatch.functions.indicators import FORMULAS, SERVING, TRAINING, indicators
 from rotorwatch.functions.numbers import finite, in_range
 from rotorwatch.operators.reshape import rows_of
@@ -56,6 +56,6 @@ def sweep_sensor(readings: DataFrame, sensor: str, settings: Sequence[float]) ->
     if sensor not in SENSORS:
         raise ValueError(f"{sensor!r} is not a sensor")
     plausible = reduce(and_, [in_range(other) for other in SENSORS if other != sensor])
-    bases = spread(readings.where(plausible), SPREAD_TASK_BYTES // len(settings))
+    bases = spread(readings.where(plausible), SPREAD_FROM_BYTES // len(settings))
     scenarios = bases.withColumn("setting", F.explode(F.lit(list(settings))))
     return scenarios.withColumn(sensor, F.expr("double(setting)"))

@@ -42,6 +42,11 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.episodes(_scores(spark, data_dir))
 
 
+def alert_episode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which episodes inspections confirmed or refuted, and how much warning each one gave."""
+    return alerts.episode_outcomes(_scores(spark, data_dir))
+
+
 def fleet_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's latest score on the risk gauge: safe, watch or danger."""
     return fleet.risk_gauges(_scores(spark, data_dir))

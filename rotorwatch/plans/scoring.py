@@ -25,6 +25,14 @@ def diagnose_turbine_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.select("request_id", "turbine_id", "found", "features_used.*", *SCORE)
 
 
+def diagnose_past_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What today's model would have answered to each request at its time, to study incidents."""
+    requests = read_input(spark, data_dir, "lookup_requests")
+    history = read_input(spark, data_dir, "feature_history")
+    responses = _scorer(spark, data_dir).diagnose_past(requests, history)
+    return responses.select("request_id", "turbine_id", "found", *SCORE)
+
+
 def manual_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each what-if request is valid, and every field of it that is not."""
     checked = validate_requests(read_input(spark, data_dir, "predict_requests"))
@@ -73,7 +81,7 @@ def stream_fleet_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = _scorer(spark, data_dir)
     status = FleetStatus(scorer)
     messages = stream_input(spark, data_dir, "sensor_stream")
-    start_online_features(scorer.warehouse, messages).finish_refreshing(status.refresh)
+    start_online_features(scorer.warehouse, messages).finish(status.refresh)
     return status.table.read().drop("risk_pct")
 
 
@@ -88,8 +96,7 @@ def fleet_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     history = BoardHistory(scorer, read_input(spark, data_dir, "monitored_turbines"))
     history.refresh()
-    ingest = start_ingest(warehouse, messages)
-    ingest.finish_refreshing(history.refresh, every=timedelta(seconds=2))
+    start_ingest(warehouse, messages).finish(history.refresh, every=timedelta(seconds=2))
     return history.table.read()
 
 

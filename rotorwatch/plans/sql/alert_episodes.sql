@@ -1,13 +1,3 @@
-WITH runs AS (
-    SELECT
-        *,
-        lead(scored_at) OVER (PARTITION BY turbine_id ORDER BY scored_at, score_id) AS next_at,
-        row_number() OVER (PARTITION BY turbine_id ORDER BY scored_at, score_id)
-            - row_number() OVER (PARTITION BY turbine_id, decision > 0 ORDER BY scored_at, score_id)
-            AS run
-    FROM decided_scores
-    WHERE turbine_id IS NOT NULL
-)
 SELECT
     turbine_id,
     first(score_id ORDER BY scored_at, score_id) AS first_score_id,
@@ -17,6 +7,6 @@ SELECT
     count(*) AS scores,
     max(decision) AS worst_decision,
     max(risk * 100) AS peak_risk_pct
-FROM runs
+FROM alert_runs
 WHERE decision > 0
 GROUP BY turbine_id, run

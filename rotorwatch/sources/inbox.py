@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rotorwatch.cluster import scratch_folder
+from rotorwatch.cluster import scratch_folder, task_count
 from rotorwatch.functions.times import utc_clock
 from rotorwatch.schema import MESSAGES
 from rotorwatch.sources.storage import Storage
 
 # By default a micro-batch takes what is waiting, up to this much for each core of the cluster.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
-ROWS_PER_TASK = 1_000_000
+# A delivery is written by as many tasks as keep each between these numbers of rows.
+LEAST_TASK_ROWS = 25_000
+MOST_TASK_ROWS = 4_000_000
 WHOLE_BACKLOG = 0
 
 
@@ -33,7 +35,7 @@ class Inbox:
     spark: SparkSession
     location: str
     file_format: str = "parquet"
-    rows_per_file: int = ROWS_PER_TASK
+    rows_per_file: int = MOST_TASK_ROWS
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Inbox:
@@ -52,7 +54,8 @@ class Inbox:
             raise FileNotFoundError(f"no stream source at {self.location}")
         options = {}
         if files_per_batch is None:
-            options["maxBytesPerTrigger"] = BATCH_BYTES_PER_CORE * self._cores()
+            cores = self.spark.sparkContext.defaultParallelism
+            options["maxBytesPerTrigger"] = BATCH_BYTES_PER_CORE * cores
         elif files_per_batch != WHOLE_BACKLOG:
             options["maxFilesPerTrigger"] = files_per_batch
         path = self.location
@@ -74,9 +77,7 @@ class Inbox:
         """
         storage = Storage(self.spark, self.location)
         if order:
-            count = rows.count()
-            files = math.ceil(count / self.rows_per_file)
-            tasks = max(min(files, self._cores()), math.ceil(count / ROWS_PER_TASK), 1)
+            tasks = self._tasks(rows.count())
             rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         delivery = f"delivery-{uuid4().hex}"
         hidden = f"{self.location}/_{delivery}"
@@ -94,12 +95,13 @@ class Inbox:
         self, rows: DataFrame, batches: int, order: Sequence[str] = ()
     ) -> DataFrame:
         """Deliver `rows` to an empty inbox, and stream them in so many micro-batches or more."""
-        rows_per_file = min(max(math.ceil(rows.count() / batches), 1), self.rows_per_file)
+        batch_rows = max(math.ceil(rows.count() / batches), 1)
+        rows_per_file = math.ceil(batch_rows / self._tasks(batch_rows))
         files = replace(self, rows_per_file=rows_per_file).publish(rows, order)
         return self.stream(rows.schema, max(files // batches, 1))
 
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism
+    def _tasks(self, rows: int) -> int:
+        return task_count(self.spark, rows, LEAST_TASK_ROWS, MOST_TASK_ROWS)
 
 
 def _with_arrival(rows: DataFrame) -> DataFrame:

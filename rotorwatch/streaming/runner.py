@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections import Counter
 from collections.abc import Callable, Mapping
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame
 from rotorwatch.sources.storage import Storage
 from rotorwatch.sources.tables import Batch
 
+log = logging.getLogger(__name__)
+
 REFRESH_INTERVAL = timedelta(seconds=5)
 STOP_TIMEOUT_MILLIS = 60_000
 
@@ -68,25 +71,18 @@ class Stream:
         )
         self._id.set_result(self._query.id)
 
-    def wait(self, timeout: timedelta | None = None) -> bool:
+    def wait(self, timeout: timedelta) -> bool:
         """Whether the stream ended within `timeout`; raises if it failed."""
-        if timeout is None:
-            self._query.awaitTermination()
-            return True
         return self._query.awaitTermination(max(timeout.total_seconds(), 0.001))
 
-    def finish(self) -> Counter[str]:
-        """Wait for the end and return the totals. An interrupt stops the stream."""
-        try:
-            self.wait()
-        finally:
-            self.stop()
-        return self.totals
-
-    def finish_refreshing(
-        self, refresh: Callable[[], object], every: timedelta = REFRESH_INTERVAL
+    def finish(
+        self, refresh: Callable[[], object] = lambda: None, every: timedelta = REFRESH_INTERVAL
     ) -> Counter[str]:
-        """As `finish`, calling `refresh` at a set interval meanwhile and once more at the end."""
+        """Wait for the end and return the totals.
+
+        `refresh` is called at a set interval meanwhile, and once more at the end. If it fails,
+        the stream is stopped.
+        """
         try:
             due = time.monotonic() + every.total_seconds()
             while not self.wait(timedelta(seconds=due - time.monotonic())):
@@ -95,9 +91,11 @@ class Stream:
         finally:
             self.stop()
         refresh()
+        log.info("the stream ended with %s", dict(self.totals))
         return self.totals
 
     def stop(self) -> None:
+        """Stop now. A batch in progress is abandoned, and the next run replays it."""
         self._query.stop()
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:

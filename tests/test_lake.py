@@ -2,7 +2,9 @@
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from rotorwatch.jobs import lake as jobs
@@ -58,6 +60,13 @@ def test_a_short_list_of_turbines_is_pushed_into_the_scan(spark, warehouse, buck
     assert lake.read_turbines(frame(spark, TURBINE_LIST, [])).count() == 0
 
 
+def test_every_file_is_sorted_by_turbine_and_time(lake):
+    appended = lake.read().inputFiles()
+    for file in (*appended, *lake.compact().inputFiles()):
+        keys = pq.ParquetFile(urlparse(file).path).read(["turbine_id", "event_time"]).drop_null()
+        assert keys == keys.sort_by([("turbine_id", "ascending"), ("event_time", "ascending")])
+
+
 def test_verification_needs_a_lake(warehouse):
     with pytest.raises(MissingTableError, match="sensor_telemetry"):
         jobs.verify(warehouse)

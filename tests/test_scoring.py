@@ -86,6 +86,15 @@ def test_each_request_gets_one_diagnosis(spark, filled_dir, served, assert_score
     assert {(row.found, *set(row[3:])) for row in unknown} == {(False, None)}
 
 
+def test_a_past_request_gets_the_features_of_its_time(spark, filled_dir, assert_scored):
+    diagnoses = records(plans.diagnose_past_requests(spark, filled_dir).orderBy("request_id"))
+    features = stated_result(filled_dir, "point_in_time_features").sort_by("request_id")
+    found = features[ROTOR].is_valid()
+    assert [row["found"] for row in diagnoses] == found.to_pylist()
+    assert_scored([row for row in diagnoses if row["found"]], features.filter(found).to_pylist())
+    assert {row["decision"] for row in diagnoses if not row["found"]} == {None}
+
+
 @pytest.mark.parametrize("query", [plans.score_manual_requests, plans.stream_manual_requests])
 def test_each_valid_what_if_request_is_scored(spark, filled_dir, assert_scored, query):
     valid = accepted(validate_requests(read_input(spark, filled_dir, "predict_requests")))
@@ -184,7 +193,7 @@ def test_the_live_status_follows_the_stream_across_a_stop(spark, filled_dir, sco
     for schedule in (Schedule(max_batches=1), Schedule()):
         status = FleetStatus(scorer)
         stream = start_online_features(scorer.warehouse, messages, schedule)
-        stream.finish_refreshing(status.refresh)
+        stream.finish(status.refresh)
     assert_same_rows(status.table.read().drop("risk_pct"), final)
 
 

@@ -156,7 +156,7 @@ def test_refreshes_repeat_and_a_failing_one_stops_the_stream(spark, warehouse, i
 
     stream = start_ingest(warehouse, inbox.stream(), Schedule(follow=True))
     with pytest.raises(ConnectionError):
-        stream.finish_refreshing(refresh, every=timedelta(milliseconds=100))
+        stream.finish(refresh, every=timedelta(milliseconds=100))
     assert not spark.streams.active
 
 
