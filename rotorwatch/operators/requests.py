@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.cluster import spread
@@ -28,16 +31,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     The outcome is `bad_body` unless the body is exactly one strict JSON object. It is
     `bad_fields` unless each sensor is given as a number, or a string holding one, in its range.
     """
-    seal = "string(xxhash64(body))"
-    parsed = with_costly_columns(spread(requests), {"_json": _parse_between(seal)})
-    is_object = F.expr(
-        f"""
-        (_json.corrupt IS NULL AND size(_json.items) = 3 AND get(_json.items, 1) IS NOT NULL
-         AND get(_json.items, 0)._seal = {seal} AND get(_json.items, 2)._seal = {seal}) IS TRUE
-        """
-    )
-    body = F.expr("array(get(_json.items, 1))")
-    texts = parsed.select("*", is_object.alias("_is_object"), F.inline(body))
+    texts = _read_bodies(spread(requests))
     typed = with_costly_columns(texts, {sensor: parse_measurement(sensor) for sensor in SENSORS})
     offending = names_where({sensor: ~in_range(sensor) for sensor in SENSORS})
     return typed.withColumn("bad_fields", F.when(F.col("_is_object"), offending)).selectExpr(
@@ -80,13 +74,20 @@ def responses(scored: DataFrame, thresholds: Thresholds = Thresholds()) -> DataF
     )
 
 
-def _parse_between(seal: str) -> Column:
-    """Parse the body as the middle one of three objects.
+def _read_bodies(requests: DataFrame) -> DataFrame:
+    """Add the text of each sensor, and whether the body `_is_object` and nothing else.
 
     Spark stops reading after the first JSON value, so on its own it would accept trailing text.
-    The outer two objects hold the body's hash, which the body cannot forge: if both come back,
-    all that lay between them was one value.
+    The body is therefore parsed between two objects that hold a random seal, which no sender can
+    know: if both come back, all that lay between them was one value.
+    """
+    seal = uuid4().hex
+    marker = json.dumps({"_seal": seal})
+    text = F.concat(F.lit('{"items": [' + marker + ","), "body", F.lit("," + marker + "]}"))
+    parsed = with_costly_columns(requests, {"_json": F.from_json(text, _SEALED, _STRICT_JSON)})
+    first, body, last = (f"get(_json.items, {place})" for place in range(3))
+    is_object = f"""
+        _json.corrupt IS NULL AND size(_json.items) = 3 AND {body} IS NOT NULL
+        AND {first}._seal = '{seal}' AND {last}._seal = '{seal}'
     """
-    marker = f"""concat('{{"_seal":"', {seal}, '"}}')"""
-    text = F.expr(f"""concat('{{"items":[', {marker}, ',', body, ',', {marker}, ']}}')""")
-    return F.from_json(text, _SEALED, _STRICT_JSON)
+    return parsed.selectExpr("*", f"({is_object}) IS TRUE AS _is_object", f"inline(array({body}))")

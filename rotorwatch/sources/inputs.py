@@ -62,9 +62,8 @@ def read_files(
 
 
 def _holds_csv(storage: Storage, location: str) -> bool:
-    if location.endswith(".parquet"):
-        return False
-    return any(".csv" in name.lower() for name in storage.names(location))
+    name = location.rstrip("/").rpartition("/")[2]
+    return ".csv" in name.lower() or storage.any_match(f"{location}/*.{{csv,CSV}}*")
 
 
 def _present_columns(

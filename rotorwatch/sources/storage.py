@@ -19,6 +19,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def any_match(self, pattern: str) -> bool:
+        return bool(self._files.globStatus(self._path(pattern)))
+
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
@@ -27,9 +30,7 @@ class Storage:
         return self._files.getContentSummary(self._path(path)).getLength()
 
     def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder, hidden ones left out; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
+        """The sorted names in a folder, hidden ones left out."""
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
@@ -73,11 +74,15 @@ class Versions:
 
     def newest(self) -> int:
         """The greatest version, or -1 before the first."""
-        newest = self._newest if self._newest >= 0 else len(self._storage.names(self.folder)) - 1
-        while self._storage.exists(self._file(newest + 1)):
-            newest += 1
-        self._newest = newest
-        return newest
+        # Versions have no gaps, so a few probes find it without listing a long history.
+        stride = 1
+        while stride:
+            candidate = self._newest + stride
+            if self._storage.exists(self._file(candidate)):
+                self._newest, stride = candidate, stride * 2
+            else:
+                stride //= 2
+        return self._newest
 
     def read(self, version: int) -> dict:
         return self._storage.read_json(self._file(version))

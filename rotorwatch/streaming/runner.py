@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from rotorwatch.sources.storage import Storage
@@ -19,7 +20,6 @@ from rotorwatch.sources.tables import Batch
 log = logging.getLogger(__name__)
 
 REFRESH_INTERVAL = timedelta(seconds=5)
-STOP_TIMEOUT_MILLIS = 60_000
 
 # Writes one micro-batch and may return what it counted, such as the rows that it persisted.
 BatchWriter = Callable[[DataFrame, Batch], Mapping[str, int] | None]
@@ -56,7 +56,7 @@ class Stream:
     ) -> None:
         self.totals: Counter[str] = Counter(batches=0)
         self._write = write
-        self._max_batches = schedule.max_batches
+        self._schedule = schedule
         self._spark = rows.sparkSession
         self._checkpoint = checkpoint
         # The id is kept in the checkpoint. Batch numbers start over with a new checkpoint, and
@@ -72,8 +72,13 @@ class Stream:
         self._id.set_result(self._query.id)
 
     def wait(self, timeout: timedelta) -> bool:
-        """Whether the stream ended within `timeout`; raises if it failed."""
-        return self._query.awaitTermination(max(timeout.total_seconds(), 0.001))
+        """Whether the stream ended within `timeout`; raises if it failed short of its limit."""
+        try:
+            return self._query.awaitTermination(max(timeout.total_seconds(), 0.001))
+        except StreamingQueryException:
+            if self._is_at_limit():
+                return True
+            raise
 
     def finish(
         self, refresh: Callable[[], object] = lambda: None, every: timedelta = REFRESH_INTERVAL
@@ -100,16 +105,14 @@ class Stream:
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         if self._is_at_limit():
-            # Returning would record this batch as done. Sleeping on the stream's own thread lets
-            # the coming stop interrupt it, so that the next run starts with this batch.
-            self._spark.sparkContext._jvm.Thread.sleep(STOP_TIMEOUT_MILLIS)
-            raise TimeoutError("the stream did not stop at its batch limit")
+            # The stop came too late for this batch. Failing it untouched leaves it to the next run.
+            raise InterruptedError("the stream has reached its batch limit")
         self.totals.update(self._write(rows, Batch(self._id.result(), number)), batches=1)
         if self._is_at_limit():
             Thread(target=self._stop_once_recorded, args=[number], daemon=True).start()
 
     def _is_at_limit(self) -> bool:
-        return 0 < self._max_batches <= self.totals["batches"]
+        return 0 < self._schedule.max_batches <= self.totals["batches"]
 
     def _stop_once_recorded(self, number: int) -> None:
         record = f"{self._checkpoint}/commits/{number}"

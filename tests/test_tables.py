@@ -108,6 +108,14 @@ def test_of_two_writers_of_a_version_the_second_fails(spark, tmp_path):
     assert second.read(second.newest()) == {"by": "first"}
 
 
+def test_the_newest_version_is_found_from_any_starting_point(spark, tmp_path):
+    storage = Storage(spark, str(tmp_path))
+    writer, follower = Versions(storage, str(tmp_path)), Versions(storage, str(tmp_path))
+    for version in range(20):
+        writer.publish(version, {})
+        assert Versions(storage, str(tmp_path)).newest() == follower.newest() == version
+
+
 def test_a_writer_clears_away_only_its_own_replaced_files(spark, warehouse, monkeypatch):
     monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
     earlier_run = warehouse.publish("numbers", spark.range(1))
