@@ -1,4 +1,4 @@
-"""Training the maintenance model, judging it on held-out rows and saving it for scoring."""
+"""Training the maintenance model, evaluating it on held-out rows and saving it for scoring."""
 
 from __future__ import annotations
 

@@ -35,14 +35,14 @@ def loss_curve(
     )
     examples = training_matrix(spread(rows, SPREAD_FROM_BYTES), model.formulas, model.balance)
     truth = f"array({', '.join(PROBABILITIES)})[{LABEL}]"
-    judged = staged_probabilities(model, examples, step).withColumns(
+    losses = staged_probabilities(model, examples, step).withColumns(
         {
             "loss": F.expr(f"-ln(greatest({truth}, {LEAST_PROBABILITY}D))"),
             "is_right": likeliest_class() == F.col(LABEL),
         }
     )
     of_train, of_test = "FILTER (WHERE is_train)", "FILTER (WHERE NOT is_train)"
-    points = judged.groupBy("round_no").agg(
+    points = losses.groupBy("round_no").agg(
         F.expr(f"count(*) {of_train} AS train_rows"),
         F.expr(f"count(*) {of_test} AS test_rows"),
         F.expr(f"sum({WEIGHT} * loss) {of_train} / sum({WEIGHT}) {of_train} AS train_loss"),

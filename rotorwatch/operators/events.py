@@ -7,15 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.cluster import spread
 from rotorwatch.functions import text
 from rotorwatch.functions.numbers import names_where
 from rotorwatch.operators.reshape import with_costly_columns
 from rotorwatch.schema import MESSAGES, READING, SENSORS, require_columns
 
 ENVELOPE = ("message_id", "received_at")
-# Less text than this is parsed sooner than it is shuffled to other tasks.
-SPREAD_FROM_BYTES = 8 * 1024 * 1024
 
 
 def type_events(messages: DataFrame) -> DataFrame:
@@ -25,7 +22,6 @@ def type_events(messages: DataFrame) -> DataFrame:
     or null. Ranges are not checked. A malformed message keeps its text in `raw`.
     """
     require_columns(messages.columns, MESSAGES.names, "the stream")
-    messages = spread(messages, SPREAD_FROM_BYTES)
     parsed = with_costly_columns(messages, _parsers(text.read_measurement))
     is_good = (
         F.expr(f"{_typed('event_time')} IS NOT NULL AND {_typed('turbine_id')} IS NOT NULL")

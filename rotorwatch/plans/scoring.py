@@ -11,8 +11,7 @@ from rotorwatch.jobs.scoring import SCORE, WHAT_IF_TABLE, Scorer
 from rotorwatch.operators.requests import validate_requests
 from rotorwatch.plans.staging import online_features, trained_scorer, warehouse_with_online_table
 from rotorwatch.schema import SENSOR_RANGES, VIBRATION
-from rotorwatch.sources.inbox import Inbox
-from rotorwatch.sources.inputs import read_input, stream_input
+from rotorwatch.sources.inputs import read_input, stream_input, stream_input_in_batches
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming.ingest import start_ingest, start_online_features
 from rotorwatch.streaming.scoring import BoardHistory, FleetStatus, start_what_if_answers
@@ -87,12 +86,11 @@ def stream_fleet_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet board before an ingest, every two seconds while it runs, and at its end."""
-    warehouse, inbox = warehouse_with_online_table(spark, data_dir), Inbox.scratch(spark)
-    backlog = read_input(spark, data_dir, "sensor_stream")
+    warehouse = warehouse_with_online_table(spark, data_dir)
     scorer, messages = in_parallel(
         spark,
         lambda: trained_scorer(warehouse, data_dir),
-        lambda: inbox.stream_in_batches(backlog, batches=3, order=["message_id"]),
+        lambda: stream_input_in_batches(spark, data_dir, "sensor_stream", 3, order=["message_id"]),
     )
     history = BoardHistory(scorer, read_input(spark, data_dir, "monitored_turbines"))
     history.refresh()

@@ -8,8 +8,8 @@ from rotorwatch.cluster import in_parallel
 from rotorwatch.operators import arrivals, kpis
 from rotorwatch.plans.staging import warehouse_with_lake
 from rotorwatch.schema import READING
-from rotorwatch.sources.inbox import WHOLE_BACKLOG, Inbox
-from rotorwatch.sources.inputs import read_input, stream_input
+from rotorwatch.sources.inbox import WHOLE_BACKLOG
+from rotorwatch.sources.inputs import read_input, stream_input, stream_input_in_batches
 from rotorwatch.sources.lake import Lake
 from rotorwatch.sources.online import OnlineStore
 from rotorwatch.sources.quarantine import quarantine_table
@@ -41,12 +41,10 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the lake grew per turbine over an ingest that was stopped once and crashed once."""
-    backlog = read_input(spark, data_dir, "sensor_stream")
-    inbox = Inbox.scratch(spark)
     warehouse, messages = in_parallel(
         spark,
         lambda: warehouse_with_lake(spark, data_dir),
-        lambda: inbox.stream_in_batches(backlog, batches=3),
+        lambda: stream_input_in_batches(spark, data_dir, "sensor_stream", batches=3),
     )
     return rehearse_recovery(warehouse, messages)
 

@@ -43,11 +43,15 @@ class Inbox:
         return cls(spark, scratch_folder(spark, "inbox"))
 
     def stream(
-        self, schema: StructType = MESSAGES, files_per_batch: int | None = None
+        self,
+        schema: StructType = MESSAGES,
+        files_per_batch: int | None = None,
+        max_batch_bytes: float = math.inf,
     ) -> DataFrame:
         """The rows as a stream, oldest file first.
 
         `files_per_batch` sets the batch size; `WHOLE_BACKLOG` takes all waiting files together.
+        Without it, a batch is sized for the cluster, up to `max_batch_bytes`.
         """
         storage = Storage(self.spark, self.location)
         if not storage.exists(self.location):
@@ -55,7 +59,7 @@ class Inbox:
         options = {}
         if files_per_batch is None:
             cores = self.spark.sparkContext.defaultParallelism
-            options["maxBytesPerTrigger"] = BATCH_BYTES_PER_CORE * cores
+            options["maxBytesPerTrigger"] = min(BATCH_BYTES_PER_CORE * cores, max_batch_bytes)
         elif files_per_batch != WHOLE_BACKLOG:
             options["maxFilesPerTrigger"] = files_per_batch
         path = self.location
@@ -81,7 +85,9 @@ class Inbox:
             rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         delivery = f"delivery-{uuid4().hex}"
         hidden = f"{self.location}/_{delivery}"
-        rows.write.save(hidden, self.file_format, maxRecordsPerFile=self.rows_per_file)
+        # Messages are read once, so dictionaries of their texts cost more than they save.
+        writer = rows.write.option("parquet.enable.dictionary", False)
+        writer.save(hidden, self.file_format, maxRecordsPerFile=self.rows_per_file)
         names = sorted(storage.names(hidden), key=_writing_order)
         if order:
             # A stream takes files by modification time, which tasks leave in no useful order.

@@ -29,6 +29,9 @@ class Storage:
         """Bytes in a file, or in all files under a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def file_count(self, path: str) -> int:
+        return self._files.getContentSummary(self._path(path)).getFileCount()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, hidden ones left out."""
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))

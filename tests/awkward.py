@@ -11,7 +11,16 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 
-from rotorwatch.schema import FEATURES, INPUT_TABLES, LABEL, PROBABILITIES, SENSOR_RANGES, SENSORS
+from rotorwatch.schema import (
+    FEATURES,
+    INPUT_TABLES,
+    LABEL,
+    OIL,
+    PROBABILITIES,
+    SENSOR_RANGES,
+    SENSORS,
+    VIBRATION,
+)
 from tests.support import arrow_table
 
 JUNE = datetime(2026, 6, 1)
@@ -118,12 +127,13 @@ class _Maker(random.Random):
     def nudged(self, time):
         return time + self.mostly(0, -1, 1, odds=0.3) * TICK
 
-    def sensors(self):
+    def sensors(self, usual=None):
         odd = (None, math.nan, math.inf, -math.inf, -0.0, -999.0, -1e-5, -1e-3)
-        return {
-            sensor: self.mostly(round(self.uniform(low, high), 2), low, high, high + 0.005, *odd)
-            for sensor, (low, high) in SENSOR_RANGES.items()
-        }
+        values = {}
+        for sensor, (low, high) in SENSOR_RANGES.items():
+            value = round((usual or {}).get(sensor, self.uniform(low, high)), 2)
+            values[sensor] = self.mostly(value, low, high, high + 0.005, *odd)
+        return values
 
     def reading(self):
         odd_times = (None, datetime(1969, 12, 31, 23), datetime(2026, 3, 8, 2, 30))
@@ -131,8 +141,14 @@ class _Maker(random.Random):
         return {"event_time": time, "turbine_id": turbine, **self.sensors()}
 
     def labelled(self):
-        label = self.mostly(self.choice((0, 0, 0, 1, 2)), None, -1, 9)
-        return {"turbine_id": self.mostly(self.turbine(), None), **self.sensors(), LABEL: label}
+        """A fault shows as more vibration and hotter oil, unless those sensors fail to report."""
+        fault = self.choice((0, 0, 0, 1, 2))
+        signs = {VIBRATION: self.gauss(2 + 3 * fault, 0.8), OIL: self.gauss(60 + 15 * fault, 6)}
+        return {
+            "turbine_id": self.mostly(self.turbine(), None),
+            **self.sensors(signs),
+            LABEL: self.mostly(fault, None, -1, 9, 0),
+        }
 
     def messages(self, lake):
         placed = [row for row in lake if row["event_time"] and row["turbine_id"]]

@@ -1,4 +1,7 @@
-"""Typing the stream's text events, and encoding readings back into them."""
+"""Typing the stream's text events, and encoding readings back into them.
+
+The malformed texts are made up for the tests.
+"""
 
 import math
 from datetime import datetime

@@ -57,6 +57,7 @@ def test_a_missing_source_column_or_value_is_named(spark, tmp_path):
         read_files(spark, str(tmp_path / "absent.csv"), LABELLED_READINGS)
     with pytest.raises(SchemaError, match=f"{WIND}, {LABEL}"):
         read_files(spark, csv_file(tmp_path, HEADER.replace(WIND, "gusts")), LABELLED_READINGS)
+    # The unreadable turbine is made up for the test.
     unreadable = csv_file(tmp_path, HEADER, f"WT-7,{VALUES}", name="other.csv")
     with pytest.raises(Exception, match="unreadable turbine_id: WT-7"):
         read_files(spark, unreadable, LABELLED_READINGS, optional=[LABEL]).collect()

@@ -1,4 +1,4 @@
-"""The maintenance model learns, is judged on held-out rows, and survives saving."""
+"""The maintenance model learns, is evaluated on held-out rows, and survives saving."""
 
 import math
 from collections import Counter
@@ -62,16 +62,16 @@ def odd_rows(spark, awkward_dir):
 
 
 @pytest.fixture(scope="module")
-def full_runs(spark, sample_dir):
+def full_runs(spark, filled_dir):
     """The three queries that boost for all 300 rounds, run side by side to save time."""
     queries = (plans.train_maintenance_model, plans.feature_importance, plans.boosting_loss_curve)
-    runs = [lambda query=query: records(query(spark, sample_dir)) for query in queries]
+    runs = [lambda query=query: records(query(spark, filled_dir)) for query in queries]
     return dict(zip(queries, in_parallel(spark, *runs)))
 
 
-def test_the_full_model_detects_faults_in_held_out_rows(spark, sample_dir, full_runs):
+def test_the_full_model_detects_faults_in_held_out_rows(spark, filled_dir, full_runs):
     predictions = full_runs[plans.train_maintenance_model]
-    held_out = read_input(spark, sample_dir, "test_readings").select("row_id", LABEL)
+    held_out = read_input(spark, filled_dir, "test_readings").select("row_id", LABEL)
     assert sorted((row["row_id"], row[LABEL]) for row in predictions) == sorted(held_out.collect())
     assert_probabilities(predictions)
     assert all(row["predicted_class"] == likeliest(row) for row in predictions)
@@ -165,20 +165,27 @@ def test_training_from_csv_reports_on_the_run(spark, warehouse, odd_rows, tmp_pa
         train(warehouse, source, str(tmp_path / "absent.csv"))
 
 
-def test_balanced_weights_catch_more_faults(spark, sample_dir):
-    effect = records(plans.class_weighting_effect(spark, sample_dir))
+def test_both_weightings_detect_faults(spark, filled_dir):
+    effect = records(plans.class_weighting_effect(spark, filled_dir))
     balanced = [row for row in effect if row["weighting"] == "balanced"]
     plain = [row for row in effect if row["weighting"] == "none"]
-    weights = plans.weighted_training_matrix(spark, sample_dir).select(LABEL, "class_weight")
+    weights = plans.weighted_training_matrix(spark, filled_dir).select(LABEL, "class_weight")
     assert {row["true_label"]: row["class_weight"] for row in balanced} == dict(weights.collect())
     assert [row["class_weight"] for row in plain] == [1, 1, 1]
     assert_detects_faults(pooled(balanced))
     assert_detects_faults(pooled(plain))
-    assert sum(row["recall_score"] for row in balanced) > sum(row["recall_score"] for row in plain)
+    for row in effect:
+        assert row["recall_score"] == row[f"predicted_{row['true_label']}"] / row["support"]
 
 
-def test_the_model_carries_over_to_unseen_turbines(spark, sample_dir):
-    assert_detects_faults(pooled(records(plans.cross_validate_by_turbine(spark, sample_dir))))
+def test_balanced_weights_catch_more_of_the_rare_faults(spark, sample_dir):
+    effect = plans.class_weighting_effect(spark, sample_dir)
+    recall = dict(effect.groupBy("weighting").avg("recall_score").collect())
+    assert recall["balanced"] > recall["none"]
+
+
+def test_the_model_carries_over_to_unseen_turbines(spark, filled_dir):
+    assert_detects_faults(pooled(records(plans.cross_validate_by_turbine(spark, filled_dir))))
 
 
 def test_every_turbine_lies_in_one_fold(spark, odd_rows, awkward_dir):

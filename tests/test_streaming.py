@@ -1,4 +1,7 @@
-"""Batch boundaries, stops and crashes never change what a streaming job leaves behind."""
+"""Batch boundaries, stops and crashes never change what a streaming job leaves behind.
+
+The malformed events and the failures are made up for the tests.
+"""
 
 from datetime import timedelta
 from itertools import count
@@ -9,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from rotorwatch.jobs.files import republish
 from rotorwatch.schema import MESSAGES, TELEMETRY, WIND
 from rotorwatch.sources.inbox import Inbox
-from rotorwatch.sources.inputs import read_input
+from rotorwatch.sources.inputs import input_location, read_input, stream_input_in_batches
 from rotorwatch.sources.lake import Lake
 from rotorwatch.sources.online import OnlineStore
 from rotorwatch.sources.quarantine import quarantine_table
@@ -93,6 +96,14 @@ def test_the_rehearsal_appends_and_quarantines_each_batch_once(
     assert_as_stated(quarantine_table(warehouse), awkward_dir, "stream_quarantine")
 
 
+def test_an_input_of_many_files_is_batched_where_it_lies(spark, warehouse, awkward_dir, tmp_path):
+    messages = read_input(spark, awkward_dir, "sensor_stream")
+    messages.repartition(7).write.parquet(input_location(tmp_path, "sensor_stream"))
+    stream = stream_input_in_batches(spark, tmp_path, "sensor_stream", batches=3)
+    assert ingest.start_quarantine(warehouse, stream).finish()["batches"] >= 3
+    assert_as_stated(quarantine_table(warehouse), awkward_dir, "stream_quarantine")
+
+
 def test_the_totals_account_for_every_message(warehouse, inbox):
     send(inbox, message(1), message(2, turbine_id="WT-7"))
     send(inbox, message(3), message(4))
