@@ -66,6 +66,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of `df`, which costs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def task_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
     """A task per core, or as near to that as keeps each task between the two sizes."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least_rows))
@@ -81,8 +86,8 @@ def spread(df: DataFrame, from_bytes: int = SPREAD_FROM_BYTES) -> DataFrame:
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if from_bytes <= size < cores * SPREAD_BELOW_BYTES else df
+    is_middling = from_bytes <= estimated_bytes(df) < cores * SPREAD_BELOW_BYTES
+    return df.repartition(cores) if is_middling else df
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:

@@ -24,19 +24,19 @@ REJECTED_FILE_TABLE = "csv_rejected_files"
 def load_csv_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Load CSV files into one typed table and return it; bad files and lines get their own."""
     good_table = warehouse.table(LABELLED_TABLE)
-
-    def load_lines() -> tuple[int, int]:
-        with cached(csv_lines.type_lines(lines)) as typed:
-            good = typed.where("reason IS NULL").drop("reason", "line_text")
-            bad = typed.dropna(subset="reason").select("file_id", "line_no", "line_text", "reason")
-            return good_table.replace(good), warehouse.table(BAD_LINE_TABLE).replace(bad)
-
-    def report_files() -> int:
-        rejected = csv_lines.check_files(lines).where("NOT accepted").drop("accepted")
-        return warehouse.table(REJECTED_FILE_TABLE).replace(rejected)
-
-    line_counts, files = in_parallel(warehouse.spark, load_lines, report_files)
-    log.info("%d lines loaded, %d lines quarantined, %d files rejected", *line_counts, files)
+    with (
+        cached(csv_lines.describe_files(lines)) as files,
+        cached(csv_lines.type_lines(lines, files)) as typed,
+    ):
+        loaded = good_table.replace(typed.where("reason IS NULL").drop("reason", "line_text"))
+        bad = typed.dropna(subset="reason").select("file_id", "line_no", "line_text", "reason")
+        rejected = csv_lines.check_files(files).where("NOT accepted").drop("accepted")
+        set_aside = in_parallel(
+            warehouse.spark,
+            lambda: warehouse.table(BAD_LINE_TABLE).replace(bad),
+            lambda: warehouse.table(REJECTED_FILE_TABLE).replace(rejected),
+        )
+    log.info("%d lines loaded, %d lines quarantined, %d files rejected", loaded, *set_aside)
     return good_table.read()
 
 

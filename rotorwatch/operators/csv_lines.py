@@ -24,31 +24,42 @@ _IS_DATA = r"line_no > 1 AND line_text NOT IN ('', '\r')"
 _CONTENT = r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
 
 
-def check_files(lines: DataFrame) -> DataFrame:
-    """Per file: whether its header has every required column, and which it lacks."""
-    files = lines.groupBy("file_id").agg(F.expr(f"count_if({_IS_DATA}) AS data_lines"))
-    missing = names_where({name: F.isnull(_position(name)) for name in REQUIRED})
+def describe_files(lines: DataFrame) -> DataFrame:
+    """Per file: its data lines, its header's width and where each known column first occurs."""
+    header = F.regexp_replace(F.expr(_CONTENT), f"^{BYTE_ORDER_MARK}", "")
+    marked = lines.withColumn("header", F.when(F.col("line_no") == 1, header))
+    places = {name: f"int(nullif(max(array_position(names, '{name}')), 0))" for name in COLUMNS}
     return (
-        files.join(_headers(lines), "file_id", "left")
-        .withColumn("missing_columns", missing)
-        .selectExpr(
-            "file_id",
-            "missing_columns = '' AS accepted",
-            "missing_columns",
-            f"{_position(LABEL)} IS NOT NULL AS has_label",
-            "data_lines",
+        with_costly_columns(marked, {"names": text.csv_fields("header")})
+        .groupBy("file_id")
+        .agg(
+            F.expr(f"count_if({_IS_DATA}) AS data_lines"),
+            F.expr("max(size(names)) AS width"),
+            *[F.expr(f"{place} AS {_position(name)}") for name, place in places.items()],
         )
     )
 
 
-def type_lines(lines: DataFrame) -> DataFrame:
+def check_files(files: DataFrame) -> DataFrame:
+    """For each of the described files: whether it has every required column, and which it lacks."""
+    missing = names_where({name: F.isnull(_position(name)) for name in REQUIRED})
+    return files.withColumn("missing_columns", missing).selectExpr(
+        "file_id",
+        "missing_columns = '' AS accepted",
+        "missing_columns",
+        f"{_position(LABEL)} IS NOT NULL AS has_label",
+        "data_lines",
+    )
+
+
+def type_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The data lines of the accepted files, typed. A bad one has a `reason` and its `line_text`.
 
     A good line has as many fields as its header, an integer turbine, sensors that are numbers,
     empty or `nan`, and a label that is an integer or empty.
     """
-    headers = _headers(lines).dropna(subset=[_position(name) for name in REQUIRED])
-    data = lookup_join(spread(lines.where(_IS_DATA)), headers, "file_id", "inner")
+    accepted = files.dropna(subset=[_position(name) for name in REQUIRED])
+    data = lookup_join(spread(lines.where(_IS_DATA)), accepted, "file_id", "inner")
     content = data.withColumn("content", F.expr(_CONTENT))
     split = with_costly_columns(content, {"fields": text.csv_fields("content")})
     positions = f"array({', '.join(map(_position, COLUMNS))})"
@@ -72,18 +83,6 @@ def type_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per file, its header's width and where each known column first occurs, from 1."""
-    content = F.regexp_replace(F.expr(_CONTENT), f"^{BYTE_ORDER_MARK}", "")
-    first = lines.where("line_no = 1").withColumn("content", content)
-    places = {name: f"int(nullif(array_position(names, '{name}'), 0))" for name in COLUMNS}
-    return with_costly_columns(first, {"names": text.csv_fields("content")}).selectExpr(
-        "file_id",
-        "size(names) AS width",
-        *[f"{place} AS {_position(name)}" for name, place in places.items()],
-    )
-
-
 def _position(name: str) -> str:
     return f"{name}_position"
 

@@ -22,7 +22,7 @@ def labelled_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered CSV file has the required columns, and which it lacks."""
-    return csv_lines.check_files(read_input(spark, data_dir, "csv_lines"))
+    return csv_lines.check_files(csv_lines.describe_files(read_input(spark, data_dir, "csv_lines")))
 
 
 def encode_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from rotorwatch.jobs.lake import merge_backlog, verify
 from rotorwatch.operators.quality import column_profile
 from rotorwatch.plans.staging import warehouse_with_lake
 from rotorwatch.sources.inputs import read_input, stream_input
-from rotorwatch.sources.lake import Lake
+from rotorwatch.sources.lake import Lake, buckets_for
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming.ingest import Push, start_ingest
 
@@ -16,7 +16,8 @@ from rotorwatch.streaming.ingest import Push, start_ingest
 def lake_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's columns and how well they are filled, after a fresh set-up and a first load."""
     warehouse = Warehouse.scratch(spark)
-    Lake(warehouse).create(recreate=True).append(read_input(spark, data_dir, "sensor_telemetry"))
+    history = read_input(spark, data_dir, "sensor_telemetry")
+    Lake(warehouse).create(recreate=True, buckets=buckets_for(history)).append(history)
     return column_profile(Lake(warehouse).create().read())
 
 

@@ -12,7 +12,7 @@ from rotorwatch.model.registry import ModelRegistry
 from rotorwatch.model.training import fit
 from rotorwatch.operators.features import with_features
 from rotorwatch.sources.inputs import read_input
-from rotorwatch.sources.lake import Lake
+from rotorwatch.sources.lake import Lake, buckets_for
 from rotorwatch.sources.online import OnlineStore
 from rotorwatch.sources.warehouse import Warehouse
 
@@ -23,7 +23,8 @@ AS_OF = datetime(2026, 6, 1)
 def warehouse_with_lake(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose lake holds the folder's telemetry."""
     warehouse = Warehouse.scratch(spark)
-    Lake(warehouse).create().append(read_input(spark, data_dir, "sensor_telemetry"))
+    history = read_input(spark, data_dir, "sensor_telemetry")
+    Lake(warehouse).create(buckets=buckets_for(history)).append(history)
     return warehouse
 
 

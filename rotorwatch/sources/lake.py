@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructType
 
+from rotorwatch.cluster import estimated_bytes
 from rotorwatch.functions.times import EVENT_DATE, on_dates
 from rotorwatch.operators.features import clean_sensors
 from rotorwatch.operators.fleet import of_turbines
@@ -27,6 +28,9 @@ from rotorwatch.sources.warehouse import Warehouse
 TABLE_NAME = "sensor_telemetry"
 VIEW_NAME = "sensor_telemetry_view"
 DEFAULT_BUCKETS = 8
+# A lake that starts with a history gets about one bucket for this much of it, within these bounds.
+BUCKET_BYTES = 16 * 1024**3
+MIN_BUCKETS, MAX_BUCKETS = 4, 1024
 # Up to this many buckets, each task of an append writes its own files; no shuffle is needed.
 DIRECT_WRITE_BUCKETS = 16
 # A list of up to this many turbines is pushed into the scan; a longer one is joined.
@@ -36,6 +40,11 @@ _LAYOUT = struct_of(copies=LongType(), event_date=DateType(), turbine_bucket=Int
 _STORED = StructType([*TELEMETRY, *_LAYOUT])
 
 
+def buckets_for(readings: DataFrame) -> int:
+    """A number of buckets that suits a lake of these readings."""
+    return min(max(estimated_bytes(readings) // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
+
+
 class Lake:
     """The lake table of a warehouse. Its ten data columns are all nullable; it has no label."""
 

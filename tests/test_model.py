@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,16 +63,16 @@ def odd_rows(spark, awkward_dir):
 
 
 @pytest.fixture(scope="module")
-def full_runs(spark, filled_dir):
+def full_runs(spark, awkward_dir):
     """The three queries that boost for all 300 rounds, run side by side to save time."""
     queries = (plans.train_maintenance_model, plans.feature_importance, plans.boosting_loss_curve)
-    runs = [lambda query=query: records(query(spark, filled_dir)) for query in queries]
+    runs = [lambda query=query: records(query(spark, awkward_dir)) for query in queries]
     return dict(zip(queries, in_parallel(spark, *runs)))
 
 
-def test_the_full_model_detects_faults_in_held_out_rows(spark, filled_dir, full_runs):
+def test_the_full_model_detects_faults_in_held_out_rows(spark, awkward_dir, full_runs):
     predictions = full_runs[plans.train_maintenance_model]
-    held_out = read_input(spark, filled_dir, "test_readings").select("row_id", LABEL)
+    held_out = read_input(spark, awkward_dir, "test_readings").select("row_id", LABEL)
     assert sorted((row["row_id"], row[LABEL]) for row in predictions) == sorted(held_out.collect())
     assert_probabilities(predictions)
     assert all(row["predicted_class"] == likeliest(row) for row in predictions)
@@ -129,6 +130,24 @@ def test_a_reloaded_model_gives_the_same_scores(warehouse, odd_rows, recipe):
         loaded.score(features.drop("thermal_stress"))
 
 
+def test_losing_cached_blocks_does_not_change_the_model(spark, odd_rows):
+    def lose_blocks():
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().master()
+        while not is_done.wait(0.05):
+            for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                blocks.removeRdd(cached, False)
+
+    def disturbed_fit():
+        try:
+            return fit(odd_rows, BRIEF)
+        finally:
+            is_done.set()
+
+    is_done, features = Event(), with_features(odd_rows)
+    model, _ = in_parallel(spark, disturbed_fit, lose_blocks)
+    assert_same_rows(model.score(features), fit(odd_rows, BRIEF).score(features))
+
+
 def test_the_registry_serves_the_newest_model_or_says_there_is_none(warehouse, odd_rows):
     with pytest.raises(MissingModelError, match="run the training job"):
         ModelRegistry(warehouse).load()

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from rotorwatch.operators.csv_lines import type_lines
+from rotorwatch.operators.csv_lines import describe_files, type_lines
 from rotorwatch.operators.events import malformed, type_events, well_formed
 from rotorwatch.plans.catalog import QUERIES
 from rotorwatch.sources.inputs import read_input
@@ -69,7 +69,8 @@ def test_a_ranking_drops_the_also_rans_before_its_shuffle(spark, sample_dir):
 
 def test_text_is_parsed_once_in_code_that_gets_compiled(spark, sample_dir):
     events = type_events(read_input(spark, sample_dir, "sensor_stream"))
-    lines = type_lines(read_input(spark, sample_dir, "csv_lines"))
+    texts = read_input(spark, sample_dir, "csv_lines")
+    lines = type_lines(texts, describe_files(texts))
     requests = QUERIES["manual_request_validation"](spark, sample_dir)
     assert physical_plan(well_formed(events)).count("as double") == 8
     for df in (events, well_formed(events), malformed(events), lines, requests):
