@@ -20,6 +20,7 @@ from rotorwatch.model.training import fit
 from rotorwatch.operators.decisions import decide
 from rotorwatch.operators.features import with_features
 from rotorwatch.operators.metrics import confusion_matrix, outcomes
+from rotorwatch.operators.reshape import non_null
 from rotorwatch.schema import CLASSES, LABEL, PROBABILITIES, SENSORS
 
 # A study trains several models to compare them, so by default it boosts briefly: a thirtieth of
@@ -58,7 +59,7 @@ def cross_validate_by_turbine(
     """Predict each fold of turbines with a model learned from the other folds alone."""
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
-    rows = labelled(readings.dropna(subset="turbine_id"))
+    rows = labelled(non_null(readings, "turbine_id"))
     rows = rows.withColumn("fold", F.expr(f"int(pmod(turbine_id, {folds}))"))
     counts = rows.groupBy("fold", LABEL).count().collect()
 

@@ -10,6 +10,7 @@ from rotorwatch.functions.times import micros_between
 from rotorwatch.operators.decisions import decide, valid_scores
 from rotorwatch.operators.latest import greatest_row
 from rotorwatch.operators.ordering import Running, SlicedOrder
+from rotorwatch.operators.reshape import non_null
 
 # A turbine's standing decision is the one that is greatest in these columns.
 STANDING = ("scored_at", "score_id", "decision")
@@ -17,7 +18,7 @@ STANDING = ("scored_at", "score_id", "decision")
 
 def turbine_decisions(scores: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The decisions of the valid scores that belong to a turbine."""
-    return decide(valid_scores(scores.dropna(subset="turbine_id")), thresholds)
+    return decide(valid_scores(non_null(scores, "turbine_id")), thresholds)
 
 
 def episodes(scores: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions import text
 from rotorwatch.functions.numbers import names_where
-from rotorwatch.operators.reshape import with_costly_columns
+from rotorwatch.operators.reshape import non_null, with_costly_columns
 from rotorwatch.schema import MESSAGES, READING, SENSORS, require_columns
 
 ENVELOPE = ("message_id", "received_at")
@@ -68,7 +68,7 @@ def encode_events(readings: DataFrame, *keep: str) -> DataFrame:
     of a reading and those in `keep`, so a label never leaks into the stream.
     """
     require_columns(readings.columns, READING, "the readings")
-    return readings.dropna(subset=["event_time", "turbine_id"]).select(
+    return non_null(readings, "event_time", "turbine_id").select(
         *keep,
         text.format_time("event_time").alias("event_time"),
         F.expr("string(turbine_id) AS turbine_id"),

@@ -14,7 +14,7 @@ from rotorwatch.operators.features import with_features
 from rotorwatch.operators.joins import lookup_join
 from rotorwatch.operators.latest import greatest_row
 from rotorwatch.operators.ordering import Running, SlicedOrder, number_rows
-from rotorwatch.operators.reshape import rows_of
+from rotorwatch.operators.reshape import non_null, rows_of
 from rotorwatch.schema import FEATURES, INDICATORS, ROTOR, SENSORS, SchemaError, require_columns
 
 # Where the made-up clock of a file without times starts.
@@ -102,7 +102,7 @@ def offline_rows(
 ) -> DataFrame:
     """Feature rows from a file without times: each turbine's rows an hour apart, in file order."""
     require_columns(readings.columns, ["row_id", "turbine_id", *SENSORS], "the feature source")
-    typed = readings.dropna(subset="turbine_id").selectExpr(
+    typed = non_null(readings, "turbine_id").selectExpr(
         "row_id",
         "bigint(turbine_id) AS turbine_id",
         *[f"double({sensor}) AS {sensor}" for sensor in SENSORS],
@@ -161,7 +161,7 @@ def point_in_time(
         )
 
     asked = requests.select("request_id", "turbine_id", "requested_at")
-    known = history.dropna(subset=["turbine_id", "event_time"])
+    known = non_null(history, "turbine_id", "event_time")
     order = SlicedOrder.of(timeline(asked, known), ["turbine_id"], ["requested_at", "request_id"])
     if order.has_large_ties():
         known = known.distinct()
@@ -203,7 +203,7 @@ def online_lookup(
 def freshness(online: DataFrame, lake: DataFrame) -> DataFrame:
     """Per turbine, whether the online table has kept up with the lake, and by how many rows not."""
     stored = online.selectExpr("turbine_id", "event_time AS online_time")
-    times = lake.select("turbine_id", "event_time").dropna()
+    times = non_null(lake, "turbine_id", "event_time").select("turbine_id", "event_time")
     in_lake = (
         lookup_join(times, stored, "turbine_id", "left")
         .groupBy("turbine_id")

@@ -12,7 +12,7 @@ from rotorwatch.operators.decisions import decide, describe, valid_scores
 from rotorwatch.operators.feature_view import servable
 from rotorwatch.operators.joins import lookup_join
 from rotorwatch.operators.latest import greatest_row
-from rotorwatch.operators.reshape import rows_of
+from rotorwatch.operators.reshape import non_null, rows_of
 from rotorwatch.schema import FEATURES, POWER, PROBABILITIES, ROTOR, SENSORS, VIBRATION
 
 KEY_READINGS = (ROTOR, POWER, "thermal_stress", VIBRATION)
@@ -36,7 +36,7 @@ def turbines_not_found(online: DataFrame, monitored: DataFrame) -> DataFrame:
 
 def latest_decisions(scores: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The decision on each turbine's latest valid score."""
-    candidates = valid_scores(scores.dropna(subset="turbine_id"))
+    candidates = valid_scores(non_null(scores, "turbine_id"))
     latest = greatest_row(candidates, ["scored_at", "score_id", "prob_suggested", "prob_urgent"])
     return decide(latest, thresholds)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.numbers import in_range, rounded
 from rotorwatch.functions.times import EVENT_DATE, period_start
 from rotorwatch.operators.features import clean_sensors
+from rotorwatch.operators.reshape import non_null
 from rotorwatch.schema import BEARING, OIL, POWER, READING, ROTOR, VIBRATION, WIND
 
 _EXACT = {"readings": "count(*)", "first_event": "min(event_time)", "last_event": "max(event_time)"}
@@ -88,7 +89,7 @@ def lake_growth(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def daily_kpis(readings: DataFrame) -> DataFrame:
     """KPIs by date and turbine, replayed rows counted once; a null turbine is the whole fleet."""
-    placed = clean_sensors(readings.dropna(subset=["event_time", "turbine_id"]))
+    placed = clean_sensors(non_null(readings, "event_time", "turbine_id"))
     dated = placed.select(*READING).distinct().withColumn("event_date", F.expr(EVENT_DATE))
     keys = ["event_date", "turbine_id"]
     return dated.groupingSets([keys, ["event_date"]], *keys).agg(*map(kpi, DAILY))

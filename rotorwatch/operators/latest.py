@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from rotorwatch.operators.features import clean_sensors, with_features
+from rotorwatch.operators.reshape import non_null
 from rotorwatch.schema import FEATURES, SENSORS, TIME, struct_of
 
 # For each feature in model order, its value and the event that this was taken from.
@@ -93,7 +94,7 @@ def _from_origins(rows: DataFrame, known: Sequence[str], greatest_of: Sequence[s
 
 
 def _placed(readings: DataFrame) -> DataFrame:
-    return readings.dropna(subset=["turbine_id", "event_time"])
+    return non_null(readings, "turbine_id", "event_time")
 
 
 def _candidate(feature: str, order: str) -> str:

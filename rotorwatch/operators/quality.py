@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.operators.features import clean_sensors
-from rotorwatch.operators.reshape import rows_of
+from rotorwatch.operators.reshape import non_null, rows_of
 from rotorwatch.schema import SENSOR_RANGES, SENSORS
 
 DRIFT_BINS = 10
@@ -66,7 +66,7 @@ def sensor_profile(readings: DataFrame) -> DataFrame:
             "last_valid_time": f"max(IF({_within(sensor)}, event_time, NULL))",
         }
 
-    turbines = clean_sensors(readings.dropna(subset="turbine_id")).groupBy("turbine_id")
+    turbines = clean_sensors(non_null(readings, "turbine_id")).groupBy("turbine_id")
     return turbines.agg(rows_of(map(counts, SENSORS)))
 
 

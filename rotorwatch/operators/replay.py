@@ -13,6 +13,7 @@ from rotorwatch.operators.events import encode_events
 from rotorwatch.operators.features import clean_sensors
 from rotorwatch.operators.fleet import of_turbines
 from rotorwatch.operators.ordering import Running, SlicedOrder, number_rows
+from rotorwatch.operators.reshape import non_null
 from rotorwatch.schema import SENSORS, require_columns
 
 CARRIED = ("row_id", "turbine_id", *SENSORS)
@@ -27,7 +28,7 @@ def interleave(readings: DataFrame, turbines: DataFrame | None = None) -> DataFr
     `turn` numbers each turbine's rows in file order, and `position` numbers all rows by turn
     and then turbine. The label is never carried.
     """
-    rows = _unlabelled(readings).dropna(subset="turbine_id")
+    rows = non_null(_unlabelled(readings), "turbine_id")
     in_file_order = SlicedOrder.of(readings, ["turbine_id"], ["row_id"])
     if turbines is not None:
         rows = of_turbines(rows, turbines)

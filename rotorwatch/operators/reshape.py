@@ -21,6 +21,11 @@ def fixed_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> Dat
     return spark.sql("SELECT 1").select(rows_of(rows))
 
 
+def non_null(df: DataFrame, *names: str) -> DataFrame:
+    """The rows that have all of these columns. Unlike `dropna`, this reaches the file scan."""
+    return df.where(" AND ".join(f"{name} IS NOT NULL" for name in names))
+
+
 def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add or replace columns that are evaluated once per row, however they are used afterwards.
 

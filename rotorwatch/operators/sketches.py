@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.times import EVENT_DATE
 from rotorwatch.operators.features import clean_sensors
-from rotorwatch.operators.reshape import rows_of
+from rotorwatch.operators.reshape import non_null, rows_of
 from rotorwatch.schema import SENSORS
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -60,7 +60,7 @@ def daily_quantiles(readings: DataFrame, percentiles: Sequence[int] = PERCENTILE
             "estimates": f"percentile_approx({sensor}, array({fractions}), {RANK_ACCURACY})",
         }
 
-    timed = clean_sensors(readings.dropna(subset="event_time")).coalesce(MAX_SCAN_TASKS)
+    timed = clean_sensors(non_null(readings, "event_time")).coalesce(MAX_SCAN_TASKS)
     days = timed.groupBy(F.expr(f"{EVENT_DATE} AS event_date")).agg(rows_of(map(summary, SENSORS)))
     each_percentile = rows_of(
         {"percentile": percentile, "approx_value": f"estimates[{index}]"}

@@ -11,6 +11,7 @@ from rotorwatch.functions.numbers import rounded
 from rotorwatch.functions.times import interval, micros_between, period_start
 from rotorwatch.operators.features import clean_sensors
 from rotorwatch.operators.ordering import Running, SlicedOrder
+from rotorwatch.operators.reshape import non_null
 from rotorwatch.schema import BEARING, OIL, VIBRATION
 
 TREND_WINDOW = timedelta(hours=24)
@@ -36,7 +37,7 @@ def health_trend(readings: DataFrame, window: timedelta = TREND_WINDOW) -> DataF
     window and once, a block later, where it leaves; a row's window is then what has entered its
     block so far plus what has yet to leave it. Both are running totals.
     """
-    placed = clean_sensors(readings.dropna(subset=["turbine_id", "event_time"]))
+    placed = clean_sensors(non_null(readings, "turbine_id", "event_time"))
     instants = placed.groupBy("turbine_id", "event_time").agg(
         *[F.expr(f"{value} AS {name}") for name, (_, value) in _PARTS.items()]
     )
@@ -65,7 +66,7 @@ def gaps(readings: DataFrame, limit: timedelta = GAP_LIMIT) -> DataFrame:
     first and last time. A turbine then has one row per period, however often it reports.
     """
     periods = (
-        readings.dropna(subset=["turbine_id", "event_time"])
+        non_null(readings, "turbine_id", "event_time")
         .groupBy("turbine_id", period_start("event_time", limit))
         .agg(F.expr("min(event_time) AS gap_end"), F.expr("max(event_time) AS last_time"))
     )

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rotorwatch.cluster import scratch_folder, task_count
 from rotorwatch.functions.times import utc_clock
@@ -27,6 +28,8 @@ LEAST_TASK_ROWS = 25_000
 MOST_TASK_ROWS = 4_000_000
 WHOLE_BACKLOG = 0
 
+_CORRUPT = "_corrupt_record"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -66,13 +69,11 @@ class Inbox:
         if storage.is_file(path):
             # The file source takes folders and patterns only; this pattern matches just the file.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
-        return _with_arrival(reader.load(path, self.file_format, schema))
+        return self._load(self.spark.readStream.options(**options), path, schema)
 
     def backlog(self, schema: StructType = MESSAGES) -> DataFrame:
         """All rows delivered so far, as a batch."""
-        reader = self.spark.read.options(recursiveFileLookup=True)
-        return _with_arrival(reader.load(self.location, self.file_format, schema))
+        return self._load(self.spark.read, self.location, schema)
 
     def publish(self, rows: DataFrame, order: Sequence[str] = ()) -> int:
         """Deliver `rows` all at once, and return the number of files.
@@ -106,18 +107,26 @@ class Inbox:
         files = replace(self, rows_per_file=rows_per_file).publish(rows, order)
         return self.stream(rows.schema, max(files // batches, 1))
 
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
+    ) -> DataFrame:
+        reader = reader.option("recursiveFileLookup", True)
+        if self.file_format == "json" and schema == MESSAGES:
+            # A line that is no JSON takes the place of the time, and so is quarantined whole.
+            lines = reader.json(path, StructType([*schema, StructField(_CORRUPT, StringType())]))
+            rows = lines.withColumn("event_time", F.coalesce(_CORRUPT, "event_time"))
+        else:
+            rows = reader.load(path, self.file_format, schema)
+        if "received_at" in schema.names:
+            # A message without an arrival time counts as received when its file was written.
+            written = utc_clock("_metadata.file_modification_time")
+            rows = rows.withColumn("received_at", F.coalesce("received_at", written))
+        return rows.select(schema.names)
+
     def _tasks(self, rows: int) -> int:
         return task_count(self.spark, rows, LEAST_TASK_ROWS, MOST_TASK_ROWS)
 
 
-def _with_arrival(rows: DataFrame) -> DataFrame:
-    """A message without `received_at` counts as received when its file was written."""
-    if "received_at" not in rows.columns:
-        return rows
-    written = utc_clock("_metadata.file_modification_time")
-    return rows.withColumn("received_at", F.coalesce("received_at", written))
-
-
 def _writing_order(name: str) -> tuple[int, int]:
     """The task and file counter in a name like `part-00003-<job>-c012.snappy.parquet`."""
     parts = name.partition(".")[0].split("-")

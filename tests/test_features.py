@@ -28,6 +28,7 @@ from rotorwatch.schema import (
 )
 from rotorwatch.sources.inputs import input_location, read_input
 from rotorwatch.sources.online import OnlineStore
+from tests.awkward import TICK
 from tests.support import assert_same_rows, at, column, frame, reading, records, serving_features
 
 
@@ -122,9 +123,23 @@ def test_overwriting_stamps_the_written_rows_and_can_be_repeated(
         assert (started <= row["event_time"] <= utc_now()) == (row["batch_no"] is not None)
 
 
-def test_expiry_drops_exactly_the_rows_past_their_retention(online):
-    kept = online.read().where("event_time >= TIMESTAMP_NTZ '2026-05-02 00:00:00'")
-    assert set(column(online.expire(AS_OF), "expired")) == {True, False}
+def test_materializing_takes_valid_rows_that_are_newer_than_the_stored_ones(spark, warehouse):
+    oldest = AS_OF - timedelta(days=730)
+    offered = {1: oldest - TICK, 2: oldest, 3: AS_OF, 4: AS_OF + TICK, 5: AS_OF, 6: AS_OF}
+    history = [reading(turbine, time, created_time=at()) for turbine, time in offered.items()]
+    stored = [reading(5, AS_OF), reading(6, AS_OF - TICK)]
+    OnlineStore(warehouse).restore(frame(spark, ONLINE_READINGS, stored))
+    result = materialize_online(warehouse, frame(spark, FEATURE_HISTORY, history), AS_OF)
+    sources = dict(result.select("turbine_id", "source").collect())
+    assert sources == {2: "offline", 3: "offline", 5: "online", 6: "offline"}
+
+
+def test_expiry_drops_exactly_the_rows_past_their_retention(spark, warehouse):
+    ages = {1: timedelta(days=30) + TICK, 2: timedelta(days=30), 3: timedelta(days=-1)}
+    stored = [reading(turbine, AS_OF - age) for turbine, age in ages.items()]
+    online = OnlineStore(warehouse).restore(frame(spark, ONLINE_READINGS, stored))
+    kept = online.read().where("turbine_id != 1")
+    assert column(online.expire(AS_OF).where("expired"), "turbine_id") == [1]
     assert_same_rows(online.read(), kept)
     assert not any(column(online.expire(AS_OF), "expired"))
-    assert any(column(online.expire(AS_OF, timedelta(days=2)), "expired"))
+    assert column(online.expire(AS_OF, timedelta(days=2)).where("expired"), "turbine_id") == [2]

@@ -61,6 +61,7 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     plan = physical_plan(QUERIES["power_curve_performance"](spark, sample_dir))
     assert "LessThanOrEqual(wind_speed_mps,40.0)" in plan
     assert "humidity_pct" not in plan
+    assert "IsNotNull(event_time)" in physical_plan(QUERIES["telemetry_gaps"](spark, sample_dir))
 
 
 def test_a_ranking_drops_the_also_rans_before_its_shuffle(spark, sample_dir):

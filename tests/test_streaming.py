@@ -3,6 +3,7 @@
 The malformed events and the failures are made up for the tests.
 """
 
+import json
 from datetime import timedelta
 from itertools import count
 
@@ -180,6 +181,14 @@ def test_republished_readings_can_be_ingested(spark, warehouse, tmp_path, file_f
     assert records(Lake(warehouse).read()) == [sent]
 
 
+def test_a_line_that_is_no_json_is_quarantined_whole(spark, warehouse, tmp_path):
+    cut_off = '{"turbine_id": "1", "rotor_sp'
+    (tmp_path / "events.json").write_text(f"{json.dumps(message(1), default=str)}\n{cut_off}\n")
+    inbox = Inbox(spark, str(tmp_path / "events.json"), "json")
+    assert start_ingest(warehouse, inbox.stream()).finish()["persisted"] == 1
+    assert column(quarantine_table(warehouse).read(), "first_bad_text") == [cut_off]
+
+
 def test_a_missing_inbox_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
         Inbox(spark, str(tmp_path / "absent")).stream()
