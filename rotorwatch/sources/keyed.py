@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rotorwatch.sources.tables import Batch, Table
-
-# A reader has to merge at most this many writes.
-MAX_UNMERGED_WRITES = 32
+from rotorwatch.sources.tables import Batch, Change, Table
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose rows of the same key are combined by `merge`, an aggregation.
 
-    An upsert only appends its rows, and readers apply `merge`. The table is rewritten once the
-    appended rows are as many as the settled ones, or too many writes are waiting. A small batch
-    therefore costs little however large the table is.
+    An upsert appends its rows, and readers apply `merge` to whatever has not been consolidated
+    yet. A small batch therefore costs little, however large the table is.
     """
 
     table: Table
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Change
 
     def create(self, schema: StructType) -> KeyedTable:
         """Create an empty table if there is none."""
@@ -42,13 +37,10 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Combine rows, at most one per key, with those in the table, in one atomic commit."""
-        *waiting, settled = sorted(self.table.head().folders.values()) or [1]
-        if sum(waiting) < settled and len(waiting) + 1 < MAX_UNMERGED_WRITES:
-            self.table.append(rows, batch)
-        else:
-            self.table.update(lambda stored: self.merge(stored.unionByName(rows)), batch=batch)
+        self.table.append(rows, batch, consolidate=False)
+        self.table.consolidate(self.merge)
 
-    def update(self, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
+    def update(self, change: Change, batch: Batch | None = None) -> None:
         """Replace the rows, one per key, with `change` of them."""
         version = self.version()
         self.table.update(lambda _: change(self.read(version)), batch=batch, version=version)

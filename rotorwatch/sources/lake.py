@@ -72,7 +72,7 @@ class Lake:
         rows = clean_sensors(readings.select(*READING)).withColumns(layout)
         if self._buckets() > DIRECT_WRITE_BUCKETS:
             rows = self.table.clustered(rows)
-        return self.table.append(rows, batch)
+        return self.table.append(rows, batch, consolidate=False)
 
     def read(self) -> DataFrame:
         """Every reading of the current snapshot."""

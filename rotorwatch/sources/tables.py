@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,9 +33,12 @@ CREATE, APPEND, REWRITE = "create", "append", "rewrite"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # How long a long-running writer leaves the data it replaced in place, for readers in progress.
 READER_GRACE_SECONDS = 3600
+# Beyond this many writes, a stream's appends would make commits and reads slow.
+MAX_WRITES = 64
 
 # Values of a table's first partition column; None stands for the whole table.
 Partitions = Collection[object] | None
+Change = Callable[[DataFrame], DataFrame]
 
 
 class MissingTableError(FileNotFoundError):
@@ -72,11 +77,21 @@ class Commit:
     def columns(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema))
 
-    def folders_of(self, partitions: Partitions) -> list[str]:
+    def folders_of(self, partitions: Partitions) -> set[str]:
         if partitions is None:
-            return list(self.folders)
+            return set(self.folders)
         wanted = {NULL_PARTITION if each is None else str(each) for each in partitions}
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
+        return {folder for folder in self.folders if folder.rpartition("=")[2] in wanted}
+
+    def writes(self) -> dict[str, int]:
+        """The rows of each write that the table still uses."""
+        return {_write_of(folder): rows for folder, rows in self.folders.items()}
+
+    def small_folders(self) -> set[str]:
+        """The folders of the largest write that all smaller ones match in rows, and of those."""
+        sizes = sorted(self.writes().values())
+        matched = [size for size, below in zip(sizes[1:], accumulate(sizes)) if size <= below]
+        return {folder for folder, rows in self.folders.items() if matched and rows <= matched[-1]}
 
 
 class Table:
@@ -130,14 +145,12 @@ class Table:
     def read(self, partitions: Partitions = None, version: int | None = None) -> DataFrame:
         """The rows as they stand now, or at `version`; later writes do not change the result."""
         commit = self.at(version)
-        paths = [f"{self.location}/{folder}" for folder in commit.folders_of(partitions)]
-        stored = commit.columns().add("generation", "string").add("write", "string")
-        return self._scan(stored, paths, basePath=self.location).select(commit.columns().names)
+        return self._read(commit, commit.folders_of(partitions))
 
     def read_files(self, schema: StructType) -> DataFrame:
         """The rows of every file in the table's generation, whether or not a commit lists it."""
-        paths = [f"{self.location}/{each}" for each in _ancestors(self.head().folders, depth=1)]
-        return self._scan(schema, paths, recursiveFileLookup="true")
+        generations = set(map(_generation_of, self.head().folders))
+        return self._scan(schema, generations, recursiveFileLookup="true")
 
     def history(self) -> DataFrame:
         """One row per commit since the table was last created."""
@@ -165,36 +178,52 @@ class Table:
         """Shuffle rows so that they make few large files; a hot partition still gets many tasks."""
         return df.hint("rebalance", *self.partition_by)
 
-    def append(self, df: DataFrame, batch: Batch | None = None) -> int:
-        """Add rows."""
+    def append(self, df: DataFrame, batch: Batch | None = None, consolidate: bool = True) -> int:
+        """Add rows. With `consolidate`, small writes are gathered whenever there are too many."""
         base = self._head_or_blank()
-        return self._write(base, APPEND, _fitted(df, base, self.location), (), batch)
+        rows = self._write(base, APPEND, _fitted(df, base, self.location), set(), batch)
+        if consolidate and len(self._head.writes()) > MAX_WRITES:
+            self.consolidate(self.clustered)
+        return rows
 
     def replace(self, df: DataFrame, partitions: Partitions = None) -> int:
         """Swap in `df` for the whole table, or for some partitions while the others stay."""
         base = self._head_or_blank()
         rows = df if partitions is None else _fitted(df, base, self.location)
-        return self._write(base, REWRITE, rows, partitions, None)
+        return self._write(base, REWRITE, rows, base.folders_of(partitions), None)
 
     def update(
         self,
-        change: Callable[[DataFrame], DataFrame],
+        change: Change,
         partitions: Partitions = None,
         batch: Batch | None = None,
         version: int | None = None,
     ) -> int:
         """Replace the rows with `change` of them. Rows appended since they were read stay."""
         base = self.at(version)
-        changed = _fitted(change(self.read(partitions, base.version)), base, self.location)
-        return self._write(base, REWRITE, changed, partitions, batch)
+        return self._rewrite(base, base.folders_of(partitions), change, batch)
+
+    def consolidate(self, merge: Change) -> None:
+        """Rewrite the small writes as `merge` of their rows, unless another rewrite intervenes.
+
+        Each write that is spared outweighs all smaller ones together. So few are left, and a row
+        is only rewritten when the write that holds it can double.
+        """
+        base = self.head()
+        if small := base.small_folders():
+            with suppress(ConflictError):
+                self._rewrite(base, small, merge, None)
+
+    def _rewrite(self, base: Commit, folders: set[str], change: Change, batch: Batch | None) -> int:
+        changed = _fitted(change(self._read(base, folders)), base, self.location)
+        return self._write(base, REWRITE, changed, folders, batch)
 
     def _write(
-        self, base: Commit, operation: str, df: DataFrame, replaced: Partitions, batch: Batch | None
+        self, base: Commit, operation: str, df: DataFrame, removed: set[str], batch: Batch | None
     ) -> int:
         if base.includes(batch):
             return 0
-        removed = set(base.folders_of(replaced))
-        generations = _ancestors(set(base.folders) - removed, depth=1)
+        generations = map(_generation_of, base.folders.keys() - removed)
         added, rows = self._write_files(df, min(generations, default=_new_name("generation")))
         while True:
             head = self._head_after(base, operation, batch)
@@ -246,7 +275,7 @@ class Table:
     def _remove_own_stale_writes(self, previous: Commit, current: Commit) -> None:
         """Keep a stream's rewrites from piling up. Folders of other runs are never touched."""
         now = time.monotonic()
-        in_use = _ancestors(previous.folders | current.folders, depth=2)
+        in_use = previous.writes() | current.writes()
         for folder, last_used in list(self._own_writes_last_used.items()):
             if folder in in_use:
                 self._own_writes_last_used[folder] = now
@@ -262,11 +291,16 @@ class Table:
         is_known = version == self._head.version
         return self._head if is_known else Commit(**self._commits.read(version))
 
-    def _scan(self, schema: StructType, paths: Sequence[str], **options: str) -> DataFrame:
-        if not paths:
+    def _read(self, commit: Commit, folders: set[str]) -> DataFrame:
+        stored = commit.columns().add("generation", "string").add("write", "string")
+        return self._scan(stored, folders, basePath=self.location).select(commit.columns().names)
+
+    def _scan(self, schema: StructType, folders: set[str], **options: str) -> DataFrame:
+        if not folders:
             # Rows that are known to be none let Spark drop the joins and unions that they are in.
             nulls = [f"cast(NULL AS {each.dataType.simpleString()}) {each.name}" for each in schema]
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        paths = [f"{self.location}/{folder}" for folder in sorted(folders)]
         return self.spark.read.schema(schema).options(**self.options, **options).parquet(*paths)
 
 
@@ -280,8 +314,12 @@ def _new_name(level: str) -> str:
     return f"{level}={uuid4().hex[:16]}"
 
 
-def _ancestors(folders: Iterable[str], depth: int) -> set[str]:
-    return {"/".join(folder.split("/")[:depth]) for folder in folders}
+def _generation_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
 
 
 def _fitted(df: DataFrame, commit: Commit, location: str) -> DataFrame:

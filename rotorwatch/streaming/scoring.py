@@ -9,11 +9,14 @@ from rotorwatch.functions.times import instant, utc_now
 from rotorwatch.jobs.scoring import Scorer
 from rotorwatch.operators.feature_view import servable
 from rotorwatch.sources.online import OnlineStore
+from rotorwatch.sources.tables import Batch
 from rotorwatch.streaming.runner import Schedule, Stream
 
 STATUS_TABLE = "fleet_status"
 HISTORY_TABLE = "fleet_board_history"
 
+_REFRESHES = "refreshes"
+
 
 def start_what_if_answers(
     scorer: Scorer, requests: DataFrame, schedule: Schedule = Schedule()
@@ -52,11 +55,11 @@ class BoardHistory:
     def refresh(self) -> None:
         """Score the monitored turbines as they stand now, and add that board to the history."""
         version = self._online.rows.version()
-        refreshes = self.table.head().version + 1 if self.table.exists() else 0
+        number = self.table.head().last_batches[_REFRESHES] + 1 if self.table.exists() else 1
         board = self._scorer.board(self._online.read(version), self._monitored)
         stamps = (
-            F.expr(f"{refreshes + 1}L AS refresh_no"),
+            F.expr(f"{number}L AS refresh_no"),
             instant(utc_now()).alias("refreshed_at"),
             F.expr(f"{version}L AS online_version"),
         )
-        self.table.append(board.select(*stamps, "*"))
+        self.table.append(board.select(*stamps, "*"), Batch(_REFRESHES, number))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotorwatch.schema import SchemaError
-from rotorwatch.sources import keyed, tables
+from rotorwatch.sources import tables
 from rotorwatch.sources.keyed import KeyedTable
 from rotorwatch.sources.storage import Storage, Versions
 from rotorwatch.sources.tables import Batch, ConflictError, MissingTableError
@@ -127,38 +127,42 @@ def test_a_writer_clears_away_only_its_own_replaced_files(spark, warehouse, monk
     assert ids(earlier_run) == [0]
 
 
-@pytest.fixture
-def tallies(spark, warehouse):
-    """A keyed table of ten ids whose `tally` adds up."""
-    table = KeyedTable(warehouse.table("tallies"), lambda rows: rows.groupBy("id").agg(summed()))
-    table.create(tally(spark, 10).schema).upsert(tally(spark, 10))
-    return table
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_many_appends_are_consolidated(spark, warehouse, partition_by, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_WRITES", 3)
+    table = warehouse.table("numbers", partition_by)
+    for number in range(8):
+        rows = spark.range(2 * number, 2 * number + 2).selectExpr("id", "id % 2 AS part")
+        table.append(rows, Batch("a", number))
+        assert len(table.head().writes()) <= 3
+    assert ids(table.read()) == list(range(16))
+    assert table.head().includes(Batch("a", 7))
 
 
 def tally(spark, keys):
     return spark.range(keys).selectExpr("id", "1L AS tally")
 
 
-def summed():
-    return F.sum("tally").alias("tally")
+@pytest.fixture
+def tallies(spark, warehouse):
+    """A keyed table of ten ids whose `tally` adds up."""
 
+    def merge(rows):
+        return rows.groupBy("id").agg(F.sum("tally").alias("tally"))
 
-def operations(table):
-    return column(table.history().orderBy("version"), "operation")[2:]
+    table = KeyedTable(warehouse.table("tallies"), merge).create(tally(spark, 10).schema)
+    table.upsert(tally(spark, 10))
+    return table
 
 
-def test_upserts_only_append_until_they_outweigh_the_table(spark, tallies):
+def test_small_upserts_never_rewrite_the_bulk_of_a_table(spark, tallies):
+    (bulk,) = tallies.table.head().writes()
     for number in (0, 1, 1, 2, 3, 4):
         tallies.upsert(tally(spark, 4), Batch("a", number))
         assert column(tallies.read().orderBy("id"), "tally") == [number + 2] * 4 + [1] * 6
-    assert operations(tallies.table) == ["append", "append", "append", "rewrite", "append"]
-
-
-def test_a_reader_never_merges_too_many_upserts(spark, tallies, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_UNMERGED_WRITES", 3)
-    for _ in range(3):
-        tallies.upsert(tally(spark, 1))
-    assert operations(tallies.table) == ["append", "append", "rewrite"]
+        assert bulk in tallies.table.head().writes() and len(tallies.table.head().writes()) == 2
+    tallies.upsert(tally(spark, 6))
+    assert len(tallies.table.head().writes()) == 1
 
 
 def test_an_update_sees_the_merged_rows(spark, tallies):
