@@ -29,6 +29,7 @@ class ClassBalance:
 
     @classmethod
     def of(cls, readings: DataFrame) -> ClassBalance:
+        """Count the classes among the labelled rows."""
         return cls(dict(sorted(labelled(readings).groupBy(LABEL).count().collect())))
 
     @property

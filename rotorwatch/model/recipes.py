@@ -40,11 +40,13 @@ class BoostedTrees:
     fitted_type: ClassVar = GBTClassificationModel
 
     def questions(self, labels: Collection[int]) -> list[Question]:
+        """What each classifier is to decide, given the labels that occur."""
         is_fault, is_urgent = {0: 0, 1: 1, 2: 1}, {1: 0, 2: 1}
         # Without a single fault to learn from, the healthy rows teach that nothing is urgent.
         return [is_fault, is_urgent if is_urgent.keys() & labels else {0: 0, **is_urgent}]
 
     def estimator(self) -> GBTClassifier:
+        """MLlib's learner for one question."""
         return GBTClassifier(
             maxIter=self.rounds,
             maxDepth=self.depth,
@@ -56,6 +58,7 @@ class BoostedTrees:
         )
 
     def class_probabilities(self, answers: Sequence[Column]) -> list[Column]:
+        """The three classes' probabilities, from each classifier's array of them."""
         is_fault, is_urgent = answers
         return [is_fault[0], is_fault[1] * is_urgent[0], is_fault[1] * is_urgent[1]]
 
@@ -74,9 +77,11 @@ class Forest:
     fitted_type: ClassVar = RandomForestClassificationModel
 
     def questions(self, labels: Collection[int]) -> list[Question]:
+        """One classifier tells all three classes apart."""
         return [{0: 0, 1: 1, 2: 2}]
 
     def estimator(self) -> RandomForestClassifier:
+        """MLlib's learner for one question."""
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -86,6 +91,7 @@ class Forest:
         )
 
     def class_probabilities(self, answers: Sequence[Column]) -> list[Column]:
+        """The three classes' probabilities, from each classifier's array of them."""
         (which_class,) = answers
         return [which_class[0], which_class[1], which_class[2]]
 

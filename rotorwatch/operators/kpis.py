@@ -60,6 +60,7 @@ def turbine_kpis(readings: DataFrame, *names: str) -> DataFrame:
 
 
 def in_turbine_order(per_turbine: DataFrame) -> DataFrame:
+    """Sorted for a report, the readings without a turbine last."""
     return per_turbine.orderBy(F.asc_nulls_last("turbine_id"))
 
 

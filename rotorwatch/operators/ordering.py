@@ -52,6 +52,7 @@ class Running:
         return cls("sum", F.lit(1), "before")
 
     def aggregate(self, value: Column) -> Column:
+        """This kind of aggregate over `value`."""
         return F.sum(value) if self.kind == "sum" else F.max(value)
 
     def combine(self, *parts: Column) -> Column:

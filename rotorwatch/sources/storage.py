@@ -20,6 +20,7 @@ class Storage:
         return self._files.exists(self._path(path))
 
     def any_match(self, pattern: str) -> bool:
+        """Whether any path fits a glob pattern."""
         return bool(self._files.globStatus(self._path(pattern)))
 
     def is_file(self, path: str) -> bool:
@@ -55,6 +56,7 @@ class Storage:
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
+        """Rename, but never over something that exists."""
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             error = FileExistsError if self.exists(target) else OSError
             raise error(f"cannot create {target}")
@@ -91,6 +93,7 @@ class Versions:
         return self._storage.read_json(self._file(version))
 
     def publish(self, version: int, content: dict) -> None:
+        """Add a version; it is a `FileExistsError` if another writer got there first."""
         self._storage.publish_json(self._file(version), content)
         self._newest = version
 

@@ -72,12 +72,14 @@ class Commit:
     properties: dict[str, int] = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:
+        """Whether the batch has been applied already."""
         return batch is not None and batch.number <= self.last_batches.get(batch.stream, -1)
 
     def columns(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema))
 
     def folders_of(self, partitions: Partitions) -> set[str]:
+        """The folders that hold the given partitions."""
         if partitions is None:
             return set(self.folders)
         wanted = {NULL_PARTITION if each is None else str(each) for each in partitions}
@@ -172,6 +174,7 @@ class Table:
         )
 
     def size_bytes(self) -> int:
+        """The size of the current version's files."""
         return sum(self._storage.size(f"{self.location}/{each}") for each in self.head().folders)
 
     def clustered(self, df: DataFrame) -> DataFrame:

@@ -5,12 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from rotorwatch.operators.joins import BROADCAST_BYTES_SETTING
-from rotorwatch.operators.ordering import SLICE_ROWS_SETTING
 from rotorwatch.session import build_session
 from rotorwatch.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import settings
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -62,11 +60,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths meant for huge tables: hot keys are sliced, lookups are never broadcast."""
-    limits = {
-        SLICE_ROWS_SETTING: "5",
-        BROADCAST_BYTES_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, limits):
+    with settings(spark, AS_IF_HUGE):
         yield

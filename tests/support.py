@@ -10,9 +10,18 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rotorwatch.operators.joins import BROADCAST_BYTES_SETTING
+from rotorwatch.operators.ordering import SLICE_ROWS_SETTING
 from rotorwatch.plans import sql
 from rotorwatch.schema import FEATURES, INPUT_TABLES, PROBABILITIES, SENSORS
 
+# Makes small tables take the paths meant for huge ones: keys are sliced, lookups are salted.
+AS_IF_HUGE = {
+    SLICE_ROWS_SETTING: "5",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 NOON = datetime(2026, 6, 1, 12)
 HEALTHY = dict(zip(SENSORS, (20.0, 10.0, 1500.0, 70.0, 65.0, 2.5, 20.0, 50.0)))
 

@@ -1,25 +1,36 @@
 """Every query that plain SQL can state returns what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rotorwatch.plans import sql
 from rotorwatch.plans.catalog import QUERIES
-from tests.support import assert_same_rows, stated_result
+from tests.support import AS_IF_HUGE, assert_same_rows, settings, stated_result
 
-pytestmark = pytest.mark.parametrize("name", sql.names())
+SETTINGS_BY_TABLES = {"sample": {}, "awkward": AS_IF_HUGE, "empty": {}}
 
 
-def check(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir), stated_result(data_dir, name))
+@pytest.fixture(scope="module", params=SETTINGS_BY_TABLES)
+def comparisons(spark, request):
+    """The outcome of comparing each query, run a few at a time as each leaves cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
 
+    def compare(name):
+        assert_same_rows(QUERIES[name](spark, data_dir), stated_result(data_dir, name))
 
-def test_on_the_sample_tables(spark, name, sample_dir):
-    check(spark, name, sample_dir)
+    with settings(spark, SETTINGS_BY_TABLES[request.param]), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in sql.names()}
 
 
-def test_on_awkward_rows_as_if_they_were_many(spark, name, awkward_dir, as_if_huge):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("name", sql.names())
+def test_a_query_returns_what_its_sql_states(comparisons, name):
+    comparisons[name].result()
 
 
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(
+    "name", ["turbine_operating_kpis", "turbine_health_kpis", "label_distribution"]
+)
+def test_a_report_comes_in_its_stated_order(spark, awkward_dir, name):
+    found, stated = QUERIES[name](spark, awkward_dir).toArrow(), stated_result(awkward_dir, name)
+    assert found.to_pylist() == stated.to_pylist()
