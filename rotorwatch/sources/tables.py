@@ -90,7 +90,7 @@ class Commit:
         return {_write_of(folder): rows for folder, rows in self.folders.items()}
 
     def small_folders(self) -> set[str]:
-        """The folders of the largest write that all smaller ones match in rows, and of those."""
+        """The folders of all writes up to the largest that the smaller ones together match."""
         sizes = sorted(self.writes().values())
         matched = [size for size, below in zip(sizes[1:], accumulate(sizes)) if size <= below]
         return {folder for folder, rows in self.folders.items() if matched and rows <= matched[-1]}

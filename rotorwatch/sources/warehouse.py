@@ -41,6 +41,7 @@ class Warehouse:
     def table(
         self, name: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> Table:
+        """The named table, which need not exist yet."""
         return Table(self.spark, self.location(name), partition_by, sort_by, self.options)
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:

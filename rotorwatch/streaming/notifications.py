@@ -24,6 +24,7 @@ _NOTIFICATIONS = struct_of(
 
 
 def notification_table(warehouse: Warehouse) -> Table:
+    """Where the notifications are appended."""
     return warehouse.table("decision_changes")
 
 

@@ -38,6 +38,7 @@ class Schedule:
     max_batches: int = 0
 
     def trigger(self) -> dict[str, str | bool]:
+        """The arguments for `DataStreamWriter.trigger`."""
         if self.follow:
             return {"processingTime": f"{self.poll // timedelta(milliseconds=1)} milliseconds"}
         return {"availableNow": True}
