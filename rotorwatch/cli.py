@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, timedelta
 from threading import Thread
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -293,7 +294,7 @@ def live(args: Namespace) -> None:
     scorer = _scorer(args)
     status = BoardHistory(scorer, _turbines(args)) if args.turbines else FleetStatus(scorer)
     stream = start_ingest(args.warehouse, _events(args), _schedule(args))
-    _finish(stream, status.refresh, timedelta(seconds=args.every))
+    _finish(stream, refresh=status.refresh, every=timedelta(seconds=args.every))
 
 
 @_command(*_WAREHOUSE, *_STREAM, *_THRESHOLDS)
@@ -335,13 +336,13 @@ def _stream(args: Namespace, columns: StructType) -> DataFrame:
     return Inbox(args.spark, args.inbox, args.format).stream(columns, args.batch_size)
 
 
-def _finish(stream: Stream, *refreshing: object) -> None:
+def _finish(stream: Stream, **refreshing: Any) -> None:
     """See a stream to its end and report its totals; Ctrl+C or a termination ends it in order."""
     stops = (signal.SIGINT, signal.SIGTERM)
     # The handler interrupts a call into Spark, so another thread has to do the stopping.
     before = [signal.signal(each, lambda *_: Thread(target=stream.stop).start()) for each in stops]
     try:
-        _report(**stream.finish(*refreshing))
+        _report(**stream.finish(**refreshing))
     finally:
         for each, handler in zip(stops, before):
             signal.signal(each, handler)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -32,6 +32,7 @@ MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
 
 _SLICE = "_slice"
+_TASK = "_task"
 _KEY = "_key"
 _JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -76,12 +77,14 @@ class SlicedOrder:
     order: tuple[str, ...]
     cuts: tuple[str, ...]
     cut_type: StructType
+    rows: int
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedOrder:
         """Draw the cuts from `df`, or from any cheaper table with much the same keys and order."""
         points = df.selectExpr(f"{_key_hash(keys)} AS {_KEY}", *order)
-        return cls(tuple(keys), tuple(order), _draw_cuts(points), points.schema)
+        rows = points.count()
+        return cls(tuple(keys), tuple(order), _draw_cuts(points, rows), points.schema, rows)
 
     def is_hot(self) -> Column:
         """Whether a row's key is one of those that are cut."""
@@ -107,10 +110,10 @@ class SlicedOrder:
         """
         sliced = self._sliced(df)
         frames = {
-            span: _frame([*self.keys, _SLICE], self.order, span)
+            span: _frame([*self.keys, _SLICE, _TASK], self.order, span)
             for span in {each.span for each in columns.values()}
         }
-        scanned = sliced.withColumns(
+        scanned = self._dealt_out(sliced).withColumns(
             {
                 f"_own_{name}": each.aggregate(each.value).over(frames[each.span])
                 for name, each in columns.items()
@@ -170,6 +173,17 @@ class SlicedOrder:
             df = df.withColumn(_SLICE, F.expr(f"2 * {_SLICE}") + is_past)
         return df
 
+    def _dealt_out(self, sliced: DataFrame) -> DataFrame:
+        """Give the hot slices to the tasks in turn, where hashing would pile some onto one task."""
+        if not self.cuts:
+            return sliced.withColumn(_TASK, F.lit(0))
+        configured = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = math.ceil(self.rows / _slice_rows(sliced.sparkSession, self.rows))
+        tasks = min(max(configured, self.rows // MAX_SLICE_ROWS), slices)
+        place = F.when(self.is_hot(), F.col(_SLICE)).otherwise(F.expr(_key_hash(self.keys)))
+        placed = sliced.withColumn(_TASK, F.pmod(place, F.lit(tasks)).cast("int"))
+        return placed.repartitionById(tasks, _TASK)
+
 
 def number_rows(df: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each key's rows from 0 in `order`; without keys, number the whole table."""
@@ -192,17 +206,15 @@ def _frame(group: Sequence[str | Column], order: Sequence[str], span: Span) -> W
     )
 
 
-def _slice_rows(points: DataFrame, rows: int) -> int:
-    spark = points.sparkSession
+def _slice_rows(spark: SparkSession, rows: int) -> int:
     even_share = rows // (SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     default = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     return max(int(spark.conf.get(SLICE_ROWS_SETTING, str(default))), math.ceil(rows / MAX_SLICES))
 
 
-def _draw_cuts(points: DataFrame) -> tuple[str, ...]:
+def _draw_cuts(points: DataFrame, rows: int) -> tuple[str, ...]:
     """One sampled point per slice of each hot key, in order, as JSON."""
-    rows = points.count()
-    slice_rows = _slice_rows(points, rows)
+    slice_rows = _slice_rows(points.sparkSession, rows)
     if rows <= slice_rows * SLICES_PER_CORE:
         return ()
     step = min(SAMPLES_PER_SLICE, slice_rows)

@@ -6,19 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording a Python call site for every expression slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These give way to whatever the cluster or the caller sets.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Keeps a large fleet's running KPIs on the executors' disks rather than on their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    # Recording a Python call site for every expression triples the time to plan a micro-batch.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -29,7 +30,11 @@ def build_session(
     builder = SparkSession.builder.appName("rotorwatch")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def object_store_settings(endpoint: str, path_style: bool = True) -> dict[str, str]:

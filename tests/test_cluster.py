@@ -26,6 +26,11 @@ def test_parallel_actions_keep_their_order_and_their_errors(spark):
         in_parallel(spark, spark.range(3).count, lambda: 1 / 0)
 
 
+def test_default_settings_give_way_to_the_callers(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_an_object_store_uses_tls_unless_its_endpoint_says_otherwise():
     tls = "spark.hadoop.fs.s3a.connection.ssl.enabled"
     assert object_store_settings("https://store.example")[tls] == "true"

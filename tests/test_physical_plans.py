@@ -53,7 +53,8 @@ def test_a_query_shuffles_no_more_than_it_must_and_stays_in_the_jvm(spark, sampl
 @pytest.mark.parametrize("name", ORDERED_SCANS)
 def test_an_ordered_scan_is_partitioned_by_slice(spark, awkward_dir, as_if_huge, name):
     plan = physical_plan(QUERIES[name](spark, awkward_dir))
-    assert re.search(r"hashpartitioning\([^)]*_slice", plan)
+    assert re.search(r"windowspecdefinition\([^)]*_slice#\d+, _task", plan)
+    assert len(re.findall(r"Arguments: \w*partition\w*\(.*_task", plan)) == 1
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
 
 
