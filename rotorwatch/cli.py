@@ -22,6 +22,7 @@ from rotorwatch.functions.times import utc_now
 from rotorwatch.jobs import features, files, lake, scoring, training
 from rotorwatch.model.recipes import RECIPES, BoostedTrees
 from rotorwatch.operators.feature_view import TURBINE_FEATURES
+from rotorwatch.operators.quality import list_violations
 from rotorwatch.operators.replay import EVENTS_PER_SECOND
 from rotorwatch.operators.reshape import fixed_rows
 from rotorwatch.plans.catalog import QUERIES
@@ -214,6 +215,26 @@ def daily_kpis(args: Namespace) -> None:
     _show(lake.update_daily_kpis(args.warehouse, readings, args.dates))
 
 
+@_command(*_WAREHOUSE)
+def screen(args: Namespace) -> None:
+    """Split the lake's readings into those within every range and those with violations."""
+    _, rejects = lake.screen_ranges(args.warehouse, Lake(args.warehouse).read())
+    _show(list_violations(rejects).groupBy("sensor").count())
+
+
+@_command(*_WAREHOUSE, *_INBOX)
+def republish(args: Namespace) -> None:
+    """Send the lake's readings into an inbox again, as sensor events."""
+    files.republish(Lake(args.warehouse).read(), Inbox(args.spark, args.inbox, args.format))
+
+
+@_command(*_WAREHOUSE, _arg("source", "table of CSV lines, by file_id and line_no"))
+def load_csv(args: Namespace) -> None:
+    """Load labelled CSV files that each have their own header, setting aside what is unusable."""
+    lines = read_files(args.spark, args.source, schema.CSV_LINES)
+    files.load_csv_lines(args.warehouse, lines)
+
+
 @_command(*_WAREHOUSE, _arg("source", "Parquet or CSV file of readings"))
 def build_features(args: Namespace) -> None:
     """Replace the offline feature table with the features of a file."""
@@ -246,11 +267,12 @@ def expire(args: Namespace) -> None:
     _arg("train", "labelled Parquet or CSV file to learn from"),
     _arg("test", "labelled Parquet or CSV file to evaluate on"),
     _arg("--recipe", "kind of model", choices=RECIPES, default=BoostedTrees.name),
+    _arg("--set", "a setting of the recipe and its value", nargs=2, action="append", default=[]),
     _arg("--formulas", "indicator formulas to learn on", choices=FORMULAS, default=SERVING),
 )
 def train(args: Namespace) -> None:
     """Train, evaluate and save the maintenance model."""
-    recipe = RECIPES[args.recipe]()
+    recipe = RECIPES[args.recipe](**{name: json.loads(value) for name, value in args.set})
     run = training.train(args.warehouse, args.train, args.test, recipe, args.formulas)
     _show(run.label_distribution, run.confusion_matrix, run.classification_report, run.importances)
 
@@ -304,6 +326,14 @@ def notify(args: Namespace) -> None:
     _finish(start_decision_changes(args.warehouse, scores, _schedule(args), _thresholds(args)))
 
 
+@_command(*_WAREHOUSE, _arg("source", "Parquet or CSV file of class probabilities"), *_THRESHOLDS)
+def decide(args: Namespace) -> None:
+    """Publish decisions on the scores of any model, and quarantine the invalid ones."""
+    scores = read_files(args.spark, args.source, schema.CLASS_SCORES, ["inspected_label"])
+    decided = scoring.record_decisions(args.warehouse, scores, _thresholds(args))
+    _show(decided.groupBy("status").count())
+
+
 @_command(*_WAREHOUSE)
 def health(args: Namespace) -> int:
     """Check that the model, the online table and the lake can be used."""

@@ -140,8 +140,13 @@ class Table:
     def create(self, schema: StructType, recreate: bool = False, **properties: int) -> Table:
         """Create the table if it is missing. `recreate` drops its rows and its stream progress."""
         version = self._head_or_blank().version + 1
-        if recreate or version == 0:
-            self._publish(Commit(version, version, schema=schema.json(), properties=properties))
+        empty = Commit(version, created_in=version, schema=schema.json(), properties=properties)
+        if recreate:
+            self._publish(empty)
+        elif version == 0:
+            # Another job may create it at the same moment, which is just as good.
+            with suppress(FileExistsError):
+                self._publish(empty)
         return self
 
     def read(self, partitions: Partitions = None, version: int | None = None) -> DataFrame:
@@ -158,16 +163,14 @@ class Table:
         """One row per commit since the table was last created."""
         head = self.head()
         columns = "version long, operation string, committed_at timestamp_ntz, rows_written long"
-        commits = self.spark.read.schema(columns).json(self._commits.folder)
-        return commits.where(F.col("version").between(head.created_in, head.version))
+        return self._log(columns).where(F.col("version").between(head.created_in, head.version))
 
     def replaced_folders(self) -> DataFrame:
         """The folders that only earlier versions list, which an operator may delete."""
         head = self.head()
-        columns = "version long, folders map<string, long>"
-        commits = self.spark.read.schema(columns).json(self._commits.folder)
         return (
-            commits.select("version", F.explode(F.map_keys("folders")).alias("folder"))
+            self._log("version long, folders map<string, long>")
+            .select("version", F.explode(F.map_keys("folders")).alias("folder"))
             .groupBy(F.concat(F.lit(f"{self.location}/"), "folder").alias("folder"))
             .agg(F.max("version").alias("last_version"))
             .where(F.col("last_version") < head.version)
@@ -294,6 +297,9 @@ class Table:
         is_known = version == self._head.version
         return self._head if is_known else Commit(**self._commits.read(version))
 
+    def _log(self, columns: str) -> DataFrame:
+        return self.spark.read.json(self._commits.folder, columns, mode="FAILFAST")
+
     def _read(self, commit: Commit, folders: set[str]) -> DataFrame:
         stored = commit.columns().add("generation", "string").add("write", "string")
         return self._scan(stored, folders, basePath=self.location).select(commit.columns().names)

@@ -5,7 +5,9 @@ import json
 import pytest
 
 from rotorwatch.cli import main
+from rotorwatch.jobs.files import LABELLED_TABLE
 from rotorwatch.sources.inputs import input_location
+from rotorwatch.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -54,12 +56,24 @@ def test_looking_after_the_tables(run, awkward_dir, tmp_path):
     assert "true" not in run("expire", tmp_path)
     assert json.loads(run("keep", "hourly-health", tmp_path, given("sensor_stream")))["batches"]
     assert json.loads(run("notify", tmp_path, given("class_scores")))["notified"] > 0
-    run("train", tmp_path, given("train_readings"), given("test_readings"), "--recipe", "forest")
+    run("train", tmp_path, given("train_readings"), given("test_readings"), "--set", "rounds", 2)
     assert json.loads(run("what-if", tmp_path, given("predict_requests")))["answered"] > 0
     assert json.loads(run("live", tmp_path, given("sensor_stream"), "--turbines", 1))["batches"]
     assert "risk_band" in run("board", tmp_path, given("monitored_turbines"))
 
 
+def test_moving_and_checking_data(spark, run, awkward_dir, tmp_path):
+    old, new, inbox = (tmp_path / name for name in ("old", "new", "inbox"))
+    run("init", old, "--load", input_location(awkward_dir, "sensor_telemetry"))
+    assert "humidity_pct" in run("screen", old)
+    run("republish", old, inbox, "--format", "json")
+    moved = json.loads(run("ingest", new, inbox, "--format", "json", "--strict", "--push", "off"))
+    assert moved["persisted"] > 0
+    run("load-csv", new, input_location(awkward_dir, "csv_lines"))
+    assert not Warehouse(spark, str(new)).table(LABELLED_TABLE).is_empty()
+    assert "Normal (Healthy)" in run("decide", new, input_location(awkward_dir, "class_scores"))
+
+
 def test_a_query_is_shown_or_written(spark, run, sample_dir, tmp_path):
     assert "Maintenance Suggested" in run("query", "confusion_matrix", sample_dir)
     run("query", "confusion_matrix", sample_dir, "--output", tmp_path / "matrix")
