@@ -47,7 +47,7 @@ def cyclic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake after the monitored turbines' evaluation rows have been replayed and ingested.
 
-    This tries the whole path from a file through the stream's text events to the lake.
+    This backfills a file without times by the same path that live events take.
     """
     warehouse, inbox = Warehouse.scratch(spark), Inbox.scratch(spark)
     monitored = read_input(spark, data_dir, "monitored_turbines")
