@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.indicators import SERVING, TRAINING
 from rotorwatch.functions.times import utc_now
 from rotorwatch.jobs.features import build_offline, materialize_online, overwrite_online
-from rotorwatch.operators.feature_view import TURBINE_FEATURES, FeatureView, point_in_time
+from rotorwatch.operators.feature_view import (
+    TURBINE_FEATURES,
+    FeatureView,
+    freshness,
+    point_in_time,
+)
 from rotorwatch.operators.features import with_features
 from rotorwatch.plans.features import offline_feature_build
 from rotorwatch.plans.staging import AS_OF
@@ -143,3 +148,16 @@ def test_expiry_drops_exactly_the_rows_past_their_retention(spark, warehouse):
     assert_same_rows(online.read(), kept)
     assert not any(column(online.expire(AS_OF), "expired"))
     assert column(online.expire(AS_OF, timedelta(days=2)).where("expired"), "turbine_id") == [2]
+
+
+def test_only_a_strictly_later_reading_makes_an_online_row_stale(spark):
+    stored = frame(spark, ONLINE_READINGS, [reading(turbine) for turbine in (1, 2, 3)])
+    later = at() + TICK
+    rows = [reading(1), reading(2), reading(2, later), reading(2, later), reading(3, None)]
+    report = freshness(stored, frame(spark, TELEMETRY, [*rows, reading(4), reading(None)]))
+    assert sorted(report.select("turbine_id", "state", "unpushed_rows").collect()) == [
+        (1, "current", 0),
+        (2, "stale", 2),
+        (3, "no_readings", 0),
+        (4, "missing_online", 1),
+    ]
