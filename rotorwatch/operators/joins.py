@@ -28,12 +28,19 @@ def lookup_join(
 ) -> DataFrame:
     """Join `facts` to a table of numbers with one row per `key`, as an inner, left or semi join.
 
-    A lookup that `fits_broadcast` is broadcast. Otherwise the facts of a hot key are salted by
-    the partition they come from, which also spreads identical rows, and the key's lookup row
-    is repeated for each salt.
+    A lookup that `fits_broadcast` is broadcast; a larger one goes through `salted_join`.
     """
     if fits_broadcast(lookup, at_most):
         return facts.join(F.broadcast(lookup), key, how)
+    return salted_join(facts, lookup, key, how)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """As `lookup_join`, for a lookup of any size and content.
+
+    The facts of a hot key are salted by the partition they come from, which also spreads
+    identical rows, and the key's lookup row is repeated for each salt.
+    """
     sizes = SlicedOrder.of(facts, [key], [])
     if not sizes.cuts:
         return facts.join(lookup, key, how)

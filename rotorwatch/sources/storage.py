@@ -16,6 +16,10 @@ class Storage:
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
@@ -45,14 +49,18 @@ class Storage:
         finally:
             stream.close()
 
-    def publish_json(self, path: str, content: dict) -> None:
-        """Create a small file that appears whole or not at all, and never replaces another."""
-        draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
-        stream = self._files.create(self._path(draft), False)
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a new file."""
+        stream = self._files.create(self._path(path), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_json(self, path: str, content: dict) -> None:
+        """Create a small file that appears whole or not at all, and never replaces another."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        self.write_bytes(draft, json.dumps(content).encode())
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
