@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.cluster import cached, in_parallel, materialize
-from rotorwatch.functions.times import EVENT_DATE, on_dates
+from rotorwatch.functions.times import on_dates
 from rotorwatch.operators import kpis
 from rotorwatch.operators.arrivals import new_readings
 from rotorwatch.operators.events import malformed, type_events, well_formed
@@ -24,6 +24,9 @@ from rotorwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+REPORT_TABLE = "lake_report"
+OPERATING_TABLE = "turbine_operating_kpis"
+HEALTH_TABLE = "turbine_health_kpis"
 DAILY_KPI_TABLE = "daily_turbine_kpis"
 VALID_TABLE = "readings_in_range"
 REJECT_TABLE = "readings_out_of_range"
@@ -31,10 +34,14 @@ REJECT_TABLE = "readings_out_of_range"
 
 @dataclass(frozen=True)
 class Verification:
-    """The state of the lake. `snapshot` is None while it is empty."""
+    """The state of the lake. `snapshot` is None while it is empty.
+
+    `report` has every KPI of each turbine and of the whole lake; the other tables are parts of it.
+    """
 
     table_name: str
     snapshot: int | None
+    report: DataFrame
     summary: DataFrame
     operating_kpis: DataFrame
     health_kpis: DataFrame
@@ -53,25 +60,37 @@ class BacklogMerge:
 def verify(warehouse: Warehouse) -> Verification:
     """Summarise the lake, cross-check it against its data files and expose it as a SQL view.
 
-    All three tables come from one scan. If the files cannot be read directly, that is logged and
-    their two figures are null.
+    The report and the two KPI tables are published whole, and come from one scan. If the files
+    cannot be read directly, that is logged and their two figures are null.
     """
     lake = Lake(warehouse)
-    names = (*kpis.OPERATING, *kpis.HEALTH, "first_event", "last_event")
     snapshot, readings = lake.snapshot(), lake.create_view()
     log.info("%s is at snapshot %s", lake.name, "none" if snapshot is None else snapshot)
-    turbines, file_figures = in_parallel(
-        warehouse.spark,
-        lambda: materialize(kpis.turbine_kpis(readings, *names)),
-        lambda: _file_figures(lake),
+    scoped, file_figures = in_parallel(
+        warehouse.spark, lambda: materialize(kpis.scoped_kpis(readings)), lambda: _file_figures(lake)
+    )
+    is_lake = F.col("scope") == "lake"
+    fleet = scoped.where("turbine_id IS NOT NULL").count()
+    whole = scoped.select(
+        "scope",
+        "turbine_id",
+        "readings",
+        F.expr(f"IF(scope = 'lake', {fleet}L, bigint(turbine_id IS NOT NULL)) AS turbines"),
+        *scoped.drop("scope", "turbine_id", "readings").columns,
+        *[F.when(is_lake, figure).alias(name) for name, figure in file_figures.items()],
+    )
+    report, operating, health = warehouse.publish_all(
+        {
+            REPORT_TABLE: whole,
+            OPERATING_TABLE: scoped.where(~is_lake).select("turbine_id", *kpis.OPERATING),
+            HEALTH_TABLE: scoped.where(~is_lake).select("turbine_id", *kpis.HEALTH),
+        }
     )
-    return Verification(
-        lake.name,
-        snapshot,
-        kpis.overview(turbines).withColumns(file_figures),
-        kpis.in_turbine_order(turbines.select("turbine_id", *kpis.OPERATING)),
-        kpis.in_turbine_order(turbines.select("turbine_id", *kpis.HEALTH)),
+    summary = report.where(is_lake).selectExpr(
+        "readings AS total_rows", "turbines", "first_event", "last_event", *file_figures
     )
+    in_order = map(kpis.in_turbine_order, (operating, health))
+    return Verification(lake.name, snapshot, report, summary, *in_order)
 
 
 def merge_backlog(warehouse: Warehouse, messages: DataFrame) -> BacklogMerge:
@@ -82,17 +101,15 @@ def merge_backlog(warehouse: Warehouse, messages: DataFrame) -> BacklogMerge:
     lake = Lake(warehouse)
     quarantine = quarantine_table(warehouse)
     with cached(type_events(messages)) as events:
-        # Counting by date also tells which of the lake's dates can hold a match.
-        day = F.expr(f"IF(well_formed, string({EVENT_DATE}), NULL)")
-        counts = dict(events.groupBy(day).count().collect())
-        rejected = counts.pop(None, 0)
+        total, rejected = events.selectExpr("count(*)", "count_if(NOT well_formed)").first()
+        readings = well_formed(events)
         missing, _ = in_parallel(
             warehouse.spark,
-            lambda: materialize(new_readings(well_formed(events), lake.read_dates(counts))),
+            lambda: materialize(new_readings(readings, lake.read_dates_of(readings))),
             lambda: quarantine.append(malformed(events).exceptAll(quarantine.read())),
         )
     inserted = lake.append(missing)
-    merge = BacklogMerge(inserted, sum(counts.values()) - inserted, rejected, missing)
+    merge = BacklogMerge(inserted, total - rejected - inserted, rejected, missing)
     log.info("%d inserted, %d skipped, %d rejected", inserted, merge.skipped, merge.rejected)
     return merge
 

@@ -59,6 +59,20 @@ def turbine_kpis(readings: DataFrame, *names: str) -> DataFrame:
     return clean_sensors(readings).groupBy("turbine_id").agg(*map(kpi, names))
 
 
+def scoped_kpis(readings: DataFrame) -> DataFrame:
+    """All KPIs for each `turbine`, null as its own group, and always one row for the `lake`."""
+    # A row that counts for nothing keeps the lake's line in the result when there are no readings.
+    nothing = readings.sparkSession.sql("SELECT 0L AS counted")
+    rows = clean_sensors(readings).withColumn("counted", F.expr("1L")).unionByName(nothing, True)
+    names = ("first_event", "last_event", *OPERATING[1:], *HEALTH)
+    scoped = rows.rollup("turbine_id").agg(
+        F.expr("IF(grouping(turbine_id) = 1, 'lake', 'turbine') AS scope"),
+        F.expr("sum(counted) AS readings"),
+        *map(kpi, names),
+    )
+    return scoped.where("scope = 'lake' OR readings > 0")
+
+
 def in_turbine_order(per_turbine: DataFrame) -> DataFrame:
     """Sorted for a report, the readings without a turbine last."""
     return per_turbine.orderBy(F.asc_nulls_last("turbine_id"))
@@ -128,15 +142,19 @@ def power_curve_performance(readings: DataFrame) -> DataFrame:
     """Each turbine's mean output against the fleet's mean output at the same wind speeds."""
     usable = readings.where(F.isnotnull("turbine_id") & in_range(WIND) & in_range(POWER))
     binned = usable.selectExpr("turbine_id", f"floor({WIND}) AS wind_bin", POWER)
+    # Both sides of the join start from this one shuffle, so the readings are scanned once.
+    cells = binned.groupBy("turbine_id", "wind_bin").agg(
+        F.expr("count(*) AS n"), F.expr(f"sum({POWER}) AS power")
+    )
     # The curve has one row per whole wind speed of the allowed range: 41 at most.
-    curve = binned.groupBy("wind_bin").agg(F.expr(f"avg({POWER}) AS expected"))
+    curve = cells.groupBy("wind_bin").agg(F.expr("sum(power) / sum(n) AS expected"))
     return (
-        binned.join(F.broadcast(curve), "wind_bin")
+        cells.join(F.broadcast(curve), "wind_bin")
         .groupBy("turbine_id")
         .agg(
-            kpi("readings"),
-            F.expr(f"avg({POWER}) AS avg_power_kw"),
-            F.expr("avg(expected) AS expected_power_kw"),
+            F.expr("sum(n) AS readings"),
+            F.expr("sum(power) / sum(n) AS avg_power_kw"),
+            F.expr("sum(n * expected) / sum(n) AS expected_power_kw"),
         )
         .withColumn("performance_ratio", F.expr("try_divide(avg_power_kw, expected_power_kw)"))
     )

@@ -26,6 +26,15 @@ def lake_verification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify(warehouse_with_lake(spark, data_dir)).summary
 
 
+def lake_lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole verification report after a load, a compaction, an ingest and another compaction."""
+    warehouse = warehouse_with_lake(spark, data_dir)
+    Lake(warehouse).compact()
+    start_ingest(warehouse, stream_input(spark, data_dir, "sensor_stream"), push=Push.OFF).finish()
+    Lake(warehouse).compact()
+    return verify(warehouse).report
+
+
 def lake_snapshot_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's commits and its current snapshot, after loading history and then the stream."""
     warehouse = warehouse_with_lake(spark, data_dir)

@@ -9,17 +9,21 @@ from pyspark.sql.types import StructType
 
 from rotorwatch.sources.tables import Batch, Change, Table
 
+MAX_WRITES = 16
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose rows of the same key are combined by `merge`, an aggregation.
 
-    An upsert appends its rows, and readers apply `merge` to whatever has not been consolidated
-    yet. A small batch therefore costs little, however large the table is.
+    An upsert appends its rows, and readers apply `merge`. Once the table has over `max_writes`
+    writes, its writer compacts it. A table that grows without end sets that to None, and is left
+    to the compaction job.
     """
 
     table: Table
     merge: Change
+    max_writes: int | None = MAX_WRITES
 
     def create(self, schema: StructType) -> KeyedTable:
         """Create an empty table if there is none."""
@@ -31,14 +35,20 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """One row per key, now or at an earlier `version`."""
-        commit = self.table.at(version)
-        rows = self.table.read(version=commit.version)
-        return self.merge(rows).select(rows.columns) if len(commit.folders) > 1 else rows
+        version = self.table.at(version).version
+        rows = self.table.read(version=version)
+        is_merged = len(self.table.folders(version=version)) <= 1
+        return rows if is_merged else self.merge(rows).select(rows.columns)
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, **properties: int) -> None:
         """Combine rows, at most one per key, with those in the table, in one atomic commit."""
-        self.table.append(rows, batch, consolidate=False)
-        self.table.consolidate(self.merge)
+        self.table.append(rows, batch, **properties)
+        if self.max_writes and len(self.table.folders()) > self.max_writes:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table as one row per key."""
+        self.update(lambda merged: merged)
 
     def update(self, change: Change, batch: Batch | None = None) -> None:
         """Replace the rows, one per key, with `change` of them."""

@@ -11,7 +11,7 @@ Compaction files them under their dates and folds repeated rows into a count of
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from rotorwatch.functions.times import EVENT_DATE, on_dates
 from rotorwatch.operators.features import clean_sensors
 from rotorwatch.operators.fleet import of_turbines
 from rotorwatch.schema import READING, TELEMETRY, require_columns, struct_of
-from rotorwatch.sources.tables import Batch, partition_values
+from rotorwatch.sources.tables import Batch
 from rotorwatch.sources.warehouse import Warehouse
 
 TABLE_NAME = "sensor_telemetry"
@@ -59,6 +59,8 @@ class Lake:
         if buckets < 1:
             raise ValueError(f"the lake needs at least one bucket, not {buckets}")
         self.table.create(_STORED, recreate, buckets=buckets)
+        if recreate:
+            self.table.archive_replaced()
         return self
 
     def append(self, readings: DataFrame, batch: Batch | None = None) -> int:
@@ -72,12 +74,23 @@ class Lake:
         rows = clean_sensors(readings.select(*READING)).withColumns(layout)
         if self._buckets() > DIRECT_WRITE_BUCKETS:
             rows = self.table.clustered(rows)
-        return self.table.append(rows, batch, consolidate=False)
+        return self.table.append(rows, batch)
 
     def read(self) -> DataFrame:
         """Every reading of the current snapshot."""
         return self.table.read().select(*READING)
 
+    def read_with_batches(self) -> DataFrame:
+        """Every reading after the `batch_no` that appended it; null if loaded or compacted."""
+        return self.table.read_with_batches().select("batch_no", *READING)
+
+    def read_dates_of(self, events: DataFrame) -> DataFrame:
+        """The readings of the UTC dates that some events fall on."""
+        candidates = self.table.read([None, *self.table.partitions_met_by(events, EVENT_DATE)])
+        # However faulty the clocks are, the calendar has under four million dates.
+        dates = F.broadcast(events.selectExpr(f"{EVENT_DATE} AS _date").distinct())
+        return candidates.join(dates, F.expr(f"{EVENT_DATE} = _date"), "left_semi").select(*READING)
+
     def read_dates(self, dates: Collection[date | str]) -> DataFrame:
         """The readings of the given UTC dates; compacted files of other dates stay unopened."""
         candidates = self.table.read([None, *dates])
@@ -94,7 +107,7 @@ class Lake:
         return self.table.read().where(in_buckets & is_listed).select(*READING)
 
     def read_data_files(self) -> DataFrame:
-        """The readings as found in the data files, without the help of the table's commits."""
+        """The readings in all files under the data folder, without the help of the table's commits."""
         return self.table.read_files(TELEMETRY)
 
     def create_view(self, name: str = VIEW_NAME) -> DataFrame:
@@ -106,10 +119,13 @@ class Lake:
     def snapshot(self) -> int | None:
         """The number of the current snapshot, or None while the table is empty."""
         head = self.table.head()
-        return head.version if head.folders else None
+        return head.version if head.total_rows else None
 
     def status(self) -> DataFrame:
-        """One row per commit with the rows it wrote, beside the table's current snapshot."""
+        """One row per commit with the rows it added and removed, beside the current snapshot.
+
+        Rows that a compaction merely rewrites count as neither.
+        """
         current = F.lit(self.snapshot()).cast("bigint")
         return self.table.history().select(
             F.lit(self.name).alias("table_name"),
@@ -117,19 +133,27 @@ class Lake:
             F.col("version").alias("commit_no"),
             "operation",
             "committed_at",
-            F.col("rows_written").alias("rows_added"),
+            F.expr("greatest(rows_added - rows_removed, 0) AS rows_added"),
+            F.expr("greatest(rows_removed - rows_added, 0) AS rows_removed"),
+            "total_rows",
             F.col("version").eqNullSafe(current).alias("is_current"),
         )
 
-    def compact(self) -> DataFrame:
+    def compact(self, retention: timedelta = timedelta(0)) -> DataFrame:
         """File fresh appends by date and turbine without their repeats, and return the table.
 
         Only the dates that the fresh rows fall on are rewritten. One commit swaps them in, so an
-        interrupted run leaves the old table as it was, and the ingest can go on meanwhile.
+        interrupted run leaves the old table as it was.
+
+        Files that were replaced over `retention` ago then move to the archive. By default that is
+        all of them, which leaves exactly the live rows in the data folder. If other jobs may be
+        reading the lake, give a retention that outlasts them.
         """
         version = self.table.head().version
-        if dates := partition_values(self.table.read([None], version), EVENT_DATE):
+        if self.table.folders([None], version):
+            dates = self.table.partitions_met_by(self.table.read([None], version), EVENT_DATE)
             self.table.update(self._filed, {None, *dates}, version=version)
+        self.table.archive_replaced(retention)
         return self.table.read().select("event_date", *READING, "copies")
 
     def _filed(self, stored: DataFrame) -> DataFrame:

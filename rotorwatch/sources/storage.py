@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+CACHED_VERSIONS = 16_384
+
 
 class Storage:
     """The file system that holds `location`."""
@@ -34,11 +38,10 @@ class Storage:
         """Bytes in a file, or in all files under a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
-    def file_count(self, path: str) -> int:
-        return self._files.getContentSummary(self._path(path)).getFileCount()
-
     def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder, hidden ones left out."""
+        """The sorted names in a folder, hidden ones left out; none if there is no such folder."""
+        if not self.exists(folder):
+            return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
@@ -61,10 +64,18 @@ class Storage:
         """Create a small file that appears whole or not at all, and never replaces another."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
         self.write_bytes(draft, json.dumps(content).encode())
-        self.move(draft, path)
+        if not self.qualified(path).startswith("file:"):
+            self.move(draft, path)
+            return
+        # A rename on a mounted file system overwrites, whereas a link refuses a name that exists.
+        try:
+            os.link(*(self.qualified(each).removeprefix("file:") for each in (draft, path)))
+        finally:
+            self._files.delete(self._path(draft), False)
 
     def move(self, source: str, target: str) -> None:
-        """Rename, but never over something that exists."""
+        """Rename, unless the target exists."""
+        self._files.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             error = FileExistsError if self.exists(target) else OSError
             raise error(f"cannot create {target}")
@@ -72,10 +83,6 @@ class Storage:
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._files.setTimes(self._path(path), epoch_millis, -1)
 
-    def remove_own(self, folder: str) -> None:
-        """Remove a uniquely named folder that the caller created earlier in this run."""
-        self._files.delete(self._path(folder), True)
-
 
 class Versions:
     """Numbered pointer files in a folder. Publishing one is what makes new data current."""
@@ -84,6 +91,7 @@ class Versions:
         self.folder = folder
         self._storage = storage
         self._newest = -1
+        self._read_json = lru_cache(CACHED_VERSIONS)(storage.read_json)
 
     def newest(self) -> int:
         """The greatest version, or -1 before the first."""
@@ -98,7 +106,7 @@ class Versions:
         return self._newest
 
     def read(self, version: int) -> dict:
-        return self._storage.read_json(self._file(version))
+        return self._read_json(self._file(version))
 
     def publish(self, version: int, content: dict) -> None:
         """Add a version; it is a `FileExistsError` if another writer got there first."""

@@ -1,24 +1,24 @@
 """Parquet tables whose writes are atomic and safe to repeat.
 
 Spark's own `append` and `overwrite` expose half-written data, and they double or lose rows when
-a job dies midway. So Spark writes each change to a new folder, and a one-file commit then lists
-the folders that make up the table:
+a job dies midway. So Spark writes each change to a new folder, and a one-file commit then makes
+that folder part of the table:
 
     <location>/commits/0000000007.json
-    <location>/generation=<id>/write=<id>/[<partition>=<value>/...]*.parquet
+    <location>/data/write=<version>-<batch>-<id>/[<partition>=<value>/...]*.parquet
+    <location>/archive/write=...        replaced folders, once `archive_replaced` has been run
 
-A generation lasts until all of the table's data has been replaced. Appends may run beside one
-another and beside a rewrite; of two rewrites that overlap in time, the later one fails.
+A table has one writer at a time. If two do overlap, the second to commit fails. Nothing here ever
+deletes data.
 """
 
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
-from itertools import accumulate
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,10 +31,6 @@ from rotorwatch.sources.storage import Storage, Versions
 
 CREATE, APPEND, REWRITE = "create", "append", "rewrite"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# How long a long-running writer leaves the data it replaced in place, for readers in progress.
-READER_GRACE_SECONDS = 3600
-# Beyond this many writes, a stream's appends would make commits and reads slow.
-MAX_WRITES = 64
 
 # Values of a table's first partition column; None stands for the whole table.
 Partitions = Collection[object] | None
@@ -59,15 +55,17 @@ class Batch:
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its `folders`, each with the row count of the write that made it."""
+    """One version of a table. An append lists the `folders` that it adds, any other commit all."""
 
     version: int = -1
     created_in: int = 0
     operation: str = CREATE
     committed_at: str = ""
-    rows_written: int = 0
+    rows_added: int = 0
+    rows_removed: int = 0
+    total_rows: int = 0
     schema: str = ""
-    folders: dict[str, int] = field(default_factory=dict)
+    folders: Sequence[str] = ()
     last_batches: dict[str, int] = field(default_factory=dict)
     properties: dict[str, int] = field(default_factory=dict)
 
@@ -78,23 +76,6 @@ class Commit:
     def columns(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema))
 
-    def folders_of(self, partitions: Partitions) -> set[str]:
-        """The folders that hold the given partitions."""
-        if partitions is None:
-            return set(self.folders)
-        wanted = {NULL_PARTITION if each is None else str(each) for each in partitions}
-        return {folder for folder in self.folders if folder.rpartition("=")[2] in wanted}
-
-    def writes(self) -> dict[str, int]:
-        """The rows of each write that the table still uses."""
-        return {_write_of(folder): rows for folder, rows in self.folders.items()}
-
-    def small_folders(self) -> set[str]:
-        """The folders of all writes up to the largest that the smaller ones together match."""
-        sizes = sorted(self.writes().values())
-        matched = [size for size, below in zip(sizes[1:], accumulate(sizes)) if size <= below]
-        return {folder for folder, rows in self.folders.items() if matched and rows <= matched[-1]}
-
 
 class Table:
     """A versioned Parquet table at `location`, laid out by `partition_by` and `sort_by`.
@@ -113,90 +94,107 @@ class Table:
     ) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
+        self.data_folder = f"{self.location}/data"
+        self.archive_folder = f"{self.location}/archive"
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
         self.options = dict(options or {})
         self._storage = Storage(spark, self.location)
         self._commits = Versions(self._storage, f"{self.location}/commits")
-        self._head = Commit()
-        self._own_writes_last_used: dict[str, float] = {}
 
     def exists(self) -> bool:
-        return self._head_or_blank().version >= 0
+        return self._commits.newest() >= 0
 
     def head(self) -> Commit:
         """The current version."""
-        if not self.exists():
+        head = self._head_or_blank()
+        if head.version < 0:
             raise MissingTableError(f"no table at {self.location}; create or load it first")
-        return self._head
+        return head
 
     def at(self, version: int | None) -> Commit:
         """The given version, or else the current one."""
-        return self.head() if version is None else self._commit(version)
+        return self.head() if version is None else Commit(**self._commits.read(version))
 
     def is_empty(self) -> bool:
-        return not self.head().folders
+        return not self.head().total_rows
+
+    def folders(self, partitions: Partitions = None, version: int | None = None) -> set[str]:
+        """The folders that hold the given partitions, now or at `version`."""
+        commit = self.at(version)
+        folders = set(commit.folders)
+        while commit.operation == APPEND and commit.version > 0:
+            commit = self.at(commit.version - 1)
+            folders.update(commit.folders)
+        if partitions is None:
+            return folders
+        wanted = {NULL_PARTITION if each is None else str(each) for each in partitions}
+        return {folder for folder in folders if _partition_of(folder) in wanted}
+
+    def partitions_met_by(self, df: DataFrame, value: str) -> list[str]:
+        """The table's partitions among the values of an expression, which may be any number."""
+        stored = set(map(_partition_of, self.folders())) - {NULL_PARTITION}
+        if not stored:
+            return []
+        met = df.selectExpr(f"string({value}) AS value").where(F.col("value").isin(stored))
+        return [row.value for row in met.distinct().collect()]
 
     def create(self, schema: StructType, recreate: bool = False, **properties: int) -> Table:
         """Create the table if it is missing. `recreate` drops its rows and its stream progress."""
-        version = self._head_or_blank().version + 1
+        version = self._commits.newest() + 1
         empty = Commit(version, created_in=version, schema=schema.json(), properties=properties)
         if recreate:
             self._publish(empty)
         elif version == 0:
             # Another job may create it at the same moment, which is just as good.
-            with suppress(FileExistsError):
+            with suppress(ConflictError):
                 self._publish(empty)
         return self
 
     def read(self, partitions: Partitions = None, version: int | None = None) -> DataFrame:
         """The rows as they stand now, or at `version`; later writes do not change the result."""
-        commit = self.at(version)
-        return self._read(commit, commit.folders_of(partitions))
+        return self._read(self.at(version), partitions).drop("write")
+
+    def read_with_batches(self) -> DataFrame:
+        """The rows, each after the `batch_no` (from 1) that wrote it; null if no batch did."""
+        rows = self._read(self.head(), None)
+        batch_no = "try_cast(split_part(write, '-', 2) AS bigint) + 1 AS batch_no"
+        return rows.selectExpr(batch_no, "*").drop("write")
 
     def read_files(self, schema: StructType) -> DataFrame:
-        """The rows of every file in the table's generation, whether or not a commit lists it."""
-        generations = set(map(_generation_of, self.head().folders))
-        return self._scan(schema, generations, recursiveFileLookup="true")
+        """The rows of every file under the data folder, without a look at the commits."""
+        paths = [self.data_folder] if self._storage.exists(self.data_folder) else []
+        return self._scan(schema, paths, recursiveFileLookup="true")
 
     def history(self) -> DataFrame:
         """One row per commit since the table was last created."""
         head = self.head()
-        columns = "version long, operation string, committed_at timestamp_ntz, rows_written long"
-        return self._log(columns).where(F.col("version").between(head.created_in, head.version))
-
-    def replaced_folders(self) -> DataFrame:
-        """The folders that only earlier versions list, which an operator may delete."""
-        head = self.head()
-        return (
-            self._log("version long, folders map<string, long>")
-            .select("version", F.explode(F.map_keys("folders")).alias("folder"))
-            .groupBy(F.concat(F.lit(f"{self.location}/"), "folder").alias("folder"))
-            .agg(F.max("version").alias("last_version"))
-            .where(F.col("last_version") < head.version)
+        columns = (
+            "version long, operation string, committed_at timestamp_ntz, "
+            "rows_added long, rows_removed long, total_rows long"
         )
+        log = self.spark.read.json(self._commits.folder, columns, mode="FAILFAST")
+        return log.where(F.col("version").between(head.created_in, head.version))
 
     def size_bytes(self) -> int:
         """The size of the current version's files."""
-        return sum(self._storage.size(f"{self.location}/{each}") for each in self.head().folders)
+        return sum(self._storage.size(f"{self.data_folder}/{each}") for each in self.folders())
 
     def clustered(self, df: DataFrame) -> DataFrame:
         """Shuffle rows so that they make few large files; a hot partition still gets many tasks."""
         return df.hint("rebalance", *self.partition_by)
 
-    def append(self, df: DataFrame, batch: Batch | None = None, consolidate: bool = True) -> int:
-        """Add rows. With `consolidate`, small writes are gathered whenever there are too many."""
+    def append(self, df: DataFrame, batch: Batch | None = None, **properties: int) -> int:
+        """Add rows, and set `properties` in the same commit."""
         base = self._head_or_blank()
-        rows = self._write(base, APPEND, _fitted(df, base, self.location), set(), batch)
-        if consolidate and len(self._head.writes()) > MAX_WRITES:
-            self.consolidate(self.clustered)
-        return rows
+        base = replace(base, properties=base.properties | properties)
+        return self._write(base, APPEND, _fitted(df, base, self.location), (), batch)
 
     def replace(self, df: DataFrame, partitions: Partitions = None) -> int:
         """Swap in `df` for the whole table, or for some partitions while the others stay."""
         base = self._head_or_blank()
         rows = df if partitions is None else _fitted(df, base, self.location)
-        return self._write(base, REWRITE, rows, base.folders_of(partitions), None)
+        return self._write(base, REWRITE, rows, partitions, None)
 
     def update(
         self,
@@ -205,130 +203,111 @@ class Table:
         batch: Batch | None = None,
         version: int | None = None,
     ) -> int:
-        """Replace the rows with `change` of them. Rows appended since they were read stay."""
+        """Replace the rows with `change` of them; `version`, if given, must still be current."""
         base = self.at(version)
-        return self._rewrite(base, base.folders_of(partitions), change, batch)
-
-    def consolidate(self, merge: Change) -> None:
-        """Rewrite the small writes as `merge` of their rows, unless another rewrite intervenes.
-
-        Each write that is spared outweighs all smaller ones together. So few are left, and a row
-        is only rewritten when the write that holds it can double.
+        changed = change(self.read(partitions, base.version))
+        return self._write(base, REWRITE, _fitted(changed, base, self.location), partitions, batch)
+
+    def compact(self) -> None:
+        """Rewrite the table as few large files."""
+        self.update(self.clustered)
+
+    def replaced_folders(self, retention: timedelta = timedelta(0)) -> list[str]:
+        """What lies in the data folder but was in no version within the `retention` period."""
+        commit, needed = self.head(), self.folders()
+        since = utc_now() - retention
+        while retention and commit.version and datetime.fromisoformat(commit.committed_at) > since:
+            if commit.operation != APPEND:
+                needed |= self.folders(version=commit.version - 1)
+            commit = self.at(commit.version - 1)
+        needed_writes, found = {folder.partition("/")[0] for folder in needed}, []
+        for write in self._storage.names(self.data_folder):
+            if write not in needed:
+                found += self._partitions_in(write) if write in needed_writes else [write]
+        return [folder for folder in found if folder not in needed]
+
+    def archive_replaced(self, retention: timedelta = timedelta(0)) -> None:
+        """Move the `replaced_folders` out of the data folder.
+
+        This is a job for the table's writer. Old versions stay readable, but a read that was
+        planned before the move fails, so `retention` should outlast the longest running reader.
         """
-        base = self.head()
-        if small := base.small_folders():
-            with suppress(ConflictError):
-                self._rewrite(base, small, merge, None)
-
-    def _rewrite(self, base: Commit, folders: set[str], change: Change, batch: Batch | None) -> int:
-        changed = _fitted(change(self._read(base, folders)), base, self.location)
-        return self._write(base, REWRITE, changed, folders, batch)
+        for folder in self.replaced_folders(retention):
+            is_begun = self._storage.exists(f"{self.archive_folder}/{folder}")
+            for each in self._partitions_in(folder) if is_begun else [folder]:
+                self._storage.move(f"{self.data_folder}/{each}", f"{self.archive_folder}/{each}")
 
     def _write(
-        self, base: Commit, operation: str, df: DataFrame, removed: set[str], batch: Batch | None
+        self, base: Commit, operation: str, df: DataFrame, replaced: Partitions, batch: Batch | None
     ) -> int:
         if base.includes(batch):
             return 0
-        generations = map(_generation_of, base.folders.keys() - removed)
-        added, rows = self._write_files(df, min(generations, default=_new_name("generation")))
-        while True:
-            head = self._head_after(base, operation, batch)
-            kept = {each: head.folders[each] for each in head.folders if each not in removed}
-            commit = replace(
-                head,
-                version=head.version + 1,
-                operation=operation,
-                rows_written=rows,
-                schema=df.schema.json(),
-                folders=kept | dict.fromkeys(added, rows),
-                last_batches=head.last_batches | ({batch.stream: batch.number} if batch else {}),
-            )
-            try:
-                self._publish(commit)
-            except FileExistsError:
-                continue
-            self._remove_own_stale_writes(head, commit)
-            return rows
-
-    def _write_files(self, df: DataFrame, generation: str) -> tuple[list[str], int]:
-        """Write `df` to a new folder; returns the folders to list and their rows."""
+        kept, rows_removed = set(), base.total_rows if operation == REWRITE else 0
+        if rows_removed and (kept := self.folders() - self.folders(replaced)):
+            rows_removed = self.read(replaced, base.version).count()
+        write = f"write={base.version + 1}-{batch.number if batch else ''}-{uuid4().hex[:12]}"
+        rows = self._write_files(df, write)
+        added = self._partitions_in(write) if self.partition_by else [write]
+        commit = replace(
+            base,
+            version=base.version + 1,
+            operation=operation,
+            rows_added=rows,
+            rows_removed=rows_removed,
+            total_rows=base.total_rows + rows - rows_removed,
+            schema=df.schema.json(),
+            folders=sorted(kept.union(added if rows else ())),
+            last_batches=base.last_batches | ({batch.stream: batch.number} if batch else {}),
+        )
+        self._publish(commit)
+        return rows
+
+    def _write_files(self, df: DataFrame, write: str) -> int:
         written = Observation()
         df = df.observe(written, F.expr("count(*) AS rows"))
         if self.sort_by:
             df = df.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        folder = f"{generation}/{_new_name('write')}"
-        path = f"{self.location}/{folder}"
-        df.write.options(**self.options).parquet(path, partitionBy=list(self.partition_by))
-        self._own_writes_last_used[folder] = time.monotonic()
-        rows = written.get["rows"]
-        if self.partition_by:
-            return [f"{folder}/{partition}" for partition in self._storage.names(path)], rows
-        return ([folder] if rows else []), rows
-
-    def _head_after(self, base: Commit, operation: str, batch: Batch | None) -> Commit:
-        """The current version, provided that a write begun at `base` can still follow it."""
-        head = self._head_or_blank()
-        since = {self._commit(each + 1).operation for each in range(base.version, head.version)}
-        if CREATE in since or (operation == REWRITE and REWRITE in since) or head.includes(batch):
-            raise ConflictError(f"another writer changed {self.location} meanwhile")
-        return head
+        writer = df.write.options(**self.options)
+        writer.parquet(f"{self.data_folder}/{write}", partitionBy=list(self.partition_by))
+        return written.get["rows"]
+
+    def _partitions_in(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._storage.names(f"{self.data_folder}/{write}")]
 
     def _publish(self, commit: Commit) -> None:
-        commit = replace(commit, committed_at=utc_now().isoformat())
-        self._commits.publish(commit.version, asdict(commit))
-        self._head = commit
-
-    def _remove_own_stale_writes(self, previous: Commit, current: Commit) -> None:
-        """Keep a stream's rewrites from piling up. Folders of other runs are never touched."""
-        now = time.monotonic()
-        in_use = previous.writes() | current.writes()
-        for folder, last_used in list(self._own_writes_last_used.items()):
-            if folder in in_use:
-                self._own_writes_last_used[folder] = now
-            elif now - last_used > READER_GRACE_SECONDS:
-                self._storage.remove_own(f"{self.location}/{folder}")
-                del self._own_writes_last_used[folder]
+        stamped = replace(commit, committed_at=utc_now().isoformat())
+        try:
+            self._commits.publish(commit.version, asdict(stamped))
+        except FileExistsError as error:
+            raise ConflictError(f"another writer changed {self.location} meanwhile") from error
 
     def _head_or_blank(self) -> Commit:
-        self._head = self._commit(self._commits.newest())
-        return self._head
+        version = self._commits.newest()
+        return self.at(version) if version >= 0 else Commit()
 
-    def _commit(self, version: int) -> Commit:
-        is_known = version == self._head.version
-        return self._head if is_known else Commit(**self._commits.read(version))
+    def _read(self, commit: Commit, partitions: Partitions) -> DataFrame:
+        folders = self.folders(partitions, commit.version)
+        stored = commit.columns().add("write", "string")
 
-    def _log(self, columns: str) -> DataFrame:
-        return self.spark.read.json(self._commits.folder, columns, mode="FAILFAST")
+        def scan(root: str, names: set[str]) -> DataFrame:
+            paths = [f"{root}/{name}" for name in sorted(names)]
+            return self._scan(stored, paths, basePath=root).select(stored.names)
 
-    def _read(self, commit: Commit, folders: set[str]) -> DataFrame:
-        stored = commit.columns().add("generation", "string").add("write", "string")
-        return self._scan(stored, folders, basePath=self.location).select(commit.columns().names)
+        replaced = folders - self.folders()
+        moved = {each for each in replaced if self._storage.exists(f"{self.archive_folder}/{each}")}
+        rows = scan(self.data_folder, folders - moved)
+        return rows.union(scan(self.archive_folder, moved)) if moved else rows
 
-    def _scan(self, schema: StructType, folders: set[str], **options: str) -> DataFrame:
-        if not folders:
+    def _scan(self, schema: StructType, paths: list[str], **options: str) -> DataFrame:
+        if not paths:
             # Rows that are known to be none let Spark drop the joins and unions that they are in.
             nulls = [f"cast(NULL AS {each.dataType.simpleString()}) {each.name}" for each in schema]
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        paths = [f"{self.location}/{folder}" for folder in sorted(folders)]
         return self.spark.read.schema(schema).options(**self.options, **options).parquet(*paths)
 
 
-def partition_values(df: DataFrame, value: str) -> list[str | None]:
-    """The distinct values of a partition expression, such as the dates that a batch touches."""
-    values = df.selectExpr(f"{value} AS value").distinct()
-    return [text for (text,) in values.selectExpr("string(value)").collect()]
-
-
-def _new_name(level: str) -> str:
-    return f"{level}={uuid4().hex[:16]}"
-
-
-def _generation_of(folder: str) -> str:
-    return folder.partition("/")[0]
-
-
-def _write_of(folder: str) -> str:
-    return "/".join(folder.split("/")[:2])
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def _fitted(df: DataFrame, commit: Commit, location: str) -> DataFrame:

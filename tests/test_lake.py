@@ -1,6 +1,6 @@
 """The lake's life cycle: set-up, layout, verification, compaction and repair."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -62,7 +62,7 @@ def test_a_short_list_of_turbines_is_pushed_into_the_scan(spark, warehouse, buck
 
 def test_every_file_is_sorted_by_turbine_and_time(lake):
     appended = lake.read().inputFiles()
-    for file in (*appended, *lake.compact().inputFiles()):
+    for file in (*appended, *lake.compact(retention=timedelta(days=1)).inputFiles()):
         keys = pq.ParquetFile(urlparse(file).path).read(["turbine_id", "event_time"]).drop_null()
         assert keys == keys.sort_by([("turbine_id", "ascending"), ("event_time", "ascending")])
 
@@ -82,8 +82,7 @@ def test_verification_delivers_the_kpis_and_a_sql_view(spark, warehouse, lake, a
 
 def test_unreadable_data_files_are_reported_and_not_fatal(warehouse, lake, caplog):
     # The corrupt file is made up for the test.
-    (generation,) = Path(lake.table.location).glob("generation=*")
-    (generation / "stray.parquet").write_text("not parquet")
+    Path(lake.table.data_folder, "stray.parquet").write_text("not parquet")
     summary = jobs.verify(warehouse).summary.first()
     assert summary.total_rows > 0 and summary.file_rows is None
     assert "cannot be read directly" in caplog.text
@@ -101,6 +100,26 @@ def test_the_status_lists_what_each_commit_added(spark, data_dir):
     assert set(column(status, "current_snapshot")) == {2 if loaded else None}
 
 
+def test_the_reports_stay_true_through_compactions(spark, warehouse):
+    lake = Lake(warehouse).create(buckets=2)
+    history = [reading(turbine, at(days=turbine % 3)) for turbine in range(30)]
+    for rows in (history + history[:4], [history[0], reading(30), reading(None, None)]):
+        lake.append(frame(spark, TELEMETRY, rows))
+        lake.compact()
+    summary = jobs.verify(warehouse).summary.first()
+    plain = spark.read.parquet(lake.table.data_folder, recursiveFileLookup=True)
+    assert summary.total_rows == summary.file_rows == plain.count() == 32
+    commits = lake.status().orderBy("commit_no").select("rows_added", "rows_removed", "total_rows")
+    assert commits.collect() == [(0, 0, 0), (34, 0, 34), (0, 4, 30), (3, 0, 33), (0, 1, 32)]
+    for name in (jobs.OPERATING_TABLE, jobs.HEALTH_TABLE):
+        assert set(column(warehouse.table(name).read(), "turbine_id")) == {*range(31), None}
+
+
+def test_a_retention_lets_a_reader_outlast_a_compaction(lake):
+    reader, rows = lake.read(), lake.table.head().total_rows
+    assert lake.compact(retention=timedelta(days=1)).count() < rows == reader.count()
+
+
 def test_compaction_leaves_one_file_per_date_and_bucket(spark, warehouse):
     lake = Lake(warehouse).create(buckets=2)
     batch = [reading(turbine, at(days=day)) for turbine in range(9) for day in range(2)]
@@ -143,6 +162,8 @@ def test_merging_a_backlog_twice_inserts_it_once(spark, warehouse, lake, awkward
     assert_same_rows(lake.read(), before.union(first.readings.select(*READING)))
     quarantined = quarantine_table(warehouse).read().drop(*READING)
     assert_same_rows(quarantined, stated_result(awkward_dir, "stream_quarantine"))
+    lake.compact()
+    assert jobs.merge_backlog(warehouse, backlog).inserted == 0
 
 
 def test_a_rerun_of_the_daily_kpis_replaces_only_its_dates(spark, warehouse):

@@ -1,12 +1,14 @@
 """Writes to a table are atomic, repeatable and never destroy what they did not make."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from rotorwatch.schema import SchemaError
-from rotorwatch.sources import tables
 from rotorwatch.sources.keyed import KeyedTable
 from rotorwatch.sources.storage import Storage, Versions
 from rotorwatch.sources.tables import Batch, ConflictError, MissingTableError
@@ -56,6 +58,8 @@ def test_replacing_partitions_spares_the_others(spark, warehouse):
     table.replace(spark.sql("SELECT 9L AS id, 1L AS part"), [1, None])
     assert ids(table.read()) == [2, 5, 9]
     assert ids(table.read([2])) == [2, 5]
+    head = table.head()
+    assert (head.rows_added, head.rows_removed, head.total_rows) == (1, 4, 3)
 
 
 def test_rows_of_another_shape_are_refused(spark, warehouse):
@@ -65,15 +69,16 @@ def test_rows_of_another_shape_are_refused(spark, warehouse):
         table.append(spark.sql("SELECT 1 AS id"))
 
 
-def test_a_rewrite_keeps_what_is_appended_meanwhile(spark, warehouse):
+def test_a_rewrite_fails_rather_than_lose_what_is_appended_meanwhile(spark, warehouse):
     def negated_beside_an_append(rows):
         warehouse.table("numbers").append(spark.range(7, 8), Batch("a", 0))
         return rows.selectExpr("-id AS id")
 
     table = warehouse.table("numbers")
     table.append(spark.range(1, 3))
-    table.update(negated_beside_an_append)
-    assert ids(table.read()) == [-2, -1, 7]
+    with pytest.raises(ConflictError):
+        table.update(negated_beside_an_append)
+    assert ids(table.read()) == [1, 2, 7]
     assert table.head().includes(Batch("a", 0))
 
 
@@ -88,7 +93,7 @@ def test_of_two_overlapping_rewrites_the_later_fails(spark, warehouse):
     assert ids(warehouse.table("numbers").read()) == [5]
 
 
-def test_an_append_that_loses_the_race_to_commit_tries_again(spark, warehouse, monkeypatch):
+def test_an_append_that_loses_the_race_to_commit_fails(spark, warehouse, monkeypatch):
     def overtaken(*arguments):
         monkeypatch.undo()
         warehouse.publish("numbers", spark.range(5, 6))
@@ -96,8 +101,29 @@ def test_an_append_that_loses_the_race_to_commit_tries_again(spark, warehouse, m
 
     warehouse.publish("numbers", spark.range(3))
     monkeypatch.setattr(Versions, "publish", overtaken)
-    warehouse.table("numbers").append(spark.range(9, 10))
-    assert ids(warehouse.table("numbers").read()) == [5, 9]
+    with pytest.raises(ConflictError):
+        warehouse.table("numbers").append(spark.range(9, 10))
+    assert ids(warehouse.table("numbers").read()) == [5]
+
+
+def test_racing_threads_never_both_win_a_version(spark, tmp_path):
+    storage, together = Storage(spark, str(tmp_path)), Barrier(4)
+
+    def race(writer):
+        won = []
+        for version in range(100):
+            together.wait(timeout=60)
+            try:
+                Versions(storage, str(tmp_path)).publish(version, {"by": writer})
+            except FileExistsError:
+                continue
+            won.append((version, writer))
+        return won
+
+    with ThreadPoolExecutor(4) as pool:
+        winners = sorted(each for won in pool.map(race, range(4)) for each in won)
+    stored = Versions(storage, str(tmp_path))
+    assert winners == [(version, stored.read(version)["by"]) for version in range(100)]
 
 
 def test_of_two_writers_of_a_version_the_second_fails(spark, tmp_path):
@@ -116,25 +142,34 @@ def test_the_newest_version_is_found_from_any_starting_point(spark, tmp_path):
         assert Versions(storage, str(tmp_path)).newest() == follower.newest() == version
 
 
-def test_a_writer_clears_away_only_its_own_replaced_files(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
-    earlier_run = warehouse.publish("numbers", spark.range(1))
-    table = warehouse.table("numbers")
-    for number in range(1, 6):
-        table.replace(spark.range(number, number + 1))
-    on_disk = spark.read.parquet(*map(str, Path(table.location).rglob("*.parquet")))
-    assert ids(on_disk) == [0, 4, 5]
-    assert ids(earlier_run) == [0]
+def test_replaced_folders_are_archived_after_their_retention_and_never_deleted(spark, warehouse):
+    table = warehouse.table("numbers", partition_by=["part"])
+    table.append(spark.range(4).selectExpr("id", "id % 2 AS part"))
+    reader = table.read()
+    table.replace(spark.sql("SELECT 9L AS id, 1L AS part"), [1])
+    files = len(list(Path(table.location).rglob("*.parquet")))
+
+    table.archive_replaced(timedelta(hours=1))
+    assert ids(reader) == [0, 1, 2, 3]
+    warehouse.table("numbers").archive_replaced()
+    assert ids(spark.read.parquet(table.data_folder)) == ids(table.read()) == [0, 2, 9]
+    assert len(list(Path(table.location).rglob("*.parquet"))) == files
+
+    table.compact()
+    table.archive_replaced()
+    assert ids(spark.read.parquet(table.data_folder)) == [0, 2, 9]
+    assert ids(table.read(version=0)) == [0, 1, 2, 3]
 
 
 @pytest.mark.parametrize("partition_by", [[], ["part"]])
-def test_many_appends_are_consolidated(spark, warehouse, partition_by, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_WRITES", 3)
+def test_an_append_records_only_itself_and_compaction_gathers_them(spark, warehouse, partition_by):
     table = warehouse.table("numbers", partition_by)
     for number in range(8):
         rows = spark.range(2 * number, 2 * number + 2).selectExpr("id", "id % 2 AS part")
         table.append(rows, Batch("a", number))
-        assert len(table.head().writes()) <= 3
+        assert len(table.head().folders) == 1 + len(partition_by)
+    table.compact()
+    assert len(table.read().inputFiles()) == 1 + len(partition_by)
     assert ids(table.read()) == list(range(16))
     assert table.head().includes(Batch("a", 7))
 
@@ -150,19 +185,20 @@ def tallies(spark, warehouse):
     def merge(rows):
         return rows.groupBy("id").agg(F.sum("tally").alias("tally"))
 
-    table = KeyedTable(warehouse.table("tallies"), merge).create(tally(spark, 10).schema)
+    table = KeyedTable(warehouse.table("tallies"), merge, 6).create(tally(spark, 10).schema)
     table.upsert(tally(spark, 10))
     return table
 
 
-def test_small_upserts_never_rewrite_the_bulk_of_a_table(spark, tallies):
-    (bulk,) = tallies.table.head().writes()
+def test_upserts_are_appended_until_there_are_too_many(spark, tallies):
+    (bulk,) = tallies.table.folders()
     for number in (0, 1, 1, 2, 3, 4):
         tallies.upsert(tally(spark, 4), Batch("a", number))
         assert column(tallies.read().orderBy("id"), "tally") == [number + 2] * 4 + [1] * 6
-        assert bulk in tallies.table.head().writes() and len(tallies.table.head().writes()) == 2
+        assert bulk in tallies.table.folders()
     tallies.upsert(tally(spark, 6))
-    assert len(tallies.table.head().writes()) == 1
+    assert len(tallies.table.folders()) == 1
+    assert column(tallies.read().orderBy("id"), "tally") == [7] * 4 + [2] * 2 + [1] * 4
 
 
 def test_an_update_sees_the_merged_rows(spark, tallies):
