@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.cluster import spread
+from rotorwatch.cluster import scratch_folder, spread
 from rotorwatch.functions.cascade import likeliest_class
 from rotorwatch.model.balance import WEIGHT, training_matrix
 from rotorwatch.model.maintenance import VECTOR, MaintenanceModel, feature_vector
@@ -63,7 +62,8 @@ def staged_probabilities(model: MaintenanceModel, rows: DataFrame, step: int) ->
     answers = []
     for number, classifier in enumerate(model.classifiers):
         router = classifier.copy().setProbabilityCol("_unused").setLeafCol("_leaves")
-        staged = _staged_answers(classifier, cutoffs)(vector_to_array(F.col("_leaves"), "float32"))
+        answer = _staged_answers(_leaf_values(rows.sparkSession, classifier), cutoffs)
+        staged = answer(vector_to_array(F.col("_leaves"), "float32"))
         routed = router.transform(routed).select(*routed.columns, staged.alias(f"_yes_{number}"))
         answers.append(F.expr(f"array(1 - _yes_{number}[_point], _yes_{number}[_point])"))
     probabilities = model.recipe.class_probabilities(answers)
@@ -74,11 +74,8 @@ def staged_probabilities(model: MaintenanceModel, rows: DataFrame, step: int) ->
     )
 
 
-def _staged_answers(
-    classifier: GBTClassificationModel, cutoffs: list[int]
-) -> Callable[[Column], Column]:
+def _staged_answers(values: np.ndarray, cutoffs: list[int]) -> Callable[[Column], Column]:
     """From the leaf that a row reaches in every tree to its probability at every cut-off."""
-    values = _leaf_values(classifier)
     last_trees = np.array(cutoffs) - 1
 
     @F.pandas_udf("array<double>")
@@ -90,8 +87,12 @@ def _staged_answers(
     return staged_answers
 
 
-def _leaf_values(classifier: GBTClassificationModel) -> np.ndarray:
+def _leaf_values(spark: SparkSession, classifier: GBTClassificationModel) -> np.ndarray:
     """A row of weighted leaf values per tree, left to right, as MLlib numbers the leaves."""
-    trees = re.split(r"Tree \d+ \(weight", classifier.toDebugString)[1:]
-    values = pd.DataFrame([re.findall(r"Predict: (\S+)", tree) for tree in trees]).astype(float)
+    saved = scratch_folder(spark, "trees")
+    classifier.save(saved)
+    nodes = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*")
+    leaves = F.sort_array(F.collect_list(F.struct("id", "prediction")))["prediction"]
+    trees = sorted(nodes.where("leftChild < 0").groupBy("treeID").agg(leaves).collect())
+    values = pd.DataFrame([predictions for _, predictions in trees])
     return values.mul(classifier.treeWeights, axis="index").to_numpy()

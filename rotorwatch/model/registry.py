@@ -23,8 +23,8 @@ class MissingModelError(FileNotFoundError):
 class ModelRegistry:
     """A warehouse's models: classifiers in MLlib's format, and a JSON description of each."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.location = warehouse.location(MODEL_NAME)
+    def __init__(self, warehouse: Warehouse, name: str = MODEL_NAME) -> None:
+        self.location = warehouse.location(name)
         self._spark = warehouse.spark
         self._storage = Storage(warehouse.spark, self.location)
         self._versions = Versions(self._storage, f"{self.location}/versions")

@@ -16,31 +16,29 @@ from rotorwatch.functions.indicators import SERVING, TRAINING
 from rotorwatch.model.balance import ClassBalance, labelled
 from rotorwatch.model.maintenance import MaintenanceModel
 from rotorwatch.model.recipes import BoostedTrees, Recipe
-from rotorwatch.model.training import fit
+from rotorwatch.model.training import learn, prepare_examples
 from rotorwatch.operators.decisions import decide
 from rotorwatch.operators.features import with_features
 from rotorwatch.operators.metrics import confusion_matrix, outcomes
 from rotorwatch.operators.reshape import non_null
 from rotorwatch.schema import CLASSES, LABEL, PROBABILITIES, SENSORS
 
-# A study trains several models to compare them, so by default it boosts briefly: a thirtieth of
-# the full recipe's passes over the data, for about two points of accuracy.
-STUDY_RECIPE = BoostedTrees(rounds=15, depth=4, learning_rate=0.3)
 FOLDS = 3
 
 _PREDICTED = [f"predicted_{label}" for label in CLASSES]
 
 
 def weighting_effect(
-    train: DataFrame, test: DataFrame, recipe: Recipe = STUDY_RECIPE, formulas: str = TRAINING
+    train: DataFrame, test: DataFrame, recipe: Recipe = BoostedTrees(), formulas: str = TRAINING
 ) -> DataFrame:
     """Held-out predictions and recall per class, with balanced class weights and with none."""
     counted = ClassBalance.of(train)
+    examples = prepare_examples(train, formulas, counted.total)
 
     def evaluate(weighting: str) -> DataFrame:
         balance = replace(counted, balanced=weighting == "balanced")
         correct = f"array({', '.join(_PREDICTED)})[true_label]"
-        return _confusion(fit(train, recipe, formulas, balance), test).select(
+        return _confusion(learn(examples, recipe, formulas, balance), test).select(
             F.lit(weighting).alias("weighting"),
             "true_label",
             balance.weight("true_label").alias("class_weight"),
@@ -54,7 +52,10 @@ def weighting_effect(
 
 
 def cross_validate_by_turbine(
-    readings: DataFrame, folds: int = FOLDS, recipe: Recipe = STUDY_RECIPE, formulas: str = TRAINING
+    readings: DataFrame,
+    folds: int = FOLDS,
+    recipe: Recipe = BoostedTrees(),
+    formulas: str = TRAINING,
 ) -> DataFrame:
     """Predict each fold of turbines with a model learned from the other folds alone."""
     if folds < 2:
@@ -62,6 +63,7 @@ def cross_validate_by_turbine(
     rows = labelled(non_null(readings, "turbine_id"))
     rows = rows.withColumn("fold", F.expr(f"int(pmod(turbine_id, {folds}))"))
     counts = rows.groupBy("fold", LABEL).count().collect()
+    examples = prepare_examples(rows, formulas, sum(count for *_, count in counts), "fold")
 
     def evaluate(held_out: int) -> DataFrame:
         others = Counter()
@@ -69,7 +71,7 @@ def cross_validate_by_turbine(
             if fold != held_out:
                 others[label] += count
         balance = ClassBalance(dict(others))
-        model = fit(rows.where(f"fold != {held_out}"), recipe, formulas, balance)
+        model = learn(examples.where(f"fold != {held_out}"), recipe, formulas, balance)
         return _confusion(model, rows.where(f"fold = {held_out}")).selectExpr(
             f"{held_out} AS fold",
             "true_label",

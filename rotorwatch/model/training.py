@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from rotorwatch.cluster import checkpointed, in_parallel, task_count
 from rotorwatch.functions.indicators import SERVING
 from rotorwatch.functions.numbers import mapped
-from rotorwatch.model.balance import WEIGHT, ClassBalance, training_matrix
+from rotorwatch.model.balance import WEIGHT, ClassBalance, labelled
 from rotorwatch.model.maintenance import VECTOR, MaintenanceModel, feature_vector
 from rotorwatch.model.recipes import BoostedTrees, Question, Recipe
+from rotorwatch.operators.features import with_features
 from rotorwatch.schema import FEATURES, LABEL, SENSORS
 
 # Trees make many short passes. Below the least, a task is mostly scheduling; above the most, its
@@ -32,19 +33,29 @@ def fit(
     The classes are counted and evened out, unless the caller supplies a `balance`.
     """
     balance = balance or ClassBalance.of(readings)
-    if not balance.rows:
-        raise ValueError("there is no row labelled 0, 1 or 2 to learn from")
-    spark = readings.sparkSession
+    return learn(prepare_examples(readings, formulas, balance.total), recipe, formulas, balance)
+
+
+def prepare_examples(readings: DataFrame, formulas: str, rows: int, *keep: str) -> DataFrame:
+    """The feature vectors and labels of so many labelled `rows`, stored for any number of fits."""
     # Boosting pairs rows with their residuals by position, and sampling is seeded by position.
     # Fixing the order makes a fit repeatable and lets it survive the loss of an executor.
-    examples = checkpointed(
-        training_matrix(readings.select(*SENSORS, LABEL), formulas, balance)
-        .repartition(task_count(spark, balance.total, LEAST_TASK_ROWS, MOST_TASK_ROWS))
-        .sortWithinPartitions(*SENSORS, LABEL)
-        .select(feature_vector(FEATURES).alias(VECTOR), LABEL, WEIGHT)
-    )
-    fits = [partial(_answer, each, recipe, examples) for each in recipe.questions(balance.rows)]
-    return MaintenanceModel(recipe, in_parallel(spark, *fits), formulas, balance)
+    columns = [*SENSORS, LABEL, *keep]
+    tasks = task_count(readings.sparkSession, rows, LEAST_TASK_ROWS, MOST_TASK_ROWS)
+    ordered = labelled(readings.select(columns)).repartition(tasks).sortWithinPartitions(columns)
+    vector = feature_vector(FEATURES).alias(VECTOR)
+    return checkpointed(with_features(ordered, formulas).select(vector, LABEL, *keep))
+
+
+def learn(
+    examples: DataFrame, recipe: Recipe, formulas: str, balance: ClassBalance
+) -> MaintenanceModel:
+    """Fit to the result of `prepare_examples`, or to any filtered part of it."""
+    if not balance.rows:
+        raise ValueError("there is no row labelled 0, 1 or 2 to learn from")
+    weighted = examples.withColumn(WEIGHT, balance.weight())
+    fits = [partial(_answer, each, recipe, weighted) for each in recipe.questions(balance.rows)]
+    return MaintenanceModel(recipe, in_parallel(examples.sparkSession, *fits), formulas, balance)
 
 
 def _answer(question: Question, recipe: Recipe, examples: DataFrame) -> Model:

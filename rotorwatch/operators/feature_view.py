@@ -118,23 +118,27 @@ def offline_rows(
 def offline_summary(history: DataFrame) -> DataFrame:
     """Rows, distinct readings and period per turbine; a null turbine is the whole table."""
     turbines = history.groupBy("turbine_id").agg(
-        F.expr("1L AS turbines"),
+        F.expr("bigint(turbine_id IS NOT NULL) AS turbines"),
         F.expr("count(*) AS total_rows"),
         F.expr("count(DISTINCT event_time) AS readings"),
         F.expr("min(event_time) AS first_event"),
         F.expr("max(event_time) AS last_event"),
         F.expr("max(created_time) AS last_created"),
     )
-    total = turbines.selectExpr(
-        "NULL",
-        "count(turbine_id)",
-        "coalesce(sum(total_rows), 0)",
-        "coalesce(sum(readings), 0)",
-        "min(first_event)",
-        "max(last_event)",
-        "max(last_created)",
+    # A row of zeros keeps the total in the result when the table is empty.
+    zeros = history.sparkSession.sql("SELECT 0L AS turbines, 0L AS total_rows, 0L AS readings")
+    summary = turbines.unionByName(zeros, True).rollup("turbine_id")
+    return (
+        summary.agg(
+            *[F.sum(name).alias(name) for name in zeros.columns],
+            F.expr("min(first_event) AS first_event"),
+            F.expr("max(last_event) AS last_event"),
+            F.expr("max(last_created) AS last_created"),
+            F.expr("grouping(turbine_id) = 1 AS is_total"),
+        )
+        .where("is_total OR total_rows > 0")
+        .drop("is_total")
     )
-    return turbines.union(total)
 
 
 def valid_at(history: DataFrame, at: datetime, view: FeatureView = TURBINE_FEATURES) -> DataFrame:
@@ -145,22 +149,26 @@ def valid_at(history: DataFrame, at: datetime, view: FeatureView = TURBINE_FEATU
 
 
 def point_in_time(
-    requests: DataFrame, history: DataFrame, view: FeatureView = TURBINE_FEATURES
+    requests: DataFrame,
+    history: DataFrame,
+    view: FeatureView = TURBINE_FEATURES,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each request's features as they stood at `requested_at`; null if none were valid.
 
     A range join would pair each of a turbine's requests with much of its history. Instead both
-    are laid on one timeline, where a request takes the latest history row before it.
+    are laid on one timeline, where a request takes the latest history row before it. Further
+    columns of the requests are carried along if they are in `keep`.
     """
 
     def timeline(asked: DataFrame, known: DataFrame) -> DataFrame:
         # A history row has no request id, so it sorts before the requests of its own instant.
         row = f"struct(event_time AS feature_time, created_time, {', '.join(SENSORS)})"
         return asked.selectExpr("*", "NULL AS row").union(
-            known.selectExpr("NULL", "turbine_id", "event_time", row)
+            known.selectExpr("NULL", "turbine_id", "event_time", *["NULL"] * len(keep), row)
         )
 
-    asked = requests.select("request_id", "turbine_id", "requested_at")
+    asked = requests.select("request_id", "turbine_id", "requested_at", *keep)
     known = non_null(history, "turbine_id", "event_time")
     order = SlicedOrder.of(timeline(asked, known), ["turbine_id"], ["requested_at", "request_id"])
     if order.has_large_ties():

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.functions.indicators import TRAINING
+from rotorwatch.jobs.comparison import compare_retrained
 from rotorwatch.jobs.training import train
 from rotorwatch.model import studies
 from rotorwatch.model.balance import WEIGHT, training_matrix
 from rotorwatch.model.loss_curve import loss_curve
-from rotorwatch.model.recipes import BoostedTrees, Forest
+from rotorwatch.model.recipes import BoostedTrees, Forest, Recipe
 from rotorwatch.model.training import fit
 from rotorwatch.operators import metrics
 from rotorwatch.schema import FEATURES, LABEL
@@ -45,20 +46,35 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss_curve(fit(readings, BoostedTrees(), TRAINING), readings, _test(spark, data_dir))
 
 
-def class_weighting_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weighting_effect(
+    spark: SparkSession, data_dir: str, recipe: Recipe = BoostedTrees()
+) -> DataFrame:
     """What balanced class weights do for the detection of faults."""
-    return studies.weighting_effect(_train(spark, data_dir), _test(spark, data_dir))
+    return studies.weighting_effect(_train(spark, data_dir), _test(spark, data_dir), recipe)
 
 
-def skew_decision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def skew_decision_impact(
+    spark: SparkSession, data_dir: str, recipe: Recipe = Forest()
+) -> DataFrame:
     """How decisions change when a model of the training formulas is fed the serving ones."""
-    model = fit(_train(spark, data_dir), Forest(), TRAINING)
+    model = fit(_train(spark, data_dir), recipe, TRAINING)
     return studies.formula_skew_impact(model, _test(spark, data_dir))
 
 
-def cross_validate_by_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_by_turbine(
+    spark: SparkSession, data_dir: str, recipe: Recipe = BoostedTrees()
+) -> DataFrame:
     """How well the model carries over to turbines that it has never seen."""
-    return studies.cross_validate_by_turbine(_train(spark, data_dir))
+    return studies.cross_validate_by_turbine(_train(spark, data_dir), recipe=recipe)
+
+
+def retrained_model_comparison(
+    spark: SparkSession, data_dir: str, recipe: Recipe = BoostedTrees()
+) -> DataFrame:
+    """The deployed and a retrained model's decisions on the reading behind each inspected score."""
+    names = ("train_readings", "class_scores", "sensor_telemetry")
+    inputs = [read_input(spark, data_dir, name) for name in names]
+    return compare_retrained(Warehouse.scratch(spark), *inputs, recipe, TRAINING).decisions
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:

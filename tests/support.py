@@ -40,6 +40,11 @@ def message(message_id, turbine_id="1", event_time="2026-06-01T12:00:00Z", **fie
     return {**envelope, "event_time": event_time, "turbine_id": turbine_id, **texts, **fields}
 
 
+def score(score_id, turbine_id=1, scored_at=NOON, suggested=0.0, urgent=0.0, **fields):
+    known = {"score_id": score_id, "turbine_id": turbine_id, "scored_at": scored_at, **fields}
+    return known | dict(zip(PROBABILITIES, (1 - suggested - urgent, suggested, urgent)))
+
+
 def serving_features(row):
     """The 13 features of a row, worked out by hand."""
     sensors = [row[name] if is_finite(row[name]) else math.nan for name in SENSORS]

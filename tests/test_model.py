@@ -34,6 +34,7 @@ from rotorwatch.sources.inputs import read_input
 from tests.support import assert_probabilities, assert_same_rows, cascade, is_finite, records
 
 BRIEF = BoostedTrees(rounds=5, depth=3)
+MODEST = BoostedTrees(rounds=15, depth=4, learning_rate=0.3)
 
 
 def assert_detects_faults(outcomes):
@@ -64,8 +65,14 @@ def odd_rows(spark, awkward_dir):
 
 @pytest.fixture(scope="module")
 def full_runs(spark, awkward_dir):
-    """The three queries that boost for all 300 rounds, run side by side to save time."""
-    queries = (plans.train_maintenance_model, plans.feature_importance, plans.boosting_loss_curve)
+    """Queries that boost for all 300 rounds, run side by side to save time."""
+    queries = (
+        plans.train_maintenance_model,
+        plans.feature_importance,
+        plans.boosting_loss_curve,
+        plans.class_weighting_effect,
+        plans.cross_validate_by_turbine,
+    )
     runs = [lambda query=query: records(query(spark, awkward_dir)) for query in queries]
     return dict(zip(queries, in_parallel(spark, *runs)))
 
@@ -79,6 +86,13 @@ def test_the_full_model_detects_faults_in_held_out_rows(spark, awkward_dir, full
     assert_detects_faults(Counter((row[LABEL], row["predicted_class"]) for row in predictions))
 
 
+def test_the_studies_of_the_full_model_detect_faults(full_runs):
+    assert_detects_faults(pooled(full_runs[plans.cross_validate_by_turbine]))
+    for weighting in ("balanced", "none"):
+        rows = [r for r in full_runs[plans.class_weighting_effect] if r["weighting"] == weighting]
+        assert_detects_faults(pooled(rows))
+
+
 def test_vibration_and_heat_matter_most(full_runs):
     ranking = full_runs[plans.feature_importance]
     order = [row["feature"] for row in ranking]
@@ -185,7 +199,7 @@ def test_training_from_csv_reports_on_the_run(spark, warehouse, odd_rows, tmp_pa
 
 
 def test_both_weightings_detect_faults(spark, filled_dir):
-    effect = records(plans.class_weighting_effect(spark, filled_dir))
+    effect = records(plans.class_weighting_effect(spark, filled_dir, MODEST))
     balanced = [row for row in effect if row["weighting"] == "balanced"]
     plain = [row for row in effect if row["weighting"] == "none"]
     weights = plans.weighted_training_matrix(spark, filled_dir).select(LABEL, "class_weight")
@@ -198,20 +212,21 @@ def test_both_weightings_detect_faults(spark, filled_dir):
 
 
 def test_balanced_weights_catch_more_of_the_rare_faults(spark, sample_dir):
-    effect = plans.class_weighting_effect(spark, sample_dir)
+    effect = plans.class_weighting_effect(spark, sample_dir, MODEST)
     recall = dict(effect.groupBy("weighting").avg("recall_score").collect())
     assert recall["balanced"] > recall["none"]
 
 
 def test_the_model_carries_over_to_unseen_turbines(spark, filled_dir):
-    assert_detects_faults(pooled(records(plans.cross_validate_by_turbine(spark, filled_dir))))
+    folds = records(plans.cross_validate_by_turbine(spark, filled_dir, MODEST))
+    assert_detects_faults(pooled(folds))
 
 
 def test_every_turbine_lies_in_one_fold(spark, odd_rows, awkward_dir):
     usable = records(odd_rows.where(f"turbine_id IS NOT NULL AND {LABEL} IN (0, 1, 2)"))
     support = Counter((row["turbine_id"] % 3, row[LABEL]) for row in usable)
     others = [sum(row["turbine_id"] % 3 != fold for row in usable) for fold in range(3)]
-    folds = plans.cross_validate_by_turbine(spark, awkward_dir)
+    folds = plans.cross_validate_by_turbine(spark, awkward_dir, MODEST)
     assert sorted(row[:4] for row in folds.collect()) == [
         (fold, label, others[fold], support[fold, label]) for fold in range(3) for label in CLASSES
     ]
