@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import logging
 import signal
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, timedelta
+from functools import partial
 from threading import Thread
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,8 +21,9 @@ from rotorwatch import schema
 from rotorwatch.functions.cascade import Thresholds
 from rotorwatch.functions.indicators import FORMULAS, SERVING
 from rotorwatch.functions.times import utc_now
-from rotorwatch.jobs import features, files, lake, scoring, training
-from rotorwatch.model.recipes import RECIPES, BoostedTrees
+from rotorwatch.jobs import comparison, features, files, lake, scoring, training
+from rotorwatch.model.recipes import RECIPES, BoostedTrees, Recipe
+from rotorwatch.operators.arrivals import BATCH_EVENTS
 from rotorwatch.operators.feature_view import TURBINE_FEATURES
 from rotorwatch.operators.quality import list_violations
 from rotorwatch.operators.replay import EVENTS_PER_SECOND
@@ -32,10 +35,13 @@ from rotorwatch.sources.inbox import Inbox
 from rotorwatch.sources.inputs import read_files
 from rotorwatch.sources.lake import DEFAULT_BUCKETS, Lake
 from rotorwatch.sources.online import KEY_RETENTION, OnlineStore
+from rotorwatch.sources.storage import Storage
+from rotorwatch.sources.tables import ConflictError
 from rotorwatch.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 from rotorwatch.streaming import summaries
+from rotorwatch.streaming.batching import MESSAGE_ORDER, OrderedBatches
 from rotorwatch.streaming.ingest import Push, start_ingest, start_online_features
-from rotorwatch.streaming.notifications import start_decision_changes
+from rotorwatch.streaming.notifications import BATCH_SCORES, start_decision_changes
 from rotorwatch.streaming.runner import REFRESH_INTERVAL, Schedule, Stream
 from rotorwatch.streaming.scoring import BoardHistory, FleetStatus, start_what_if_answers
 
@@ -58,7 +64,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         args.warehouse = Warehouse(args.spark, args.root, args.namespace, dict(args.option))
     try:
         return args.run(args) or 0
-    except (FileNotFoundError, schema.SchemaError) as error:
+    except (FileNotFoundError, schema.SchemaError, ConflictError) as error:
         log.error("%s", error)
         return 1
 
@@ -100,7 +106,7 @@ _INBOX = (
 )
 _STREAM = (
     *_INBOX,
-    _arg("--batch-size", "files, or a topic's events, per micro-batch", type=int),
+    _arg("--batch-size", "events per micro-batch, taken in the order of their ids", type=int),
     _arg("--max-batches", "stop after so many micro-batches", type=int, default=0),
     _arg("--follow", "wait for more input once the inbox is drained", action="store_true"),
 )
@@ -111,7 +117,32 @@ _THRESHOLDS = tuple(
 )
 _TURBINES = _arg("turbines", "turbine ids, or one file that lists them", nargs="+")
 _AT = _arg("--at", "the instant, in ISO form (default: now)", type=datetime.fromisoformat)
+_BUCKETS = _arg("--buckets", "folders for a new lake's turbines", type=int, default=DEFAULT_BUCKETS)
+_OUTPUT = _arg("--output", "write the result to this new Parquet folder instead of printing it")
+_RETENTION = _arg(
+    "--retention",
+    "spare what was replaced within so many hours, for readers in progress",
+    type=lambda hours: timedelta(hours=float(hours)),
+    default=timedelta(0),
+)
+_MODEL = (
+    _arg("--recipe", "kind of model", choices=RECIPES, default=BoostedTrees.name),
+    _arg("--set", "a setting of the recipe and its value", nargs=2, action="append", default=[]),
+    _arg("--formulas", "indicator formulas to learn on", choices=FORMULAS, default=SERVING),
+)
 
+# The tables that streams append to and that have a layout of their own.
+_LAID_OUT = {
+    "hourly_health": summaries.hourly_health_table,
+    "distinct_readings": summaries.distinct_reading_table,
+}
+_APPENDED = (
+    "event_quarantine",
+    "decision_changes",
+    "fleet_board_history",
+    scoring.WHAT_IF_TABLE,
+    scoring.WHAT_IF_REJECT_TABLE,
+)
 _FOLLOWERS = {
     "online-features": start_online_features,
     "turbine-kpis": summaries.start_turbine_kpis,
@@ -123,7 +154,7 @@ _FOLLOWERS = {
 @_command(
     *_WAREHOUSE,
     _arg("--recreate", "drop the existing lake table first", action="store_true"),
-    _arg("--buckets", "folders to hash the turbines into", type=int, default=DEFAULT_BUCKETS),
+    _BUCKETS,
     _arg("--load", "Parquet or CSV telemetry to append", metavar="SOURCE"),
 )
 def init(args: Namespace) -> None:
@@ -152,6 +183,7 @@ def replay(args: Namespace) -> None:
 @_command(
     *_WAREHOUSE,
     *_EVENTS,
+    _BUCKETS,
     _arg("--strict", "fail on a malformed event instead of quarantining it", action="store_true"),
     _arg(
         "--push",
@@ -162,8 +194,12 @@ def replay(args: Namespace) -> None:
 )
 def ingest(args: Namespace) -> None:
     """Ingest sensor events into the lake and push fresh features to the online table."""
-    options = (_schedule(args), args.strict, Push(args.push))
-    _finish(start_ingest(args.warehouse, _events(args), *options))
+    push = Push(args.push)
+    if push is Push.BY_ARRIVAL:
+        # Which value arrives last depends on the batches, so they must not depend on the cluster.
+        args.batch_size = args.batch_size or BATCH_EVENTS
+    options = {"strict": args.strict, "push": push, "buckets": args.buckets}
+    _run_stream(args, "ingest", partial(start_ingest, args.warehouse, **options))
 
 
 @_command(*_WAREHOUSE, *_INBOX)
@@ -176,35 +212,53 @@ def merge_backlog(args: Namespace) -> None:
 @_command(_arg("table", "the table to keep", choices=_FOLLOWERS), *_WAREHOUSE, *_EVENTS)
 def keep(args: Namespace) -> None:
     """Keep a table up to date from the sensor events."""
-    _finish(_FOLLOWERS[args.table](args.warehouse, _events(args), _schedule(args)))
+    _run_stream(args, args.table.replace("-", "_"), partial(_FOLLOWERS[args.table], args.warehouse))
 
 
-@_command(*_WAREHOUSE)
+@_command(*_WAREHOUSE, _OUTPUT)
 def verify(args: Namespace) -> None:
-    """Show the lake's volume, its KPIs per turbine and its commits."""
-    report = lake.verify(args.warehouse)
+    """Report the lake's volume, its latest commits and the KPIs of every turbine."""
+    verification = lake.verify(args.warehouse)
     commits = Lake(args.warehouse).status().orderBy("commit_no", ascending=False)
-    _show(report.summary, report.operating_kpis, report.health_kpis, commits)
+    _show(verification.summary, commits)
+    _deliver(verification.report.orderBy("scope", "turbine_id"), args.output)
 
 
-@_command(*_WAREHOUSE, _arg("statement", "Spark SQL over the view sensor_telemetry_view"))
+@_command(*_WAREHOUSE, _arg("statement", "Spark SQL over the view sensor_telemetry_view"), _OUTPUT)
 def sql(args: Namespace) -> None:
     """Query the lake in SQL."""
     Lake(args.warehouse).create_view()
-    _show(args.spark.sql(args.statement))
+    _deliver(args.spark.sql(args.statement), args.output)
 
 
-@_command(*_WAREHOUSE)
+@_command(
+    *_WAREHOUSE,
+    _RETENTION,
+    _arg("--table", "compact this table instead of the lake", choices=[*_LAID_OUT, *_APPENDED]),
+)
 def compact(args: Namespace) -> None:
-    """File the lake's fresh appends by date and turbine, without their repeats."""
-    Lake(args.warehouse).compact()
+    """Rewrite a table's small appends as large files. Stop the table's stream first."""
+    if not args.table:
+        Lake(args.warehouse).compact(args.retention)
+    elif args.table in _LAID_OUT:
+        _LAID_OUT[args.table](args.warehouse).compact()
+    else:
+        args.warehouse.table(args.table).compact()
 
 
-@_command(*_WAREHOUSE, _arg("table", "name of a table in the warehouse"))
+@_command(
+    *_WAREHOUSE,
+    _arg("table", "name of a table in the warehouse"),
+    _RETENTION,
+    _arg("--archive", "move them to the archive; stop its writer first", action="store_true"),
+)
 def replaced(args: Namespace) -> None:
-    """List the folders that only earlier versions of a table need."""
-    for row in args.warehouse.table(args.table).replaced_folders().toLocalIterator():
-        print(row.folder)
+    """List what a table's data folder holds beyond its current version."""
+    table = args.warehouse.table(args.table)
+    for folder in table.replaced_folders(args.retention):
+        print(f"{table.data_folder}/{folder}")
+    if args.archive:
+        table.archive_replaced(args.retention)
 
 
 @_command(*_WAREHOUSE, _arg("--dates", "redo only these", type=date.fromisoformat, nargs="+"))
@@ -266,17 +320,32 @@ def expire(args: Namespace) -> None:
     *_WAREHOUSE,
     _arg("train", "labelled Parquet or CSV file to learn from"),
     _arg("test", "labelled Parquet or CSV file to evaluate on"),
-    _arg("--recipe", "kind of model", choices=RECIPES, default=BoostedTrees.name),
-    _arg("--set", "a setting of the recipe and its value", nargs=2, action="append", default=[]),
-    _arg("--formulas", "indicator formulas to learn on", choices=FORMULAS, default=SERVING),
+    *_MODEL,
 )
 def train(args: Namespace) -> None:
     """Train, evaluate and save the maintenance model."""
-    recipe = RECIPES[args.recipe](**{name: json.loads(value) for name, value in args.set})
-    run = training.train(args.warehouse, args.train, args.test, recipe, args.formulas)
+    run = training.train(args.warehouse, args.train, args.test, _recipe(args), args.formulas)
     _show(run.label_distribution, run.confusion_matrix, run.classification_report, run.importances)
 
 
+@_command(
+    *_WAREHOUSE,
+    _arg("train", "labelled Parquet or CSV file to learn from"),
+    _arg("scores", "Parquet or CSV file of the deployed model's scores and their inspections"),
+    *_MODEL,
+    *_THRESHOLDS,
+)
+def compare(args: Namespace) -> None:
+    """Train a candidate model, and compare it with the deployed one on inspected scores."""
+    labelled = read_files(args.spark, args.train, schema.LABELLED_READINGS, ["turbine_id"])
+    scores = read_files(args.spark, args.scores, schema.CLASS_SCORES)
+    inputs = (labelled, scores, Lake(args.warehouse).read())
+    options = (_recipe(args), args.formulas, _thresholds(args))
+    result = comparison.compare_retrained(args.warehouse, *inputs, *options)
+    _show(result.outcomes)
+    _report(without_reading=result.without_reading)
+
+
 @_command(*_WAREHOUSE, _TURBINES, *_THRESHOLDS)
 def diagnose(args: Namespace) -> None:
     """Diagnose turbines from their online features."""
@@ -294,8 +363,8 @@ def board(args: Namespace) -> None:
 @_command(*_WAREHOUSE, *_STREAM, *_THRESHOLDS)
 def what_if(args: Namespace) -> None:
     """Answer the what-if requests in an inbox."""
-    requests = _stream(args, schema.PREDICT_REQUESTS)
-    _finish(start_what_if_answers(_scorer(args), requests, _schedule(args)))
+    start = partial(start_what_if_answers, _scorer(args))
+    _run_stream(args, "what_if_answers", start, schema.PREDICT_REQUESTS)
 
 
 @_command(*_WAREHOUSE, *_THRESHOLDS)
@@ -308,6 +377,7 @@ def backfill(args: Namespace) -> None:
     *_WAREHOUSE,
     *_EVENTS,
     *_THRESHOLDS,
+    _BUCKETS,
     _arg("--turbines", "keep every board of these turbines instead", nargs="+"),
     _arg("--every", "seconds between refreshes", type=float, default=REFRESH_INTERVAL.seconds),
 )
@@ -315,15 +385,16 @@ def live(args: Namespace) -> None:
     """Ingest sensor events, and refresh the fleet's status table while they flow."""
     scorer = _scorer(args)
     status = BoardHistory(scorer, _turbines(args)) if args.turbines else FleetStatus(scorer)
-    stream = start_ingest(args.warehouse, _events(args), _schedule(args))
-    _finish(stream, refresh=status.refresh, every=timedelta(seconds=args.every))
+    start = partial(start_ingest, args.warehouse, buckets=args.buckets)
+    _run_stream(args, "ingest", start, refresh=status.refresh, every=timedelta(seconds=args.every))
 
 
 @_command(*_WAREHOUSE, *_STREAM, *_THRESHOLDS)
 def notify(args: Namespace) -> None:
     """Record a notification whenever an inbox of scores changes a turbine's decision."""
-    scores = _stream(args, schema.CLASS_SCORES)
-    _finish(start_decision_changes(args.warehouse, scores, _schedule(args), _thresholds(args)))
+    args.batch_size = args.batch_size or BATCH_SCORES
+    start = partial(start_decision_changes, args.warehouse, thresholds=_thresholds(args))
+    _run_stream(args, "decision_changes", start, schema.CLASS_SCORES)
 
 
 @_command(*_WAREHOUSE, _arg("source", "Parquet or CSV file of class probabilities"), *_THRESHOLDS)
@@ -345,41 +416,56 @@ def health(args: Namespace) -> int:
 @_command(
     _arg("name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="name"),
     _arg("data_dir", "folder of input tables"),
-    _arg("--output", "write the result to this new Parquet folder instead of showing it"),
+    _OUTPUT,
 )
 def query(args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = QUERIES[args.name](args.spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
-
-
-def _events(args: Namespace) -> DataFrame:
-    if args.kafka:
-        return read_topic(args.spark, args.kafka, args.inbox, args.batch_size)
-    return _stream(args, schema.MESSAGES)
-
-
-def _stream(args: Namespace, columns: StructType) -> DataFrame:
-    return Inbox(args.spark, args.inbox, args.format).stream(columns, args.batch_size)
+    _deliver(QUERIES[args.name](args.spark, args.data_dir), args.output)
+
+
+def _run_stream(
+    args: Namespace,
+    name: str,
+    start: Callable[[DataFrame, Schedule], Stream],
+    columns: StructType = schema.MESSAGES,
+    refresh: Callable[[], object] = lambda: None,
+    every: timedelta = REFRESH_INTERVAL,
+) -> None:
+    """Run the named stream over a topic, over ordered batches of an inbox, or over its files."""
+    schedule = Schedule(follow=args.follow, max_batches=args.max_batches)
+    inbox, queue = Inbox(args.spark, args.inbox, args.format), args.warehouse.queue(name)
+    if getattr(args, "kafka", None):
+        topic = read_topic(args.spark, args.kafka, args.inbox, args.batch_size)
+        return _finish(start(topic, schedule), refresh, every)
+    # A checkpoint knows either the inbox's files or the queue's, and would take the others for new.
+    storage = Storage(args.spark, queue)
+    has_run = storage.exists(args.warehouse.checkpoint(name))
+    if has_run and storage.exists(queue) != bool(args.batch_size):
+        raise ConflictError(f"give --batch-size on every run of the stream {name}, or on none")
+    if not args.batch_size:
+        return _finish(start(inbox.stream(columns), schedule), refresh, every)
+    order = MESSAGE_ORDER if columns == schema.MESSAGES else columns.names[:1]
+    batches = OrderedBatches(inbox, queue, args.batch_size, columns, order, args.follow)
+    try:
+        return _finish(start(batches.rows, schedule), lambda: (batches.check(), refresh()), every)
+    finally:
+        batches.stop()
 
 
-def _finish(stream: Stream, **refreshing: Any) -> None:
+def _finish(stream: Stream, refresh: Callable[[], object], every: timedelta) -> None:
     """See a stream to its end and report its totals; Ctrl+C or a termination ends it in order."""
     stops = (signal.SIGINT, signal.SIGTERM)
     # The handler interrupts a call into Spark, so another thread has to do the stopping.
     before = [signal.signal(each, lambda *_: Thread(target=stream.stop).start()) for each in stops]
     try:
-        _report(**stream.finish(**refreshing))
+        _report(**stream.finish(refresh, every))
     finally:
         for each, handler in zip(stops, before):
             signal.signal(each, handler)
 
 
-def _schedule(args: Namespace) -> Schedule:
-    return Schedule(follow=args.follow, max_batches=args.max_batches)
+def _recipe(args: Namespace) -> Recipe:
+    return RECIPES[args.recipe](**{name: json.loads(value) for name, value in args.set})
 
 
 def _thresholds(args: Namespace) -> Thresholds:
@@ -396,7 +482,18 @@ def _turbines(args: Namespace) -> DataFrame:
     return read_files(args.spark, args.turbines[0], schema.TURBINE_LIST)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    """Write every row to `output`, or else print it as CSV, fetching one partition at a time."""
+    if output:
+        result.write.parquet(output)
+    else:
+        lines = csv.writer(sys.stdout, lineterminator="\n")
+        lines.writerow(result.columns)
+        lines.writerows(result.toLocalIterator())
+
+
 def _show(*tables: DataFrame) -> None:
+    """Preview tables that are short, or that the command has published whole."""
     for table in tables:
         table.show(truncate=False)
 

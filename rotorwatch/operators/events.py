@@ -61,6 +61,26 @@ def malformed(events: DataFrame) -> DataFrame:
     )
 
 
+def decode_json(records: DataFrame, payload: str) -> DataFrame:
+    """Add the text columns of `schema.MESSAGES`, read from flat JSON events in the SQL `payload`.
+
+    Field names match in any case, the event time may be called `timestamp`, and of a repeated
+    field the last counts. A payload that is no JSON object takes the place of the time, so that it
+    reaches the quarantine whole.
+    """
+    entries = F.expr(f"reverse(map_entries(from_json({payload}, 'map<string, string>')))")
+    name = "IF(lower(key) = 'timestamp', 'event_time', lower(key))"
+    parsed = with_costly_columns(records, {"_fields": entries})
+    named = with_costly_columns(parsed, {"_names": F.expr(f"transform(_fields.key, key -> {name})")})
+    values = {
+        column: f"get(_fields, int(array_position(_names, '{column}')) - 1).value"
+        for column in MESSAGES.names
+    }
+    values["event_time"] = f"IF(_fields IS NULL, {payload}, {values['event_time']})"
+    decoded = named.withColumns({column: F.expr(value) for column, value in values.items()})
+    return decoded.drop("_fields", "_names")
+
+
 def encode_events(readings: DataFrame, *keep: str) -> DataFrame:
     """Readings as flat text events that type back to the same values.
 

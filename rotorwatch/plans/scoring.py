@@ -1,4 +1,7 @@
-"""Scoring turbines, what-if readings and history with a freshly trained and saved model."""
+"""Scoring turbines, what-if readings and history with a freshly trained and saved model.
+
+Each query that scores takes the `recipe` of its model as a third argument.
+"""
 
 from __future__ import annotations
 
@@ -7,28 +10,40 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.cluster import in_parallel
+from rotorwatch.functions.indicators import TRAINING
 from rotorwatch.jobs.scoring import SCORE, WHAT_IF_TABLE, Scorer
+from rotorwatch.model.recipes import BoostedTrees, Forest, Recipe
 from rotorwatch.operators.requests import validate_requests
-from rotorwatch.plans.staging import online_features, trained_scorer, warehouse_with_online_table
-from rotorwatch.schema import SENSOR_RANGES, VIBRATION
-from rotorwatch.sources.inputs import read_input, stream_input, stream_input_in_batches
+from rotorwatch.plans.staging import (
+    online_features,
+    replayed_input,
+    trained_scorer,
+    warehouse_with_online_table,
+)
+from rotorwatch.schema import PROBABILITIES, SENSOR_RANGES, VIBRATION
+from rotorwatch.sources.inputs import read_input, stream_input
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming.ingest import start_ingest, start_online_features
 from rotorwatch.streaming.scoring import BoardHistory, FleetStatus, start_what_if_answers
 
 
-def diagnose_turbine_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnose_turbine_requests(
+    spark: SparkSession, data_dir: str, recipe: Recipe = Forest()
+) -> DataFrame:
     """The diagnosis of each requested turbine, from its online features."""
     requests = read_input(spark, data_dir, "lookup_requests")
-    responses = _scorer(spark, data_dir).diagnose(requests, online_features(spark, data_dir))
+    online = online_features(spark, data_dir)
+    responses = _scorer(spark, data_dir, recipe).diagnose(requests, online)
     return responses.select("request_id", "turbine_id", "found", "features_used.*", *SCORE)
 
 
-def diagnose_past_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnose_past_requests(
+    spark: SparkSession, data_dir: str, recipe: Recipe = Forest()
+) -> DataFrame:
     """What today's model would have answered to each request at its time, to study incidents."""
     requests = read_input(spark, data_dir, "lookup_requests")
     history = read_input(spark, data_dir, "feature_history")
-    responses = _scorer(spark, data_dir).diagnose_past(requests, history)
+    responses = _scorer(spark, data_dir, recipe).diagnose_past(requests, history)
     return responses.select("request_id", "turbine_id", "found", *SCORE)
 
 
@@ -38,59 +53,73 @@ def manual_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("request_id", "outcome", "bad_fields")
 
 
-def score_manual_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_manual_requests(
+    spark: SparkSession, data_dir: str, recipe: Recipe = Forest()
+) -> DataFrame:
     """The decision on each valid what-if request."""
-    scorer = _scorer(spark, data_dir)
+    scorer = _scorer(spark, data_dir, recipe)
     scorer.answer_what_if(read_input(spark, data_dir, "predict_requests"))
     responses = scorer.warehouse.table(WHAT_IF_TABLE).read()
     return responses.select("request_id", "features_used.*", *SCORE)
 
 
-def stream_manual_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_manual_requests(
+    spark: SparkSession, data_dir: str, recipe: Recipe = Forest()
+) -> DataFrame:
     """The full response to each valid what-if request, with the requests read as a stream."""
-    scorer = _scorer(spark, data_dir)
+    scorer = _scorer(spark, data_dir, recipe)
     start_what_if_answers(scorer, stream_input(spark, data_dir, "predict_requests")).finish()
     responses = scorer.warehouse.table(WHAT_IF_TABLE).read()
     return responses.select("request_id", *SCORE, "status", "icon", "rule_text")
 
 
-def fleet_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_status_board(spark: SparkSession, data_dir: str, recipe: Recipe = Forest()) -> DataFrame:
     """The fleet board: every monitored turbine's decision, risk and risk band."""
     monitored = read_input(spark, data_dir, "monitored_turbines")
-    board = _scorer(spark, data_dir).publish_board(online_features(spark, data_dir), monitored)
+    online = online_features(spark, data_dir)
+    board = _scorer(spark, data_dir, recipe).publish_board(online, monitored)
     return board.drop("status", "icon", "rule_text")
 
 
-def lake_backfill_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_backfill_scoring(
+    spark: SparkSession, data_dir: str, recipe: Recipe = Forest()
+) -> DataFrame:
     """A decision for every past reading of the lake."""
-    return _scorer(spark, data_dir).backfill(read_input(spark, data_dir, "sensor_telemetry"))
+    readings = read_input(spark, data_dir, "sensor_telemetry")
+    return _scorer(spark, data_dir, recipe).backfill(readings)
 
 
-def what_if_sensor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def what_if_sensor_sweep(
+    spark: SparkSession, data_dir: str, recipe: Recipe = Forest()
+) -> DataFrame:
     """Each turbine's decision at every whole level of vibration in the allowed range."""
     low, high = SENSOR_RANGES[VIBRATION]
     online = read_input(spark, data_dir, "online_store")
-    swept = _scorer(spark, data_dir).sweep(online, VIBRATION, range(low, high + 1))
+    swept = _scorer(spark, data_dir, recipe).sweep(online, VIBRATION, range(low, high + 1))
     named = swept.withColumnRenamed("setting", "vibration_setting")
     return named.select("turbine_id", "vibration_setting", "vibration_per_rpm", *SCORE)
 
 
-def stream_fleet_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fleet_scoring(
+    spark: SparkSession, data_dir: str, recipe: Recipe = Forest()
+) -> DataFrame:
     """The fleet's status at the end of the live chain from stream to features to decisions."""
-    scorer = _scorer(spark, data_dir)
+    scorer = _scorer(spark, data_dir, recipe)
     status = FleetStatus(scorer)
     messages = stream_input(spark, data_dir, "sensor_stream")
     start_online_features(scorer.warehouse, messages).finish(status.refresh)
     return status.table.read().drop("risk_pct")
 
 
-def fleet_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_refresh_history(
+    spark: SparkSession, data_dir: str, recipe: Recipe = Forest()
+) -> DataFrame:
     """The fleet board before an ingest, every two seconds while it runs, and at its end."""
     warehouse = warehouse_with_online_table(spark, data_dir)
     scorer, messages = in_parallel(
         spark,
-        lambda: trained_scorer(warehouse, data_dir),
-        lambda: stream_input_in_batches(spark, data_dir, "sensor_stream", 3, order=["message_id"]),
+        lambda: trained_scorer(warehouse, data_dir, recipe),
+        lambda: replayed_input(spark, data_dir, "sensor_stream", ["message_id"]),
     )
     history = BoardHistory(scorer, read_input(spark, data_dir, "monitored_turbines"))
     history.refresh()
@@ -98,5 +127,22 @@ def fleet_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.table.read()
 
 
-def _scorer(spark: SparkSession, data_dir: str) -> Scorer:
-    return trained_scorer(Warehouse.scratch(spark), data_dir)
+def train_and_serve_model(
+    spark: SparkSession, data_dir: str, recipe: Recipe = BoostedTrees()
+) -> DataFrame:
+    """The answers of the saved boosted model for every online turbine and valid what-if request."""
+    scorer = trained_scorer(Warehouse.scratch(spark), data_dir, recipe, TRAINING)
+    online = online_features(spark, data_dir)
+    diagnoses, _ = in_parallel(
+        spark,
+        lambda: scorer.diagnose(online.selectExpr("turbine_id AS request_id", "turbine_id"), online),
+        lambda: scorer.answer_what_if(read_input(spark, data_dir, "predict_requests")),
+    )
+    answer = ("request_id AS subject_id", "features_used.*", *PROBABILITIES, "decision")
+    turbines = diagnoses.where("found").selectExpr("'turbine' AS route", *answer)
+    manual = scorer.warehouse.table(WHAT_IF_TABLE).read().selectExpr("'manual' AS route", *answer)
+    return turbines.union(manual)
+
+
+def _scorer(spark: SparkSession, data_dir: str, recipe: Recipe) -> Scorer:
+    return trained_scorer(Warehouse.scratch(spark), data_dir, recipe)

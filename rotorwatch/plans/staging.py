@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorwatch.cluster import scratch_folder
+from rotorwatch.functions.indicators import SERVING
 from rotorwatch.jobs.scoring import Scorer
-from rotorwatch.model.recipes import Forest
+from rotorwatch.model.recipes import Recipe
 from rotorwatch.model.registry import ModelRegistry
 from rotorwatch.model.training import fit
 from rotorwatch.operators.features import with_features
-from rotorwatch.sources.inputs import read_input
+from rotorwatch.schema import INPUT_TABLES
+from rotorwatch.sources.inbox import Inbox
+from rotorwatch.sources.inputs import input_location, read_input
 from rotorwatch.sources.lake import Lake, buckets_for
 from rotorwatch.sources.online import OnlineStore
 from rotorwatch.sources.warehouse import Warehouse
+from rotorwatch.streaming.batching import OrderedBatches
 
 # The instant, in UTC, that queries take as the present, so that their results are repeatable.
 AS_OF = datetime(2026, 6, 1)
+# A stored table is replayed in this many micro-batches, or in more if they would be too large.
+REPLAY_BATCHES = 3
+MAX_BATCH_EVENTS = 100_000_000
+
+
+def replayed_input(spark: SparkSession, data_dir: str, name: str, order: Sequence[str]) -> DataFrame:
+    """The named input table as a stream of consecutive ranges in `order`, however it is filed."""
+    share = -(-read_input(spark, data_dir, name).count() // REPLAY_BATCHES)
+    inbox, queue = Inbox(spark, input_location(data_dir, name)), scratch_folder(spark, "queue")
+    batch_events = min(max(share, 1), MAX_BATCH_EVENTS)
+    return OrderedBatches(inbox, queue, batch_events, INPUT_TABLES[name], order).rows
 
 
 def warehouse_with_lake(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -40,8 +57,10 @@ def online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(read_input(spark, data_dir, "online_store"))
 
 
-def trained_scorer(warehouse: Warehouse, data_dir: str) -> Scorer:
-    """Learn a forest on the serving features, save it in the warehouse and load it for scoring."""
+def trained_scorer(
+    warehouse: Warehouse, data_dir: str, recipe: Recipe, formulas: str = SERVING
+) -> Scorer:
+    """Learn a model from the training file, save it in the warehouse and load it for scoring."""
     readings = read_input(warehouse.spark, data_dir, "train_readings")
-    ModelRegistry(warehouse).save(fit(readings, Forest()))
+    ModelRegistry(warehouse).save(fit(readings, recipe, formulas))
     return Scorer(warehouse)

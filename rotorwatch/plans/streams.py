@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.cluster import in_parallel
 from rotorwatch.operators import arrivals, kpis
-from rotorwatch.plans.staging import warehouse_with_lake
+from rotorwatch.plans.staging import replayed_input, warehouse_with_lake
 from rotorwatch.schema import READING
-from rotorwatch.sources.inbox import WHOLE_BACKLOG
-from rotorwatch.sources.inputs import read_input, stream_input, stream_input_in_batches
+from rotorwatch.sources.inputs import read_input, stream_input
 from rotorwatch.sources.lake import Lake
 from rotorwatch.sources.online import OnlineStore
 from rotorwatch.sources.quarantine import quarantine_table
@@ -44,7 +43,7 @@ def ingest_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, messages = in_parallel(
         spark,
         lambda: warehouse_with_lake(spark, data_dir),
-        lambda: stream_input_in_batches(spark, data_dir, "sensor_stream", batches=3),
+        lambda: replayed_input(spark, data_dir, "sensor_stream", ["message_id"]),
     )
     return rehearse_recovery(warehouse, messages)
 
@@ -74,8 +73,7 @@ def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_decision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notification each time the stream of scores changes a turbine's decision."""
     warehouse = Warehouse.scratch(spark)
-    # A stored table's files are in no order, so they form one batch, which is put in order.
-    scores = stream_input(spark, data_dir, "class_scores", WHOLE_BACKLOG)
+    scores = replayed_input(spark, data_dir, "class_scores", notifications.SCORE_ORDER)
     notifications.start_decision_changes(warehouse, scores).finish()
     return notifications.notification_table(warehouse).read()
 

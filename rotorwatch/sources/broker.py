@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.times import utc_clock
-from rotorwatch.operators.reshape import with_costly_columns
-from rotorwatch.schema import SENSORS
+from rotorwatch.operators.events import decode_json
+from rotorwatch.schema import READING
 
 # A message's id is its offset followed by this many bits for its partition.
 PARTITION_BITS = 16
@@ -24,21 +24,9 @@ def read_topic(
 
 
 def messages_of(records: DataFrame) -> DataFrame:
-    """Kafka records whose values are flat JSON events, in the columns of `schema.MESSAGES`.
-
-    Field names match in any case, and the event time may be called `timestamp`. A value that is
-    no JSON object takes the place of the time, so that it reaches the quarantine whole.
-    """
-
-    def field(*names: str) -> str:
-        named = " OR ".join(f"lower(each.key) = '{name}'" for name in names)
-        return f"try_element_at(filter(fields, each -> {named}), -1).value"
-
-    time = field("event_time", "timestamp")
-    fields = F.expr("map_entries(from_json(string(value), 'map<string, string>'))")
-    return with_costly_columns(records, {"fields": fields}).select(
+    """Kafka records whose values are flat JSON events, in the columns of `schema.MESSAGES`."""
+    return decode_json(records, "string(value)").select(
         F.expr(f"shiftleft(offset, {PARTITION_BITS}) + partition AS message_id"),
         utc_clock("timestamp").alias("received_at"),
-        F.expr(f"IF(fields IS NULL, string(value), {time}) AS event_time"),
-        *[F.expr(f"{field(name)} AS {name}") for name in ("turbine_id", *SENSORS)],
+        *READING,
     )

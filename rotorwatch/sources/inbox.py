@@ -5,19 +5,20 @@ The streaming jobs take any streaming DataFrame, so a broker's source can stand
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from rotorwatch.cluster import scratch_folder, task_count
+from rotorwatch.functions.text import parse_integer, parse_time
 from rotorwatch.functions.times import utc_clock
+from rotorwatch.operators.events import decode_json
 from rotorwatch.schema import MESSAGES
 from rotorwatch.sources.storage import Storage
 
@@ -26,9 +27,6 @@ BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 # A delivery is written by as many tasks as keep each between these numbers of rows.
 LEAST_TASK_ROWS = 25_000
 MOST_TASK_ROWS = 4_000_000
-WHOLE_BACKLOG = 0
-
-_CORRUPT = "_corrupt_record"
 
 
 @dataclass(frozen=True)
@@ -45,87 +43,77 @@ class Inbox:
         """A new, empty inbox in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "inbox"))
 
-    def stream(
-        self,
-        schema: StructType = MESSAGES,
-        files_per_batch: int | None = None,
-        max_batch_bytes: float = math.inf,
-    ) -> DataFrame:
-        """The rows as a stream, oldest file first.
+    def stream(self, schema: StructType = MESSAGES, files_per_batch: int | None = None) -> DataFrame:
+        """The rows as a stream of whole files, oldest first, for jobs that need no order of rows.
 
-        `files_per_batch` sets the batch size; `WHOLE_BACKLOG` takes all waiting files together.
-        Without it, a batch is sized for the cluster, up to `max_batch_bytes`.
+        Without `files_per_batch`, a batch is sized for the cluster. For batches that are ordered
+        and counted in events, see `streaming.batching`.
         """
+        if files_per_batch:
+            return self.arrivals(schema, maxFilesPerTrigger=files_per_batch)
+        cores = self.spark.sparkContext.defaultParallelism
+        return self.arrivals(schema, maxBytesPerTrigger=BATCH_BYTES_PER_CORE * cores)
+
+    def arrivals(self, schema: StructType = MESSAGES, **limits: int) -> DataFrame:
+        """The rows as a stream whose batches take the waiting files, within Spark's `limits`."""
         storage = Storage(self.spark, self.location)
         if not storage.exists(self.location):
             raise FileNotFoundError(f"no stream source at {self.location}")
-        options = {}
-        if files_per_batch is None:
-            cores = self.spark.sparkContext.defaultParallelism
-            options["maxBytesPerTrigger"] = min(BATCH_BYTES_PER_CORE * cores, max_batch_bytes)
-        elif files_per_batch != WHOLE_BACKLOG:
-            options["maxFilesPerTrigger"] = files_per_batch
         path = self.location
         if storage.is_file(path):
             # The file source takes folders and patterns only; this pattern matches just the file.
             path = f"{path[:-1]}[{path[-1]}]"
-        return self._load(self.spark.readStream.options(**options), path, schema)
+        return self._load(self.spark.readStream.options(**limits), path, schema)
 
     def backlog(self, schema: StructType = MESSAGES) -> DataFrame:
         """All rows delivered so far, as a batch."""
         return self._load(self.spark.read, self.location, schema)
 
-    def publish(self, rows: DataFrame, order: Sequence[str] = ()) -> int:
-        """Deliver `rows` all at once, and return the number of files.
+    def publish(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Deliver `rows` all at once.
 
         With `order`, the files hold consecutive ranges of rows and a stream reads them in turn.
         """
-        storage = Storage(self.spark, self.location)
         if order:
-            tasks = self._tasks(rows.count())
+            tasks = task_count(self.spark, rows.count(), LEAST_TASK_ROWS, MOST_TASK_ROWS)
             rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        delivery = f"delivery-{uuid4().hex}"
-        hidden = f"{self.location}/_{delivery}"
+        self.publish_in_turn(rows, uuid4().hex, self.rows_per_file)
+
+    def publish_in_turn(self, rows: DataFrame, name: str, rows_per_file: int = 0) -> None:
+        """Deliver a file for each partition, to be read in that order, unless `name` has been.
+
+        With `rows_per_file`, a larger partition makes several files.
+        """
+        storage, delivery = Storage(self.spark, self.location), f"{self.location}/delivery-{name}"
+        if storage.exists(delivery):
+            return
+        hidden = f"{self.location}/_delivery-{uuid4().hex}"
         # Messages are read once, so dictionaries of their texts cost more than they save.
         writer = rows.write.option("parquet.enable.dictionary", False)
-        writer.save(hidden, self.file_format, maxRecordsPerFile=self.rows_per_file)
-        names = sorted(storage.names(hidden), key=_writing_order)
-        if order:
-            # A stream takes files by modification time, which tasks leave in no useful order.
-            now = int(time.time() * 1000)
-            for age, name in enumerate(reversed(names)):
-                storage.set_modified(f"{hidden}/{name}", now - age)
-        storage.move(hidden, f"{self.location}/{delivery}")
-        return len(names)
-
-    def stream_in_batches(
-        self, rows: DataFrame, batches: int, order: Sequence[str] = ()
-    ) -> DataFrame:
-        """Deliver `rows` to an empty inbox, and stream them in so many micro-batches or more."""
-        batch_rows = max(math.ceil(rows.count() / batches), 1)
-        rows_per_file = math.ceil(batch_rows / self._tasks(batch_rows))
-        files = replace(self, rows_per_file=rows_per_file).publish(rows, order)
-        return self.stream(rows.schema, max(files // batches, 1))
+        writer.save(hidden, self.file_format, maxRecordsPerFile=rows_per_file)
+        # A stream takes files by modification time, which tasks leave in no useful order.
+        for file in sorted(storage.names(hidden), key=_writing_order):
+            time.sleep(0.001)
+            storage.set_modified(f"{hidden}/{file}", int(time.time() * 1000))
+        storage.move(hidden, delivery)
 
     def _load(
         self, reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
     ) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
+        written = utc_clock("_metadata.file_modification_time").alias("_written")
         if self.file_format == "json" and schema == MESSAGES:
-            # A line that is no JSON takes the place of the time, and so is quarantined whole.
-            lines = reader.json(path, StructType([*schema, StructField(_CORRUPT, StringType())]))
-            rows = lines.withColumn("event_time", F.coalesce(_CORRUPT, "event_time"))
+            lines = reader.text(path).select("value", written).where("trim(value) != ''")
+            rows = decode_json(lines, "value").withColumns(
+                {"message_id": parse_integer("message_id"), "received_at": parse_time("received_at")}
+            )
         else:
-            rows = reader.load(path, self.file_format, schema)
+            rows = reader.load(path, self.file_format, schema).select("*", written)
         if "received_at" in schema.names:
             # A message without an arrival time counts as received when its file was written.
-            written = utc_clock("_metadata.file_modification_time")
-            rows = rows.withColumn("received_at", F.coalesce("received_at", written))
+            rows = rows.withColumn("received_at", F.coalesce("received_at", "_written"))
         return rows.select(schema.names)
 
-    def _tasks(self, rows: int) -> int:
-        return task_count(self.spark, rows, LEAST_TASK_ROWS, MOST_TASK_ROWS)
-
 
 def _writing_order(name: str) -> tuple[int, int]:
     """The task and file counter in a name like `part-00003-<job>-c012.snappy.parquet`."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,27 +29,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str, as_stored: bool =
     return reader.parquet(input_location(data_dir, name))
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The named input table of a data folder, as a stream."""
-    return Inbox(spark, input_location(data_dir, name)).stream(INPUT_TABLES[name], files_per_batch)
-
-
-def stream_input_in_batches(
-    spark: SparkSession, data_dir: str, name: str, batches: int, order: Sequence[str] = ()
-) -> DataFrame:
-    """As `stream_input`, in so many micro-batches or more.
-
-    A batch holds whole files, so a table of too few is first copied into more, in `order`.
-    """
-    location = input_location(data_dir, name)
-    storage = Storage(spark, location)
-    if storage.file_count(location) <= batches:
-        rows = read_input(spark, data_dir, name)
-        return Inbox.scratch(spark).stream_in_batches(rows, batches, order)
-    share = storage.size(location) // batches
-    return Inbox(spark, location).stream(INPUT_TABLES[name], max_batch_bytes=share)
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named input table of a data folder, as a stream of its files."""
+    return Inbox(spark, input_location(data_dir, name)).stream(INPUT_TABLES[name])
 
 
 def read_files(

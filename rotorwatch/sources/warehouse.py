@@ -38,6 +38,10 @@ class Warehouse:
         """Where the named stream records its progress."""
         return self.location(f"checkpoints/{stream}")
 
+    def queue(self, stream: str) -> str:
+        """Where the named stream's input waits once it has been cut into ordered batches."""
+        return self.location(f"queues/{stream}")
+
     def table(
         self, name: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> Table:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable
 from enum import Enum
 
@@ -10,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.cluster import cached, in_parallel
+from rotorwatch.operators.arrivals import BATCH_EVENTS
 from rotorwatch.operators.events import malformed, type_events, well_formed
 from rotorwatch.operators.latest import last_batch_features
-from rotorwatch.sources.lake import Lake
+from rotorwatch.sources.inbox import Inbox
+from rotorwatch.sources.lake import DEFAULT_BUCKETS, Lake
 from rotorwatch.sources.online import OnlineStore
 from rotorwatch.sources.quarantine import quarantine_table
 from rotorwatch.sources.tables import Batch
 from rotorwatch.sources.warehouse import Warehouse
+from rotorwatch.streaming.batching import OrderedBatches
 from rotorwatch.streaming.runner import Schedule, Stream
 
 log = logging.getLogger(__name__)
@@ -41,17 +45,18 @@ def start_ingest(
     strict: bool = False,
     push: Push = Push.BY_EVENT_TIME,
     after_append: Callable[[Batch], None] = lambda batch: None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> Stream:
     """Append every well-formed event to the lake exactly once, and push fresh features.
 
     Malformed events go to the quarantine; with `strict`, one fails its batch before anything is
     written. The lake is the source of truth, so a failed push is counted and logged but never
     stops the ingest. `after_append` is called once a batch is in the lake, before its progress
-    is recorded.
+    is recorded. A lake that does not exist yet is created with `buckets`.
 
     The stream's totals count `batches`, `persisted`, `quarantined` and `failed_pushes`.
     """
-    lake = Lake(warehouse).create()
+    lake = Lake(warehouse).create(buckets=buckets)
     quarantine = quarantine_table(warehouse)
     online = OnlineStore(warehouse)
 
@@ -73,6 +78,18 @@ def start_ingest(
     return Stream(messages, write, warehouse.checkpoint("ingest"), schedule)
 
 
+def ingest_json_inbox(
+    warehouse: Warehouse, folder: str, batch_events: int = BATCH_EVENTS, max_batches: int = 0
+) -> Counter[str]:
+    """Ingest the JSON events waiting in a folder, oldest first and `batch_events` at a time.
+
+    A later run resumes where this one ends. Returns the totals of `start_ingest`.
+    """
+    inbox = Inbox(warehouse.spark, folder, "json")
+    batches = OrderedBatches(inbox, warehouse.queue("ingest"), batch_events)
+    return start_ingest(warehouse, batches.rows, Schedule(max_batches=max_batches)).finish()
+
+
 def start_online_features(
     warehouse: Warehouse, messages: DataFrame, schedule: Schedule = Schedule()
 ) -> Stream:

@@ -14,6 +14,10 @@ from rotorwatch.sources.tables import Batch, Table
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming.runner import Schedule, Stream
 
+SCORE_ORDER = ("score_id",)
+# Bounds a micro-batch of scores, and so the work that a restart repeats.
+BATCH_SCORES = 100_000_000
+
 _NOTIFICATIONS = struct_of(
     score_id=LongType(),
     turbine_id=LongType(),
@@ -23,6 +27,10 @@ _NOTIFICATIONS = struct_of(
 )
 
 
+class UnorderedBatchError(ValueError):
+    """A batch holds a score that should have come before one which is already applied."""
+
+
 def notification_table(warehouse: Warehouse) -> Table:
     """Where the notifications are appended."""
     return warehouse.table("decision_changes")
@@ -34,7 +42,10 @@ def start_decision_changes(
     schedule: Schedule = Schedule(),
     thresholds: Thresholds = Thresholds(),
 ) -> Stream:
-    """Append one notification per change of decision. Batches must come in `score_id` order.
+    """Append one notification per change of decision.
+
+    Batches must come in `score_id` order, as from `OrderedBatches`. One that reaches back among
+    the ids already applied fails before anything is written, as its notifications would be wrong.
 
     Each turbine's standing decision is kept in a table rather than in per-key stream state,
     which would pass all the scores of a busy turbine through one Python task.
@@ -45,12 +56,21 @@ def start_decision_changes(
     standing.create(decided.schema)
 
     def write(batch_decisions: DataFrame, batch: Batch) -> dict[str, int]:
+        applied = standing.table.head()
+        if applied.includes(batch):
+            return {"notified": 0}
         with cached(batch_decisions) as new:
+            first, last = new.selectExpr("min(score_id)", "max(score_id)").first()
+            if first is None:
+                return {"notified": 0}
+            reached = applied.properties.get("last_score_id", first - 1)
+            if first <= reached:
+                raise UnorderedBatchError(f"score {first} arrives after score {reached}")
             latest = alerts.standing_decisions(new)
             before = standing.read().join(latest, "turbine_id", "left_semi")
             # In this order, a crash between the two commits loses no notification.
             notified = notifications.append(alerts.decision_changes(new, before), batch)
-            standing.upsert(latest, batch)
+            standing.upsert(latest, batch, last_score_id=last)
         return {"notified": notified}
 
     return Stream(decided, write, warehouse.checkpoint("decision_changes"), schedule)

@@ -27,16 +27,21 @@ def rehearse_recovery(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     The first run stops after one batch. The second dies at the worst moment: its batch is in the
     lake, but its progress is not recorded. The third drains the stream. On storage that keeps
     its promises, the lake ends up as after one uninterrupted run.
+
+    A stream that ends before it can crash is an error, unless it had just one message or none.
     """
     lake = Lake(warehouse)
     before = lake.read()
-    start_ingest(warehouse, messages, Schedule(max_batches=1), push=Push.OFF).finish()
+    first = start_ingest(warehouse, messages, Schedule(max_batches=1), push=Push.OFF).finish()
     try:
         start_ingest(warehouse, messages, push=Push.OFF, after_append=_crash).finish()
     except StreamingQueryException as error:
         if RehearsedCrash.__name__ not in str(error):
             raise
         log.info("the ingest crashed as rehearsed; restarting it")
+    else:
+        if first["persisted"] + first["quarantined"] > 1:
+            raise ValueError("the stream was a single batch, so no crash could be rehearsed")
     start_ingest(warehouse, messages, push=Push.OFF).finish()
     return lake_growth(before, lake.read())
 

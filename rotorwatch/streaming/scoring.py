@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rotorwatch.cluster import materialize
 from rotorwatch.functions.times import instant, utc_now
 from rotorwatch.jobs.scoring import Scorer
 from rotorwatch.operators.feature_view import servable
@@ -51,15 +52,19 @@ class BoardHistory:
         self._scorer = scorer
         self._monitored = monitored
         self._online = OnlineStore(scorer.warehouse).create()
+        self._scored_version: int | None = None
+        self._board: DataFrame | None = None
 
     def refresh(self) -> None:
-        """Score the monitored turbines as they stand now, and add that board to the history."""
+        """Add the current board to the history; it is scored anew only if its features changed."""
         version = self._online.rows.version()
         number = self.table.head().last_batches[_REFRESHES] + 1 if self.table.exists() else 1
-        board = self._scorer.board(self._online.read(version), self._monitored)
+        if version != self._scored_version:
+            board = self._scorer.board(self._online.read(version), self._monitored)
+            self._board, self._scored_version = materialize(board), version
         stamps = (
             F.expr(f"{number}L AS refresh_no"),
             instant(utc_now()).alias("refreshed_at"),
             F.expr(f"{version}L AS online_version"),
         )
-        self.table.append(board.select(*stamps, "*"), Batch(_REFRESHES, number))
+        self.table.append(self._board.select(*stamps, "*"), Batch(_REFRESHES, number))

@@ -1,8 +1,8 @@
 """Tables that follow the sensor stream: running KPIs, hourly health and distinct readings.
 
-No event is ever too late for these tables, so no watermark could trim a state store. Only the
-running KPIs use one, as it stays at a row per turbine. The others would grow for ever, so their
-own output table serves as their memory.
+No event is ever too late for these tables, so they use no watermark. The running KPIs keep a row of
+state per turbine, and the distinct readings one per reading, which is why `session.py` chooses the
+RocksDB store. Hourly figures add up, so their output table is all the memory that they need.
 """
 
 from __future__ import annotations
@@ -10,16 +10,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rotorwatch.cluster import cached
 from rotorwatch.functions.times import EVENT_DATE
 from rotorwatch.operators import kpis
-from rotorwatch.operators.arrivals import new_readings
 from rotorwatch.operators.events import type_events, well_formed
 from rotorwatch.operators.latest import greatest_row
-from rotorwatch.schema import READING
+from rotorwatch.schema import READING, SENSORS
 from rotorwatch.sources.keyed import KeyedTable
-from rotorwatch.sources.tables import Batch, Table, partition_values
+from rotorwatch.sources.tables import Batch, Table
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming.runner import Schedule, Stream
 
@@ -31,11 +30,12 @@ def turbine_kpi_table(warehouse: Warehouse) -> KeyedTable:
 
 def hourly_health_table(warehouse: Warehouse) -> KeyedTable:
     """An hour's rows add up."""
-    return KeyedTable(warehouse.table("hourly_health", sort_by=["hour_start"]), kpis.hourly_health)
+    table = warehouse.table("hourly_health", sort_by=["hour_start"])
+    return KeyedTable(table, kpis.hourly_health, max_writes=None)
 
 
 def distinct_reading_table(warehouse: Warehouse) -> Table:
-    """Laid out by date, so that a batch reads back only the dates that it touches."""
+    """The readings without their copies, laid out by date."""
     return warehouse.table("distinct_readings", partition_by=["event_date"])
 
 
@@ -69,19 +69,20 @@ def start_hourly_health(
 def start_distinct_readings(
     warehouse: Warehouse, messages: DataFrame, schedule: Schedule = Schedule()
 ) -> Stream:
-    """Append each reading in the batch where it first arrives, and none of its later copies."""
-    events = well_formed(type_events(messages))
-    columns = (*READING, f"{EVENT_DATE} AS event_date")
-    table = distinct_reading_table(warehouse).create(events.selectExpr(*columns).schema)
-
-    def append(fresh: DataFrame, batch: Batch) -> dict[str, int]:
-        return {"appended": table.append(table.clustered(fresh.selectExpr(*columns)), batch)}
-
-    def write(batch_events: DataFrame, batch: Batch) -> dict[str, int]:
-        if table.is_empty():
-            return append(batch_events.dropDuplicates(READING), batch)
-        with cached(batch_events) as arrived:
-            known = table.read(partition_values(arrived, EVENT_DATE))
-            return append(new_readings(arrived, known), batch)
-
-    return Stream(events, write, warehouse.checkpoint("distinct_readings"), schedule)
+    """Append each reading in the batch where it first arrives, and none of its later copies.
+
+    Readings are looked up in keyed state, so a batch shuffles its own rows and never the table's.
+    """
+    # State compares bytes, and adding zero turns -0.0 into 0.0.
+    unsigned = {sensor: F.col(sensor) + 0.0 for sensor in SENSORS}
+    readings = well_formed(type_events(messages)).select(*READING).withColumns(unsigned)
+    distinct = readings.dropDuplicates().withColumn("event_date", F.expr(EVENT_DATE))
+    table = distinct_reading_table(warehouse).create(distinct.schema)
+
+    def write(fresh: DataFrame, batch: Batch) -> dict[str, int]:
+        if table.head().includes(batch):
+            # A replayed batch has to run again to rebuild the state.
+            fresh.write.save(format="noop", mode="overwrite")
+        return {"appended": table.append(table.clustered(fresh), batch)}
+
+    return Stream(distinct, write, warehouse.checkpoint("distinct_readings"), schedule)

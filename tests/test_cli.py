@@ -25,13 +25,14 @@ def test_from_a_labelled_file_to_the_fleet_board(run, sample_dir, tmp_path):
     run("init", root, "--buckets", 2, "--option", "compression", "zstd")
     assert json.loads(run("health", root, status=1))["lake"] == "ok"
 
-    run("replay", test, inbox, "--turbines", 1, 2, "--events", 150, "--file-events", 50)
-    first = json.loads(run("ingest", root, inbox, "--batch-size", 1, "--max-batches", 1))
+    run("replay", test, inbox, "--turbines", 1, 2, "--events", 150, "--file-events", 70)
+    first = json.loads(run("ingest", root, inbox, "--batch-size", 50, "--max-batches", 1))
     assert (first["batches"], first["persisted"]) == (1, 50)
 
     assert "vibration_level_mmps" in run("train", root, train, test, "--recipe", "forest")
-    assert json.loads(run("live", root, inbox))["persisted"] == 100
-    assert "|150" in run("sql", root, "SELECT count(*) FROM sensor_telemetry_view")
+    run("live", root, inbox, status=1)
+    assert json.loads(run("live", root, inbox, "--batch-size", 50))["persisted"] == 100
+    assert len(run("sql", root, "SELECT * FROM sensor_telemetry_view").splitlines()) == 1 + 150
     assert "avg_oil_temp_c" in run("verify", root)
     assert "|3         |false" in run("diagnose", root, 1, 3)
     assert run("board", root, 1, 2, "--urgent", 0).count("Immediate Maintenance Required") == 2
@@ -46,8 +47,10 @@ def test_looking_after_the_tables(run, awkward_dir, tmp_path):
     assert json.loads(run("init", tmp_path, "--load", given("sensor_telemetry")))["loaded"] > 0
     assert json.loads(run("merge-backlog", tmp_path, given("sensor_stream")))["inserted"] > 0
     assert run("replaced", tmp_path, "sensor_telemetry") == ""
-    run("compact", tmp_path)
-    assert len(run("replaced", tmp_path, "sensor_telemetry").splitlines()) == 2
+    run("compact", tmp_path, "--retention", 1)
+    assert len(run("replaced", tmp_path, "sensor_telemetry", "--archive").splitlines()) == 2
+    assert run("replaced", tmp_path, "sensor_telemetry") == ""
+    run("compact", tmp_path, "--table", "event_quarantine")
     days = run("daily-kpis", tmp_path, "--dates", "2026-05-31")
     assert "2026-05-31" in days and "2026-05-30" not in days
     run("build-features", tmp_path, given("test_readings"))
@@ -57,6 +60,9 @@ def test_looking_after_the_tables(run, awkward_dir, tmp_path):
     assert json.loads(run("keep", "hourly-health", tmp_path, given("sensor_stream")))["batches"]
     assert json.loads(run("notify", tmp_path, given("class_scores")))["notified"] > 0
     run("train", tmp_path, given("train_readings"), given("test_readings"), "--set", "rounds", 2)
+    run("compact", tmp_path, "--table", "hourly_health")
+    inputs = (given("train_readings"), given("class_scores"))
+    assert "false_alarms" in run("compare", tmp_path, *inputs, "--set", "rounds", 2)
     assert json.loads(run("what-if", tmp_path, given("predict_requests")))["answered"] > 0
     assert json.loads(run("live", tmp_path, given("sensor_stream"), "--turbines", 1))["batches"]
     assert "risk_band" in run("board", tmp_path, given("monitored_turbines"))

@@ -14,9 +14,8 @@ from rotorwatch.model.training import fit
 from rotorwatch.operators.events import type_events, well_formed
 from rotorwatch.operators.requests import accepted, validate_requests
 from rotorwatch.plans import scoring as plans
-from rotorwatch.plans.staging import online_features
+from rotorwatch.plans.staging import online_features, replayed_input
 from rotorwatch.schema import FEATURES, READING, ROTOR, SENSOR_RANGES, VIBRATION, struct_of
-from rotorwatch.sources.inbox import Inbox
 from rotorwatch.sources.inputs import read_input
 from rotorwatch.sources.online import OnlineStore
 from rotorwatch.streaming.ingest import start_online_features
@@ -106,7 +105,7 @@ def test_each_valid_what_if_request_is_scored(spark, filled_dir, assert_scored,
 def test_what_if_requests_get_the_same_answers_in_batch_and_stream(spark, filled_dir, scorer):
     requests = read_input(spark, filled_dir, "predict_requests")
     names = (scoring.WHAT_IF_TABLE, scoring.WHAT_IF_REJECT_TABLE)
-    stream = Inbox.scratch(spark).stream_in_batches(requests, 3)
+    stream = replayed_input(spark, filled_dir, "predict_requests", ["request_id"])
     start_what_if_answers(scorer, stream, Schedule(max_batches=1)).finish()
     start_what_if_answers(scorer, stream).finish()
     streamed = [scorer.warehouse.table(name).read().orderBy("request_id") for name in names]
@@ -188,8 +187,7 @@ def test_the_live_status_follows_the_stream_across_a_stop(spark, filled_dir, sco
     assert_same_rows(final.select(online.column_names), online.filter(online[ROTOR].is_valid()))
     scored = records(final)
     assert_scored(scored, scored)
-    backlog = read_input(spark, filled_dir, "sensor_stream")
-    messages = Inbox.scratch(spark).stream_in_batches(backlog, 3)
+    messages = replayed_input(spark, filled_dir, "sensor_stream", ["message_id"])
     for schedule in (Schedule(max_batches=1), Schedule()):
         status = FleetStatus(scorer)
         stream = start_online_features(scorer.warehouse, messages, schedule)

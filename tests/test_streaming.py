@@ -6,24 +6,38 @@ The malformed events and the failures are made up for the tests.
 import json
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rotorwatch.jobs.files import republish
-from rotorwatch.schema import MESSAGES, TELEMETRY, WIND
+from rotorwatch.plans.staging import replayed_input
+from rotorwatch.plans.streams import ingest_restart_recovery, stream_decision_changes
+from rotorwatch.schema import CLASS_SCORES, MESSAGES, TELEMETRY, WIND
 from rotorwatch.sources.inbox import Inbox
-from rotorwatch.sources.inputs import input_location, read_input, stream_input_in_batches
+from rotorwatch.sources.inputs import input_location, read_input
 from rotorwatch.sources.lake import Lake
 from rotorwatch.sources.online import OnlineStore
 from rotorwatch.sources.quarantine import quarantine_table
 from rotorwatch.sources.storage import Versions
+from rotorwatch.sources.tables import Table
 from rotorwatch.sources.warehouse import Warehouse
 from rotorwatch.streaming import ingest, notifications, summaries
+from rotorwatch.streaming.batching import OrderedBatches
 from rotorwatch.streaming.ingest import Push, start_ingest
 from rotorwatch.streaming.recovery import rehearse_recovery
-from rotorwatch.streaming.runner import Schedule
-from tests.support import assert_same_rows, column, frame, message, reading, records, stated_result
+from rotorwatch.streaming.runner import Schedule, Stream
+from tests.support import (
+    HEALTHY,
+    assert_same_rows,
+    column,
+    frame,
+    message,
+    reading,
+    records,
+    stated_result,
+)
 
 JOBS = {
     "stream_ingest": (start_ingest, Lake),
@@ -52,6 +66,13 @@ def send(inbox, *messages):
     inbox.publish(frame(inbox.spark, MESSAGES, messages).coalesce(1))
 
 
+def batches_of(rows, checkpoint, schedule=Schedule()):
+    """The message ids of each micro-batch."""
+    seen = []
+    Stream(rows, lambda df, _: seen.append(column(df, "message_id")), checkpoint, schedule).finish()
+    return [sorted(ids) for ids in seen]
+
+
 def assert_as_stated(table, data_dir, query):
     expected = stated_result(data_dir, query)
     assert_same_rows(table.read().select(expected.column_names), expected)
@@ -59,14 +80,13 @@ def assert_as_stated(table, data_dir, query):
 
 @pytest.mark.parametrize("query", JOBS)
 def test_a_stop_and_a_crash_do_not_change_the_result(
-    spark, warehouse, inbox, awkward_dir, query, monkeypatch
+    spark, warehouse, awkward_dir, query, monkeypatch
 ):
     start, table_of = JOBS[query]
-    if query == "stream_decision_changes":
-        scores = read_input(spark, awkward_dir, "class_scores")
-        rows = inbox.stream_in_batches(scores, 4, order=["score_id"])
-    else:
-        rows = inbox.stream_in_batches(read_input(spark, awkward_dir, "sensor_stream"), 4)
+    name = "class_scores" if query == "stream_decision_changes" else "sensor_stream"
+    table, source = read_input(spark, awkward_dir, name), input_location(awkward_dir, name)
+    cut = (-(-table.count() // 4), table.schema, table.columns[:1])
+    rows = OrderedBatches(Inbox(spark, source), warehouse.queue(query), *cut).rows
     publish = Versions.publish
 
     def publish_and_die(*arguments):
@@ -85,24 +105,96 @@ def test_a_stop_and_a_crash_do_not_change_the_result(
         assert_as_stated(OnlineStore(warehouse), awkward_dir, "stream_online_features")
 
 
-def test_the_rehearsal_appends_and_quarantines_each_batch_once(
-    spark, warehouse, inbox, awkward_dir, caplog
-):
+def test_the_rehearsal_applies_each_batch_once(spark, warehouse, awkward_dir, caplog):
     caplog.set_level("INFO", "rotorwatch")
     lake = Lake(warehouse).create()
-    messages = inbox.stream_in_batches(read_input(spark, awkward_dir, "sensor_stream"), 3)
+    messages = replayed_input(spark, awkward_dir, "sensor_stream", ["message_id"])
     rehearse_recovery(warehouse, messages)
     assert "crashed as rehearsed" in caplog.text
     assert lake.snapshot() == 3
     assert_as_stated(quarantine_table(warehouse), awkward_dir, "stream_quarantine")
 
 
-def test_an_input_of_many_files_is_batched_where_it_lies(spark, warehouse, awkward_dir, tmp_path):
-    messages = read_input(spark, awkward_dir, "sensor_stream")
-    messages.repartition(7).write.parquet(input_location(tmp_path, "sensor_stream"))
-    stream = stream_input_in_batches(spark, tmp_path, "sensor_stream", batches=3)
-    assert ingest.start_quarantine(warehouse, stream).finish()["batches"] >= 3
-    assert_as_stated(quarantine_table(warehouse), awkward_dir, "stream_quarantine")
+def test_a_rehearsal_without_a_crash_is_an_error(warehouse, inbox):
+    Lake(warehouse).create()
+    send(inbox, message(1), message(2))
+    with pytest.raises(ValueError, match="single batch"):
+        rehearse_recovery(warehouse, inbox.stream())
+
+
+@pytest.mark.parametrize("files", [1, 2, 7])
+def test_order_and_batches_do_not_depend_on_the_files(spark, awkward_dir, tmp_path, files, caplog):
+    caplog.set_level("INFO", "rotorwatch")
+    for name in ("sensor_stream", "class_scores", "sensor_telemetry"):
+        folder = input_location(tmp_path, name)
+        shuffled = read_input(spark, awkward_dir, name).repartition(5).repartition(files)
+        shuffled.write.parquet(folder)
+        for marker in ("_started", "_committed"):
+            Path(folder, marker).touch()
+
+    ids = sorted(column(read_input(spark, tmp_path, "sensor_stream"), "message_id"))
+    size = -(-len(ids) // 3)
+    messages = replayed_input(spark, tmp_path, "sensor_stream", ["message_id"])
+    found = batches_of(messages, str(tmp_path / "progress"))
+    assert found == [ids[:size], ids[size : 2 * size], ids[2 * size :]]
+    for query in (stream_decision_changes, ingest_restart_recovery):
+        assert_same_rows(query(spark, str(tmp_path)), stated_result(awkward_dir, query.__name__))
+    assert caplog.text.count("crashed as rehearsed") == 1
+
+
+def test_a_short_batch_stays_apart_from_a_later_delivery(warehouse, inbox, monkeypatch):
+    monkeypatch.setattr("rotorwatch.streaming.batching.LEAST_TASK_ROWS", 1)
+    send(inbox, *map(message, (5, 3, 1, 2, 4)))
+    OrderedBatches(inbox, warehouse.queue("test"), 4)
+    send(inbox, *map(message, range(6, 11)))
+    batches = OrderedBatches(inbox, warehouse.queue("test"), 4, follow=True)
+    try:
+        found = batches_of(batches.rows, warehouse.checkpoint("test"), Schedule(True, max_batches=4))
+        batches.check()
+    finally:
+        batches.stop()
+    assert found == [[1, 2, 3, 4], [5], [6, 7, 8, 9], [10]]
+
+
+def test_scores_out_of_order_are_refused(spark, warehouse, inbox, awkward_dir):
+    scores = read_input(spark, awkward_dir, "class_scores")
+    inbox.publish(scores.repartition(2))
+    stream = notifications.start_decision_changes(warehouse, inbox.stream(CLASS_SCORES, 1))
+    with pytest.raises(StreamingQueryException, match="UnorderedBatchError"):
+        stream.finish()
+    assert notifications.notification_table(warehouse).head().version == 1
+
+
+def test_copies_are_recognised_without_reading_the_table(warehouse, inbox, as_if_huge, monkeypatch):
+    appended = []
+    with monkeypatch.context() as patched:
+        patched.delattr(Table, "_scan")
+        for winds in (["0.0", "1"], ["-0.0", "1.00", "2"], ["2", "0"]):
+            send(inbox, *[message(1, **{WIND: wind}) for wind in winds])
+            totals = summaries.start_distinct_readings(warehouse, inbox.stream()).finish()
+            appended.append(totals["appended"])
+    assert appended == [2, 1, 0]
+
+
+def test_json_events_keep_their_values_under_either_naming(warehouse, tmp_path):
+    def line(number):
+        if number % 2:
+            return json.dumps(message(number, str(number)), default=str)
+        sensors = {name.title(): str(value) for name, value in HEALTHY.items()}
+        own = {"timestamp": "2026-06-01T14:00:00+02:00", "Turbine_ID": number, **sensors}
+        return json.dumps({"message_id": number, **own})
+
+    folder = tmp_path / "events"
+    folder.mkdir()
+    for name, numbers in (("a", (5, 2)), ("b", (4, 1, 3))):
+        (folder / f"{name}.json").write_text("\n\n".join(map(line, numbers)))
+    first = ingest.ingest_json_inbox(warehouse, str(folder), 2, max_batches=1)
+    rest = ingest.ingest_json_inbox(warehouse, str(folder), 2)
+    assert [(run["batches"], run["persisted"]) for run in (first, rest)] == [(1, 2), (2, 3)]
+    assert records(Lake(warehouse).read_with_batches().orderBy("turbine_id")) == [
+        {"batch_no": (number + 1) // 2, **reading(number)} for number in range(1, 6)
+    ]
+    assert OnlineStore(warehouse).read().count() == 5
 
 
 def test_the_totals_account_for_every_message(warehouse, inbox):
