@@ -1,4 +1,4 @@
-"""Each turbine's readings along time: trailing windows and silences."""
+"""Each turbine's readings along time: trailing windows, silences and energy."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.numbers import rounded
+from rotorwatch.functions.numbers import in_range, rounded
 from rotorwatch.functions.times import interval, micros_between, period_start
 from rotorwatch.operators.features import clean_sensors
 from rotorwatch.operators.ordering import Running, SlicedOrder
 from rotorwatch.operators.reshape import non_null
-from rotorwatch.schema import BEARING, OIL, VIBRATION
+from rotorwatch.schema import BEARING, OIL, POWER, VIBRATION
 
 TREND_WINDOW = timedelta(hours=24)
 GAP_LIMIT = timedelta(hours=12)
@@ -79,6 +79,34 @@ def gaps(readings: DataFrame, limit: timedelta = GAP_LIMIT) -> DataFrame:
     )
 
 
+def energy_yield(readings: DataFrame, gap_limit: timedelta = GAP_LIMIT) -> DataFrame:
+    """Per turbine and UTC date: the time observed, the time producing and the energy in kWh.
+
+    A power within its range holds until the turbine's next one, unless that comes over `gap_limit`
+    later. Of several at one time, the greatest counts.
+    """
+    usable = non_null(readings, "turbine_id", "event_time").where(in_range(POWER))
+    instants = usable.groupBy("turbine_id", "event_time").agg(F.max(POWER).alias("power"))
+    previous = Running("max", F.struct("event_time", "power"), "before")
+    paired = SlicedOrder.of(usable, ["turbine_id"], ["event_time"]).running(instants, held=previous)
+    counted = paired.where(F.expr("event_time - held.event_time") <= interval(gap_limit))
+    dates = F.expr("explode(sequence(date(held.event_time), date(event_time)))")
+    held_us = micros_between(
+        "greatest(held.event_time, to_timestamp_ntz(yield_date))",
+        "least(event_time, to_timestamp_ntz(yield_date + 1))",
+    )
+    parts = counted.withColumn("yield_date", dates).withColumn("held_us", held_us)
+    return (
+        parts.where("held_us > 0")
+        .groupBy("turbine_id", "yield_date")
+        .agg(
+            F.expr("sum(held_us) AS observed_us"),
+            F.expr("sum(IF(held.power > 0, held_us, 0)) AS producing_us"),
+            F.expr("sum(held.power * held_us) / 3600e6 AS energy_kwh"),
+        )
+    )
+
+
 def _moves(instants: DataFrame, window: timedelta) -> DataFrame:
     """Two rows per instant: `at` the time it `enters` the window, and the time it leaves."""
     time = F.col("event_time")

@@ -19,7 +19,11 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The named query as one self-contained statement."""
-    query = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return with_views((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_views(query: str) -> str:
+    """Any query, with the views that it reads in front of it."""
     views = ",\n".join(f"{view} AS (\n{text})" for view, text in _views_behind(query).items())
     return f"WITH {views}\nSELECT * FROM (\n{query})" if views else query
 

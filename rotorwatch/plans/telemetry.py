@@ -25,6 +25,11 @@ def daily_turbine_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_daily_kpis(Warehouse.scratch(spark), _readings(spark, data_dir))
 
 
+def daily_energy_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy that each turbine produced per day, and how long it was observed and producing."""
+    return trends.energy_yield(_readings(spark, data_dir))
+
+
 def power_curve_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's output against the fleet's at the same wind, to find those losing power."""
     return kpis.power_curve_performance(_readings(spark, data_dir))
