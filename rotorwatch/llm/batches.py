@@ -21,6 +21,8 @@ from rotorwatch.cluster import scratch_folder
 from rotorwatch.sources.storage import Storage
 
 SLICE_BYTES = 1 << 20
+# In a range sort, a text weighs one row more for each so many bytes.
+BALLAST_BYTES = 2048
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}.zip"
 
@@ -80,6 +82,25 @@ def map_batches(
     return df.mapInArrow(lambda rows: (_batch(each, schema) for each in compute(rows)), returns)
 
 
+def sort_texts(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort rows with a `text` into ranges of about equal bytes, to be read with `sorted_slices`.
+
+    Ties follow the text's hash. Spark balances ranges by rows, which overloads those where long
+    texts gather, so a long text is given extra rows without text as ballast.
+    """
+    weight = F.sequence(F.lit(0), (F.octet_length("text") / BALLAST_BYTES).cast("int"))
+    weighted = rows.withColumn("tie", F.xxhash64("text")).withColumn("copy", F.explode(weight))
+    weighted = weighted.withColumn("text", F.expr("IF(copy = 0, text, NULL)")).drop("copy")
+    return weighted.repartitionByRange(*order, "tie").sortWithinPartitions(*order, "tie")
+
+
+def sorted_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The real rows of one range from `sort_texts`, in slices of bounded size."""
+    for batch in batches:
+        rows = batch.filter(batch["text"].is_valid())
+        yield from (rows[each] for each in slices(rows["text"]) if len(rows))
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each within `slice_bytes` but for its last text."""
     lengths = pc.binary_length(texts).to_numpy()

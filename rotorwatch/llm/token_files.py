@@ -37,7 +37,8 @@ from rotorwatch.llm.batches import (
     binary_array,
     boundaries,
     map_batches,
-    slices,
+    sort_texts,
+    sorted_slices,
     whole_text,
 )
 from rotorwatch.llm.tokens import ID_TYPE, Encoder
@@ -73,10 +74,8 @@ def write_token_files(
     """
     location = Storage(docs.sparkSession, location).qualified(location)
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
-    rows = rows.withColumn("tie", F.xxhash64("text"))
-    ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     write = partial(_write_shards, f"{location}/shards", encoder, shard_tokens)
-    map_batches(ordered, write, _MANIFEST).write.parquet(f"{location}/manifest")
+    map_batches(sort_texts(rows, "doc_id"), write, _MANIFEST).write.parquet(f"{location}/manifest")
 
 
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:
@@ -149,7 +148,7 @@ def _write_shards(
 ) -> Iterator[Columns]:
     files, path = _file_system(folder)
     part = TaskContext.get().partitionId()
-    remaining = (batch[rows] for batch in batches for rows in slices(batch["text"]))
+    remaining = sorted_slices(batches)
     for number, first in enumerate(remaining):
         name = f"{part:06d}-{number:04d}-{uuid4().hex}.tokens"
         files.create_dir(path)
