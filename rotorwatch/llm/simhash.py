@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from rotorwatch.cluster import materialize
+from rotorwatch.cluster import materialize, task_count
 from rotorwatch.llm.batches import (
     Columns,
     annotate,
@@ -41,6 +41,8 @@ HASH_SEED = 42
 # Buckets are made about this large, so that sorting one stays within a processor's cache.
 BUCKET_VARIANTS = 1 << 18
 MIN_BUCKET_BITS = 11
+# A task emits between these numbers of folded rows, however few files the fingerprints fill.
+LEAST_TASK_ROWS, MOST_TASK_ROWS = 1 << 18, 1 << 24
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 
 
@@ -132,11 +134,16 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
 
 def _links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links that connect the distinct fingerprints just as all their close pairs would."""
-    ball = _Ball.around(fingerprints.count(), max_distance)
-    folded = fingerprints.select(
+    count = fingerprints.count()
+    ball = _Ball.around(count, max_distance)
+    moves = np.unique(ball.moves)
+    rows = count * len(moves)
+    tasks = task_count(fingerprints.sparkSession, rows, LEAST_TASK_ROWS, MOST_TASK_ROWS)
+    dealt = fingerprints.repartition(tasks, "fingerprint")
+    folded = dealt.select(
         "fingerprint",
         ball.bucket(F.col("fingerprint")).alias("home"),
-        F.explode(F.lit(np.unique(ball.moves))).alias("move"),
+        F.explode(F.lit(moves)).alias("move"),
     ).select(F.col("home").bitwiseXOR(F.col("move")).alias("bucket"), "fingerprint")
     by_bucket = folded.repartition("bucket").sortWithinPartitions("bucket")
     return map_batches(by_bucket, ball.collisions, LINKS)
