@@ -24,6 +24,8 @@ from rotorwatch.llm.batches import (
     buffers,
     map_batches,
     slices,
+    sort_texts,
+    sorted_slices,
     whole_text,
 )
 from rotorwatch.llm.hilbert import KEY_BITS, hilbert_keys
@@ -71,9 +73,7 @@ def pack_documents(
     if sequence_length < 1:
         raise ValueError("a sequence holds at least one token")
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
-    keyed = with_curve_keys(rows, dimensions).withColumn("tie", F.xxhash64("text"))
-    order = ["curve_key", "doc_id", "tie"]
-    along_curve = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    along_curve = sort_texts(with_curve_keys(rows, dimensions), "curve_key", "doc_id")
     encoded = materialize(map_batches(along_curve, partial(_encode_part, encoder), _ENCODED))
     placed = lookup_join(encoded, _part_starts(encoded), "part", "inner")
     placed = placed.selectExpr("doc_id", "curve_key", "part_start + before AS place", "ids")
@@ -118,7 +118,7 @@ def _curve_keys(dimensions: int, texts: pa.Array) -> Columns:
 def _encode_part(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Encode one range of the curve, noting how many of its ids come before each document."""
     part, before = TaskContext.get().partitionId(), 0
-    for rows in (batch[each] for batch in batches for each in slices(batch["text"])):
+    for rows in sorted_slices(batches):
         ids, bounds = encoder.encode(rows["text"])
         yield (
             rows["doc_id"],
