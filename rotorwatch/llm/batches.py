@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 
 import numpy as np
@@ -25,6 +26,7 @@ SLICE_BYTES = 1 << 20
 BALLAST_BYTES = 2048
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}.zip"
+_SHIPPING = Lock()
 
 # Arrow arrays, NumPy arrays or lists of equal length, in the order of a schema.
 Columns = Sequence[Sequence]
@@ -137,16 +139,20 @@ def boundaries(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it was submitted as an archive."""
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            location = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
+            Storage(spark, location).write_bytes(location, _zipped_package())
+            context.addPyFile(location)
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             name = source.relative_to(_PACKAGE.parent).as_posix()
             archive.writestr(zipfile.ZipInfo(name), source.read_bytes())
-    location = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    Storage(spark, location).write_bytes(location, content.getvalue())
-    context.addPyFile(location)
+    return content.getvalue()
 
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
