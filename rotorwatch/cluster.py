@@ -81,13 +81,14 @@ def spread(df: DataFrame, from_bytes: int = SPREAD_FROM_BYTES) -> DataFrame:
     """Deal a middling input out over all cores, ahead of costly work on each row.
 
     A file cannot be split within a row group, so a few files would leave most cores idle. An
-    input under `from_bytes` is not worth the shuffle, and a large one does not need it.
+    input under `from_bytes` is not worth the shuffle. A large one does not need it, and nor does
+    one with a file for every core.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     is_middling = from_bytes <= estimated_bytes(df) < cores * SPREAD_BELOW_BYTES
-    return df.repartition(cores) if is_middling else df
+    return df.repartition(cores) if is_middling and len(df.inputFiles()) < cores else df
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
