@@ -79,13 +79,16 @@ class Posterior:
         return (pairs / pairs.sum(axis=(0, 1))).sum(axis=2)
 
 
-def fit(features: np.ndarray, tags: np.ndarray, opens: np.ndarray, seed: int = 0) -> ChainModel:
+def fit(
+    features: np.ndarray, tokens: np.ndarray, tags: np.ndarray, opens: np.ndarray, seed: int = 0
+) -> ChainModel:
     """Maximise the likelihood of the `tags` by AdaGrad, on batches of shuffled chain segments.
 
-    Most segments are soon tagged right, and add nothing to the gradient. So each pass over all of
-    them is followed by `REVISION_STEPS` on those that it found an error in.
+    Each of the `tokens` is the number of a column of `features`. Most segments are soon tagged
+    right, and add nothing to the gradient. So each pass over all of them is followed by
+    `REVISION_STEPS` on those that it found an error in.
     """
-    learner, random = _Learner(features, tags, opens), np.random.default_rng(seed)
+    learner, random = _Learner(features, tokens, tags, opens), np.random.default_rng(seed)
     for _ in range(EPOCHS):
         segments = random.permutation(-(-len(tags) // SEGMENT_TOKENS))
         batches = np.split(segments, range(BATCH_SEGMENTS, len(segments), BATCH_SEGMENTS))
@@ -98,18 +101,20 @@ def fit(features: np.ndarray, tags: np.ndarray, opens: np.ndarray, seed: int = 0
 class _Learner:
     """Parameters come with the sums of their squared gradients, in a second row."""
 
-    def __init__(self, features: np.ndarray, tags: np.ndarray, opens: np.ndarray) -> None:
-        self._features, self._tags, self._opens = features, tags, opens
+    def __init__(
+        self, features: np.ndarray, tokens: np.ndarray, tags: np.ndarray, opens: np.ndarray
+    ) -> None:
+        self._features, self._tokens, self._tags, self._opens = features, tokens, tags, opens
         self._weights = np.zeros((2, 1 << FEATURE_BITS), np.float32)
         self._transitions = np.zeros((2, 2, 2))
         self._bias = np.array([[np.log((tags.sum() + 1e-3) / (np.sum(~tags) + 1))], [0]])
 
     def step(self, segments: np.ndarray) -> np.ndarray:
         """Learn from some segments, and return those that had an error."""
-        tokens = (segments[:, None] * SEGMENT_TOKENS + np.arange(SEGMENT_TOKENS)).ravel()
-        tokens = tokens[tokens < len(self._tags)]
-        used, wanted = self._features[:, tokens], self._tags[tokens]
-        opens = self._opens[tokens] | (tokens % SEGMENT_TOKENS == 0)
+        at = (segments[:, None] * SEGMENT_TOKENS + np.arange(SEGMENT_TOKENS)).ravel()
+        at = at[at < len(self._tags)]
+        used, wanted = self._features[:, self._tokens[at]], self._tags[at]
+        opens = self._opens[at] | (at % SEGMENT_TOKENS == 0)
         scores = self._weights[0].take(used).sum(axis=0, dtype=float) + self._bias[0]
         posterior = Posterior.of(scores, self._transitions[0], opens)
         errors = wanted - posterior.marginals()
@@ -121,7 +126,7 @@ class _Learner:
         wrong = np.abs(errors) > _NEGLIGIBLE
         touched, places = np.unique(used[:, wrong].ravel(), return_inverse=True)
         _ascend(self._weights, np.bincount(places, np.tile(errors[wrong], len(used))), touched)
-        return np.unique(tokens[wrong] // SEGMENT_TOKENS)
+        return np.unique(at[wrong] // SEGMENT_TOKENS)
 
     def model(self) -> ChainModel:
         weights = self._weights[0]
@@ -129,7 +134,9 @@ class _Learner:
         return ChainModel(kept, weights[kept], self._bias[0].item(), self._transitions[0])
 
 
-def _ascend(parameters: np.ndarray, slope: np.ndarray, at: np.ndarray | slice = slice(None)) -> None:
+def _ascend(
+    parameters: np.ndarray, slope: np.ndarray, at: np.ndarray | slice = slice(None)
+) -> None:
     values, squares = parameters
     squares[at] += slope**2
     values[at] += LEARNING_RATE * slope / np.sqrt(_INITIAL_SQUARES + squares[at])

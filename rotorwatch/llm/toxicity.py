@@ -12,6 +12,7 @@ marks the words and word stems that occur almost only in toxic documents.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.cluster import materialize
 from rotorwatch.llm import crf
-from rotorwatch.llm.batches import Columns, annotate, unused_name, whole_text
+from rotorwatch.llm.batches import Columns, annotate, slices, unused_name, whole_text
 from rotorwatch.llm.words import FIRST_BYTES, Words, mix
 
 THRESHOLD = 0.5
@@ -38,6 +39,8 @@ WEAK_EVIDENCE = 8.0
 # More occurrences of a feature within one document add no evidence.
 MAX_COUNT_PER_DOCUMENT = 3
 
+# In the search for cues, feature hashes are so long that they hardly ever collide.
+_CUE_BITS = 31
 _SLICE_BYTES = 1 << 18
 _FOREIGN_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 
@@ -63,12 +66,12 @@ def fit_from_documents(
     present = known.join(texts.select("key").distinct(), "key")
     drawn = _draw(materialize(present.withColumn("draw", F.xxhash64("key"))), max_documents)
     rows = _collect_within(texts.join(F.broadcast(drawn), "key"), max_documents, max_bytes)
-
-    words = _words(pa.array([row.text for row in rows], pa.string()))
-    features, toxic = _features(words), np.array([row.toxic for row in rows], bool)
-    original, fresh = _novelty(words, toxic)
-    tags = _mark_cues(features, words.owners(), toxic, original & fresh)
-    return crf.fit(features[:, original], tags[original], words.opens_text()[original])
+    toxic = np.array([row.toxic for row in rows], bool)
+    sample = _Sample.of(rows)
+    del rows
+    pa.default_memory_pool().release_unused()
+    sample, fresh = sample.without_copies(toxic)
+    return sample.fit(_mark_cues(sample, _evidence(sample.only(fresh), toxic), toxic))
 
 
 def fit_from_spans(
@@ -88,15 +91,8 @@ def fit_from_spans(
         "*", "coalesce(size(spans) > 0, false) AS toxic", "xxhash64(text) AS draw"
     )
     rows = _collect_within(annotated, max_documents, max_bytes)
-    words = _words(pa.array([row.text for row in rows], pa.string()))
-    characters = np.flatnonzero(words.data & 0xC0 != 0x80)
-    marked = np.zeros(len(words.data), bool)
-    for row, origin in zip(rows, np.searchsorted(characters, words.text_bounds)):
-        own = characters[origin : origin + len(row.text)]
-        for span in row.spans or ():
-            if span and None not in (span.start, span.end):
-                marked[own[max(span.start, 0) : max(span.end, 0)]] = True
-    return crf.fit(_features(words), marked[words.starts], words.opens_text())
+    tags = [_mark_spans(row.text, row.spans or ()) for row in rows]
+    return _Sample.of(rows).fit(np.concatenate([np.zeros(0, bool), *tags]))
 
 
 def score_toxicity(
@@ -126,7 +122,8 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows that score under `threshold`, unchanged."""
     row = unused_name()
-    scored = score_toxicity(docs.select(F.struct("*").alias(row)), model, threshold, f"{row}.{text}")
+    wrapped = docs.select(F.struct("*").alias(row))
+    scored = score_toxicity(wrapped, model, threshold, f"{row}.{text}")
     return scored.filter("predicted = 0").select(f"{row}.*")
 
 
@@ -159,63 +156,122 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(pc.replace_substring_regex(texts, _FOREIGN_PUNCTUATION, " ")))
 
 
-def _features(words: Words) -> np.ndarray:
+def _features(words: Words, bits: int = crf.FEATURE_BITS) -> np.ndarray:
     """A column for each word: the hashes of its stems and of the word itself."""
     heads = words.heads()
     features = np.empty((len(STEM_BYTES) + 1, len(words)), np.int32)
     multipliers = mix(np.array(STEM_BYTES, np.uint64)) | 1
     for row, size, multiplier in zip(features, STEM_BYTES, multipliers):
-        row[:] = (heads & FIRST_BYTES[size]) * multiplier >> 64 - crf.FEATURE_BITS
-    features[-1] = words.hashes() >> 64 - crf.FEATURE_BITS
+        row[:] = (heads & FIRST_BYTES[size]) * multiplier >> (64 - bits)
+    features[-1] = words.hashes() >> (64 - bits)
     return features
 
 
-def _novelty(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word: whether its text is no near copy of an earlier one, and whether it is fresh.
+@dataclass(frozen=True)
+class _Sample:
+    """The training words as `tokens`, which number the columns of `features`, and their texts."""
+
+    features: np.ndarray
+    tokens: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Sequence[Row]) -> _Sample:
+        texts = pa.array([row.text for row in rows], pa.string())
+        values, counts = [], []
+        for each in slices(texts, _SLICE_BYTES):
+            words = _words(texts[each])
+            values.append(words.values())
+            counts.append(words.counts())
+        numbered = pa.chunked_array(values).dictionary_encode().combine_chunks()
+        owners = np.repeat(np.arange(len(rows), dtype=np.int32), np.concatenate(counts))
+        features = _features(Words.of(numbered.dictionary), _CUE_BITS)
+        return cls(features, numbered.indices.to_numpy(), owners)
+
+    def only(self, kept: np.ndarray) -> _Sample:
+        return _Sample(self.features, self.tokens[kept], self.owners[kept])
+
+    def without_copies(self, toxic: np.ndarray) -> tuple[_Sample, np.ndarray]:
+        """The texts whose words are mostly fresh, and which of their words are.
+
+        A word is fresh where its class first has it after the same two words. Counting only those
+        keeps copies and repeated passages from passing for many independent examples.
+        """
+        spelling = mix(np.arange(self.features.shape[1], dtype=np.uint64)).astype(np.uint32)
+        hashes = spelling[self.tokens]
+        contexts = 7 * np.roll(hashes, 2) + 3 * np.roll(hashes, 1) + hashes + toxic[self.owners]
+        fresh = np.zeros(len(contexts), bool)
+        fresh[np.unique(contexts, return_index=True)[1]] = True
+        n_fresh = np.bincount(self.owners[fresh], minlength=len(toxic))
+        original = (2 * n_fresh > np.bincount(self.owners, minlength=len(toxic)))[self.owners]
+        return self.only(original), fresh[original]
+
+    def fit(self, tags: np.ndarray) -> crf.ChainModel:
+        features = self.features >> (_CUE_BITS - crf.FEATURE_BITS)
+        return crf.fit(features, self.tokens, tags, self.owners != np.roll(self.owners, 1))
+
+
+def _mark_spans(text: str, spans: Sequence[Row | None]) -> np.ndarray:
+    """Tag the words of a text that start within any of the spans."""
+    words = _words(pa.array([text]))
+    characters = np.flatnonzero(words.data & 0xC0 != 0x80)
+    marked = np.zeros(len(words.data), bool)
+    for span in spans:
+        if span and None not in (span.start, span.end):
+            marked[characters[max(span.start, 0) : max(span.end, 0)]] = True
+    return marked[words.starts]
 
-    A word is fresh where its class first has it after the same two words. Counting only those
-    keeps copies and repeated passages from passing for many independent examples.
-    """
-    owners, hashes = words.owners(), words.hashes()
-    contexts = mix(mix(np.roll(hashes, 2)) + np.roll(hashes, 1)) + hashes + toxic[owners]
-    _, firsts, numbers = np.unique(contexts, return_index=True, return_inverse=True)
-    first_seen = firsts[numbers]
-    own_words = words.per_text(np.add, (owners[first_seen] == owners).astype(np.int32))
-    return (2 * own_words > words.counts())[owners], first_seen == np.arange(len(words))
-
-
-def _mark_cues(
-    features: np.ndarray, owners: np.ndarray, toxic: np.ndarray, counted: np.ndarray
-) -> np.ndarray:
-    """Tag the words of toxic documents that carry a cue, unless harmless ones use them as often."""
-    evidence = _evidence(features[:, counted], owners[counted], toxic)
-    strength = evidence[features].max(axis=0) * toxic[owners]
+
+def _mark_cues(sample: _Sample, evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Tag the words of toxic documents that carry a cue, unless others use them as often."""
+    in_toxic, n_distinct = toxic[sample.owners], evidence.shape[1]
+    strength = evidence.max(axis=0)
+    suspects = sample.only(in_toxic & (strength >= WEAK_EVIDENCE)[sample.tokens])
     best = np.zeros(len(toxic), strength.dtype)
-    np.maximum.at(best, owners, strength)
-    witnesses = features[:, (strength == best[owners]) & (strength >= WEAK_EVIDENCE)]
-    is_cue = evidence >= STRONG_EVIDENCE
-    is_cue[witnesses[evidence[witnesses] >= WEAK_EVIDENCE]] = True
-    cued = np.flatnonzero(is_cue[features].any(axis=0))
-    _, spellings = np.unique(features[-1, cued], return_inverse=True)
-    in_toxic = toxic[owners[cued]]
-    tags = np.zeros(len(owners), bool)
-    tags[cued] = in_toxic & (2 * np.bincount(spellings, in_toxic) > np.bincount(spellings))[spellings]
-    return tags
-
-
-def _evidence(features: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """By feature: how unlikely its leaning to toxic documents is by chance; 0 if it is no cue."""
-    counts = np.zeros((2, 1 << crf.FEATURE_BITS), np.int32)
-    for row in features:
-        pairs, times = np.unique(owners << crf.FEATURE_BITS | row, return_counts=True)
-        documents, found = np.divmod(pairs, 1 << crf.FEATURE_BITS)
-        places = toxic[documents].astype(np.int64) << crf.FEATURE_BITS | found
-        np.add.at(counts.ravel(), places, times.clip(max=MAX_COUNT_PER_DOCUMENT).astype(np.int32))
-    leaning = np.flatnonzero(counts[1] > counts[0])
-    seen = counts[:, leaning]
-    shares = seen / seen.sum(axis=0)
+    np.maximum.at(best, suspects.owners, strength[suspects.tokens])
+    is_witness = np.zeros(n_distinct, bool)
+    is_witness[suspects.tokens[strength[suspects.tokens] == best[suspects.owners]]] = True
+    cues = sample.features[evidence >= np.where(is_witness, WEAK_EVIDENCE, STRONG_EVIDENCE)]
+    uses = [np.bincount(each, minlength=n_distinct) for each in (suspects.tokens, sample.tokens)]
+    offensive = np.isin(sample.features, cues).any(axis=0) & (2 * uses[0] > uses[1])
+    return in_toxic & offensive[sample.tokens]
+
+
+def _evidence(sample: _Sample, toxic: np.ndarray) -> np.ndarray:
+    """How unlikely each feature's leaning to toxic documents is by chance; 0 if it is no cue.
+
+    A stem has to be precise even without its most frequent word, or else one common insult would
+    taint every word that starts as it does.
+    """
+    *stems, whole_words = sample.features
+    counts, numbers = _count_by_class(whole_words, sample, toxic)
+    of_words, toxic_uses = _log_ratios(counts, 0)[numbers], counts[1, numbers]
+    of_stems = []
+    for features in stems:
+        counts, numbers = _count_by_class(features, sample, toxic)
+        most_frequent = np.zeros(counts.shape[1], counts.dtype)
+        np.maximum.at(most_frequent, numbers, toxic_uses)
+        of_stems.append(_log_ratios(counts, most_frequent)[numbers])
+    return np.stack([*of_stems, of_words])
+
+
+def _count_by_class(
+    features: np.ndarray, sample: _Sample, toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The uses of each distinct feature in harmless and in toxic texts, and each word's feature."""
+    distinct, numbers = np.unique(features, return_inverse=True)
+    counts = np.zeros((2, len(distinct)), np.float32)
+    bounds = np.searchsorted(sample.owners, np.arange(1, len(toxic), dtype=np.int32))
+    for is_toxic, tokens in zip(toxic, np.split(sample.tokens, bounds)):
+        found, times = np.unique(numbers[tokens], return_counts=True)
+        counts[int(is_toxic), found] += np.minimum(times, MAX_COUNT_PER_DOCUMENT)
+    return counts, numbers
+
+
+def _log_ratios(counts: np.ndarray, discounted: np.ndarray | int) -> np.ndarray:
+    """The evidence of those features that are precise without their `discounted` toxic uses."""
+    shares = counts / np.maximum(counts.sum(axis=0), 1)
     chance = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    ratios = (seen * np.log(np.where(seen > 0, shares / chance, 1))).sum(axis=0)
-    evidence = np.zeros(1 << crf.FEATURE_BITS, np.float32)
-    evidence[leaning] = ratios * (shares[1] >= max(MIN_CUE_PRECISION, chance[1, 0]))
-    return evidence
+    ratios = (counts * np.log(np.where(counts > 0, shares / chance, 1))).sum(axis=0)
+    harmless, toxic = counts[0], counts[1] - discounted
+    return ratios * (toxic >= max(MIN_CUE_PRECISION, chance[1, 0]) * (toxic + harmless))
