@@ -26,10 +26,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
 
     def extend(totals: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(
-            totals,
-            lambda own, i: F.when(i >= reach, combine(F.get(totals, i - reach), own)).otherwise(own),
-        )
+
+        def extended(own: Column, i: Column) -> Column:
+            return F.when(i >= reach, combine(F.get(totals, i - reach), own)).otherwise(own)
+
+        return F.transform(totals, extended)
 
     def scan(array: Column) -> Column:
         last_power = F.log2(F.greatest(F.size(array), F.lit(1))).cast("int")

@@ -90,11 +90,12 @@ class ChatTemplate:
         """The turns of a formatted text."""
 
         def turn(fields: Column) -> Column:
-            role = F.substr(fields[0], F.lit(len(self.opening) + 1))
-            return F.struct(self.unescape(role).alias("role"), self.unescape(fields[1]).alias("text"))
+            role = self.unescape(F.substr(fields[0], F.lit(len(self.opening) + 1)))
+            return F.struct(role.alias("role"), self.unescape(fields[1]).alias("text"))
 
         closed = F.array_remove(F.split(formatted, re.escape(self.closing)), "")
-        return F.transform(F.transform(closed, lambda t: F.split(t, re.escape(self.separator))), turn)
+        separated = F.transform(closed, lambda each: F.split(each, re.escape(self.separator)))
+        return F.transform(separated, turn)
 
     def masked_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """The original texts under a loss mask."""

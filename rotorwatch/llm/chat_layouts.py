@@ -51,7 +51,8 @@ class Turn:
         return F.filter(turns, lambda turn: turn["text"] != "") if self.skip_empty else turns
 
     def _one(self, source: Column) -> Column:
-        parts = F.filter(F.concat(*[_values(source, path) for path in self.text]), lambda p: p != "")
+        values = F.concat(*[_values(source, path) for path in self.text])
+        parts = F.filter(values, lambda value: value != "")
         named = _scalar(source, self.role_path) if self.role_path else F.lit(None)
         renamed = [F.when(named == alias, role) for alias, role in self.aliases.items()]
         return F.struct(

@@ -64,7 +64,7 @@ _OVERLONG_CHARACTER_NUMBER = re.compile(r"&#[0-9]{100,};?")
 def tokenize(html: str) -> list[str]:
     """The tokens of any text, however broken its markup."""
     reader = _Reader()
-    reader.feed(_OVERLONG_CHARACTER_NUMBER.sub("�", html.removeprefix("﻿")))
+    reader.feed(_OVERLONG_CHARACTER_NUMBER.sub("\ufffd", html.removeprefix("\ufeff")))
     return reader.finish()
 
 
@@ -153,13 +153,14 @@ class _Reader(HTMLParser):
         if self._pieces and not self._hiding:
             text = " ".join("".join(self._pieces).split())
             if text:
-                self._tokens.append((LINK_TEXT if 2 * self._link_chars > len(text) else TEXT) + text)
+                kind = LINK_TEXT if 2 * self._link_chars > len(text) else TEXT
+                self._tokens.append(kind + text)
             self._pieces, self._link_chars = [], 0
 
 
 @lru_cache(maxsize=4096)
 def _describe(*attributes: str | None) -> tuple[str, bool]:
-    """An element's first name, without the digits that vary by page, and whether it is furniture."""
+    """An element's first name, without digits, which vary by page, and whether it is furniture."""
     names = " ".join(filter(None, attributes)).split()
     words = [
         [word.lower() for word in _NAME_WORDS.findall(name)]

@@ -157,7 +157,8 @@ class LicenseScanner:
             f"""if(size(words) < {self.shingle_words},
                 raise_error('shorter than a shingle: ' || row.text),
                 array_distinct(transform(
-                    sequence(0, size(words) - {self.shingle_words}), at -> {self._shingle_at()})))"""
+                    sequence(0, size(words) - {self.shingle_words}), at -> {self._shingle_at()}
+                )))"""
         )
         size = F.size("shingles")
         rows = rows.withColumn("words", _words(F.col("row.text")))

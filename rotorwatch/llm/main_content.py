@@ -57,9 +57,8 @@ class _Part:
         self.recurring = _recurring_texts(term, within_repeat) if self.tag == SLOT else set()
         self.template = set() if parent_tag in _CAPTION_TAGS else self.recurring
         blocks = [block for each in term.blocks.values() for block in each]
-        self.chars = sum(
-            len(each.text) for each in blocks if not each.is_link and each.text not in self.recurring
-        )
+        texts = (block.text for block in blocks if not block.is_link)
+        self.chars = sum(len(text) for text in texts if text not in self.recurring)
         is_menu = bool(blocks) and parent_tag not in HEADINGS and all(b.is_link for b in blocks)
         self.is_furniture = is_menu or term.label.endswith(FURNITURE)
         self.all_chars = self.chars + sum(child.all_chars for child in self.children)
@@ -87,7 +86,8 @@ class _Part:
         """Narrow this part down to the article of a page, and a headline that stands before it."""
         parts = [child for child in self.children if page in child.pages]
         if not parts or self.tag == "article":
-            return [part for part in parts if not (part.tag == "article" and part.repeated)] or parts
+            # A list of articles within an article is its comments.
+            return [p for p in parts if not (p.tag == "article" and p.repeated)] or parts
         best = max(parts, key=_Part._merit)
         has_prose = any(p.chars and p.tag in _PROSE_TAGS - {"h1"} for p in parts if p is not best)
         is_flow = best.tag in _PROSE_TAGS or best.repeated or (has_prose and not best.has_headline)

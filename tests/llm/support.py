@@ -14,7 +14,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "a\x00b\x1fc\x0bd\x0ce\x7ff",
-    "İstanbul STRAßE ΣΊΣΥΦΟΣ é ́ x y z",
+    "İstanbul STRAßE ΣΊΣΥΦΟΣ e\u0301 \u0301 x\u00a0y z",
     "😀 emoji 𝔘nicode 日本語、句読点。",
     "it's <|endoftext|> 12,345.6 (don't!) we'll",
 ]

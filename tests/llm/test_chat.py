@@ -15,7 +15,7 @@ ASKED = [("user", "Hi"), ("assistant", "Yes")]
 
 
 def table(spark, rows):
-    encoded = [(*row[:2], json.dumps(row[2]) if isinstance(row[2], dict) else row[2]) for row in rows]
+    encoded = [(*keys, json.dumps(r) if isinstance(r, dict) else r) for *keys, r in rows]
     return with_clashes(spark.createDataFrame(encoded, RECORDS), "turns", "layout", "part", "key")
 
 
@@ -31,7 +31,7 @@ def test_each_layout_gives_canonical_turns(spark):
         (messages(ASKED), "messages", ASKED),
         ({"id": 7, **messages(ASKED), "meta": {"tags": [{"text": "x"}]}}, "messages", ASKED),
         (messages([("user", parts), ("assistant", "Yes")]), "messages", two_parts),
-        ({"system": "Be kind", "conversations": speakers}, "speakers", [("system", "Be kind"), *ASKED]),
+        ({"system": "Go", "conversations": speakers}, "speakers", [("system", "Go"), *ASKED]),
         ({"instruction": "Hi", "input": "there", "output": "Yes"}, "instruction", two_parts),
         ({"output": "Yes", "input": "", "instruction": "Hi"}, "instruction", ASKED),
         ({"instruction": "Hi", "response": "Yes"}, "instruction_with_context", ASKED),
@@ -44,12 +44,14 @@ def test_each_layout_gives_canonical_turns(spark):
     rows = by_id(found, "conv_id")
     assert [(rows[n].layout, rows[n].turns) for n in range(len(cases))] == [c[1:] for c in cases]
     assert rows[0].fingerprint == rows[1].fingerprint != rows[2].fingerprint
-    assert rows[1].field_paths == ["id", "messages[].content", "messages[].role", "meta.tags[].text"]
+    paths = ["id", "messages[].content", "messages[].role", "meta.tags[].text"]
+    assert rows[1].field_paths == paths
 
 
 def test_a_declared_layout_reads_nested_structs(spark):
     layout = Layout("log", (Turn(("body.words",), role_path="by", each="log.lines"),))
-    schema = "record struct<log: struct<lines: array<struct<by: string, body: struct<words: string>>>>>"
+    line = "struct<by: string, body: struct<words: string>>"
+    schema = f"record struct<log: struct<lines: array<{line}>>>"
     records = spark.createDataFrame([((([("user", ("Hi",))],),),)], schema)
     assert recognise(records, [layout]).first().turns == [("user", "Hi")]
     with pytest.raises(ValueError):
@@ -58,7 +60,7 @@ def test_a_declared_layout_reads_nested_structs(spark):
 
 def test_any_text_survives_the_template(spark):
     draw, template = random.Random(1), ChatTemplate()
-    bits = ["<", "\\", "/s>", "</s>", "<|role|>", "|text|>", "[", "INST]", "[/INST]", "\n", "😀", "$1"]
+    bits = "< \\ /s> </s> <|role|> |text|> [ INST] [/INST] \n 😀 $1".split(" ")
 
     def hostile():
         return "".join(draw.choices(bits, k=draw.randint(0, 7)))
@@ -81,8 +83,8 @@ def test_any_text_survives_the_template(spark):
         assert row.formatted.count("</s>") == row.n_turns
         assert "[INST]" not in row.formatted and "[/INST]" not in row.formatted
         data = row.formatted.encode()
-        for span in row.loss_spans:
-            assert row.formatted[span.start : span.end].encode() == data[span.byte_start : span.byte_end]
+        for start, end, byte_start, byte_end in row.loss_spans:
+            assert row.formatted[start:end].encode() == data[byte_start:byte_end]
     assert not runs_python(read)
 
 

@@ -1,9 +1,13 @@
 """Wrapper inference, and the articles of made-up sites whose text is known."""
 
+import re
+from html import unescape
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rotorwatch.llm import queries
 from rotorwatch.llm.html_extraction import extract_main_text, host_wrappers
 from rotorwatch.llm.html_tokens import tokenize
 from rotorwatch.llm.main_content import main_texts
@@ -11,6 +15,7 @@ from rotorwatch.llm.wrappers import infer_wrapper
 from tests.llm.support import prose, with_clashes
 
 PAGES = "page_id long, url string, html string"
+SOUP = "<p> </p> <div> </div> <h1> <li> <br> {}".split()
 SITES = {
     "semantic": (
         "<head><title>{title}</title><style>p{{}}</style><script>'</p>{noise}'</script></head>"
@@ -20,8 +25,9 @@ SITES = {
         "<form><label>{noise}</label></form><footer>{noise}</footer>"
     ),
     "named": (
-        "<div class='page with-sidebar'><div id=cookieNotice>{noise}</div><div class=menu>{menu}</div>"
-        "<div class='post-{n}'><div class=title><h1>{title}</h1></div><div class=entry>{body}</div></div>"
+        "<div class='page with-sidebar'><div id=cookieNotice>{noise}</div>"
+        "<div class=menu>{menu}</div><div class='post-{n}'>"
+        "<div class=title><h1>{title}</h1></div><div class=entry>{body}</div></div>"
         "<div class=sidebar><p>{noise}</p></div><div class=comment-list>{comments}</div></div>"
     ),
     "nameless": (
@@ -39,11 +45,12 @@ SITES = {
 def page(site, n):
     """A page's HTML and its article."""
     blocks = [prose(5, n), *(prose(25, 100 * n + k) for k in range(1 + n % 5))]
+    links = "".join(f"<li><a href=/>{word}</a>" for word in prose(2 + n % 4, -n).split())
     html = SITES[site].format(
         n=n,
         title=blocks[0],
         body="".join(f"<p>{block}" + "</p>" * (n % 2) for block in blocks[1:]),
-        menu="<ul>" + "".join(f"<li><a href=/>{w}</a>" for w in prose(2 + n % 4, -n).split()) + "</ul>",
+        menu=f"<ul>{links}</ul>",
         noise=prose(8, -n - 1),
         comments=f"<div><h4>{prose(1, n)}</h4><p>{prose(60, -n - 2)}</p></div>" * (n % 4),
     )
@@ -81,14 +88,17 @@ def test_telling_markup_needs_no_second_page(site):
 @pytest.mark.parametrize(
     "html, text",
     [
-        ("<article><p> a&nbsp;\n<b>b</b>c &amp;lt; &#x1F600;<br>d<p><p>d</article>", "a bc &lt; 😀\nd\nd"),
-        ("<article><p>See <a href=x>this</a>.<p hidden>no</p><!-- <p>no --></article>", "See this."),
+        (
+            "<article><p> a&nbsp;\n<b>b</b>c &amp;lt; &#x1F600;<br>d<p><p>d</article>",
+            "a bc &lt; 😀\nd\nd",
+        ),
+        ("<article><p>See <a href=x>this</a>.<p hidden>no</p><!-- <p>no -->", "See this."),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "a\nb\nc\nd"),
         ("<div>stray words</div><article></article><footer>x</footer>", ""),
         ("<nav>only a menu</nav>", ""),
         ("plain text, 1 < 2</div>", "plain text, 1 < 2"),
         ("<div>" * 5000 + "deep", "deep"),
-        ("<![bogus]><p>&#" + "9" * 5000 + ";", "�"),
+        ("<![bogus]><p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],
     ids=range(8),
 )
@@ -98,19 +108,24 @@ def test_blocks_entities_and_broken_markup(html, text):
 
 def test_shared_paragraphs_and_copied_articles_are_no_template():
     def dressed(*blocks):
-        return f"<div class=ad>{prose(3, len(blocks))}</div><article><h1>T</h1><p>{'<p>'.join(blocks)}"
+        advert = prose(3, len(blocks))
+        return f"<div class=ad>{advert}</div><article><h1>T</h1><p>{'<p>'.join(blocks)}"
 
-    assert extract(*[dressed(word, "Shared.") for word in "abc"]) == [f"T\n{w}\nShared." for w in "abc"]
+    sharing = [dressed(word, "Shared.") for word in "abc"]
+    assert extract(*sharing) == [f"T\n{w}\nShared." for w in "abc"]
     assert extract(*[dressed("Same.")] * 4) == ["T\nSame."] * 4
     assert extract(*[dressed("Same.", "Again.")] * 9) == ["T\nSame.\nAgain."] * 9
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <li> <br> x".split())), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(SOUP)), min_size=1))
 def test_no_text_of_an_article_is_lost_whatever_the_alignment(soups):
-    texts = [[f" w{page}-{n} " if bit == "x" else bit for n, bit in enumerate(soup)] for page, soup in enumerate(soups)]
-    found = extract(*["<article>" + "".join(bits) for bits in texts])
-    assert [each.split() for each in found] == [[b.strip() for b in bits if b[0] == " "] for bits in texts]
+    pages, expected = [], []
+    for number, soup in enumerate(soups):
+        words = [f"w{number}-{n}" for n in range(soup.count("{}"))]
+        pages.append("<article>" + " ".join(soup).format(*words))
+        expected.append(words)
+    assert [text.split() for text in extract(*pages)] == expected
 
 
 def test_a_large_host_is_split_and_odd_rows_are_kept(spark):
@@ -119,9 +134,11 @@ def test_a_large_host_is_split_and_odd_rows_are_kept(spark):
     long = [prose(20, n) for n in range(10_000)]
     made += [(None, "<p>" + "<p>".join(long), "\n".join(long)), ("::", None, ""), ("", "", "")]
     rows = [(n, *each) for n, each in enumerate(made)] + [(None, *made[0])] * 2
-    pages = with_clashes(spark.createDataFrame([r[:3] for r in rows], PAGES), "text", "site", "group")
+    pages = spark.createDataFrame([row[:3] for row in rows], PAGES)
+    pages = with_clashes(pages, "text", "site", "group")
     expected = [(key, url, text, len(text)) for key, url, _, text in rows]
-    assert sorted(map(tuple, extract_main_text(pages, 30).collect()), key=str) == sorted(expected, key=str)
+    found = map(tuple, extract_main_text(pages, 30).collect())
+    assert sorted(found, key=str) == sorted(expected, key=str)
 
     wrappers = host_wrappers(pages, 30).filter("host = 'nameless.test'").collect()
     assert sum(row.n_pages for row in wrappers) == 119
@@ -130,3 +147,11 @@ def test_a_large_host_is_split_and_odd_rows_are_kept(spark):
 
 def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []
+
+
+def test_the_query_returns_the_article_elements_of_the_sample(spark, sample_dir):
+    texts = {row.page_id: row.text for row in queries.page_main_text(spark, sample_dir).collect()}
+    for row in queries.read_table(spark, sample_dir, "pages").collect():
+        blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", row.html)[1])
+        lines = [" ".join(unescape(block).split()) for block in blocks if block.strip()]
+        assert texts[row.page_id] == "\n".join(lines)

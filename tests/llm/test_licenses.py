@@ -53,7 +53,10 @@ def test_every_scale_has_enough_bands_for_its_least_similar_match(spark):
 
 
 def test_the_fullest_of_related_licences_counts(spark):
-    header = "GNU {}General Public License as published by the Free Software Foundation; either version {} of"
+    header = (
+        "GNU {}General Public License as published by the Free Software Foundation; "
+        "either version {} of"
+    )
     texts = [
         header.format("", 2),
         header.format("", 3),

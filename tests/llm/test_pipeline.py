@@ -13,14 +13,16 @@ ITEM = "how many sails has the seventh windmill on the road to the coast"
 CLEAN = {key: prose(90, key) for key in range(150)}
 TOXIC = {key: f"{prose(40, key)} dunce {prose(40, -key)} dunce" for key in range(200, 230)}
 LEAKING, TELLING = f"{prose(60, 300)}. {ITEM}.", f"{prose(60, 301)} password=hunter2hunter2"
-OTHERS = {300: LEAKING, 301: TELLING, 302: ITEM, 303: CLEAN[5], 304: None, 305: "", 306: prose(50_000, 306)}
+LONG = prose(50_000, 306)
+OTHERS = {300: LEAKING, 301: TELLING, 302: ITEM, 303: CLEAN[5], 304: None, 305: "", 306: LONG}
 
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     labels = [(key, int(key in TOXIC)) for key in [*CLEAN, *TOXIC] if key % 3]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    marked = spark.createDataFrame(labels, "doc_id long, toxic int")
+    marked.write.parquet(f"{folder}/labels.parquet")
     items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
@@ -43,7 +45,8 @@ def test_every_stage_takes_effect(spark, data_dir, plain_ids):
     expected = {key: text for key, text in texts.items() if key not in TOXIC}
     assert texts_after("toxicity") == expected and len(kept["toxicity"]) == len(expected) + 1
     del expected[303], expected[305]
-    assert texts_after("near_duplicates") == expected and len(kept["near_duplicates"]) == len(expected)
+    assert texts_after("near_duplicates") == expected
+    assert len(kept["near_duplicates"]) == len(expected)
     del expected[302]
     expected[300] = LEAKING.replace(ITEM, "")
     assert texts_after("decontamination") == expected
@@ -53,7 +56,7 @@ def test_every_stage_takes_effect(spark, data_dir, plain_ids):
     assert {row[5:] for row in kept["secrets"]} == {("extra",) * 6}
 
     packed = defaultdict(list)
-    for row in sorted(corpus_pipeline.pack_sequences(spark, docs, data_dir).collect(), key=lambda r: r.start):
+    for row in corpus_pipeline.pack_sequences(spark, docs, data_dir).orderBy("start").collect():
         packed[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
     assert packed == {key: [*plain_ids(text), 1] for key, text in expected.items()}
 

@@ -77,7 +77,8 @@ def test_sketches_merge_exactly_and_keep_their_relative_error(mixed):
     measured = quality.measure(mixed).cache()
     whole = quality.sketch(measured)
     halves = [quality.sketch(measured.filter(f"pmod(doc_id, 2) = {n}")) for n in (0, 1)]
-    assert sorted(quality.merge_sketches(*halves).collect(), key=str) == sorted(whole.collect(), key=str)
+    merged = quality.merge_sketches(*halves)
+    assert sorted(merged.collect(), key=str) == sorted(whole.collect(), key=str)
 
     limits = quality.thresholds(whole, spreads=0).filter("signal = 'word_length'").collect()
     by_group = {tuple(row.group): row for row in limits}

@@ -21,8 +21,9 @@ from tests.llm.support import (
     with_clashes,
 )
 
+NAMES = "(?ai:password|passwd|secret|token|api_?key)"
 PATTERNS = {
-    "assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "assign": (NAMES + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]+)", 24),
 }
@@ -43,16 +44,17 @@ def plain_spans(text):
 
 def test_rules_agree_with_plain_matching(spark):
     draw = random.Random(1)
-    parts = ["token", "Api_Key", "toKen", "=", ": ", " ", '"', "abc", "😀", "\n", "AKIA", ACCESS, HEX]
+    parts = ["token", "Api_Key", "to\u212aen", "=", ": ", " ", '"', "abc", "😀", "\n"]
+    parts += ["AKIA", ACCESS, HEX]
     texts = ["".join(draw.choices(parts, k=14)) for _ in range(300)]
     texts += [*ODD_TEXTS, "token=token: abcdefgh", "secret=12345", HEX[:23], HEX[:24], ACCESS[:19]]
-    texts += [f"é password=hunter{n} " * 5000 + prose(100_000, 1) + HEX for n in (1,)]
+    texts += ["é password=hunter2 " * 5000 + prose(100_000, 1) + HEX]
     scanned = SecretScanner().scan(with_clashes(documents(spark, texts), "secrets", "value"))
     for key, row in by_id(scanned).items():
         assert [each[:3] for each in row.secrets if each.kind in PATTERNS] == plain_spans(texts[key])
         data = (texts[key] or "").encode()
-        for each in row.secrets:
-            assert data[each.byte_start : each.byte_end].decode() == texts[key][each.start : each.end]
+        for _, start, end, byte_start, byte_end in row.secrets:
+            assert data[byte_start:byte_end].decode() == texts[key][start:end]
     assert not runs_python(scanned) and "Exchange" not in plan_of(scanned)
 
 
@@ -61,7 +63,8 @@ def test_incremental_entropy_equals_counting_each_window(spark, kind):
     draw, width = random.Random(2), kind.window
     alphabets = [draw.sample(kind.alphabet, draw.randint(1, len(kind.alphabet))) for _ in range(60)]
     runs = ["".join(draw.choices(each, k=width + n)) for n, each in enumerate(alphabets)]
-    for run, peak in documents(spark, runs).select("text", peak_entropy(F.col("text"), kind)).collect():
+    peaks = documents(spark, runs).select("text", peak_entropy(F.col("text"), kind))
+    for run, peak in peaks.collect():
         windows = [Counter(run[at : at + width]) for at in range(len(run) - width + 1)]
         entropies = [sum(n / width * math.log2(width / n) for n in w.values()) for w in windows]
         assert peak == pytest.approx(max(entropies), abs=1e-8)

@@ -36,7 +36,8 @@ def plain_components(prints, max_distance):
 def test_fingerprints_of_odd_texts(spark):
     texts = [*ODD_TEXTS, "a b c d e", "a a a a a a a", prose(70_000, 1)]
     rows = by_id(with_fingerprints(with_clashes(documents(spark, texts), "fingerprint")))
-    assert [rows[n].fingerprint % 2**64 for n in rows] == [plain_fingerprint(texts[n]) for n in rows]
+    for key, text in enumerate(texts):
+        assert rows[key].fingerprint % 2**64 == plain_fingerprint(text)
 
 
 @pytest.mark.parametrize("max_distance", [0, 3, 4])
@@ -50,7 +51,7 @@ def test_ball_hashing_finds_what_all_pairs_would(spark, max_distance):
     draw.shuffle(values)
     signed = [(key, value - (value >> 63 << 64)) for key, value in enumerate(values)]
     prints = spark.createDataFrame(signed, "doc_id long, fingerprint long")
-    found = {key: row.component_id for key, row in by_id(group_fingerprints(prints, max_distance)).items()}
+    found = dict(group_fingerprints(prints, max_distance).drop("fingerprint").collect())
     assert found == plain_components(dict(enumerate(values)), max_distance)
 
 

@@ -47,7 +47,7 @@ def test_descending_values_are_refused():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text("aZéßİǅ's.,!9 \n\x0b\x1c\x85 ́") | st.text() | st.sampled_from(ODD_TEXTS[1:]))
+@given(st.text("aZéßİǅ's.,!9 \n\x0b\x1c\x85\u00a0\u0301") | st.text() | st.sampled_from(ODD_TEXTS[1:]))
 def test_encoding_word_by_word_changes_nothing(encoder, plain_ids, text):
     assert encoder.encode(pa.array([text]))[0].tolist() == [*plain_ids(text), END]
 

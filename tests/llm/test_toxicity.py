@@ -40,7 +40,8 @@ def test_forward_backward_equals_summing_over_all_taggings():
     marginals, steps = np.zeros(15), np.zeros((2, 2))
     for start, stop in pairwise(bounds):
         paths = np.array(list(product([0, 1], repeat=stop - start)))
-        weights = np.exp(paths @ scores[start:stop] + transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        changes = transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        weights = np.exp(paths @ scores[start:stop] + changes)
         marginals[start:stop] = weights @ paths / weights.sum()
         np.add.at(steps, (paths[:, :-1], paths[:, 1:]), weights[:, None] / weights.sum())
     posterior = crf.Posterior.of(scores, transitions, opens)
@@ -59,7 +60,8 @@ def test_offending_words_are_located_in_texts_of_any_length(spark, model):
     texts = ["😀 İ ée “DUNCE” ba ke, li grumpfling!", f"{long} oaf", long, *ODD_TEXTS]
     docs = with_clashes(documents(spark, texts), "score", "spans", "predicted")
     rows = by_id(toxicity.score_toxicity(docs, model))
-    found = {key: [texts[key][a:b] for a, b in row.spans] for key, row in rows.items() if row.predicted}
+    flagged = {key: row.spans for key, row in rows.items() if row.predicted}
+    found = {key: [texts[key][start:end] for start, end in flagged[key]] for key in flagged}
     assert found == {0: ["DUNCE", "grumpfling"], 1: ["oaf"]}
     assert [rows[key].score for key in (3, 4, 5)] == [0, 0, 0]
 
