@@ -50,7 +50,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces that fill sequences of 2,048 tokens, each with its token ids and their checksum."""
+    """The pieces that fill sequences of 2,048 tokens, each with its ids and their checksum."""
     pieces = pack_documents(docs, Encoder.load(spark, TOKENIZER_FILE, PACKING_END_ID))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
