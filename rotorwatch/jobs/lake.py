@@ -67,7 +67,9 @@ def verify(warehouse: Warehouse) -> Verification:
     snapshot, readings = lake.snapshot(), lake.create_view()
     log.info("%s is at snapshot %s", lake.name, "none" if snapshot is None else snapshot)
     scoped, file_figures = in_parallel(
-        warehouse.spark, lambda: materialize(kpis.scoped_kpis(readings)), lambda: _file_figures(lake)
+        warehouse.spark,
+        lambda: materialize(kpis.scoped_kpis(readings)),
+        lambda: _file_figures(lake),
     )
     is_lake = F.col("scope") == "lake"
     fleet = scoped.where("turbine_id IS NOT NULL").count()

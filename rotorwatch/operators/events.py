@@ -69,9 +69,9 @@ def decode_json(records: DataFrame, payload: str) -> DataFrame:
     reaches the quarantine whole.
     """
     entries = F.expr(f"reverse(map_entries(from_json({payload}, 'map<string, string>')))")
-    name = "IF(lower(key) = 'timestamp', 'event_time', lower(key))"
+    names = "transform(_fields.key, key -> IF(lower(key) = 'timestamp', 'event_time', lower(key)))"
     parsed = with_costly_columns(records, {"_fields": entries})
-    named = with_costly_columns(parsed, {"_names": F.expr(f"transform(_fields.key, key -> {name})")})
+    named = with_costly_columns(parsed, {"_names": F.expr(names)})
     values = {
         column: f"get(_fields, int(array_position(_names, '{column}')) - 1).value"
         for column in MESSAGES.names

@@ -27,7 +27,7 @@ def lake_verification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole verification report after a load, a compaction, an ingest and another compaction."""
+    """The whole verification report after a load and an ingest, each followed by a compaction."""
     warehouse = warehouse_with_lake(spark, data_dir)
     Lake(warehouse).compact()
     start_ingest(warehouse, stream_input(spark, data_dir, "sensor_stream"), push=Push.OFF).finish()

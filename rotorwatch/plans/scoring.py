@@ -133,9 +133,10 @@ def train_and_serve_model(
     """The answers of the saved boosted model for every online turbine and valid what-if request."""
     scorer = trained_scorer(Warehouse.scratch(spark), data_dir, recipe, TRAINING)
     online = online_features(spark, data_dir)
+    every_turbine = online.selectExpr("turbine_id AS request_id", "turbine_id")
     diagnoses, _ = in_parallel(
         spark,
-        lambda: scorer.diagnose(online.selectExpr("turbine_id AS request_id", "turbine_id"), online),
+        lambda: scorer.diagnose(every_turbine, online),
         lambda: scorer.answer_what_if(read_input(spark, data_dir, "predict_requests")),
     )
     answer = ("request_id AS subject_id", "features_used.*", *PROBABILITIES, "decision")

@@ -29,7 +29,9 @@ REPLAY_BATCHES = 3
 MAX_BATCH_EVENTS = 100_000_000
 
 
-def replayed_input(spark: SparkSession, data_dir: str, name: str, order: Sequence[str]) -> DataFrame:
+def replayed_input(
+    spark: SparkSession, data_dir: str, name: str, order: Sequence[str]
+) -> DataFrame:
     """The named input table as a stream of consecutive ranges in `order`, however it is filed."""
     share = -(-read_input(spark, data_dir, name).count() // REPLAY_BATCHES)
     inbox, queue = Inbox(spark, input_location(data_dir, name)), scratch_folder(spark, "queue")

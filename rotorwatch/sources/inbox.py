@@ -43,7 +43,9 @@ class Inbox:
         """A new, empty inbox in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "inbox"))
 
-    def stream(self, schema: StructType = MESSAGES, files_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, schema: StructType = MESSAGES, files_per_batch: int | None = None
+    ) -> DataFrame:
         """The rows as a stream of whole files, oldest first, for jobs that need no order of rows.
 
         Without `files_per_batch`, a batch is sized for the cluster. For batches that are ordered
@@ -104,9 +106,8 @@ class Inbox:
         written = utc_clock("_metadata.file_modification_time").alias("_written")
         if self.file_format == "json" and schema == MESSAGES:
             lines = reader.text(path).select("value", written).where("trim(value) != ''")
-            rows = decode_json(lines, "value").withColumns(
-                {"message_id": parse_integer("message_id"), "received_at": parse_time("received_at")}
-            )
+            rows = decode_json(lines, "value").withColumn("message_id", parse_integer("message_id"))
+            rows = rows.withColumn("received_at", parse_time("received_at"))
         else:
             rows = reader.load(path, self.file_format, schema).select("*", written)
         if "received_at" in schema.names:

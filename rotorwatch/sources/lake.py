@@ -107,7 +107,7 @@ class Lake:
         return self.table.read().where(in_buckets & is_listed).select(*READING)
 
     def read_data_files(self) -> DataFrame:
-        """The readings in all files under the data folder, without the help of the table's commits."""
+        """The readings in all files under the data folder, without a look at the commits."""
         return self.table.read_files(TELEMETRY)
 
     def create_view(self, name: str = VIEW_NAME) -> DataFrame:

@@ -148,8 +148,9 @@ def test_a_short_batch_stays_apart_from_a_later_delivery(warehouse, inbox, monke
     OrderedBatches(inbox, warehouse.queue("test"), 4)
     send(inbox, *map(message, range(6, 11)))
     batches = OrderedBatches(inbox, warehouse.queue("test"), 4, follow=True)
+    schedule = Schedule(follow=True, max_batches=4)
     try:
-        found = batches_of(batches.rows, warehouse.checkpoint("test"), Schedule(True, max_batches=4))
+        found = batches_of(batches.rows, warehouse.checkpoint("test"), schedule)
         batches.check()
     finally:
         batches.stop()

@@ -97,7 +97,8 @@ def test_sensor_drift_report(result):
 
 
 def test_power_curve_performance(result):
-    measured = [(1, 5.0, 100.0), (2, 5.99, 300.0), (2, 6.0, 3000.0), (2, 6.0, 3000.5), (3, 0.0, 0.0)]
+    measured = [(1, 5.0, 100.0), (2, 5.99, 300.0), (2, 6.0, 3000.0)]
+    measured += [(2, 6.0, 3000.5), (3, 0.0, 0.0)]
     lake = [reading(turbine, **{WIND: wind, POWER: power}) for turbine, wind, power in measured]
     assert result("power_curve_performance", sensor_telemetry=lake) == [
         (1, 1, 100.0, 200.0, 0.5),
@@ -145,7 +146,8 @@ def test_fleet_risk_bands(result):
 
 
 def test_fleet_summary_table(result):
-    online = [reading(1, **{ROTOR: 12.345, VIBRATION: 2.675}), reading(2, **{ROTOR: None}), reading(3)]
+    online = [reading(1, **{ROTOR: 12.345, VIBRATION: 2.675})]
+    online += [reading(2, **{ROTOR: None}), reading(3)]
     tables = {
         "online_store": online,
         "class_scores": [score(n, n, suggested=0.2, urgent=0.15) for n in (1, 2, 3)],
