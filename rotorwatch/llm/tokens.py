@@ -23,6 +23,8 @@ ID_TYPE = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 64 << 20
 # About 140 MB in each Python worker.
 MAX_CACHED_WORDS = 1_000_000
+# In scripts without spaces a "word" is a whole paragraph, which would not come again.
+MAX_CACHED_BYTES = 32
 
 _LATIN_LETTERS = [chr(code) for code in range(0x250) if chr(code).isalpha()]
 _CLOSING_MARKS = ".,;:!?"
@@ -107,7 +109,8 @@ class _WordIds(dict):
             ids = self.packed([token.id for token in tokens])
         if len(self) >= MAX_CACHED_WORDS:
             self.clear()
-        self[word] = ids
+        if len(word) <= MAX_CACHED_BYTES:
+            self[word] = ids
         return ids
 
     def _encoded(self, text: str) -> bytes:

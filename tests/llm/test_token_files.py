@@ -52,9 +52,9 @@ def test_encoding_word_by_word_changes_nothing(encoder, plain_ids, text):
     assert encoder.encode(pa.array([text]))[0].tolist() == [*plain_ids(text), END]
 
 
-def test_a_full_cache_changes_nothing(encoder, plain_ids, monkeypatch):
+def test_a_full_cache_and_overlong_words_change_nothing(encoder, plain_ids, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", 10)
-    text = prose(500, 1).replace("ba ", "ba. ")
+    text = prose(500, 1).replace("ba ", "ba. ") + " " + "kelimo" * 20_000
     assert encoder.encode(pa.array([text]))[0].tolist() == [*plain_ids(text), END]
 
 
