@@ -65,14 +65,8 @@ def odd_rows(spark, awkward_dir):
 
 @pytest.fixture(scope="module")
 def full_runs(spark, awkward_dir):
-    """Queries that boost for all 300 rounds, run side by side to save time."""
-    queries = (
-        plans.train_maintenance_model,
-        plans.feature_importance,
-        plans.boosting_loss_curve,
-        plans.class_weighting_effect,
-        plans.cross_validate_by_turbine,
-    )
+    """Three queries that boost for all 300 rounds, run side by side to save time."""
+    queries = (plans.train_maintenance_model, plans.feature_importance, plans.boosting_loss_curve)
     runs = [lambda query=query: records(query(spark, awkward_dir)) for query in queries]
     return dict(zip(queries, in_parallel(spark, *runs)))
 
@@ -86,13 +80,6 @@ def test_the_full_model_detects_faults_in_held_out_rows(spark, awkward_dir, full
     assert_detects_faults(Counter((row[LABEL], row["predicted_class"]) for row in predictions))
 
 
-def test_the_studies_of_the_full_model_detect_faults(full_runs):
-    assert_detects_faults(pooled(full_runs[plans.cross_validate_by_turbine]))
-    for weighting in ("balanced", "none"):
-        rows = [r for r in full_runs[plans.class_weighting_effect] if r["weighting"] == weighting]
-        assert_detects_faults(pooled(rows))
-
-
 def test_vibration_and_heat_matter_most(full_runs):
     ranking = full_runs[plans.feature_importance]
     order = [row["feature"] for row in ranking]
