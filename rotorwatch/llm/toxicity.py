@@ -240,7 +240,7 @@ def _mark_cues(sample: _Sample, evidence: np.ndarray, toxic: np.ndarray) -> np.n
 def _evidence(sample: _Sample, toxic: np.ndarray) -> np.ndarray:
     """How unlikely each feature's leaning to toxic documents is by chance; 0 if it is no cue.
 
-    A stem has to be precise even without its most frequent word, or else one common insult would
+    A stem has to lean that way even without its most frequent word, or else one common insult would
     taint every word that starts as it does.
     """
     *stems, whole_words = sample.features
@@ -269,9 +269,11 @@ def _count_by_class(
 
 
 def _log_ratios(counts: np.ndarray, discounted: np.ndarray | int) -> np.ndarray:
-    """The evidence of those features that are precise without their `discounted` toxic uses."""
+    """The evidence of precise features that stay halfway so without `discounted` toxic uses."""
     shares = counts / np.maximum(counts.sum(axis=0), 1)
     chance = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     ratios = (counts * np.log(np.where(counts > 0, shares / chance, 1))).sum(axis=0)
+    precise = max(MIN_CUE_PRECISION, chance[1, 0])
     harmless, toxic = counts[0], counts[1] - discounted
-    return ratios * (toxic >= max(MIN_CUE_PRECISION, chance[1, 0]) * (toxic + harmless))
+    still_leans = toxic >= (precise + chance[1, 0]) / 2 * (toxic + harmless)
+    return ratios * ((shares[1] >= precise) & still_leans)
