@@ -115,7 +115,9 @@ def drop_near_duplicates(
     identity = F.struct(
         F.isnull(key).alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("hash")
     )
-    rows = docs.withColumn(name, identity)
+    # In the type that it has when read back, the join needs no cast and reuses the one shuffle.
+    stored_type = docs.select(identity).schema[0].dataType.toNullable()
+    rows = docs.withColumn(name, identity.cast(stored_type))
     groups = group_near_duplicates(rows, shingle_words, max_distance, name, text)
     staying = groups.filter(F.col(name) == F.col("component_id")).select(name)
     return rows.dropDuplicates([name]).join(staying.distinct(), name).drop(name)

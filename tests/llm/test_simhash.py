@@ -9,7 +9,7 @@ import xxhash
 from rotorwatch.llm import queries
 from rotorwatch.llm.components import LINKS, connected_components
 from rotorwatch.llm.simhash import drop_near_duplicates, group_fingerprints, with_fingerprints
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashes
 
 
 def plain_fingerprint(text):
@@ -77,6 +77,14 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert {row.component_id for row in rows} == {"extra"}
 
 
+def test_dropping_shuffles_the_texts_once(spark, as_if_huge, tmp_path):
+    documents(spark, ["a b", "a b", "c"]).write.parquet(str(tmp_path / "docs"))
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    above_the_texts = plan_of(kept).partition("FileScan")[0]
+    assert above_the_texts.count("Exchange") == 1
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
