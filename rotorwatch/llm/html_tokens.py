@@ -45,14 +45,18 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
-# Words of a class, id or role that name furniture.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo recommended related replies reply search share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+# Words of a class, id or role that name adverts, any furniture, and a page's own content.
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts promo sponsor "
+    "sponsored".split()
 )
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog disclaimer disqus foot footer gdpr login masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup recommended related replies reply "
+    "search share sharing sidebar signup social subscribe toolbar topbar widget".split()
+)
+_CONTENT_WORDS = frozenset("article entry post story".split())
 # Names that start so describe the page or its subject, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?:has|with|no|is|tag|category)[-_]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -76,9 +80,13 @@ class _Reader(HTMLParser):
         self._stack: list[tuple[str, bool, bool]] = []
         self._open = Counter()
         self._hiding = 0
-        self._link_tag: str | None = None
+        # How many elements were open around the one that began the page's content.
+        self._content_depth: int | None = None
+        # The open link or piece of inline furniture: its tag, and which of the two it is.
+        self._inline_tag: str | None = None
+        self._inline_kind = TEXT
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._inline_chars = Counter()
 
     def finish(self) -> list[str]:
         self.close()
@@ -94,37 +102,47 @@ class _Reader(HTMLParser):
             self._end_block()
             return
         given = {name: value or "" for name, value in attrs}
-        name, is_furniture = _describe(given.get("class"), given.get("id"), given.get("role"))
+        name, words = _describe(
+            given.get("class"), given.get("id"), given.get("role"), _stated_purpose(tag, given)
+        )
+        is_furniture = not _FURNITURE_WORDS.isdisjoint(words)
         if tag in _BLOCK_TAGS:
             ended = _ENDED_BY.get(tag, ())
             while self._stack and (self._stack[-1][0] == "p" or self._stack[-1][0] in ended):
                 self._pop()
         if tag in _UNSEEN_TAGS or "hidden" in given or _HIDING_STYLE.search(given.get("style", "")):
             self._push(tag, None, hides=True)
-        elif tag in _BLOCK_TAGS:
+        elif tag in _BLOCK_TAGS or (is_furniture and "-" in tag):
             self._end_block()
             kind = given["role"] if given.get("role") in ("main", "article") else tag
-            in_content = self._open["article"] or self._open["main"]
-            is_site_header = "header" in (tag, name.removeprefix("site-")) and not in_content
+            is_content = kind in ("main", "article") or not _CONTENT_WORDS.isdisjoint(words)
+            if is_content and self._content_depth is None:
+                self._content_depth = len(self._stack)
+            is_header = "header" in (tag, name.removeprefix("site-"))
+            is_site_header = is_header and self._content_depth is None
             flag = FURNITURE if is_furniture or is_site_header or tag in _FURNITURE_TAGS else ""
             self._push(tag, f"{kind}.{name}{flag}", hides=False)
-        elif (tag == "a" and "href" in given) or (is_furniture and not self._open["pre"]):
-            self._link_tag = tag
+        elif (self._hiding and self._open[tag]) or not _ADVERT_WORDS.isdisjoint(words):
+            self._push(tag, None, hides=True)
+        elif is_furniture and not self._open["pre"]:
+            self._inline_tag, self._inline_kind = tag, FURNITURE
+        elif tag == "a" and "href" in given and not self._inline_tag:
+            self._inline_tag, self._inline_kind = tag, LINK_TEXT
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == self._link_tag:
-            self._link_tag = None
-        elif self._open[tag]:
+        if self._open[tag]:
             while self._pop() != tag:
                 pass
+        elif tag == self._inline_tag:
+            self._inline_tag = None
         elif tag in ("p", "br"):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
         if not self._hiding:
             self._pieces.append(data)
-            if self._link_tag:
-                self._link_chars += len(data.strip())
+            if self._inline_tag:
+                self._inline_chars[self._inline_kind] += len(data.strip())
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Browsers take `<![...]>` for a comment, where the base class may raise an error."""
@@ -142,7 +160,9 @@ class _Reader(HTMLParser):
         tag, has_token, hides = self._stack.pop()
         if not self._hiding:
             self._end_block()
-            self._link_tag = None
+            self._inline_tag = None
+        if self._content_depth == len(self._stack):
+            self._content_depth = None
         if has_token:
             self._tokens.append(CLOSE)
         self._open[tag] -= 1
@@ -152,20 +172,26 @@ class _Reader(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces and not self._hiding:
             text = " ".join("".join(self._pieces).split())
-            if text:
-                kind = LINK_TEXT if 2 * self._link_chars > len(text) else TEXT
+            if text and 2 * self._inline_chars[FURNITURE] <= len(text):
+                kind = LINK_TEXT if 2 * self._inline_chars[LINK_TEXT] > len(text) else TEXT
                 self._tokens.append(kind + text)
-            self._pieces, self._link_chars = [], 0
+            self._pieces.clear()
+            self._inline_chars.clear()
+
+
+def _stated_purpose(tag: str, attributes: dict[str, str]) -> str | None:
+    """A custom element's own name, or a label of one word; a longer one may be a headline."""
+    label = attributes.get("aria-label", "")
+    return tag if "-" in tag else label if label.isalpha() else None
 
 
 @lru_cache(maxsize=4096)
-def _describe(*attributes: str | None) -> tuple[str, bool]:
-    """An element's first name, without digits, which vary by page, and whether it is furniture."""
+def _describe(*attributes: str | None) -> tuple[str, frozenset[str]]:
+    """An element's first name, without digits, which vary by page, and the words of all names."""
     names = " ".join(filter(None, attributes)).split()
     words = [
         [word.lower() for word in _NAME_WORDS.findall(name)]
         for name in names
         if not _DESCRIPTIVE_NAME.match(name) and not re.search(r"[0-9][A-Za-z]", name)
     ]
-    is_furniture = any(not _FURNITURE_WORDS.isdisjoint(each) for each in words)
-    return "-".join(words[0]) if words else "", is_furniture
+    return "-".join(words[0]) if words else "", frozenset().union(*words)

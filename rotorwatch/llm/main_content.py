@@ -25,7 +25,10 @@ MARKED_FACTOR, HEADLINE_FACTOR, RECORDS_FACTOR = 10.0, 3.0, 0.25
 # Lets an article element without text prevail over a few stray words.
 MARKED_HEAD_START = 30
 
-_PROSE_TAGS = HEADINGS | {SLOT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
+_BODY_TAGS = frozenset({SLOT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"})
+_PROSE_TAGS = HEADINGS | _BODY_TAGS
+# Within an article, these are read as one, even if a cell or item of theirs is only a link.
+_COMPOUND_TAGS = frozenset("blockquote dd dl figure li ol p table td tr ul".split())
 _CAPTION_TAGS = HEADINGS | {"th", "dt", "caption"}
 
 
@@ -36,6 +39,7 @@ def main_texts(wrapper: Term, n_pages: int) -> list[str]:
     texts = []
     for page in range(n_pages):
         found = sorted(each for part in root.article(page) for each in part.blocks(page))
+        found = _without_stray_links(found)
         # If copies of one article are all that a site has, the whole article looks like template.
         if not all(block.text in slot.recurring for block, slot in found):
             found = [(block, slot) for block, slot in found if block.text not in slot.template]
@@ -47,7 +51,7 @@ class _Part:
     """An element or slot of the wrapper, with what all pages together say about it."""
 
     def __init__(self, term: Term, parent_tag: str, within_repeat: bool, grouped: bool = False):
-        self.term, self.tag = term, term.tag()
+        self.term, self.tag, self.parent_tag = term, term.tag(), parent_tag
         self.repeated = term.repeated or grouped
         within_repeat |= self.repeated
         self.children = [
@@ -59,43 +63,65 @@ class _Part:
         blocks = [block for each in term.blocks.values() for block in each]
         texts = (block.text for block in blocks if not block.is_link)
         self.chars = sum(len(text) for text in texts if text not in self.recurring)
-        is_menu = bool(blocks) and parent_tag not in HEADINGS and all(b.is_link for b in blocks)
-        self.is_furniture = is_menu or term.label.endswith(FURNITURE)
+        self.is_furniture = term.label.endswith(FURNITURE)
+        links = [block.is_link for block in blocks] + [child.is_links for child in self.children]
+        self.is_links = self.tag not in HEADINGS and bool(links) and all(links)
         self.all_chars = self.chars + sum(child.all_chars for child in self.children)
         self.all_tags = {self.tag}.union(*(child.all_tags for child in self.children))
-        self.is_marked = self.has_headline = False
-
-    def weigh(self, site_chars: int | None = None) -> None:
+        # Changing text other than headings, furniture and articles of their own.
+        self.has_body = bool(self.chars) or any(
+            child.has_body
+            for child in self.children
+            if not (child.is_furniture or child.tag in HEADINGS or child.tag == "article")
+        )
+        self.is_marked = self.has_headline = self.has_paragraphs = self.has_flow = False
+        self.is_emptied = self.stands_alone = False
+
+    def weigh(self, site_chars: int | None = None, in_article: bool = False) -> None:
         """Remove the furniture below this part, and add up the changing text of the rest.
 
         An element that holds the headline and most of the text is a frame around the article,
-        whatever it calls itself.
+        whatever it calls itself. An article within another's body is a comment or a teaser.
         """
         site_chars = self.all_chars if site_chars is None else site_chars
-        self.children = [c for c in self.children if not c.is_furniture or c._frames(site_chars)]
+        in_article |= self.tag == "article" and self.has_body
+        n_children = len(self.children)
+        self.children = [
+            child
+            for child in self.children
+            if not (child.is_furniture or (in_article and child.tag == "article"))
+            or child._frames(site_chars)
+        ]
+        is_compound = self.tag in HEADINGS or (in_article and self.tag in _COMPOUND_TAGS)
+        judges_links = self.tag == PAGE or not (self.is_links or is_compound)
         for child in self.children:
-            child.weigh(site_chars)
-        self.chars += sum(child.chars for child in self.children)
-        if self.repeated and len(self.children) > 1 and self.tag != "section":
-            self.chars *= RECORDS_FACTOR
-        self.is_marked = self.tag in ("article", "main") or any(c.is_marked for c in self.children)
-        is_headline = self.tag == "h1" and any(not c.recurring for c in self.children)
-        self.has_headline = is_headline or any(child.has_headline for child in self.children)
+            child.stands_alone = child.is_links and (judges_links or self.stands_alone)
+            child.weigh(site_chars, in_article)
+        if judges_links:
+            self.children = _without_menus(self.children)
+        only_headings = all(child.tag in HEADINGS - {"h1"} for child in self.children)
+        self.is_emptied = only_headings and len(self.children) < n_children
+        self._add_up()
 
     def article(self, page: int) -> list[_Part]:
-        """Narrow this part down to the article of a page, and a headline that stands before it."""
+        """Narrow this part down to the article of a page, from its headline on."""
         parts = [child for child in self.children if page in child.pages]
         if not parts or self.tag == "article":
-            # A list of articles within an article is its comments.
-            return [p for p in parts if not (p.tag == "article" and p.repeated)] or parts
-        best = max(parts, key=_Part._merit)
-        has_prose = any(p.chars and p.tag in _PROSE_TAGS - {"h1"} for p in parts if p is not best)
-        is_flow = best.tag in _PROSE_TAGS or best.repeated or (has_prose and not best.has_headline)
-        if is_flow and not best.is_marked:
+            return parts
+        body = _body_among(parts)
+        has_prose = any(p.chars and p.tag in _PROSE_TAGS - {"h1"} for p in parts if p is not body)
+        is_flow = body.tag in _PROSE_TAGS or body.repeated or (has_prose and not body.has_headline)
+        if is_flow and not body.is_marked:
             return [self]
-        before = [] if best.has_headline else parts[: parts.index(best)]
-        headlines = [headline for part in before for headline in part._headlines(page)]
-        return headlines[-1:] + best.article(page)
+        places = [place for place, part in enumerate(parts) if part._belongs_with(body)]
+        first, last = places[0], places[-1]
+        text = body.article(page) if first == last else parts[first : last + 1]
+        if any(part.has_headline for part in parts[first : last + 1]):
+            return text
+        if body.is_marked:
+            return [line for part in parts[:first] for line in part._headlines(page)][-1:] + text
+        headed = [place for place in range(first) if parts[place].has_headline]
+        return parts[max(headed, default=first) : first] + text
 
     def blocks(self, page: int) -> Iterator[tuple[Block, _Part]]:
         """A page's blocks within this part, each with its slot."""
@@ -105,6 +131,25 @@ class _Part:
             if page in child.pages:
                 yield from child.blocks(page)
 
+    def _add_up(self) -> None:
+        children = self.children
+        self.chars += sum(child.chars for child in children)
+        if self.repeated and len(children) > 1 and self.tag != "section":
+            self.chars *= RECORDS_FACTOR
+        elif self.chars:
+            self.has_paragraphs = self.tag == "p" or any(c.has_paragraphs for c in children)
+            self.has_flow = (self.tag == "p" and self.repeated) or any(c.has_flow for c in children)
+        self.is_marked = self.tag in ("article", "main") or any(c.is_marked for c in children)
+        is_headline = self.tag == "h1" and any(not c.recurring for c in children)
+        self.has_headline = is_headline or any(child.has_headline for child in children)
+
+    def _belongs_with(self, body: _Part) -> bool:
+        """Whether this is the body, or a further section or an equally named piece of its text."""
+        is_named = self.term.label != f"{self.tag}."
+        comes_in_pieces = self.tag == "section" or (is_named and not body.has_headline)
+        is_alike = self.term.label == body.term.label and self.has_paragraphs
+        return self is body or (comes_in_pieces and is_alike and not body.is_marked)
+
     def _frames(self, site_chars: int) -> bool:
         has_story = {"h1", "p"} <= self.all_tags and 2 * self.all_chars > site_chars
         return has_story or "main" in self.all_tags
@@ -125,6 +170,41 @@ class _Part:
                     yield from child._headlines(page)
 
 
+def _without_menus(parts: list[_Part]) -> list[_Part]:
+    """Drop the parts that are only links, and headings after the prose that head nothing any more.
+
+    A paragraph, list or table of links beside prose is left for `_without_stray_links` to judge.
+    """
+    prose = [at for at, part in enumerate(parts) if part.chars and part.tag in _BODY_TAGS]
+
+    def stays(at: int, part: _Part) -> bool:
+        if part.is_links:
+            return bool(prose) and (part.tag in _BODY_TAGS or part.tag == "table")
+        return not (part.is_emptied and prose and prose[-1] < at)
+
+    return [part for at, part in enumerate(parts) if stays(at, part)]
+
+
+def _without_stray_links(found: list[tuple[Block, _Part]]) -> list[tuple[Block, _Part]]:
+    """Links that stand alone belong to an article amid its prose, or as a paragraph after it."""
+    prose = [b.position for b, slot in found if not (slot.is_links or slot.parent_tag in HEADINGS)]
+
+    def belongs(block: Block, slot: _Part) -> bool:
+        follows = bool(prose) and prose[0] < block.position
+        return follows and (slot.parent_tag == "p" or block.position < prose[-1])
+
+    return [(block, slot) for block, slot in found if not slot.stands_alone or belongs(block, slot)]
+
+
+def _body_among(parts: list[_Part]) -> _Part:
+    """The likeliest part, unless that is a headline with its lead and a longer text follows."""
+    best = max(parts, key=_Part._merit)
+    if best.has_flow or best.is_marked or not best.has_headline:
+        return best
+    later = parts[parts.index(best) + 1 :]
+    return next((part for part in later if part.has_flow and part.chars > best.chars), best)
+
+
 def _ungrouped(term: Term) -> Iterator[tuple[Term, bool]]:
     """The elements and slots directly in a term, and whether each is part of a repeated group."""
     for child in term.children:

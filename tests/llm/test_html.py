@@ -41,6 +41,55 @@ SITES = {
     ),
 }
 
+# The numbered fields are the article's blocks, in order.
+SHAPES = {
+    "links_amid_prose": (
+        "<article><h1>{0}</h1><ul>{menu}</ul><p>{1}<ul><li><a href=x>{2}</a></ul><p>{3}"
+        "<p><a href=x>{4}</a></p><div><h3>Read on</h3><ul>{menu}</ul></div></article>"
+    ),
+    "link_beside_text": (
+        "<article><h1><a href=x>{0}</a></h1><table><tr><td><a href=x>{1}</a><th>{2}</table>"
+        "<dl><dt><a href=x>{3}</a><dd>{4}</dl></article>"
+    ),
+    "body_in_pieces": (
+        "<div><h1>{0}</h1><div class=part><p>{1}<p>{2}</div><div class=ad>{noise}</div>"
+        "<div class=quote>{3}</div><div class=part><p>{4}</div></div><div>{menu}</div>"
+    ),
+    "lead_before_body": (
+        "<div><h1>{0}</h1><div class=lead>{1}</div><div class=body><p>{2}<p>{3}</div></div>"
+    ),
+    "lead_beside_headline": (
+        "<main><div class=top><h1>{0}</h1><p>{1}</div>"
+        "<div class=body><p>{2}<p>{3}<p>{4}</div></main>"
+    ),
+    "sections": (
+        "<main><h1>{0}</h1><section><p>{1}</section><div class=ad>{noise}</div>"
+        "<section><h2>{2}</h2><p>{3}<p>{4}</section></main>"
+    ),
+    "header_of_a_post": (
+        "<header><h1>The Daily</h1></header>"
+        "<div class=post><header><h1>{0}</h1></header><div class=text><p>{1}<p>{2}</div></div>"
+    ),
+    "nested_comments": (
+        "<article><h1>{0}</h1><p>{1}<section><h2>Your say</h2><article><p>{noise}</article>"
+        "</section></article>"
+    ),
+    "article_of_articles": "<article><h1>{0}</h1><article>{1}</article><article>{2}</article>",
+    "inline_furniture": (
+        "<article><h1>{0}</h1><p>{1}<span class=ad><span>Ad</span>{noise}</span></p>"
+        "<ins class=adsbygoogle>{noise}</ins><p>{2}<p><a class=share href=x>{noise}</a></article>"
+    ),
+    "custom_elements": (
+        "<site-nav>{noise}</site-nav><div><h1>{0}</h1><p>{1}</p><amp-ad>{noise}</amp-ad>"
+        "<div aria-label=Advertisement>{noise}</div><p aria-label='Search for life'>{2}</div>"
+    ),
+    "headline_apart": (
+        "<div class=top><h1>{0}</h1></div><div class=notice>{noise}</div>"
+        "<div class=text><p>{1}<h2>{2}</h2><ol><li>{3}</ol></div>"
+        "<div class=comments><p>{noise}</div>"
+    ),
+}
+
 
 def page(site, n):
     """A page's HTML and its article."""
@@ -85,6 +134,18 @@ def test_telling_markup_needs_no_second_page(site):
         assert extract(html) == [article]
 
 
+@pytest.mark.parametrize("n_pages", [1, 12])
+@pytest.mark.parametrize("shape", SHAPES)
+def test_an_article_of_any_shape_is_extracted_whole(shape, n_pages):
+    pages, articles = [], []
+    for n in range(n_pages):
+        blocks = [prose(20, 10 * n + k) for k in range(len(re.findall(r"{\d}", SHAPES[shape])))]
+        menu = "".join(f"<li><a href=/>{word}</a>" for word in prose(3, 500 + n).split())
+        pages.append(SHAPES[shape].format(*blocks, menu=menu, noise=prose(30, 900 + n)))
+        articles.append("\n".join(blocks))
+    assert extract(*pages) == articles
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
