@@ -13,11 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorwatch.cluster import materialize
 from rotorwatch.llm.arrays import bind, text_ends
 from rotorwatch.llm.batches import with_fields
 from rotorwatch.llm.chat_layouts import LAYOUTS, Layout, recognise
+from rotorwatch.operators.joins import lookup_join
+from rotorwatch.operators.ordering import Running, SlicedOrder
 
 PART_RECORDS = 4096
+_ORDER = ("unplaced", "position", "turns")
 
 
 @dataclass(frozen=True)
@@ -136,23 +140,26 @@ def format_chats(
     """Each conversation's `key`, `part`, `n_turns`, `formatted` text and `loss_spans`.
 
     A conversation is the records with one key, null being a key too, in the order of their integer
-    `position`. Each record gives the turns that its layout declares. `layouts` lists those that
-    were met, and `n_unrecognised` counts the records that had none. Repeated records are all kept,
-    and those that tie on position follow their roles and texts.
+    `position`, null coming last. Each record gives the turns that its layout declares. `layouts`
+    lists those that were met, and `n_unrecognised` counts the records that had none. Repeated
+    records are all kept. Those that tie on position, as all do without that column, follow their
+    roles and texts.
 
-    A long conversation comes in parts of `part_records` positions, so that no task gathers it
-    whole; joined in order, the parts are the conversation. Records with a null position make up a
-    last part, numbered null. Without a `position` column, a conversation is one part.
+    A conversation of over `part_records` records comes in `n_parts` parts of at most so many, so
+    that no task gathers it whole. Joined in order from part 0, they are the conversation.
     """
+    if part_records < 1:
+        raise ValueError("a part holds at least one record")
     rows = records.select(
-        F.col(key).alias("key"),
+        # Within a struct, a null key joins like any other.
+        F.struct(F.col(key).alias("value")).alias("key"),
         (F.col(position) if position else F.lit(0)).cast("long").alias("position"),
         F.col(record).alias("record"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "turns")))
+    ).withColumn("unplaced", F.isnull("position"))
+    in_order = F.sort_array(F.collect_list(F.struct(*_ORDER)))
     parts = (
-        recognise(rows, layouts)
-        .groupBy("key", F.expr(f"position DIV {int(part_records)}").alias("part"))
+        _in_parts(rows, layouts, part_records)
+        .groupBy("key", "part", "n_parts")
         .agg(
             F.flatten(F.array_compact(in_order["turns"])).alias("turns"),
             F.sort_array(F.collect_set("layout")).alias("layouts"),
@@ -160,11 +167,46 @@ def format_chats(
         )
     )
     return with_fields(parts, template.render(F.col("turns"))).select(
-        F.col("key").alias(key),
+        F.col("key.value").alias(key),
         "part",
         F.size("turns").cast("long").alias("n_turns"),
         "formatted",
         "loss_spans",
         "layouts",
         "n_unrecognised",
+        "n_parts",
     )
+
+
+def _in_parts(rows: DataFrame, layouts: Sequence[Layout], part_records: int) -> DataFrame:
+    """Each record's turns, and which `part` of how many it belongs to.
+
+    A count of the keys alone finds the long conversations, and only their records are numbered.
+    """
+
+    def read(some: DataFrame) -> DataFrame:
+        return recognise(some, layouts).select("key", *_ORDER, "layout", "n_parts")
+
+    def whole(some: DataFrame) -> DataFrame:
+        one, first = F.lit(1).cast("long"), F.lit(0).cast("long")
+        return read(some.withColumn("n_parts", one)).withColumn("part", first)
+
+    sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / part_records).alias("n_parts"))
+    long = materialize(sizes.filter("n_parts > 1"))
+    if long.isEmpty():
+        return whole(rows)
+    sized = lookup_join(rows, long, "key", "left")
+    turns = materialize(read(sized.filter("n_parts > 1")))
+    order = SlicedOrder.of(turns.withColumn("turns", _opening(F.col("turns"))), ["key"], _ORDER)
+    numbered = order.running(turns, part=Running.rank())
+    split = numbered.withColumn("part", F.expr(f"part DIV {int(part_records)}"))
+    return whole(sized.filter("n_parts IS NULL")).unionByName(split)
+
+
+def _opening(turns: Column) -> Column:
+    """The start of the first turn, which sorts much as the turns do but is of bounded size."""
+
+    def start(turn: Column) -> Column:
+        return F.struct(*[turn[name].substr(1, 32).alias(name) for name in ("role", "text")])
+
+    return F.transform(F.slice(turns, 1, 1), start)

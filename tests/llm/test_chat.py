@@ -88,22 +88,37 @@ def test_any_text_survives_the_template(spark):
     assert not runs_python(read)
 
 
-def test_records_are_ordered_and_long_conversations_come_in_parts(spark):
-    def said(text):
-        return {"role": "assistant", "text": text}
+def said(text):
+    return {"role": "assistant", "text": text}
+
 
+def test_records_are_ordered_and_long_conversations_come_in_parts(spark):
     rows = [(1, 1, said("b")), (1, 1, said("b")), (1, 1, said("a")), (1, 0, said("z")), (1, 2, "{")]
     rows += [(1, 10, said("later")), (1, None, said("last")), (None, 0, None)]
+    rows += [(2, None, said("y")), (2, 10**12, said("x"))]
     template = ChatTemplate("<r>", "<t>", "</s>", reserved=())
-    found = format_chats(table(spark, rows), template, part_records=10).collect()
+    found = format_chats(table(spark, rows), template, part_records=5).collect()
     parts = {row[:2]: row for row in found}
-    assert parts.keys() == {(1, 0), (1, 1), (1, None), (None, 0)}
-    assert parts[1, 0].formatted == "".join(f"<r>assistant<t>{text}</s>" for text in "zabb")
+    n_parts = {place: row.n_parts for place, row in parts.items()}
+    assert n_parts == {(1, 0): 2, (1, 1): 2, (2, 0): 1, (None, 0): 1}
+    for place, texts in {(1, 0): "zabb", (1, 1): ("later", "last"), (2, 0): "xy"}.items():
+        assert parts[place].formatted == "".join(f"<r>assistant<t>{text}</s>" for text in texts)
     assert (parts[1, 0].layouts, parts[1, 0].n_unrecognised) == (["turn"], 1)
-    assert parts[1, 1].loss_spans == [(15, 20, 15, 20)]
+    assert parts[1, 1].loss_spans == [(15, 20, 15, 20), (39, 43, 39, 43)]
     assert parts[None, 0][2:5] == (0, "", [])
 
 
+def test_a_flood_of_records_without_key_or_position_is_split_too(spark, as_if_huge):
+    texts = [prose(12, n) for n in range(200)] + ["again"] * 95
+    rows = [(None, None, said(text)) for text in texts] + [(1, 0, said("short"))]
+    found = format_chats(table(spark, rows), layouts=LAYOUTS[:1], part_records=10).collect()
+    flood = sorted(row[1:4] for row in found if row.conv_id is None)
+    assert [row[:2] for row in flood] == [*((n, 10) for n in range(29)), (29, 5)]
+    expected = "".join(f"<|role|>assistant<|text|>{text}</s>" for text in sorted(texts))
+    assert "".join(row[2] for row in flood) == expected
+    assert len(found) == len(flood) + 1
+
+
 def test_markers_that_could_be_forged_are_refused():
     for reserved in ("<<SYS>>", "</s", "x", r"<\n>"):
         with pytest.raises(ValueError):
