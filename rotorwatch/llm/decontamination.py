@@ -11,13 +11,11 @@ Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z
 from __future__ import annotations
 
 import math
-import pickle
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
-from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
@@ -36,7 +34,7 @@ from rotorwatch.sources.storage import Storage
 MIN_WORDS = 10
 MIN_ITEM_SHARE = 1.0
 MAX_DOCUMENT_SHARE = 0.5
-# The automaton of so much item text takes about 250 MB.
+# Building the automaton of so much item text takes about 300 MB.
 BLOCK_BYTES = 2 << 20
 _SLICE_BYTES = 4 << 20
 _FINDINGS = (
@@ -63,9 +61,9 @@ class BenchmarkIndex:
     ) -> BenchmarkIndex:
         """Index the matches of `min_words` words, or of `min_item_share` of an item's words.
 
-        The benchmark is measured first and dealt into blocks of about `block_bytes`, of which any
-        process holds one at a time. An item without words matches nothing, a null key is the
-        empty string, and items with the same key count as one.
+        The benchmark is measured first and dealt into blocks of about `block_bytes`, which are
+        built one at a time. An item without words matches nothing, a null key is the empty
+        string, and items with the same key count as one.
         """
         if min_words < 1 or not 0 < min_item_share <= 1:
             raise ValueError("a match needs at least one word, and a share above 0 and up to 1")
@@ -76,8 +74,8 @@ class BenchmarkIndex:
         folder = scratch_folder(spark, "benchmark")
         for number, name in enumerate(names):
             rows = items.filter(F.pmod(F.xxhash64("key", "text"), F.lit(len(names))) == number)
-            block = _Block(rows.distinct().collect(), min_words, min_item_share)
-            Storage(spark, folder).write_bytes(f"{folder}/{name}", pickle.dumps(block))
+            block = _Block.of(rows.distinct().collect(), min_words, min_item_share)
+            Storage(spark, folder).write_bytes(f"{folder}/{name}", block.stored())
             spark.sparkContext.addFile(f"{folder}/{name}")
         return cls(tuple(names))
 
@@ -118,56 +116,84 @@ class _Matches:
     def __init__(self, index: BenchmarkIndex, texts: pa.Array) -> None:
         self.words = Words.of(pc.ascii_lower(texts))
         self.hit = np.zeros(len(self.words), bool)
-        self.longest = [0] * len(texts)
+        self.longest = np.zeros(len(texts), np.int32)
         self.item_ids: dict[int, set[str]] = defaultdict(set)
         values = self.words.values()
         for file in index.files:
-            _load_block(file).mark(values, self)
+            _Block.mapped(SparkFiles.get(file)).mark(values, self)
 
     def hit_counts(self) -> np.ndarray:
         return self.words.per_text(np.add, self.hit.astype(np.int64))
 
 
+@dataclass(frozen=True)
 class _Block:
-    """The automaton of some items, with the numbering of their words."""
+    """The automaton of some items, with their keys and the numbering of their words."""
+
+    keys: pa.Array
+    vocabulary: pa.Array
+    automaton: SuffixAutomaton
 
-    def __init__(self, items: Sequence[tuple[str, str]], min_words: int, min_share: float) -> None:
+    @classmethod
+    def of(cls, items: Sequence[tuple[str, str]], min_words: int, min_share: float) -> _Block:
         words = Words.of(pc.ascii_lower(pa.array([text for _, text in items], pa.string())))
         numbered = words.values().dictionary_encode()
         numbers = numbered.indices.to_numpy().tolist()
         sequences = [numbers[start:stop] for start, stop in pairwise(words.bounds)]
         widths = [min(min_words, math.ceil(min_share * len(each))) for each in sequences]
-        self._keys = [key for key, _ in items]
-        self._vocabulary = numbered.dictionary
-        self._shortest = min(filter(None, widths), default=min_words)
-        self._automaton = SuffixAutomaton(sequences, widths)
+        keys = pa.array([key for key, _ in items], pa.string())
+        return cls(keys, numbered.dictionary, SuffixAutomaton.of(sequences, widths))
+
+    @classmethod
+    def mapped(cls, path: str) -> _Block:
+        """Open a stored block without copying it, so that a machine's workers share its pages."""
+        with pa.memory_map(path) as file:
+            row = pa.ipc.open_file(file).get_batch(0)
+        keys, vocabulary, *arrays = (column.values for column in row.columns)
+        return cls(keys, vocabulary, SuffixAutomaton(*(each.to_numpy() for each in arrays)))
+
+    def stored(self) -> bytes:
+        """An Arrow file of one row, with each array as a list."""
+        arrays = {"keys": self.keys, "vocabulary": self.vocabulary, **self.automaton._asdict()}
+        row = pa.record_batch(
+            {name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in arrays.items()}
+        )
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_file(content, row.schema) as file:
+            file.write(row)
+        return content.getvalue().to_pybytes()
 
     def mark(self, values: pa.Array, matches: _Matches) -> None:
-        """Add this block's matches.
+        """Add this block's matches."""
+        automaton, words = self.automaton, matches.words
+        numbers = pc.index_in(values, self.vocabulary).fill_null(-1).to_numpy()
+        places, opens = self._worth_streaming(words, numbers >= 0)
+        for ends, windows, matched in automaton.occurrences(numbers[places], opens):
+            lasts, widths = places[ends - 1], automaton.widths[windows]
+            owners = np.searchsorted(words.bounds, lasts, "right") - 1
+            for back in range(widths.max(initial=0)):
+                matches.hit[lasts[back < widths] - back] = True
+            np.maximum.at(matches.longest, owners, matched)
+            self._name_items(set(zip(owners.tolist(), windows.tolist())), matches)
+
+    def _worth_streaming(self, words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the words that may lie in a match, and which of them open a run.
 
         A word that no item has sends the automaton back to its start. So each run of known words
         is streamed on its own, and a run shorter than any match needs no streaming.
         """
-        numbers = pc.index_in(values, self._vocabulary).fill_null(-1).to_numpy()
-        firsts, lasts = matches.words.runs(numbers >= 0)
-        long_enough = lasts - firsts + 1 >= self._shortest
-        firsts, lasts = firsts[long_enough], lasts[long_enough]
-        owners = np.searchsorted(matches.words.bounds, firsts, "right") - 1
-        windows = set()
-        for owner, first, last in zip(owners.tolist(), firsts.tolist(), lasts.tolist()):
-            run = numbers[first : last + 1].tolist()
-            for end, width, state, matched in self._automaton.occurrences(run):
-                matches.hit[first + end - width : first + end] = True
-                matches.longest[owner] = max(matches.longest[owner], matched)
-                windows.add((owner, state, width))
-        for owner, state, width in windows:
-            items = self._automaton.items_with(state, width)
-            matches.item_ids[owner].update(self._keys[item] for item in items)
-
-
-@lru_cache(maxsize=1)
-def _load_block(file: str) -> _Block:
-    return pickle.loads(Path(SparkFiles.get(file)).read_bytes())
+        firsts, lasts = words.runs(known)
+        sizes = lasts - firsts + 1
+        long_enough = sizes >= self.automaton.widths.min(initial=len(words) + 1)
+        places = np.flatnonzero(known)[np.repeat(long_enough, sizes)]
+        return places, places == np.repeat(firsts[long_enough], sizes[long_enough])
+
+    def _name_items(self, found: set[tuple[int, int]], matches: _Matches) -> None:
+        items = defaultdict(set)
+        for owner, window in found:
+            items[owner].update(self.automaton.items_with(window).tolist())
+        for owner, numbers in items.items():
+            matches.item_ids[owner].update(self.keys.take(list(numbers)).to_pylist())
 
 
 def _findings(index: BenchmarkIndex, texts: pa.Array) -> Columns:

@@ -2,102 +2,207 @@
 
 A state stands for substrings of the items that end at the same places: one of each length from
 just over its suffix link's length up to its own. There are at most two states for each item word.
+The finished automaton is a few flat arrays, which any number of processes can map from one file.
 """
 
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
+from typing import NamedTuple
 
+import numpy as np
+
+from rotorwatch.llm.words import mix
+
+LANE_WORDS = 128
 _ROOT = 0
 _NONE = -1
+_SLOTS_PER_MOVE = 3
+
+
+class SuffixAutomaton(NamedTuple):
+    """Recognises every substring of any item, and knows which of them are windows."""
+
+    # A hash table with linear probing, from a state and a word to the next state.
+    move_keys: np.ndarray
+    move_targets: np.ndarray
+    # By state. Its longest window may also lie along its suffix links.
+    links: np.ndarray
+    lengths: np.ndarray
+    longest_windows: np.ndarray
+    # By window: its width, the next shorter window that it ends with, and where its items are.
+    widths: np.ndarray
+    shorter_windows: np.ndarray
+    item_bounds: np.ndarray
+    items: np.ndarray
+
+    @classmethod
+    def of(cls, items: Sequence[Sequence[int]], widths: Sequence[int]) -> SuffixAutomaton:
+        """The windows of item `i` are its substrings of `widths[i]` words."""
+        built = _Builder(items)
+        uses = sorted(
+            (width, state, number)
+            for number, (item, width) in enumerate(zip(items, widths, strict=True))
+            for state in set(built.window_states(item, width))
+        )
+        uses = np.array(uses, np.int32).reshape(-1, 3)
+        windows, firsts = np.unique(uses[:, :2], axis=0, return_index=True)
+        longest, shorter = built.chained(windows[:, 1].tolist())
+        by_state = map(np.array, (built.links, built.lengths, longest))
+        by_window = windows[:, 0], np.array(shorter), np.append(firsts, len(uses))
+        return cls(*_hash_table(built.moves), *by_state, *by_window, uses[:, 2])
+
+    def occurrences(
+        self, words: np.ndarray, opens: np.ndarray, lane_words: int = LANE_WORDS
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Find the windows in texts that stand end to end, with `opens` marking their first words.
+
+        Yields arrays of their exclusive ends, their numbers, and the lengths of the whole matches
+        that they end.
+        """
+        states, matched = self._stream(words, opens, lane_words)
+        lasts, windows = np.arange(len(words)), self.longest_windows[states]
+        while len(left := np.flatnonzero(windows != _NONE)):
+            lasts, windows = lasts[left], windows[left]
+            fits = self.widths[windows] <= matched[lasts]
+            yield lasts[fits] + 1, windows[fits], matched[lasts[fits]]
+            windows = self.shorter_windows[windows]
+
+    def items_with(self, window: int) -> np.ndarray:
+        """The numbers of the items that have a window."""
+        return self.items[self.item_bounds[window] : self.item_bounds[window + 1]]
 
+    def _stream(
+        self, words: np.ndarray, opens: np.ndarray, lane_words: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The state and the length of the longest match that ends at each word.
+
+        A cursor sets out every `lane_words` words, and all advance together. Each runs on into the
+        lanes ahead for as long as it brings a longer match than the cursor before it found there.
+        """
+        states, longest = np.zeros(len(words), np.int32), np.full(len(words), _NONE, np.int32)
+        at = np.arange(0, len(words), lane_words)
+        state, matched = np.zeros((2, len(at)), np.int32)
+        while len(at):
+            goes_on = ~opens[at]
+            state, matched = self._advance(state * goes_on, matched * goes_on, words[at])
+            gains = matched > longest[at]
+            states[at[gains]], longest[at[gains]] = state[gains], matched[gains]
+            gains &= at + 1 < len(words)
+            at, state, matched = at[gains] + 1, state[gains], matched[gains]
+        return states, longest
+
+    def _advance(
+        self, state: np.ndarray, matched: np.ndarray, word: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Shorten each match along its suffix links until it can take its word."""
+        target = self._move(state, word)
+        stuck = np.flatnonzero(target == _ROOT)
+        while len(stuck := stuck[state[stuck] != _ROOT]):
+            state[stuck] = self.links[state[stuck]]
+            matched[stuck] = self.lengths[state[stuck]]
+            target[stuck] = self._move(state[stuck], word[stuck])
+            stuck = stuck[target[stuck] == _ROOT]
+        return target, np.where(target == _ROOT, 0, matched + 1)
+
+    def _move(self, state: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Where each word leads from its state; to the root if nowhere."""
+        keys, slots = _keys_and_slots(state, word, len(self.move_keys))
+        probing = np.arange(len(keys))
+        while len(probing):
+            found = self.move_keys[slots[probing]]
+            probing = probing[(found != keys[probing]) & (found != _NONE)]
+            slots[probing] -= 1
+        return self.move_targets[slots]
+
+
+def _keys_and_slots(
+    states: np.ndarray, words: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of moves, and where their probing starts. It runs downwards, and so wraps round."""
+    keys = states.astype(np.int64) << 32 | words
+    return keys, (mix(keys.view(np.uint64)) % size).view(np.int64)
 
-class SuffixAutomaton:
-    """Recognises every substring of any item, and knows which of them are windows.
 
-    The windows of item `i` are its substrings of `widths[i]` words.
-    """
+def _hash_table(moves: list[dict[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    words = np.fromiter(chain.from_iterable(moves), np.int32)
+    targets = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32)
+    states = np.repeat(np.arange(len(moves)), list(map(len, moves)))
+    size = _SLOTS_PER_MOVE * len(words) + 1
+    keys, slots = _keys_and_slots(states, words, size)
+    slot_keys, slot_targets = np.full(size, _NONE, np.int64), np.full(size, _ROOT, np.int32)
+    while len(keys):
+        free = slot_keys[slots] == _NONE
+        slot_keys[slots[free]] = keys[free]
+        placed = slot_keys[slots] == keys
+        slot_targets[slots[placed]] = targets[placed]
+        keys, targets, slots = keys[~placed], targets[~placed], slots[~placed] - 1
+    return slot_keys, slot_targets
 
-    def __init__(self, items: Sequence[Sequence[int]], widths: Sequence[int]) -> None:
-        self._moves: list[dict[int, int]] = [{}]
-        self._links = array("i", [_NONE])
-        self._lengths = array("i", [0])
+
+class _Builder:
+    """The automaton while it grows, word by word."""
+
+    def __init__(self, items: Sequence[Sequence[int]]) -> None:
+        self.moves: list[dict[int, int]] = [{}]
+        self.links = array("i", [_NONE])
+        self.lengths = array("i", [0])
         for item in items:
             state = _ROOT
             for word in item:
                 state = self._extend(state, word)
-        # By state, then by width: the items that have the state's substring of that width.
-        self._windows: dict[int, dict[int, list[int]]] = {}
-        for number, (item, width) in enumerate(zip(items, widths, strict=True)):
-            for state in set(self._window_states(item, width)):
-                self._windows.setdefault(state, {}).setdefault(width, []).append(number)
-        # By state: the nearest state with a window, itself or along its suffix links.
-        self._nearest = array("i", [_ROOT]) * len(self._links)
-        for state in sorted(range(1, len(self._links)), key=self._lengths.__getitem__):
-            has_window = state in self._windows
-            self._nearest[state] = state if has_window else self._nearest[self._links[state]]
-
-    def occurrences(self, words: Iterable[int]) -> Iterator[tuple[int, int, int, int]]:
-        """Stream words through, tracking the longest match that ends at each.
-
-        Yields each occurrence of a window: its exclusive end, its width, its state, and the
-        length of the whole match that it ends.
-        """
-        moves, links, lengths, nearest = self._moves, self._links, self._lengths, self._nearest
-        state, matched = _ROOT, 0
-        for end, word in enumerate(words, 1):
-            while state and word not in moves[state]:
-                state = links[state]
-                matched = lengths[state]
-            state = moves[state].get(word, _ROOT)
-            matched = matched + 1 if state else 0
-            suffix = nearest[state]
-            while suffix:
-                for width in self._windows[suffix]:
-                    if width <= matched:
-                        yield end, width, suffix, matched
-                suffix = nearest[links[suffix]]
-
-    def items_with(self, state: int, width: int) -> list[int]:
-        """The numbers of the items that have a window."""
-        return self._windows[state][width]
 
-    def _window_states(self, item: Sequence[int], width: int) -> Iterator[int]:
+    def window_states(self, item: Sequence[int], width: int) -> Iterator[int]:
         state = _ROOT
         for end, word in enumerate(item, 1):
-            state = self._moves[state][word]
+            state = self.moves[state][word]
             if end >= width:
-                while self._lengths[self._links[state]] >= width:
-                    state = self._links[state]
+                while self.lengths[self.links[state]] >= width:
+                    state = self.links[state]
                 yield state
 
+    def chained(self, window_states: list[int]) -> tuple[array, array]:
+        """Each state's longest window and each window's next shorter one; widths must ascend."""
+        longest, shorter = array("i", [_NONE]) * len(self.links), array("i")
+        for window, state in enumerate(window_states):
+            shorter.append(longest[state])
+            longest[state] = window
+        for state in sorted(range(1, len(self.links)), key=self.lengths.__getitem__):
+            if longest[state] == _NONE:
+                longest[state] = longest[self.links[state]]
+        for window, state in enumerate(window_states):
+            if shorter[window] == _NONE:
+                shorter[window] = longest[self.links[state]]
+        return longest, shorter
+
     def _extend(self, last: int, word: int) -> int:
         """The state of `last`'s longest substring followed by `word`, made if need be."""
-        if word in self._moves[last]:
+        if word in self.moves[last]:
             return self._exact_target(last, word)
-        added = self._add_state(self._lengths[last] + 1, _ROOT, {})
-        while last != _NONE and word not in self._moves[last]:
-            self._moves[last][word] = added
-            last = self._links[last]
+        added = self._add_state(self.lengths[last] + 1, _ROOT, {})
+        while last != _NONE and word not in self.moves[last]:
+            self.moves[last][word] = added
+            last = self.links[last]
         if last != _NONE:
-            self._links[added] = self._exact_target(last, word)
+            self.links[added] = self._exact_target(last, word)
         return added
 
     def _exact_target(self, state: int, word: int) -> int:
         """Where `word` leads, split off from that state if it also stands for longer substrings."""
-        target, length = self._moves[state][word], self._lengths[state] + 1
-        if self._lengths[target] == length:
+        target, length = self.moves[state][word], self.lengths[state] + 1
+        if self.lengths[target] == length:
             return target
-        shorter = self._add_state(length, self._links[target], dict(self._moves[target]))
-        self._links[target] = shorter
-        while state != _NONE and self._moves[state].get(word) == target:
-            self._moves[state][word] = shorter
-            state = self._links[state]
+        shorter = self._add_state(length, self.links[target], dict(self.moves[target]))
+        self.links[target] = shorter
+        while state != _NONE and self.moves[state].get(word) == target:
+            self.moves[state][word] = shorter
+            state = self.links[state]
         return shorter
 
     def _add_state(self, length: int, link: int, moves: dict[int, int]) -> int:
-        self._lengths.append(length)
-        self._links.append(link)
-        self._moves.append(moves)
-        return len(self._moves) - 1
+        self.lengths.append(length)
+        self.links.append(link)
+        self.moves.append(moves)
+        return len(self.moves) - 1

@@ -1,5 +1,6 @@
 """The suffix automaton against brute force, and what is cut from documents."""
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,13 +30,19 @@ def contains(whole, part):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(sequences, max_size=5), st.lists(st.integers(0, 3), max_size=30), st.integers(1, 6))
-def test_the_automaton_finds_every_window_and_the_longest_match(items, words, limit):
+@given(
+    st.lists(sequences, max_size=5),
+    st.lists(st.integers(0, 3), max_size=30),
+    st.integers(1, 6),
+    st.sampled_from([1, 2, 5, 100]),
+)
+def test_the_automaton_finds_every_window_and_the_longest_match(items, words, limit, lane_words):
     widths = [min(limit, len(item)) for item in items]
-    automaton = SuffixAutomaton(items, widths)
+    automaton = SuffixAutomaton.of(items, widths)
+    batches = automaton.occurrences(np.array(words, int), np.zeros(len(words), bool), lane_words)
     found = set()
-    for end, width, state, matched in automaton.occurrences(words):
-        found |= {(end, width, item) for item in automaton.items_with(state, width)}
+    for end, window, matched in (each for batch in batches for each in zip(*batch)):
+        found |= {(end, automaton.widths[window], item) for item in automaton.items_with(window)}
         starts = [at for at in range(end) if any(contains(item, words[at:end]) for item in items)]
         assert matched == end - min(starts)
     assert found == {
