@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from rotorwatch.operators.ordering import SlicedOrder
 
@@ -11,22 +12,28 @@ BROADCAST_BYTES_SETTING = "spark.rotorwatch.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024 * 1024
 _VALUE_BYTES = 8
 _ROW_OVERHEAD_BYTES = 48
+_VARYING_TYPES = (ArrayType, BinaryType, MapType, StringType, StructType)
 
 
 def fits_broadcast(df: DataFrame, at_most: DataFrame | None = None) -> bool:
-    """Whether a table of numbers and times is small enough to send to every executor.
+    """Whether a table is small enough to send to every executor.
 
-    Its rows are counted, or those of a cheaper table of which it has `at_most` as many.
+    Its rows are counted, or those of a cheaper table of which it has `at_most` as many. Texts and
+    nested values are measured on top of that.
     """
     limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
     row_bytes = _VALUE_BYTES * len(df.columns) + _ROW_OVERHEAD_BYTES
-    return (df if at_most is None else at_most).count() * row_bytes <= limit
+    size = (df if at_most is None else at_most).count() * row_bytes
+    varying = [field.name for field in df.schema if isinstance(field.dataType, _VARYING_TYPES)]
+    if varying and size <= limit:
+        size += df.agg(F.sum(F.octet_length(F.to_json(F.struct(*varying))))).first()[0] or 0
+    return size <= limit
 
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str, at_most: DataFrame | None = None
 ) -> DataFrame:
-    """Join `facts` to a table of numbers with one row per `key`, as an inner, left or semi join.
+    """Join `facts` to a table with one row per `key`, as an inner, left or semi join.
 
     A lookup that `fits_broadcast` is broadcast; a larger one goes through `salted_join`.
     """
@@ -36,7 +43,7 @@ def lookup_join(
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    """As `lookup_join`, for a lookup of any size and content.
+    """As `lookup_join`, without looking at the size of the lookup.
 
     The facts of a hot key are salted by the partition they come from, which also spreads
     identical rows, and the key's lookup row is repeated for each salt.

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rotorwatch.operators import ordering
-from rotorwatch.operators.joins import lookup_join
+from rotorwatch.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, lookup_join
 from rotorwatch.operators.ordering import Running, SlicedOrder, number_rows
 from tests.support import assert_same_rows, physical_plan, settings
 
@@ -82,3 +82,13 @@ def test_a_lookup_is_broadcast_once_it_is_counted_as_small(spark, lopsided):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = lookup_join(lopsided, spark.range(60).toDF("key"), "key", "inner")
         assert "BroadcastHashJoin" in physical_plan(joined)
+
+
+def test_a_few_rows_of_long_texts_are_too_large_to_broadcast(spark):
+    def named(length):
+        return spark.range(10).selectExpr(f"struct(repeat('x', {length}) AS name) AS key")
+
+    with settings(spark, {BROADCAST_BYTES_SETTING: "5000"}):
+        assert fits_broadcast(named(10))
+        assert not fits_broadcast(named(1000))
+        assert fits_broadcast(named(1000).limit(0))
