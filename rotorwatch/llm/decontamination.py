@@ -12,24 +12,24 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.cluster import scratch_folder
-from rotorwatch.llm.batches import Columns, annotate, unused_name, whole_text
+from rotorwatch.llm.batches import Columns, annotate, ship_package, unused_name, whole_text
 from rotorwatch.llm.suffix_automaton import SuffixAutomaton
 from rotorwatch.llm.words import Words
-from rotorwatch.sources.storage import Storage
 
 MIN_WORDS = 10
 MIN_ITEM_SHARE = 1.0
@@ -61,21 +61,31 @@ class BenchmarkIndex:
     ) -> BenchmarkIndex:
         """Index the matches of `min_words` words, or of `min_item_share` of an item's words.
 
-        The benchmark is measured first and dealt into blocks of about `block_bytes`, which are
-        built one at a time. An item without words matches nothing, a null key is the empty
-        string, and items with the same key count as one.
+        The distinct items are measured and dealt into blocks of about `block_bytes`. Tasks build
+        and write the blocks, and only the names of the files are collected. An item without words
+        matches nothing, a null key is the empty string, and items with the same key count as one.
         """
         if min_words < 1 or not 0 < min_item_share <= 1:
             raise ValueError("a match needs at least one word, and a share above 0 and up to 1")
         spark = benchmark.sparkSession
         items = benchmark.select(whole_text(key).alias("key"), whole_text(text).alias("text"))
-        size = items.agg(F.sum(F.octet_length("key") + F.octet_length("text"))).first()[0] or 0
-        names = [f"benchmark-{uuid4().hex}" for _ in range(math.ceil(size / block_bytes))]
+        items = items.distinct()
+        size = items.agg(F.sum(F.octet_length("key") + F.octet_length("text"))).first()[0]
+        if not size:
+            return cls(())
+
+        def compiled(block: pa.Table) -> pa.Table:
+            return pa.table({"block": [_Block.of(block, min_words, min_item_share).stored()]})
+
+        ship_package(spark)
+        number = F.pmod(F.xxhash64("key", "text"), F.lit(math.ceil(size / block_bytes)))
+        dealt = items.withColumn("number", number).groupBy("number")
         folder = scratch_folder(spark, "benchmark")
-        for number, name in enumerate(names):
-            rows = items.filter(F.pmod(F.xxhash64("key", "text"), F.lit(len(names))) == number)
-            block = _Block.of(rows.distinct().collect(), min_words, min_item_share)
-            Storage(spark, folder).write_bytes(f"{folder}/{name}", block.stored())
+        blocks = dealt.applyInArrow(compiled, "block binary")
+        blocks.write.option("maxRecordsPerFile", 1).parquet(folder)
+        files = spark.read.schema(blocks.schema).parquet(folder).select("_metadata.file_name")
+        names = sorted(row.file_name for row in files.collect())
+        for name in names:
             spark.sparkContext.addFile(f"{folder}/{name}")
         return cls(tuple(names))
 
@@ -120,7 +130,7 @@ class _Matches:
         self.item_ids: dict[int, set[str]] = defaultdict(set)
         values = self.words.values()
         for file in index.files:
-            _Block.mapped(SparkFiles.get(file)).mark(values, self)
+            _Block.mapped(_unpacked(file)).mark(values, self)
 
     def hit_counts(self) -> np.ndarray:
         return self.words.per_text(np.add, self.hit.astype(np.int64))
@@ -135,13 +145,13 @@ class _Block:
     automaton: SuffixAutomaton
 
     @classmethod
-    def of(cls, items: Sequence[tuple[str, str]], min_words: int, min_share: float) -> _Block:
-        words = Words.of(pc.ascii_lower(pa.array([text for _, text in items], pa.string())))
+    def of(cls, items: pa.Table, min_words: int, min_share: float) -> _Block:
+        words = Words.of(pc.ascii_lower(items["text"].combine_chunks()))
         numbered = words.values().dictionary_encode()
         numbers = numbered.indices.to_numpy().tolist()
         sequences = [numbers[start:stop] for start, stop in pairwise(words.bounds)]
         widths = [min(min_words, math.ceil(min_share * len(each))) for each in sequences]
-        keys = pa.array([key for key, _ in items], pa.string())
+        keys = items["key"].combine_chunks()
         return cls(keys, numbered.dictionary, SuffixAutomaton.of(sequences, widths))
 
     @classmethod
@@ -196,6 +206,19 @@ class _Block:
             matches.item_ids[owner].update(self.keys.take(list(numbers)).to_pylist())
 
 
+def _unpacked(file: str) -> str:
+    """The path of a block's flat copy on this executor, which its first reader makes."""
+    packed = Path(SparkFiles.get(file))
+    flat = packed.with_suffix(".arrow")
+    if not flat.exists():
+        # Workers may race to make it. Their copies are equal, and each appears whole.
+        draft = packed.with_suffix(f".{uuid4().hex}")
+        with pq.ParquetFile(packed) as stored:
+            draft.write_bytes(stored.read(use_threads=False)["block"][0].as_buffer())
+        draft.replace(flat)
+    return str(flat)
+
+
 def _findings(index: BenchmarkIndex, texts: pa.Array) -> Columns:
     matches = _Matches(index, texts)
     return (

@@ -72,6 +72,16 @@ def test_matches_at_the_limits_in_one_block_or_several(spark, block_bytes):
     assert [rows[key].n_words for key in (4, 5, 6, 9)] == [0, 0, 0, 6]
 
 
+def test_a_large_benchmark_is_built_in_blocks_that_repeats_do_not_swell(spark):
+    items = [(n, prose(30, n)) for n in range(200)]
+    index = build(spark, items + items[:1] * 2000, block_bytes=8000)
+    assert len(index.files) == -(-sum(len(f"{n}{text}".encode()) for n, text in items) // 8000)
+    rows = by_id(find_contamination(documents(spark, [text for _, text in items]), index))
+    assert [(rows[n].n_hit, rows[n].item_ids) for n in range(200)] == [
+        (30, [str(n)]) for n in range(200)
+    ]
+
+
 def test_the_coverage_limit_catches_parts_of_items(spark):
     docs = documents(spark, ["two moons", "moons", " ".join(QUESTION.split()[:8])])
     rows = by_id(find_contamination(docs, build(spark, min_item_share=0.5)))
