@@ -11,7 +11,7 @@ from rotorwatch.cluster import materialize
 from rotorwatch.llm.batches import Columns, annotate
 from rotorwatch.llm.html_tokens import tokenize
 from rotorwatch.llm.main_content import main_texts
-from rotorwatch.llm.wrappers import infer_wrapper
+from rotorwatch.llm.wrappers import Term, infer_wrapper
 from rotorwatch.operators.joins import lookup_join
 
 GROUP_PAGES = 64
@@ -91,16 +91,19 @@ def _tokenize_all(pages: pa.Array) -> Columns:
     return [["\n".join(tokenize(html)) for html in pages.to_pylist()]]
 
 
+def _wrapper(streams: list[str]) -> Term:
+    """Only a line feed ends a token, as a tag's name may hold any other line separator."""
+    return infer_wrapper(stream.split("\n") if stream else [] for stream in streams)
+
+
 def _extract(group: pa.Table) -> pa.Table:
     streams = group["tokens"].to_pylist()
     distinct = sorted(set(streams))
-    wrapper = infer_wrapper(stream.splitlines() for stream in distinct)
-    texts = dict(zip(distinct, main_texts(wrapper, len(distinct))))
+    texts = dict(zip(distinct, main_texts(_wrapper(distinct), len(distinct))))
     column = pa.array([texts[stream] for stream in streams], group["tokens"].type)
     return group.select(["key", "url"]).append_column("text", column)
 
 
 def _describe(group: pa.Table) -> pa.Table:
-    distinct = sorted(set(group["tokens"].to_pylist()))
-    wrapper = infer_wrapper(stream.splitlines() for stream in distinct)
+    wrapper = _wrapper(sorted(set(group["tokens"].to_pylist())))
     return pa.table({"host": group["host"][:1], "wrapper": [str(wrapper)], "n_pages": [len(group)]})

@@ -194,6 +194,7 @@ def test_a_large_host_is_split_and_odd_rows_are_kept(spark):
     made += [(f"HTTP://user@Nameless.test:80/{n}", *page("nameless", n)) for n in range(13, 120)]
     long = [prose(20, n) for n in range(10_000)]
     made += [(None, "<p>" + "<p>".join(long), "\n".join(long)), ("::", None, ""), ("", "", "")]
+    made += [("//odd.test", "<ad-\u2028\u2028x>no</ad-\u2028\u2028x><p>yes", "yes")]
     rows = [(n, *each) for n, each in enumerate(made)] + [(None, *made[0])] * 2
     pages = spark.createDataFrame([row[:3] for row in rows], PAGES)
     pages = with_clashes(pages, "text", "site", "group")
