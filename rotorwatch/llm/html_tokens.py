@@ -57,6 +57,11 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "search share sharing sidebar signup social subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article entry post story".split())
+# Words that go with those in the name of a page's part, and tell nothing of its subject.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box container content form left links list main page panel "
+    "posts reader right section site slot stories thread top user wrap wrapper".split()
+).union(_FURNITURE_WORDS, _CONTENT_WORDS)
 # Names that start so describe the page or its subject, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?:has|with|no|is|tag|category)[-_]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -102,8 +107,9 @@ class _Reader(HTMLParser):
             self._end_block()
             return
         given = {name: value or "" for name, value in attrs}
+        own_id = None if self._is_anchor(tag, given.get("id")) else given.get("id")
         name, words = _describe(
-            given.get("class"), given.get("id"), given.get("role"), _stated_purpose(tag, given)
+            given.get("class"), own_id, given.get("role"), _stated_purpose(tag, given)
         )
         is_furniture = not _FURNITURE_WORDS.isdisjoint(words)
         if tag in _BLOCK_TAGS:
@@ -148,6 +154,11 @@ class _Reader(HTMLParser):
         """Browsers take `<![...]>` for a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(i, report)
 
+    def _is_anchor(self, tag: str, name: str | None) -> bool:
+        """Whether an id spells out a subject, as `binary-search` does, and not a purpose."""
+        is_titled = tag in HEADINGS or (tag == "section" and self._content_depth is not None)
+        return is_titled and not _describe(name)[1] <= _LAYOUT_WORDS
+
     def _push(self, tag: str, label: str | None, hides: bool) -> None:
         has_token = bool(label) and not self._hiding and len(self._stack) < MAX_DEPTH
         if has_token:

@@ -8,6 +8,7 @@ as `<nav>` or `class="advert"`, settles the slots that change from page to page
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,12 +31,20 @@ _PROSE_TAGS = HEADINGS | _BODY_TAGS
 # Within an article, these are read as one, even if a cell or item of theirs is only a link.
 _COMPOUND_TAGS = frozenset("blockquote dd dl figure li ol p table td tr ul".split())
 _CAPTION_TAGS = HEADINGS | {"th", "dt", "caption"}
+# The lines by which a box tells its readers that it holds an advert, or their comments.
+_ADVERT_TITLE = re.compile(
+    r"(?i)advert(?:isement)?|sponsored(?: content| links)?|anzeige|publicidad|publicité"
+)
+_COMMENTS_TITLE = re.compile(
+    r"(?i)(?:\d+ |readers?'? |leave an? )?"
+    r"(?:comments?|repl(?:y|ies)|kommentare?|comentarios?|commentaires?)(?: \(\d+\))?:?"
+)
 
 
 def main_texts(wrapper: Term, n_pages: int) -> list[str]:
     """The article of each page that the wrapper was inferred from, one block on each line."""
     root = _Part(wrapper, PAGE, within_repeat=False)
-    root.weigh()
+    root.weigh(root)
     texts = []
     for page in range(n_pages):
         found = sorted(each for part in root.article(page) for each in part.blocks(page))
@@ -63,11 +72,14 @@ class _Part:
         blocks = [block for each in term.blocks.values() for block in each]
         texts = (block.text for block in blocks if not block.is_link)
         self.chars = sum(len(text) for text in texts if text not in self.recurring)
-        self.is_furniture = term.label.endswith(FURNITURE)
         links = [block.is_link for block in blocks] + [child.is_links for child in self.children]
         self.is_links = self.tag not in HEADINGS and bool(links) and all(links)
         self.all_chars = self.chars + sum(child.all_chars for child in self.children)
         self.all_tags = {self.tag}.union(*(child.all_tags for child in self.children))
+        self.is_furniture = term.label.endswith(FURNITURE) or self._is_titled_as_furniture()
+        self.holds_furniture = any(c.is_furniture or c.holds_furniture for c in self.children)
+        plain = (child.plain_tags for child in self.children if not child.is_furniture)
+        self.plain_tags = {self.tag}.union(*plain)
         # Changing text other than headings, furniture and articles of their own.
         self.has_body = bool(self.chars) or any(
             child.has_body
@@ -77,26 +89,25 @@ class _Part:
         self.is_marked = self.has_headline = self.has_paragraphs = self.has_flow = False
         self.is_emptied = self.stands_alone = False
 
-    def weigh(self, site_chars: int | None = None, in_article: bool = False) -> None:
+    def weigh(self, site: _Part, in_article: bool = False) -> None:
         """Remove the furniture below this part, and add up the changing text of the rest.
 
         An element that holds the headline and most of the text is a frame around the article,
         whatever it calls itself. An article within another's body is a comment or a teaser.
         """
-        site_chars = self.all_chars if site_chars is None else site_chars
         in_article |= self.tag == "article" and self.has_body
         n_children = len(self.children)
         self.children = [
             child
             for child in self.children
             if not (child.is_furniture or (in_article and child.tag == "article"))
-            or child._frames(site_chars)
+            or child._frames(site)
         ]
         is_compound = self.tag in HEADINGS or (in_article and self.tag in _COMPOUND_TAGS)
         judges_links = self.tag == PAGE or not (self.is_links or is_compound)
         for child in self.children:
             child.stands_alone = child.is_links and (judges_links or self.stands_alone)
-            child.weigh(site_chars, in_article)
+            child.weigh(site, in_article)
         if judges_links:
             self.children = _without_menus(self.children)
         only_headings = all(child.tag in HEADINGS - {"h1"} for child in self.children)
@@ -150,10 +161,32 @@ class _Part:
         is_alike = self.term.label == body.term.label and self.has_paragraphs
         return self is body or (comes_in_pieces and is_alike and not body.is_marked)
 
-    def _frames(self, site_chars: int) -> bool:
-        has_story = {"h1", "p"} <= self.all_tags and 2 * self.all_chars > site_chars
+    def _frames(self, site: _Part) -> bool:
+        """Any heading will do as the headline if this encloses the page's furniture and prose."""
+        is_whole_page = self.holds_furniture and not site.plain_tags & {"article", "main", "p"}
+        has_headline = not self.all_tags.isdisjoint(HEADINGS if is_whole_page else {"h1"})
+        has_story = has_headline and "p" in self.all_tags and 2 * self.all_chars > site.all_chars
         return has_story or "main" in self.all_tags
 
+    def _is_titled_as_furniture(self) -> bool:
+        """Whether this box opens, on every page, by announcing an advert or a list of comments.
+
+        Under the same title, paragraphs in a row are a section of the article.
+        """
+        is_box = self.tag in ("div", "section") and not self.all_tags & {"h1", "main"}
+        if not (is_box and self.children):
+            return False
+        title, *rest = self.children
+        if title.tag in HEADINGS and len(title.children) == 1:
+            (title,) = title.children
+        lines = [block.text for blocks in title.term.blocks.values() for block in blocks]
+        paragraphs = [part for part in rest if part.tag in ("p", "pre")]
+        if not lines or any(part.repeated for part in paragraphs):
+            return False
+        if all(map(_ADVERT_TITLE.fullmatch, lines)):
+            return len(rest) < 3 and "article" not in self.all_tags
+        return not paragraphs and all(map(_COMMENTS_TITLE.fullmatch, lines))
+
     def _merit(self) -> float:
         merit = self.chars / len(self.pages)
         if self.is_marked:

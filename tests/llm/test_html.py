@@ -83,6 +83,21 @@ SHAPES = {
         "<site-nav>{noise}</site-nav><div><h1>{0}</h1><p>{1}</p><amp-ad>{noise}</amp-ad>"
         "<div aria-label=Advertisement>{noise}</div><p aria-label='Search for life'>{2}</div>"
     ),
+    "page_within_a_form": (
+        "<form><div class=menu>{menu}</div><div class=text><h2>{0}</h2><p>{1}<p>{2}</div></form>"
+    ),
+    "frame_named_after_its_sidebar": (
+        "<div class=content-sidebar-wrap><article><h2>{0}</h2><p>{1}<p>{2}</article>"
+        "<aside>{noise}</aside></div>"
+    ),
+    "subjects_as_anchors": (
+        "<article><h1 id=social-media>{0}</h1><section id=binary-search><h2>{1}</h2><p>{2}"
+        "</section><section id=reader-comments><p>{noise}</section></article>"
+    ),
+    "boxes_known_by_their_titles": (
+        "<article><h1>{0}</h1><p>{1}<div class=x><span>Advertisement</span><p>{noise}</div><p>{2}"
+        "<section><h3>12 Comments</h3><div><b>ann</b><p>{noise}</div></section></article>"
+    ),
     "headline_apart": (
         "<div class=top><h1>{0}</h1></div><div class=notice>{noise}</div>"
         "<div class=text><p>{1}<h2>{2}</h2><ol><li>{3}</ol></div>"
@@ -160,8 +175,11 @@ def test_an_article_of_any_shape_is_extracted_whole(shape, n_pages):
         ("plain text, 1 < 2</div>", "plain text, 1 < 2"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<![bogus]><p>&#" + "9" * 5000 + ";", "\ufffd"),
+        ("<article><p>a<section><h2>Comments</h2><p>Start with #.", "a\nComments\nStart with #."),
+        ("<form><h2>Log in</h2><p>Give your name.</form>", ""),
+        ("<article></article><div id=comments><h2>Say</h2><p>First!<form>Name</form></div>", ""),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_blocks_entities_and_broken_markup(html, text):
     assert extract(html) == [text]
