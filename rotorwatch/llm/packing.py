@@ -85,7 +85,8 @@ def assemble_sequences(
 ) -> DataFrame:
     """One row per sequence: its `n_tokens`, its pieces' `doc_ids` and `offsets`, its padded `ids`.
 
-    The offsets let a trainer keep attention within each document.
+    The offsets let a trainer keep attention within each document. A short sequence is padded to
+    `sequence_length`, unless its own length is a power of two.
     """
     gathered = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
@@ -93,12 +94,13 @@ def assemble_sequences(
     )
     ids = F.unhex(F.array_join(F.transform("pieces.ids", lambda each: F.hex(each)), ""))
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    padded = F.rpad(ids, sequence_length * ID_TYPE.itemsize, padding)
     return gathered.select(
         "sequence_id",
         "n_tokens",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
-        F.rpad(ids, sequence_length * ID_TYPE.itemsize, padding).alias("ids"),
+        F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded).alias("ids"),
     )
 
 

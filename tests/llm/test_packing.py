@@ -70,6 +70,19 @@ def test_every_id_lies_in_exactly_one_piece(spark, encoder, plain_ids, many_task
     assert [key for row in sequences for key in row.doc_ids] == [row.doc_id for row in rows]
 
 
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
+    rows = [(n, 0, n, n, np.full(n, 7, "<u4").tobytes()) for n in (1, 3, 4, 7, 8)]
+    columns = "sequence_id long, offset long, doc_id long, length long, ids binary"
+    sequences = sorted(assemble_sequences(spark.createDataFrame(rows, columns), 0, 8).collect())
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in sequences] == [
+        [7],
+        [7] * 3 + [0] * 5,
+        [7] * 4,
+        [7] * 7 + [0],
+        [7] * 8,
+    ]
+
+
 def test_an_empty_table_gives_no_pieces(spark, encoder):
     assert pack_documents(documents(spark, []), encoder).collect() == []
 
