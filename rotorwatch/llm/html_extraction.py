@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,12 +85,17 @@ def _grouped(
     large = rows.groupBy("site").agg(F.ceil(shares).alias("groups")).filter("groups > 1")
     sized = lookup_join(rows, materialize(large), "site", "left")
     group = F.pmod(F.xxhash64("key", "url", "html"), F.coalesce("groups", F.lit(1)))
-    tokenised = annotate(sized.withColumn("group", group), "html", _tokenize_all, "tokens string")
+    tokenised = annotate(sized.withColumn("group", group), "html", _tokenize_all, "tokens binary")
     return tokenised.select("site", "group", "key", "url", "tokens")
 
 
 def _tokenize_all(pages: pa.Array) -> Columns:
-    return [["\n".join(tokenize(html)) for html in pages.to_pylist()]]
+    """Each page's tokens as deflated lines, since the shuffle's own codec barely shrinks prose."""
+    return [[zlib.compress("\n".join(tokenize(html)).encode(), 1) for html in pages.to_pylist()]]
+
+
+def _streams(group: pa.Table) -> list[str]:
+    return [zlib.decompress(tokens).decode() for tokens in group["tokens"].to_pylist()]
 
 
 def _wrapper(streams: list[str]) -> Term:
@@ -97,13 +104,13 @@ def _wrapper(streams: list[str]) -> Term:
 
 
 def _extract(group: pa.Table) -> pa.Table:
-    streams = group["tokens"].to_pylist()
+    streams = _streams(group)
     distinct = sorted(set(streams))
     texts = dict(zip(distinct, main_texts(_wrapper(distinct), len(distinct))))
-    column = pa.array([texts[stream] for stream in streams], group["tokens"].type)
+    column = pa.array([texts[stream] for stream in streams], group["url"].type)
     return group.select(["key", "url"]).append_column("text", column)
 
 
 def _describe(group: pa.Table) -> pa.Table:
-    wrapper = _wrapper(sorted(set(group["tokens"].to_pylist())))
+    wrapper = _wrapper(sorted(set(_streams(group))))
     return pa.table({"host": group["host"][:1], "wrapper": [str(wrapper)], "n_pages": [len(group)]})
