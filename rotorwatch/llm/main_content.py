@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from rotorwatch.llm.html_tokens import FURNITURE, HEADINGS
 from rotorwatch.llm.wrappers import PAGE, SLOT, Block, Term
 
-# A text is template if its slot has it on so many pages, and on this share of the slot's pages.
+# A text recurs if its slot has it on so many pages, and on this share of the slot's pages. It is
+# template if it is on that share of all pages too. Pages with the same article count as one.
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.8
 # Among repeated paragraphs, which articles may well share, it takes all of at least so many pages.
@@ -43,12 +45,10 @@ _COMMENTS_TITLE = re.compile(
 
 def main_texts(wrapper: Term, n_pages: int) -> list[str]:
     """The article of each page that the wrapper was inferred from, one block on each line."""
-    root = _Part(wrapper, PAGE, within_repeat=False)
-    root.weigh(root)
+    root = _weighed(wrapper, _count_articles(wrapper, n_pages))
     texts = []
     for page in range(n_pages):
-        found = sorted(each for part in root.article(page) for each in part.blocks(page))
-        found = _without_stray_links(found)
+        found = _article_blocks(root, page)
         # If copies of one article are all that a site has, the whole article looks like template.
         if not all(block.text in slot.recurring for block, slot in found):
             found = [(block, slot) for block, slot in found if block.text not in slot.template]
@@ -56,19 +56,69 @@ def main_texts(wrapper: Term, n_pages: int) -> list[str]:
     return texts
 
 
+class _Census(NamedTuple):
+    """The number of each page's article, and how many articles a text must at least be in."""
+
+    articles: Sequence[int]
+    least_recurring: float
+    least_template: float
+
+
+def _count_articles(wrapper: Term, n_pages: int) -> _Census:
+    """Find the copies by a first reading, in which a text recurs only if most pages have it.
+
+    Where a site has several headlines, they tell its articles apart, edited copies included.
+    Otherwise copies have the same main headings, and the same text in the article's place.
+    """
+    most = TEMPLATE_SHARE * n_pages
+    root = _weighed(wrapper, _Census(range(n_pages), most, most))
+
+    def headings(page: int, *tags: str) -> tuple[str, ...]:
+        return tuple(block.text for block, slot in root.blocks(page) if slot.parent_tag in tags)
+
+    def content(page: int) -> tuple[str, ...]:
+        return headings(page, "h1", "h2") + tuple(b.text for b, _ in _article_blocks(root, page))
+
+    headlines = [headings(page, "h1") for page in range(n_pages)]
+    has_several = len(set(filter(None, headlines))) >= TEMPLATE_PAGES
+    keys = [each if each and has_several else content(page) for page, each in enumerate(headlines)]
+    numbers = {key: number for number, key in enumerate(keys)}
+    return _Census([numbers[key] for key in keys], 0, TEMPLATE_SHARE * sum(map(bool, numbers)))
+
+
+def _weighed(wrapper: Term, census: _Census) -> _Part:
+    root = _Part(wrapper, census, PAGE, within_repeat=False)
+    root.weigh(root)
+    return root
+
+
+def _article_blocks(root: _Part, page: int) -> list[tuple[Block, _Part]]:
+    found = sorted(each for part in root.article(page) for each in part.blocks(page))
+    return _without_stray_links(found)
+
+
 class _Part:
     """An element or slot of the wrapper, with what all pages together say about it."""
 
-    def __init__(self, term: Term, parent_tag: str, within_repeat: bool, grouped: bool = False):
+    def __init__(
+        self,
+        term: Term,
+        census: _Census,
+        parent_tag: str,
+        within_repeat: bool,
+        grouped: bool = False,
+    ):
         self.term, self.tag, self.parent_tag = term, term.tag(), parent_tag
         self.repeated = term.repeated or grouped
         within_repeat |= self.repeated
         self.children = [
-            _Part(child, self.tag, within_repeat, in_group) for child, in_group in _ungrouped(term)
+            _Part(child, census, self.tag, within_repeat, in_group)
+            for child, in_group in _ungrouped(term)
         ]
         self.pages = set(term.blocks).union(*(child.pages for child in self.children))
-        self.recurring = _recurring_texts(term, within_repeat) if self.tag == SLOT else set()
-        self.template = set() if parent_tag in _CAPTION_TAGS else self.recurring
+        self.recurring = _recurring_texts(term, census, within_repeat) if self.tag == SLOT else {}
+        sitewide = {text for text, n in self.recurring.items() if n >= census.least_template}
+        self.template = set() if parent_tag in _CAPTION_TAGS else sitewide
         blocks = [block for each in term.blocks.values() for block in each]
         texts = (block.text for block in blocks if not block.is_link)
         self.chars = sum(len(text) for text in texts if text not in self.recurring)
@@ -247,15 +297,17 @@ def _ungrouped(term: Term) -> Iterator[tuple[Term, bool]]:
             yield child, False
 
 
-def _recurring_texts(slot: Term, is_repeated: bool) -> set[str]:
-    """The texts of a slot that come from the site's template."""
-    pages = Counter(text for each in slot.blocks.values() for text in {b.text for b in each})
+def _recurring_texts(slot: Term, census: _Census, is_repeated: bool) -> dict[str, int]:
+    """The texts that recur in a slot, each with the number of articles that have it there."""
+    held = {(census.articles[page], b.text) for page, each in slot.blocks.items() for b in each}
+    counts = Counter(text for _, text in held)
+    filled = len({article for article, _ in held})
     if not is_repeated:
-        needed = max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(slot.blocks))
-        return {text for text, count in pages.items() if count >= needed}
-    needed = max(REPEATED_TEMPLATE_PAGES, len(slot.blocks))
-    recurring = {text for text, count in pages.items() if count >= needed}
+        needed = max(TEMPLATE_PAGES, TEMPLATE_SHARE * filled, census.least_recurring)
+        return {text: count for text, count in counts.items() if count >= needed}
+    needed = max(REPEATED_TEMPLATE_PAGES, filled, census.least_recurring)
+    recurring = {text: count for text, count in counts.items() if count >= needed}
     # Paragraphs that mostly recur, but not all, are near copies of one article.
     shared = sum(len(text) * needed for text in recurring)
-    total = sum(len(text) * count for text, count in pages.items())
-    return set() if total / 2 < shared < total else recurring
+    total = sum(len(text) * count for text, count in counts.items())
+    return {} if total / 2 < shared < total else recurring

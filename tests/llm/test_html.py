@@ -196,6 +196,52 @@ def test_shared_paragraphs_and_copied_articles_are_no_template():
     assert extract(*[dressed("Same.", "Again.")] * 9) == ["T\nSame.\nAgain."] * 9
 
 
+@pytest.mark.parametrize("n_copies, n_others", [(3, 6), (10, 20), (27, 3), (12, 1)])
+@pytest.mark.parametrize("frame", ["article", "div"])
+@pytest.mark.parametrize(
+    "inset", ["<blockquote>{}</blockquote><pre>{}</pre>", "<ul><li>{}<li>{}</ul>"]
+)
+def test_copies_under_differing_adverts_stay_whole(inset, frame, n_copies, n_others):
+    pages, articles = [], []
+    for n, story in enumerate([0] * n_copies + list(range(1, n_others + 1))):
+        blocks = [prose(12, 10 * story + k) for k in range(3 if story else 7)]
+        body = "<h1>{}</h1><p>{}<p>{}</p>" + ("" if story else inset + "<p>{}<p>{}</p>")
+        advert = f"<div class=ad>{prose(6, 900 + n)}</div>"
+        pages.append(f"{advert}<{frame}>{body.format(*blocks)}</{frame}>")
+        articles.append("\n".join(blocks))
+    assert extract(*pages) == articles
+
+
+@pytest.mark.parametrize("n_copies", [3, 40])
+def test_near_copies_stay_whole_and_lose_the_template(n_copies):
+    shape = "<article><h1>{}</h1><p>{}<blockquote>{}</blockquote><p>{}<div>Tell a friend</div>"
+    stories = [0] * n_copies + list(range(1, 7))
+    blocks = [
+        [*(prose(12, 10 * story + k) for k in range(3)), f"Edition {n}"]
+        for n, story in enumerate(stories)
+    ]
+    assert extract(*(shape.format(*each) for each in blocks)) == list(map("\n".join, blocks))
+
+
+def test_a_quote_that_a_few_articles_share_is_no_template():
+    blocks = [[prose(5, n), prose(20, 100 + n), *["Shared."] * (n < 4)] for n in range(12)]
+    shapes = {2: "<article><h1>{}</h1><p>{}", 3: "<article><h1>{}</h1><p>{}<blockquote>{}"}
+    pages = [shapes[len(each)].format(*each) for each in blocks]
+    assert extract(*pages) == list(map("\n".join, blocks))
+
+
+@pytest.mark.parametrize("n_notices", [6, 11])
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_a_long_notice_on_some_pages_does_not_make_them_copies(heading, n_notices):
+    notice = f"<div class=x>{prose(300, 999)}</div>"
+    blocks = [(prose(4, n), prose(10, 100 + n)) for n in range(12)]
+    pages = [
+        f"<div><{heading}>{title}</{heading}><p>{text}</div>" + notice * (n < n_notices)
+        for n, (title, text) in enumerate(blocks)
+    ]
+    assert extract(*pages) == list(map("\n".join, blocks))
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(SOUP)), min_size=1))
 def test_no_text_of_an_article_is_lost_whatever_the_alignment(soups):
