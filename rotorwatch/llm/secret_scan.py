@@ -22,6 +22,8 @@ from rotorwatch.llm.arrays import bind, running, text_ends
 from rotorwatch.llm.batches import whole_text
 
 PLACEHOLDER = "[SECRET]"
+# The shortest key of letters and digits that is found by its entropy.
+KEY_WINDOW = 16
 # Sums of count * log2(count) are kept in whole units of this, so that no error builds up.
 _UNIT = 2.0**-32
 
@@ -43,18 +45,36 @@ class Rule:
 class CharacterClass:
     """Runs of an `alphabet` are secrets if some `window` of them has `min_entropy` bits.
 
-    An alphabet without upper-case letters stands for both cases.
+    An alphabet without upper-case letters stands for both cases. `only` narrows the runs down by
+    look-arounds that must hold at their start.
     """
 
     kind: str
     alphabet: str
     window: int
     min_entropy: float
+    only: str = ""
 
     def candidates(self) -> Rule:
         """The rule for whole runs that fill a window."""
         letters = f"[{re.escape(''.join(sorted({*self.alphabet, *self.alphabet.upper()})))}]"
-        return Rule(self.kind, f"{letters}{{{self.window},}}", f"(?<!{letters})")
+        return Rule(self.kind, f"{letters}{{{self.window},}}", f"(?<!{letters}){self.only}")
+
+
+# Names such as "base64encodedstring" and "getHTTP2Response" have the entropy of a short key. The
+# first kind has few numbers, some vowels and no long row of consonants.
+_SPOKEN_NAME = (
+    r"(?i:(?![a-z0-9]*[b-df-hj-np-tv-xz]{5})(?=(?:[b-df-hj-np-tv-z0-9]*+[aeiou]){4})"
+    r"(?:[a-z]*+[0-9]*+){2})"
+)
+_CAMEL_NAME = r"(?:[A-Z]?[a-z]{3,}+|[A-Z][a-z]{2}|[A-Z]{2,}(?![a-z])|[0-9]++)++"
+
+
+def _key(shape: str, *unless: str) -> str:
+    """Holds before a long word of the given shape, if it is no hex number, name or other shape."""
+    start, end = f"(?<![A-Za-z0-9])(?=[A-Za-z0-9]{{{KEY_WINDOW}}})", "(?![A-Za-z0-9])"
+    others = "|".join(["[0-9a-fA-F]++", _SPOKEN_NAME, *unless])
+    return f"{start}(?=(?:{shape}){end})(?!(?:{others}){end})"
 
 
 RULES = (
@@ -67,10 +87,30 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
-# A random window has about 4.25 bits in the first class and 3.35 in the second.
+_BASE32, _BASE36 = "[a-z2-7]++|[A-Z2-7]++", "[a-z0-9]++|[A-Z0-9]++"
+# A run that has too few windows, or none, to reach the limit of base64 reliably.
+_SHORT_RUN = "(?<![+/_-])[A-Za-z0-9]{1,31}+(?![+/_-])"
+# A random window has about 4.25 bits in base64, 3.35 in hex, and 3.6 to 3.8 in the other classes.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
     CharacterClass("entropy_hex", string.digits + "abcdef", 20, 3.0),
+    CharacterClass(
+        "entropy_base32", string.ascii_lowercase + "234567", KEY_WINDOW, 3.0, _key(_BASE32)
+    ),
+    CharacterClass(
+        "entropy_base36",
+        string.ascii_lowercase + string.digits,
+        KEY_WINDOW,
+        3.1,
+        _key(_BASE36, _BASE32),
+    ),
+    CharacterClass(
+        "entropy_base62",
+        string.ascii_letters + string.digits,
+        KEY_WINDOW,
+        3.3,
+        _key(_SHORT_RUN, _BASE36, _CAMEL_NAME),
+    ),
 )
 # Java regular expressions, searched for in a run. The entropy of a run that has one is not tested.
 ALLOW_LIST = (

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -93,6 +94,34 @@ def test_entropy_finds_what_no_rule_knows_unless_it_is_allowed(spark):
     assert set(flagged(SecretScanner(rules=(), allow_list=()))) == set(range(8))
 
 
+def test_random_keys_of_small_alphabets_and_short_ones_are_redacted(spark):
+    # The keys are made up for the test, by drawing their characters at random.
+    base36, base32 = string.ascii_lowercase + string.digits, string.ascii_lowercase + "234567"
+    alphabets = [base36, base36.upper(), base32, base32.upper(), base36 + string.ascii_uppercase]
+    cases = [(alphabet, length) for alphabet in alphabets for length in (16, 20, 24, 32)]
+    draw, n_keys = random.Random(3), 300
+    texts = [f"Bearer {''.join(draw.choices(each, k=k))}." for each, k in cases * n_keys]
+    rows = SecretScanner().redact(documents(spark, texts)).collect()
+    found = Counter(cases[r.doc_id % len(cases)] for r in rows if r.text == "Bearer [SECRET].")
+    for alphabet, length in cases:
+        assert found[alphabet, length] / n_keys >= {16: 0.88, 20: 0.94, 24: 0.94, 32: 0.98}[length]
+
+
+def test_long_names_with_numbers_are_no_keys(spark):
+    # Made up for the test, like the checksum at the end.
+    names = [
+        "base64encodedstring",
+        "sha256withrsaencryption",
+        "X86INSTRUCTIONSET",
+        "2024annualreportfinal",
+        "geschwindigkeitsbegrenzung130",
+        "getHTTP2ResponseCode",
+        "Win32FileSystemWatcher",
+        f"sha512-{RANDOM[:20]}+{RANDOM[10:]}",
+    ]
+    assert [row.text for row in SecretScanner().redact(documents(spark, names)).collect()] == names
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     texts = [f'😀 token = "{HEX}" and {ACCESS}, é', f"secret=x.{HEX}.{ACCESS} z", RANDOM, *ODD_TEXTS]
     docs = with_clashes(documents(spark, texts, [None] * len(texts)), "secrets")
