@@ -34,6 +34,8 @@ MAX_REPEAT_PERCENT = 50
 # Tukey's fences for values that are "far out": so many spreads beyond the quartiles.
 FENCE_SPREADS = 3.0
 MIN_GROUP_DOCUMENTS = 100
+# A tail reaches from a quartile to the quantile that leaves out this share of the documents.
+TAIL_SHARE = 0.01
 
 RELATIVE_ERROR = 0.005
 _BUCKET_RATIO = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
@@ -44,14 +46,17 @@ _SMALLEST_VALUE = 1e-6
 class Signal:
     """A ratio of two counts, which may be too high, and too low if it is `two_sided`.
 
-    `least_spread` stands in for the distance between the quartiles where they nearly coincide, as
-    they do when most documents have no symbol at all.
+    Quartiles that are closer than `narrow_spread` nearly coincide, as they do when most documents
+    have no symbol at all. The length of the group's longer tail then stands in for their distance,
+    up to `narrow_spread`. A group may have no tail either, so the fences always leave room for a
+    `stray`: what one long word, symbol, repeated line or repeated phrase adds to a short document.
     """
 
     name: str
     count: str
     per: str
-    least_spread: float
+    narrow_spread: float
+    stray: float
     two_sided: bool = False
 
     def value(self) -> Column:
@@ -60,10 +65,10 @@ class Signal:
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.5, two_sided=True),
-    Signal("symbols", "n_symbols", "n_words", 0.03),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.1),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.1),
+    Signal("word_length", "word_chars", "n_words", 0.5, 25 / MIN_WORDS, two_sided=True),
+    Signal("symbols", "n_symbols", "n_words", 0.03, 1 / MIN_WORDS),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.1, 1 / 5),
+    Signal("repeated_words", "n_repeat_words", "n_words", 0.1, 6 / MIN_WORDS),
 )
 
 
@@ -110,10 +115,10 @@ def thresholds(
     merged = merge_sketches(sketches.withColumn("group", scope)).withColumnRenamed("group", "scope")
     usable = _quartiles(merged).filter((F.col("total") >= min_documents) | (F.size("scope") == 0))
     choices = sketches.select("group", "signal").distinct().withColumn("scope", scope)
-    narrowest = F.max_by(F.struct("scope", "lower", "upper"), F.size("scope")).alias("chosen")
+    figures = F.struct("scope", "lower", "upper", "spread")
+    narrowest = F.max_by(figures, F.size("scope")).alias("chosen")
     chosen = choices.join(usable, ["scope", "signal"]).groupBy("group", "signal").agg(narrowest)
-    least = F.coalesce(*[F.when(F.col("signal") == s.name, s.least_spread) for s in SIGNALS])
-    margin = spreads * F.greatest(F.col("chosen.upper") - F.col("chosen.lower"), least)
+    margin = spreads * F.col("chosen.spread")
     two_sided = F.col("signal").isin([each.name for each in SIGNALS if each.two_sided])
     return chosen.select(
         "group",
@@ -184,19 +189,28 @@ def _group(by: Sequence[str]) -> Column:
 
 
 def _quartiles(merged: DataFrame) -> DataFrame:
-    """A window holds one row for each bucket, which makes a few thousand at most."""
+    """The `lower` and `upper` quartile of each scope and signal, and its `spread`.
+
+    A window holds one row for each bucket, which makes a few thousand at most.
+    """
     buckets = Window.partitionBy("scope", "signal")
-    ranked = merged.withColumns(
-        {"total": F.sum("n").over(buckets), "rank": F.sum("n").over(buckets.orderBy("bucket"))}
-    )
     value = 2 * F.pow(F.lit(_BUCKET_RATIO), "bucket") / (_BUCKET_RATIO + 1)
+    narrow = F.coalesce(*[F.when(F.col("signal") == s.name, s.narrow_spread) for s in SIGNALS])
+    stray = F.coalesce(*[F.when(F.col("signal") == s.name, s.stray) for s in SIGNALS])
+    ranks = {"size": F.sum("n").over(buckets), "rank": F.sum("n").over(buckets.orderBy("bucket"))}
+    lower, upper = F.col("lower"), F.col("upper")
 
     def quantile(share: float) -> Column:
-        return F.min(F.when(F.col("rank") >= share * F.col("total"), value))
-
-    return ranked.groupBy("scope", "signal", "total").agg(
-        quantile(0.25).alias("lower"), quantile(0.75).alias("upper")
-    )
+        return F.min(F.when(F.col("rank") >= share * F.col("size"), value))
+
+    quartiles = {"lower": quantile(0.25).over(buckets), "upper": quantile(0.75).over(buckets)}
+    placed = merged.withColumns(ranks).withColumns({"total": F.col("size"), **quartiles})
+    # Junk beyond the widest possible fences is left out, or it would make the tails.
+    widest = FENCE_SPREADS * F.greatest(upper - lower, narrow)
+    inside = placed.filter(value.between(lower - widest, upper + widest)).withColumns(ranks)
+    tail = F.greatest(quantile(1 - TAIL_SHARE) - upper, lower - quantile(TAIL_SHARE))
+    spread = F.greatest(upper - lower, F.least(tail, narrow), stray / FENCE_SPREADS)
+    return inside.groupBy("scope", "signal", "total", "lower", "upper").agg(spread.alias("spread"))
 
 
 def _count_all(texts: pa.Array) -> Columns:

@@ -73,6 +73,28 @@ def test_limits_follow_the_group_and_small_groups_borrow_them(mixed):
     assert len(rows) == mixed.count()
 
 
+def test_limits_follow_the_tail_where_the_quartiles_coincide(spark):
+    symbols = {
+        "plain": [0] * 200 + [1, 12],
+        "littered": [0] * 200 + [1, 12] + [200] * 20,
+        "prices": [0] * 170 + [2] * 30 + [5, 12],
+        "manual": [0] * 170 + [5] * 30 + [12, 17],
+    }
+    made = [(source, count) for source, counts in symbols.items() for count in counts]
+    rows = [
+        (n, prose(200, n) + "#" * count, "en", source, None)
+        for n, (source, count) in enumerate(made)
+    ]
+    judged = quality.assess_quality(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert {made[row.doc_id] for row in judged if not row.kept} == {
+        ("plain", 12),
+        ("littered", 12),
+        ("littered", 200),
+        ("prices", 12),
+        ("manual", 17),
+    }
+
+
 def test_sketches_merge_exactly_and_keep_their_relative_error(mixed):
     measured = quality.measure(mixed).cache()
     whole = quality.sketch(measured)
