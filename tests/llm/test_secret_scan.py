@@ -33,9 +33,9 @@ HEX = "5d41402abc4b2a76b9719d911017c592"
 RANDOM = "q7Zp3Kx9Lm2Vw8Rt5Yb1Nc6Hd4Jf0Gs"
 
 
-def plain_spans(text):
+def plain_spans(text, group=1):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -138,8 +138,20 @@ def test_an_empty_table_has_no_secrets(spark):
 def test_the_query_agrees_with_plain_matching(spark, sample_dir):
     found = by_id(queries.document_secrets(spark, sample_dir))
     for doc in queries.read_table(spark, sample_dir, "documents").collect():
-        spans, row = plain_spans(doc.text), found[doc.doc_id]
+        spans, row = plain_spans(doc.text, group=0), found[doc.doc_id]
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert list(row[1:4]) == [sum(span[0] == kind for span in spans) for kind in PATTERNS]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(",")) and bool(listed) == bool(row.spans)
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = [f'😀 Token = "{HEX}" secret=12345 {ACCESS}', f"{HEX}apikey:abcdef", None]
+    expected = ["assign:2:43,hex:11:43,access:58:78", "hex:0:33,assign:32:45", ""]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.document_secrets(spark, str(tmp_path)))
+    assert [found[key][1:4] for key in range(3)] == [(1, 1, 1), (1, 0, 1), (0, 0, 0)]
+    for key, listed in enumerate(expected):
+        assert found[key].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(listed.split(",")) <= set(found[key].spans.split(","))
