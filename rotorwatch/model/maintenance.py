@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorwatch.cluster import in_parallel
 from rotorwatch.model.balance import ClassBalance
-from rotorwatch.model.recipes import Recipe
+from rotorwatch.model.recipes import BoostedTrees, Recipe
+from rotorwatch.model.trees import staged_answers
 from rotorwatch.operators.reshape import fixed_rows, with_costly_columns
 from rotorwatch.schema import FEATURES, PROBABILITIES, require_columns
 
@@ -39,16 +42,17 @@ class MaintenanceModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the three class probabilities to rows that hold the features, in any order."""
         require_columns(rows.columns, self.features, "the input of the model")
-        answered = rows.withColumn(VECTOR, feature_vector(self.features))
-        answers = {}
-        for number, classifier in enumerate(self.classifiers):
-            output = f"_output_{number}"
-            answered = classifier.transform(answered).withColumnRenamed("probability", output)
-            answers[f"_answer_{number}"] = vector_to_array(F.col(output))
+        answered, answers = self._answers(rows)
         probabilities = self.recipe.class_probabilities([F.col(name) for name in answers])
         named = [value.alias(name) for name, value in zip(PROBABILITIES, probabilities)]
         return with_costly_columns(answered, answers).select(*rows.columns, *named)
 
+    def staged_answers(self, spark: SparkSession, cutoffs: list[int]) -> tuple[Column, ...]:
+        """For each boosted classifier, its probabilities of yes after these numbers of rounds."""
+        features = vector_to_array(feature_vector(self.features))
+        staged = partial(staged_answers, spark, features=features, cutoffs=cutoffs)
+        return in_parallel(spark, *[partial(staged, each) for each in self.classifiers])
+
     def importances(self, spark: SparkSession) -> DataFrame:
         """The features ranked by the gain of their splits, with each one's share and a text bar.
 
@@ -71,3 +75,20 @@ class MaintenanceModel:
         )
         bar = F.expr("repeat('#', int(importance_pct / 2))")
         return fixed_rows(spark, lines).withColumn("bar", bar)
+
+    def _answers(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """The rows with working columns, and from these each classifier's probabilities."""
+        answers = {}
+        if isinstance(self.recipe, BoostedTrees):
+            staged = self.staged_answers(rows.sparkSession, [self.recipe.rounds])
+            for number, answer in enumerate(staged):
+                output = f"_output_{number}"
+                rows = rows.withColumn(output, answer[0])
+                answers[f"_answer_{number}"] = F.array(1 - F.col(output), output)
+            return rows, answers
+        answered = rows.withColumn(VECTOR, feature_vector(self.features))
+        for number, classifier in enumerate(self.classifiers):
+            output = f"_output_{number}"
+            answered = classifier.transform(answered).withColumnRenamed("probability", output)
+            answers[f"_answer_{number}"] = vector_to_array(F.col(output))
+        return answered, answers

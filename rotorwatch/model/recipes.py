@@ -8,7 +8,6 @@ from typing import ClassVar
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
-    GBTClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -20,9 +19,9 @@ Question = dict[int, int]
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees. They are the most accurate, at one pass per level of every tree.
+    """Gradient-boosted trees. They are the most accurate, at one pass over the rows per round.
 
-    MLlib boosts two classes at a time, so two ensembles are chained: one for whether there is a
+    An ensemble tells two classes apart, so two of them are chained: one for whether there is a
     fault, and one, learned from the faults alone, for whether a fault is urgent. Their losses add
     up to the three-class log loss, and together they read under half of the rows that three
     one-against-the-rest ensembles would.
@@ -39,24 +38,19 @@ class BoostedTrees:
     name: ClassVar = "boosted"
     fitted_type: ClassVar = GBTClassificationModel
 
+    def __post_init__(self) -> None:
+        if min(self.rounds, self.depth) < 1 or self.bins < 2:
+            raise ValueError("boosting needs at least one round, one level and two bins")
+        rates = (self.learning_rate, self.row_sampling, self.feature_sampling)
+        if not all(0 < rate <= 1 for rate in rates):
+            raise ValueError("the rates of learning and sampling lie above 0 and up to 1")
+
     def questions(self, labels: Collection[int]) -> list[Question]:
         """What each classifier is to decide, given the labels that occur."""
         is_fault, is_urgent = {0: 0, 1: 1, 2: 1}, {1: 0, 2: 1}
         # Without a single fault to learn from, the healthy rows teach that nothing is urgent.
         return [is_fault, is_urgent if is_urgent.keys() & labels else {0: 0, **is_urgent}]
 
-    def estimator(self) -> GBTClassifier:
-        """MLlib's learner for one question."""
-        return GBTClassifier(
-            maxIter=self.rounds,
-            maxDepth=self.depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_sampling,
-            featureSubsetStrategy=str(float(self.feature_sampling)),
-            maxBins=self.bins,
-            seed=self.seed,
-        )
-
     def class_probabilities(self, answers: Sequence[Column]) -> list[Column]:
         """The three classes' probabilities, from each classifier's array of them."""
         is_fault, is_urgent = answers

@@ -16,7 +16,7 @@ from rotorwatch.functions.indicators import SERVING, TRAINING
 from rotorwatch.model.balance import ClassBalance, labelled
 from rotorwatch.model.maintenance import MaintenanceModel
 from rotorwatch.model.recipes import BoostedTrees, Recipe
-from rotorwatch.model.training import learn, prepare_examples
+from rotorwatch.model.training import learn, learn_each, prepare_examples
 from rotorwatch.operators.decisions import decide
 from rotorwatch.operators.features import with_features
 from rotorwatch.operators.metrics import confusion_matrix, outcomes
@@ -35,20 +35,19 @@ def weighting_effect(
     counted = ClassBalance.of(train)
     examples = prepare_examples(train, formulas, counted.total)
 
-    def evaluate(weighting: str) -> DataFrame:
-        balance = replace(counted, balanced=weighting == "balanced")
+    def evaluate(model: MaintenanceModel) -> DataFrame:
         correct = f"array({', '.join(_PREDICTED)})[true_label]"
-        return _confusion(learn(examples, recipe, formulas, balance), test).select(
-            F.lit(weighting).alias("weighting"),
+        return _confusion(model, test).select(
+            F.lit("balanced" if model.balance.balanced else "none").alias("weighting"),
             "true_label",
-            balance.weight("true_label").alias("class_weight"),
+            model.balance.weight("true_label").alias("class_weight"),
             "support",
             *_PREDICTED,
             F.expr(f"coalesce(try_divide({correct}, support), 0D) AS recall_score"),
         )
 
-    runs = [partial(evaluate, weighting) for weighting in ("balanced", "none")]
-    return _union(in_parallel(train.sparkSession, *runs))
+    parts = [(F.lit(True), replace(counted, balanced=each)) for each in (True, False)]
+    return _union(map(evaluate, learn_each(examples, recipe, formulas, parts)))
 
 
 def cross_validate_by_turbine(

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
+from itertools import islice
 
 from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rotorwatch.cluster import checkpointed, in_parallel, task_count
 from rotorwatch.functions.indicators import SERVING
 from rotorwatch.functions.numbers import mapped
 from rotorwatch.model.balance import WEIGHT, ClassBalance, labelled
+from rotorwatch.model.boosting import boost
 from rotorwatch.model.maintenance import VECTOR, MaintenanceModel, feature_vector
-from rotorwatch.model.recipes import BoostedTrees, Question, Recipe
+from rotorwatch.model.recipes import BoostedTrees, Forest, Question, Recipe
 from rotorwatch.operators.features import with_features
 from rotorwatch.schema import FEATURES, LABEL, SENSORS
 
@@ -38,8 +43,8 @@ def fit(
 
 def prepare_examples(readings: DataFrame, formulas: str, rows: int, *keep: str) -> DataFrame:
     """The feature vectors and labels of so many labelled `rows`, stored for any number of fits."""
-    # Boosting pairs rows with their residuals by position, and sampling is seeded by position.
-    # Fixing the order makes a fit repeatable and lets it survive the loss of an executor.
+    # Sampling is seeded by position. Fixing the order makes a fit repeatable and lets it survive
+    # the loss of an executor.
     columns = [*SENSORS, LABEL, *keep]
     tasks = task_count(readings.sparkSession, rows, LEAST_TASK_ROWS, MOST_TASK_ROWS)
     ordered = labelled(readings.select(columns)).repartition(tasks).sortWithinPartitions(columns)
@@ -51,17 +56,49 @@ def learn(
     examples: DataFrame, recipe: Recipe, formulas: str, balance: ClassBalance
 ) -> MaintenanceModel:
     """Fit to the result of `prepare_examples`, or to any filtered part of it."""
-    if not balance.rows:
+    (model,) = learn_each(examples, recipe, formulas, [(F.lit(True), balance)])
+    return model
+
+
+def learn_each(
+    examples: DataFrame, recipe: Recipe, formulas: str, parts: Sequence[tuple[Column, ClassBalance]]
+) -> list[MaintenanceModel]:
+    """A model for each part: a condition on the prepared examples, and the balance of those rows.
+
+    Boosted models share their passes over the examples.
+    """
+    if not all(balance.rows for _, balance in parts):
         raise ValueError("there is no row labelled 0, 1 or 2 to learn from")
-    weighted = examples.withColumn(WEIGHT, balance.weight())
-    fits = [partial(_answer, each, recipe, weighted) for each in recipe.questions(balance.rows)]
-    return MaintenanceModel(recipe, in_parallel(examples.sparkSession, *fits), formulas, balance)
+    asked = [
+        (question, is_used, balance.weight())
+        for is_used, balance in parts
+        for question in recipe.questions(balance.rows)
+    ]
+    if isinstance(recipe, BoostedTrees):
+        targets = [
+            F.when(is_used, weight * (2 * mapped(LABEL, question) - 1))
+            for question, is_used, weight in asked
+        ]
+        fitted = boost(examples, vector_to_array(F.col(VECTOR)), targets, recipe)
+    else:
+        fits = [
+            partial(_answer, question, recipe, examples.where(is_used).withColumn(WEIGHT, weight))
+            for question, is_used, weight in asked
+        ]
+        fitted = in_parallel(examples.sparkSession, *fits)
+    classifiers = (
+        each.setFeaturesCol(VECTOR).setRawPredictionCol("").setPredictionCol("") for each in fitted
+    )
+    per_model = len(asked) // len(parts)
+    return [
+        MaintenanceModel(recipe, tuple(islice(classifiers, per_model)), formulas, balance)
+        for _, balance in parts
+    ]
 
 
-def _answer(question: Question, recipe: Recipe, examples: DataFrame) -> Model:
+def _answer(question: Question, recipe: Forest, examples: DataFrame) -> Model:
     # Declaring the answers keeps a place for a class that happens to have no rows.
     answers = {"ml_attr": {"type": "nominal", "num_vals": len(set(question.values()))}}
     target = mapped(LABEL, question).cast("double").alias("label", metadata=answers)
     estimator = recipe.estimator().setParams(featuresCol=VECTOR, weightCol=WEIGHT)
-    fitted = estimator.fit(examples.select(VECTOR, WEIGHT, target).dropna(subset="label"))
-    return fitted.setRawPredictionCol("").setPredictionCol("")
+    return estimator.fit(examples.select(VECTOR, WEIGHT, target).dropna(subset="label"))
