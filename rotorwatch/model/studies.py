@@ -5,18 +5,17 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.cluster import in_parallel
 from rotorwatch.functions.cascade import Thresholds
 from rotorwatch.functions.indicators import SERVING, TRAINING
 from rotorwatch.model.balance import ClassBalance, labelled
 from rotorwatch.model.maintenance import MaintenanceModel
 from rotorwatch.model.recipes import BoostedTrees, Recipe
-from rotorwatch.model.training import learn, learn_each, prepare_examples
+from rotorwatch.model.training import learn_each, prepare_examples
 from rotorwatch.operators.decisions import decide
 from rotorwatch.operators.features import with_features
 from rotorwatch.operators.metrics import confusion_matrix, outcomes
@@ -64,23 +63,24 @@ def cross_validate_by_turbine(
     counts = rows.groupBy("fold", LABEL).count().collect()
     examples = prepare_examples(rows, formulas, sum(count for *_, count in counts), "fold")
 
-    def evaluate(held_out: int) -> DataFrame:
+    def without(held_out: int) -> ClassBalance:
         others = Counter()
         for fold, label, count in sorted(counts):
             if fold != held_out:
                 others[label] += count
-        balance = ClassBalance(dict(others))
-        model = learn(examples.where(f"fold != {held_out}"), recipe, formulas, balance)
+        return ClassBalance(dict(others))
+
+    def evaluate(held_out: int, model: MaintenanceModel) -> DataFrame:
         return _confusion(model, rows.where(f"fold = {held_out}")).selectExpr(
             f"{held_out} AS fold",
             "true_label",
-            f"{balance.total}L AS train_rows",
+            f"{model.balance.total}L AS train_rows",
             "support",
             *_PREDICTED,
         )
 
-    runs = [partial(evaluate, fold) for fold in range(folds)]
-    return _union(in_parallel(readings.sparkSession, *runs))
+    parts = [(F.col("fold") != fold, without(fold)) for fold in range(folds)]
+    return _union(map(evaluate, range(folds), learn_each(examples, recipe, formulas, parts)))
 
 
 def formula_skew_impact(

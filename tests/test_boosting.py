@@ -74,3 +74,15 @@ def test_trees_that_share_passes_fit_as_well_as_those_of_mllib(examples):
 
 def test_both_weightings_share_their_passes(spark, awkward_dir):
     assert_shares_passes(spark, lambda: plans.class_weighting_effect(spark, awkward_dir, DEEP))
+
+
+def test_all_folds_share_their_passes(spark, awkward_dir):
+    assert_shares_passes(spark, lambda: plans.cross_validate_by_turbine(spark, awkward_dir, DEEP))
+
+
+def test_rows_without_a_target_have_no_influence(examples):
+    values, target, recipe = F.col("values"), F.col("target"), replace(UNSAMPLED, rounds=3, depth=2)
+    is_used = values[0] % 3 != 1
+    _, shared = boosting.boost(examples, values, [-target, F.when(is_used, target)], recipe)
+    (alone,) = boosting.boost(examples.where(is_used), values, [target], recipe)
+    assert chances(shared, examples) == chances(alone, examples)
