@@ -104,7 +104,8 @@ def as_classifier(
 
     context, version, folder = spark.sparkContext, spark.version, scratch_folder(spark, "trees")
     sizes = {"numFeatures": len(thresholds), "numTrees": len(trees)}
-    whole = metadata("classification.GBTClassificationModel", defaultParamMap=params, **sizes)
+    params = {"impurity": "variance", **params}
+    whole = metadata("classification.GBTClassificationModel", paramMap=params, **sizes)
     parts = [
         (number, metadata("regression.DecisionTreeRegressionModel"), 1.0)
         for number in range(len(trees))

@@ -86,3 +86,7 @@ def test_rows_without_a_target_have_no_influence(examples):
     _, shared = boosting.boost(examples, values, [-target, F.when(is_used, target)], recipe)
     (alone,) = boosting.boost(examples.where(is_used), values, [target], recipe)
     assert chances(shared, examples) == chances(alone, examples)
+
+
+def test_a_candidate_is_trained_in_a_pass_per_round(spark, awkward_dir):
+    assert_shares_passes(spark, lambda: plans.retrained_model_comparison(spark, awkward_dir, DEEP))
