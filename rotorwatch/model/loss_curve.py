@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.cluster import scratch_folder, spread
+from rotorwatch.cluster import spread
 from rotorwatch.functions.cascade import likeliest_class
 from rotorwatch.model.balance import WEIGHT, training_matrix
-from rotorwatch.model.maintenance import VECTOR, MaintenanceModel, feature_vector
+from rotorwatch.model.maintenance import MaintenanceModel
 from rotorwatch.model.recipes import BoostedTrees
 from rotorwatch.schema import LABEL, PROBABILITIES, SENSORS
 
@@ -58,13 +52,9 @@ def staged_probabilities(model: MaintenanceModel, rows: DataFrame, step: int) ->
     if not isinstance(model.recipe, BoostedTrees):
         raise ValueError("only a boosted model has rounds")
     cutoffs = [*range(step, model.recipe.rounds, step), model.recipe.rounds]
-    routed = rows.withColumn(VECTOR, feature_vector(model.features))
-    answers = []
-    for number, classifier in enumerate(model.classifiers):
-        router = classifier.copy().setProbabilityCol("_unused").setLeafCol("_leaves")
-        answer = _staged_answers(_leaf_values(rows.sparkSession, classifier), cutoffs)
-        staged = answer(vector_to_array(F.col("_leaves"), "float32"))
-        routed = router.transform(routed).select(*routed.columns, staged.alias(f"_yes_{number}"))
+    routed, answers = rows, []
+    for number, staged in enumerate(model.staged_answers(rows.sparkSession, cutoffs)):
+        routed = routed.withColumn(f"_yes_{number}", staged)
         answers.append(F.expr(f"array(1 - _yes_{number}[_point], _yes_{number}[_point])"))
     probabilities = model.recipe.class_probabilities(answers)
     return routed.select("*", F.posexplode(F.lit(cutoffs)).alias("_point", "round_no")).select(
@@ -72,27 +62,3 @@ def staged_probabilities(model: MaintenanceModel, rows: DataFrame, step: int) ->
         "round_no",
         *[value.alias(name) for name, value in zip(PROBABILITIES, probabilities)],
     )
-
-
-def _staged_answers(values: np.ndarray, cutoffs: list[int]) -> Callable[[Column], Column]:
-    """From the leaf that a row reaches in every tree to its probability at every cut-off."""
-    last_trees = np.array(cutoffs) - 1
-
-    @F.pandas_udf("array<double>")
-    def staged_answers(leaves: pd.Series) -> pd.Series:
-        reached = values[np.arange(len(values)), np.stack(leaves).astype(int)]
-        margins = reached.cumsum(axis=1)[:, last_trees]
-        return pd.Series(list(1 / (1 + np.exp(-2 * margins))))
-
-    return staged_answers
-
-
-def _leaf_values(spark: SparkSession, classifier: GBTClassificationModel) -> np.ndarray:
-    """A row of weighted leaf values per tree, left to right, as MLlib numbers the leaves."""
-    saved = scratch_folder(spark, "trees")
-    classifier.save(saved)
-    nodes = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*")
-    leaves = F.sort_array(F.collect_list(F.struct("id", "prediction")))["prediction"]
-    trees = sorted(nodes.where("leftChild < 0").groupBy("treeID").agg(leaves).collect())
-    values = pd.DataFrame([predictions for _, predictions in trees])
-    return values.mul(classifier.treeWeights, axis="index").to_numpy()

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from rotorwatch.model import boosting
 from rotorwatch.model.recipes import BoostedTrees
+from rotorwatch.model.trees import staged_answers
 from rotorwatch.plans import training as plans
+from tests.support import settings
 
 UNSAMPLED = BoostedTrees(row_sampling=1, feature_sampling=1)
 DEEP = BoostedTrees(rounds=20)
@@ -90,3 +92,11 @@ def test_rows_without_a_target_have_no_influence(examples):
 
 def test_a_candidate_is_trained_in_a_pass_per_round(spark, awkward_dir):
     assert_shares_passes(spark, lambda: plans.retrained_model_comparison(spark, awkward_dir, DEEP))
+
+
+def test_staged_answers_equal_those_of_mllib_after_fewer_rounds(spark, examples):
+    short, full = (GBTClassifier(maxIter=rounds, maxDepth=6).fit(examples) for rounds in (1, 3))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        staged = examples.select(staged_answers(spark, full, F.col("values"), [1, 3])).collect()
+    for point, classifier in enumerate((short, full)):
+        assert [row[0][point] for row in staged] == pytest.approx(chances(classifier, examples))
