@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from rotorwatch.model import boosting
 from rotorwatch.model.recipes import BoostedTrees
+from rotorwatch.model.training import fit
 from rotorwatch.model.trees import staged_answers
 from rotorwatch.plans import training as plans
+from rotorwatch.sources.inputs import read_input
 from tests.support import settings
 
 UNSAMPLED = BoostedTrees(row_sampling=1, feature_sampling=1)
@@ -100,3 +102,8 @@ def test_staged_answers_equal_those_of_mllib_after_fewer_rounds(spark, examples)
         staged = examples.select(staged_answers(spark, full, F.col("values"), [1, 3])).collect()
     for point, classifier in enumerate((short, full)):
         assert [row[0][point] for row in staged] == pytest.approx(chances(classifier, examples))
+
+
+def test_features_are_ranked_in_a_pass_per_round(spark, awkward_dir):
+    readings = read_input(spark, awkward_dir, "train_readings")
+    assert_shares_passes(spark, lambda: fit(readings, DEEP).importances(spark).collect())
