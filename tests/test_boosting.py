@@ -13,6 +13,7 @@ from rotorwatch.model import boosting
 from rotorwatch.model.recipes import BoostedTrees
 from rotorwatch.model.training import fit
 from rotorwatch.model.trees import staged_answers
+from rotorwatch.plans import scoring
 from rotorwatch.plans import training as plans
 from rotorwatch.sources.inputs import read_input
 from tests.support import settings
@@ -107,3 +108,7 @@ def test_staged_answers_equal_those_of_mllib_after_fewer_rounds(spark, examples)
 def test_features_are_ranked_in_a_pass_per_round(spark, awkward_dir):
     readings = read_input(spark, awkward_dir, "train_readings")
     assert_shares_passes(spark, lambda: fit(readings, DEEP).importances(spark).collect())
+
+
+def test_a_served_model_is_trained_in_a_pass_per_round(spark, awkward_dir):
+    assert_shares_passes(spark, lambda: scoring.train_and_serve_model(spark, awkward_dir, DEEP))
