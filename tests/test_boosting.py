@@ -9,13 +9,14 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from rotorwatch.jobs.training import train
 from rotorwatch.model import boosting
 from rotorwatch.model.recipes import BoostedTrees
 from rotorwatch.model.training import fit
 from rotorwatch.model.trees import staged_answers
 from rotorwatch.plans import scoring
 from rotorwatch.plans import training as plans
-from rotorwatch.sources.inputs import read_input
+from rotorwatch.sources.inputs import input_location, read_input
 from tests.support import settings
 
 UNSAMPLED = BoostedTrees(row_sampling=1, feature_sampling=1)
@@ -112,3 +113,8 @@ def test_features_are_ranked_in_a_pass_per_round(spark, awkward_dir):
 
 def test_a_served_model_is_trained_in_a_pass_per_round(spark, awkward_dir):
     assert_shares_passes(spark, lambda: scoring.train_and_serve_model(spark, awkward_dir, DEEP))
+
+
+def test_the_training_job_takes_a_pass_per_round(spark, warehouse, awkward_dir):
+    sources = [input_location(awkward_dir, name) for name in ("train_readings", "test_readings")]
+    assert_shares_passes(spark, lambda: train(warehouse, *sources, DEEP))
