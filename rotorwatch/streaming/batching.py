@@ -9,13 +9,14 @@ streams the queue, that many files at a time. The path is the same for one file
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rotorwatch.cluster import task_count
+from rotorwatch.cluster import cached, task_count
 from rotorwatch.operators.ordering import Running, SlicedOrder
 from rotorwatch.schema import MESSAGES
 from rotorwatch.sources.inbox import LEAST_TASK_ROWS, MOST_TASK_ROWS, Inbox
@@ -49,6 +50,8 @@ class OrderedBatches:
         if batch_events < 1:
             raise ValueError(f"a batch holds at least one event, not {batch_events}")
         self._batch_events, self._order = batch_events, order
+        # Ranking reads the rows four times. Only Parquet gives single columns without parsing all.
+        self._held = nullcontext if inbox.file_format == "parquet" else cached
         self._queue = Inbox(inbox.spark, f"{location}/queue")
         self._files_per_batch = self._fixed_layout()
         schedule = Schedule(follow=follow)
@@ -78,6 +81,10 @@ class OrderedBatches:
         return storage.read_json(layout)["files_per_batch"]
 
     def _enqueue(self, waiting: DataFrame, arrival: Batch) -> None:
+        with self._held(waiting) as rows:
+            self._write_batches(rows, arrival)
+
+    def _write_batches(self, waiting: DataFrame, arrival: Batch) -> None:
         # With ties broken, a task that is run again gives every row the same rank.
         rows = waiting.withColumn(_TIE, F.xxhash64(*waiting.columns))
         order = SlicedOrder.of(rows, [], [*self._order, _TIE])

@@ -285,3 +285,11 @@ def test_a_line_that_is_no_json_is_quarantined_whole(spark, warehouse, tmp_path)
 def test_a_missing_inbox_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
         Inbox(spark, str(tmp_path / "absent")).stream()
+
+
+def test_json_lines_are_read_once_to_be_put_in_order(spark, warehouse, tmp_path):
+    lines = [json.dumps(message(number), default=str) for number in reversed(range(500))]
+    (tmp_path / "events.json").write_text("\n".join(lines))
+    inbox = Inbox(spark, str(tmp_path / "events.json"), "json")
+    relay = OrderedBatches(inbox, warehouse.queue("test"), 200)._relay
+    assert sum(progress.numInputRows for progress in relay._query.recentProgress) == len(lines)
