@@ -39,6 +39,10 @@ SUMMARY_POINTS = 1024
 # cut after a multiple of that.
 TREES_PER_CACHE = 4
 TREES_PER_CHECKPOINT = 15 * TREES_PER_CACHE
+# Blocks are bytes already. A serialized cache would compress them and inflate them in every pass.
+CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
+# A task of a pass takes the blocks of up to so many partitions of examples.
+PARTITIONS_PER_TASK = 4
 # The results of more tasks than this are combined on the executors first.
 MOST_DIRECT_RESULTS = 64
 
@@ -77,20 +81,38 @@ def boost(
         "featureSubsetStrategy": str(float(recipe.feature_sampling)),
         "seed": recipe.seed,
     }
-    fitted = zip(_grown(blocks, len(targets), len(thresholds[0]), recipe), thresholds)
+    fitted = zip(_grown(_dealt(blocks), len(targets), len(thresholds[0]), recipe), thresholds)
     return in_parallel(spark, *[partial(as_classifier, spark, *each, **params) for each in fitted])
 
 
+def _dealt(blocks: RDD) -> RDD:
+    """The blocks in equal shares for the cores, in a fixed order with each ensemble's together.
+
+    In every pass, each task takes time to start and sends a full table of sums, however few its
+    rows, and the cores without a task in the last wave stand idle.
+    """
+    partitions, cores = blocks.getNumPartitions(), blocks.context.defaultParallelism
+    if partitions <= cores:
+        return blocks
+
+    def turn(key: tuple[int, tuple[int, ...]]) -> int:
+        ensemble, (_, task, number) = key
+        return (ensemble + number) * partitions + task
+
+    tasks = cores * math.ceil(partitions / (cores * PARTITIONS_PER_TASK))
+    return blocks.keyBy(itemgetter(0, 1)).repartitionAndSortWithinPartitions(tasks, turn).values()
+
+
 def _grown(blocks: RDD, ensembles: int, features: int, recipe: BoostedTrees) -> list[list[Tree]]:
     grown = [[unsplit_tree(recipe.depth) for _ in range(recipe.rounds)] for _ in range(ensembles)]
-    caches, cached_trees = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0
+    caches, cached_trees = [blocks.persist(CACHE_LEVEL)], 0
     try:
         for levels in _passes(recipe, features):
             finished = levels[0][0]
             recent = [each[cached_trees:finished] for each in grown]
             if finished - cached_trees == TREES_PER_CACHE:
                 advanced = caches[-1].map(partial(_advanced, recent))
-                caches.append(advanced.persist(StorageLevel.MEMORY_AND_DISK))
+                caches.append(advanced.persist(CACHE_LEVEL))
                 if finished % TREES_PER_CHECKPOINT == 0:
                     advanced.checkpoint()
                 cached_trees, recent = finished, [[]] * ensembles

@@ -23,10 +23,15 @@ VECTOR = "_features"
 MISSING = -1e30
 
 
+def feature_array(features: tuple[str, ...]) -> Column:
+    """The named columns as the input of boosted trees, in that order."""
+    values = (f"IF(abs({name}) < double('inf'), {name}, {MISSING}D)" for name in features)
+    return F.expr(f"array({', '.join(values)})")
+
+
 def feature_vector(features: tuple[str, ...]) -> Column:
     """The named columns as MLlib's input, in that order."""
-    values = (f"IF(abs({name}) < double('inf'), {name}, {MISSING}D)" for name in features)
-    return array_to_vector(F.expr(f"array({', '.join(values)})"))
+    return array_to_vector(feature_array(features))
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from functools import partial
 from itertools import islice
 
 from pyspark.ml import Model
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +16,7 @@ from rotorwatch.functions.indicators import SERVING
 from rotorwatch.functions.numbers import mapped
 from rotorwatch.model.balance import WEIGHT, ClassBalance, labelled
 from rotorwatch.model.boosting import boost
-from rotorwatch.model.maintenance import VECTOR, MaintenanceModel, feature_vector
+from rotorwatch.model.maintenance import VECTOR, MaintenanceModel, feature_array
 from rotorwatch.model.recipes import BoostedTrees, Forest, Question, Recipe
 from rotorwatch.operators.features import with_features
 from rotorwatch.schema import FEATURES, LABEL, SENSORS
@@ -26,6 +26,8 @@ from rotorwatch.schema import FEATURES, LABEL, SENSORS
 LEAST_TASK_ROWS = 15_000
 MOST_TASK_ROWS = 1_000_000
 
+_VALUES = "_values"
+
 
 def fit(
     readings: DataFrame,
@@ -42,14 +44,14 @@ def fit(
 
 
 def prepare_examples(readings: DataFrame, formulas: str, rows: int, *keep: str) -> DataFrame:
-    """The feature vectors and labels of so many labelled `rows`, stored for any number of fits."""
+    """The feature arrays and labels of so many labelled `rows`, stored for any number of fits."""
     # Sampling is seeded by position. Fixing the order makes a fit repeatable and lets it survive
     # the loss of an executor.
     columns = [*SENSORS, LABEL, *keep]
     tasks = task_count(readings.sparkSession, rows, LEAST_TASK_ROWS, MOST_TASK_ROWS)
     ordered = labelled(readings.select(columns)).repartition(tasks).sortWithinPartitions(columns)
-    vector = feature_vector(FEATURES).alias(VECTOR)
-    return checkpointed(with_features(ordered, formulas).select(vector, LABEL, *keep))
+    values = feature_array(FEATURES).alias(_VALUES)
+    return checkpointed(with_features(ordered, formulas).select(values, LABEL, *keep))
 
 
 def learn(
@@ -79,7 +81,7 @@ def learn_each(
             F.when(is_used, weight * (2 * mapped(LABEL, question) - 1))
             for question, is_used, weight in asked
         ]
-        fitted = boost(examples, vector_to_array(F.col(VECTOR)), targets, recipe)
+        fitted = boost(examples, F.col(_VALUES), targets, recipe)
     else:
         fits = [
             partial(_answer, question, recipe, examples.where(is_used).withColumn(WEIGHT, weight))
@@ -101,4 +103,5 @@ def _answer(question: Question, recipe: Forest, examples: DataFrame) -> Model:
     answers = {"ml_attr": {"type": "nominal", "num_vals": len(set(question.values()))}}
     target = mapped(LABEL, question).cast("double").alias("label", metadata=answers)
     estimator = recipe.estimator().setParams(featuresCol=VECTOR, weightCol=WEIGHT)
-    return estimator.fit(examples.select(VECTOR, WEIGHT, target).dropna(subset="label"))
+    vector = array_to_vector(F.col(_VALUES)).alias(VECTOR)
+    return estimator.fit(examples.select(vector, WEIGHT, target).dropna(subset="label"))

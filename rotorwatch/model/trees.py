@@ -70,13 +70,14 @@ def reached(tree: Tree, bins: np.ndarray, width: int) -> np.ndarray:
     def below(node: int) -> np.ndarray:
         if node >= width:
             return np.full(bins.shape[1], place(node - width))
-        left = below(2 * node)
         if not gains[node]:
-            return left
+            return below(2 * node)
         goes_right = (bins[features[node]] > cuts[node]).view(np.uint8)
         if 2 * node >= width:
-            return np.add(left, goes_right, out=left)
-        return np.maximum(left, below(2 * node + 1) * goes_right, out=left)
+            return np.add(goes_right, place(2 * node - width), dtype=place)
+        right = below(2 * node + 1)
+        right *= goes_right
+        return np.maximum(below(2 * node), right, out=right)
 
     return below(1)
 

@@ -118,3 +118,23 @@ def test_a_served_model_is_trained_in_a_pass_per_round(spark, awkward_dir):
 def test_the_training_job_takes_a_pass_per_round(spark, warehouse, awkward_dir):
     sources = [input_location(awkward_dir, name) for name in ("train_readings", "test_readings")]
     assert_shares_passes(spark, lambda: train(warehouse, *sources, DEEP))
+
+
+def test_many_partitions_take_a_task_per_core_and_give_the_same_model(spark, examples, monkeypatch):
+    def counted(results, combine):
+        tasks.append(results.getNumPartitions())
+        return combined(results, combine)
+
+    def fitted():
+        targets = [F.col("target"), F.when(F.col("values")[0] > 2, -F.col("target"))]
+        return boosting.boost(scattered, F.col("values"), targets, BoostedTrees(rounds=6, depth=2))
+
+    cores, tasks, combined = spark.sparkContext.defaultParallelism, [], boosting._combined
+    scattered = examples.repartition(2 * cores + 1).checkpoint()
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(boosting, "_combined", counted)
+    dealt = fitted()
+    assert tasks[1:] == [cores] * 8
+    monkeypatch.setattr(boosting, "_dealt", lambda blocks: blocks)
+    for found, expected in zip(dealt, fitted(), strict=True):
+        assert chances(found, examples) == pytest.approx(chances(expected, examples), abs=1e-6)
