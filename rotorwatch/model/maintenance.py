@@ -54,7 +54,7 @@ class MaintenanceModel:
 
     def staged_answers(self, spark: SparkSession, cutoffs: list[int]) -> tuple[Column, ...]:
         """For each boosted classifier, its probabilities of yes after these numbers of rounds."""
-        features = vector_to_array(feature_vector(self.features))
+        features = feature_array(self.features)
         staged = partial(staged_answers, spark, features=features, cutoffs=cutoffs)
         return in_parallel(spark, *[partial(staged, each) for each in self.classifiers])
 

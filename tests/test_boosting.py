@@ -14,6 +14,7 @@ from rotorwatch.model import boosting
 from rotorwatch.model.recipes import BoostedTrees
 from rotorwatch.model.training import fit
 from rotorwatch.model.trees import staged_answers
+from rotorwatch.operators.features import with_features
 from rotorwatch.plans import scoring
 from rotorwatch.plans import training as plans
 from rotorwatch.sources.inputs import input_location, read_input
@@ -138,3 +139,10 @@ def test_many_partitions_take_a_task_per_core_and_give_the_same_model(spark, exa
     monkeypatch.setattr(boosting, "_dealt", lambda blocks: blocks)
     for found, expected in zip(dealt, fitted(), strict=True):
         assert chances(found, examples) == pytest.approx(chances(expected, examples), abs=1e-6)
+
+
+def test_boosted_scoring_converts_no_row_to_a_vector(spark, awkward_dir, capsys):
+    readings = read_input(spark, awkward_dir, "train_readings")
+    fit(readings, BoostedTrees(rounds=1, depth=1)).score(with_features(readings)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 2 and "UDF(" not in plan
