@@ -87,6 +87,29 @@ def predicted(tree: Tree, bins: np.ndarray) -> np.ndarray:
     return tree.values.take(reached(tree, bins, len(tree.values)))
 
 
+def predicted_by_each(
+    trees: Sequence[Tree], columns: np.ndarray, thresholds: Sequence[np.ndarray]
+) -> Iterator[np.ndarray]:
+    """As `predicted`, tree by tree, for features that are not binned.
+
+    The nodes of many trees share few thresholds, so a row is compared with each of them once.
+    The sets of rows then go down the trees as bits.
+    """
+    rows = columns.shape[1]
+    no_rows = np.packbits(np.zeros((1, rows), bool), axis=1)
+    pairs = zip(np.ascontiguousarray(columns), thresholds)
+    above = [~np.packbits(values <= bounds[:, None], axis=1) for values, bounds in pairs]
+    above, firsts = np.vstack([no_rows, *above]), np.cumsum([1, *map(len, thresholds)])
+    for tree in trees:
+        splits = np.where(tree.gains, firsts[tree.features] + tree.cuts, 0)
+        in_node, leaves = ~no_rows, np.zeros(rows, np.min_scalar_type(len(tree.values) - 1))
+        while (width := len(in_node)) < len(tree.values):
+            right = in_node & above[splits[width : 2 * width]]
+            leaves += leaves + np.unpackbits(np.bitwise_or.reduce(right), count=rows)
+            in_node = np.hstack([in_node ^ right, right]).reshape(2 * width, no_rows.size)
+        yield tree.values.take(leaves)
+
+
 def as_classifier(
     spark: SparkSession, trees: Sequence[Tree], thresholds: Sequence[np.ndarray], **params: object
 ) -> GBTClassificationModel:
@@ -132,8 +155,8 @@ def staged_answers(
     def answers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         while block := list(islice(batches, BATCHES_PER_BLOCK)):
             values = pa.concat_arrays(block).flatten().to_numpy()
-            bins = binned(values.reshape(-1, len(thresholds)).T, thresholds)
-            running = accumulate(predicted(tree, bins) for tree in trees)
+            columns = values.reshape(-1, len(thresholds)).T
+            running = accumulate(predicted_by_each(trees, columns, thresholds))
             margins = np.stack([each for n, each in enumerate(running, 1) if n in cutoffs], axis=1)
             ends = np.arange(len(margins) + 1) * len(cutoffs)
             yield pa.ListArray.from_arrays(ends, 1 / (1 + np.exp(-2 * margins.ravel())))

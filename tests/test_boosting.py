@@ -4,13 +4,14 @@ import random
 from dataclasses import replace
 from uuid import uuid4
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from rotorwatch.jobs.training import train
-from rotorwatch.model import boosting
+from rotorwatch.model import boosting, trees
 from rotorwatch.model.recipes import BoostedTrees
 from rotorwatch.model.training import fit
 from rotorwatch.model.trees import staged_answers
@@ -146,3 +147,28 @@ def test_boosted_scoring_converts_no_row_to_a_vector(spark, awkward_dir, capsys)
     fit(readings, BoostedTrees(rounds=1, depth=1)).score(with_features(readings)).explain()
     plan = capsys.readouterr().out
     assert plan.count("ArrowEvalPython") == 2 and "UDF(" not in plan
+
+
+@pytest.mark.parametrize("depth", [1, 6, 9])
+@pytest.mark.parametrize("rows", [0, 1, 203])
+def test_rows_go_down_the_trees_together_as_they_do_one_by_one(depth, rows):
+    def grown():
+        features, cuts = draw.integers(1, 4, 2**depth), draw.integers(0, 5, 2**depth)
+        gains = draw.choice([0.0, 0.5], 2**depth, p=[0.2, 0.8])
+        return trees.Tree(features, cuts, gains, draw.normal(size=2**depth))
+
+    def walked(tree, row):
+        node = 1
+        while node < len(tree.values):
+            feature = tree.features[node]
+            goes_left = not tree.gains[node] or row[feature] <= thresholds[feature][tree.cuts[node]]
+            node = 2 * node + (not goes_left)
+        return tree.values[node - len(tree.values)]
+
+    draw = np.random.default_rng(depth)
+    thresholds = [np.arange(float(count)) for count in (0, 5, 7, 6)]
+    columns = draw.choice([-1e30, 0, 0.5, 1, 2, 3.5, 4, 9, np.inf, np.nan], (4, rows))
+    forest, bins = [grown() for _ in range(5)], trees.binned(columns, thresholds)
+    expected = [[walked(tree, row) for row in columns.T] for tree in forest]
+    assert [list(each) for each in trees.predicted_by_each(forest, columns, thresholds)] == expected
+    assert [list(trees.predicted(tree, bins)) for tree in forest] == expected
